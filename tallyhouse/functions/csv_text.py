@@ -31,19 +31,17 @@ _GROUPED_INTEGER = r"^ *[+-]?\d{1,3}(?:,\d{3})++ *\z"
 
 
 def split_record(line: Column, separator: str = ",") -> Column:
-    """The fields of one record, still quoted. An unclosed quote runs to the end of the line."""
-    mark = re.escape(separator)
-    field = f'{mark}((?:"{_INSIDE_QUOTES}"?)?[^{mark}]*+)'
-    quoted = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, mark))
+    """The fields of one record, without their quotes. An unclosed quote runs to the line's end."""
 
+    def unquote(field: Column) -> Column:
+        inner = F.regexp_replace(field, f'^"({_INSIDE_QUOTES})"?', "$1")
+        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), unescaped).otherwise(field)
 
-def field_text(field: Column) -> Column:
-    """The text of a field without its quotes; null if it is empty."""
-    inner = F.regexp_replace(field, f'^"({_INSIDE_QUOTES})"?', "$1")
-    unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
-    empty = field.isin("", '"', '""')
-    return F.when(empty, None).when(field.startswith('"'), unquoted).otherwise(field)
+    mark = re.escape(separator)
+    field = f'{mark}((?:"{_INSIDE_QUOTES}"?)?[^{mark}]*+)'
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
+    return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, mark))
 
 
 def to_date(text: Column, styles: Sequence[DateStyle] = (MONTH_FIRST, ISO)) -> Column:

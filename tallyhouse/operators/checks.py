@@ -39,7 +39,7 @@ def broken_keys(rows: DataFrame, column: str) -> DataFrame:
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """The child rows whose non-null value is no parent's key."""
-    keys = parent.select(F.col(key).alias("_parent_key")).distinct()
+    keys = parent.select(F.col(key).alias("_parent_key"))
     filled = child.where(F.col(column).isNotNull())
     return filled.join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
 

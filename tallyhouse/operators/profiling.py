@@ -11,6 +11,8 @@ from tallyhouse.session import literal_frame
 
 # The column in which ``value_counts`` keeps the values of each type.
 VALUE_SLOTS = {"string": "text", "bigint": "integer", "double": "number", "date": "day"}
+# The sketches of all tasks are merged in one place, so their number is bounded.
+MAX_SKETCHES = 4096
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -21,11 +23,9 @@ def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     types = dict(rows.dtypes)
 
     def entry(name: str) -> Column:
-        slots = [
-            (F.col(name) if slot == VALUE_SLOTS[types[name]] else F.lit(None).cast(kind)).alias(slot)
-            for kind, slot in VALUE_SLOTS.items()
-        ]
-        return F.struct(F.lit(name).alias("column_name"), *slots)
+        slots = {slot: F.lit(None).cast(kind) for kind, slot in VALUE_SLOTS.items()}
+        fields = {"column_name": F.lit(name), **slots, VALUE_SLOTS[types[name]]: F.col(name)}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
 
     values = rows.select(*by, F.inline(F.array(*map(entry, columns))))
     return count_rows(values, *values.columns)
@@ -44,9 +44,9 @@ def numeric_value() -> Column:
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column with its exact nulls, distinct values, top count and extremes."""
     # A count of no rows per column keeps the columns of an empty table in the result.
-    no_rows = [(name, 0) for name in rows.columns]
-    floor = literal_frame(rows.sparkSession, no_rows, {"column_name": "string", "row_count": "long"})
-    counts = value_counts(rows, rows.columns).unionByName(floor, allowMissingColumns=True)
+    layout = {"column_name": "string", "row_count": "bigint"}
+    zeros = literal_frame(rows.sparkSession, [(name, 0) for name in rows.columns], layout)
+    counts = value_counts(rows, rows.columns).unionByName(zeros, allowMissingColumns=True)
     return counts.groupBy("column_name").agg(
         F.sum("row_count").alias("row_count"),
         rows_where(~has_value()).alias("null_count"),
@@ -67,11 +67,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     counts just those. Unlike grouping by the columns, neither step shuffles the rare values.
     """
     capacity = math.ceil(1 / share) + 1
-    # The sketches of all tasks are merged in one place, so their number is kept to the cores.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    sketch = rows.select(*columns).coalesce(tasks).freqItems(list(columns), 1 / capacity).first()
+    sketch = rows.coalesce(MAX_SKETCHES).freqItems(list(columns), 1 / capacity).first()
     candidates = [
-        F.when(F.array_contains(F.lit(found), F.col(name)), F.col(name).cast("string")).alias(name)
+        F.when(F.col(name).isin(found), F.col(name).cast("string")).alias(name)
         for name, found in zip(columns, sketch, strict=True)
     ]
     values = rows.select(*candidates).unpivot([], list(columns), "column_name", "key_value")

@@ -13,14 +13,14 @@ _BAND_BITS = 14
 def stratified_sample(
     rows: DataFrame, stratum: str, identity: str, one_in: int, seed: int = 0
 ) -> DataFrame:
-    """Exactly ``ceil(n / one_in)`` of each stratum's n rows, each with the ``weight`` n stands for.
+    """Exactly ``ceil(n / one_in)`` of each stratum's n rows, with a ``weight`` that sums to n.
 
     Rows draw lots by a hash of their unique ``identity``, so the sample doesn't depend on row
     order, and the lowest lots win. Counting the lots in bands first shows how many winners each
     band holds; only the rows of those bands are ranked, band by band.
     """
     lot = F.xxhash64(F.lit(seed), identity)
-    drawn = rows.withColumns({"_lot": lot, "_band": F.shiftright(lot, 64 - _BAND_BITS)})
+    drawn = materialize(rows).withColumn("_band", F.shiftright(lot, 64 - _BAND_BITS))
     bands = Window.partitionBy(stratum)
     size = F.sum("row_count").over(bands)
     quota = F.ceil(size / one_in)
@@ -29,6 +29,6 @@ def stratified_sample(
         stratum, "_band", (quota - in_lower_bands).alias("_places"), (size / quota).alias("weight")
     )
     entrants = null_safe_join(drawn, materialize(places.where("_places > 0")), [stratum, "_band"])
-    place = F.row_number().over(Window.partitionBy(stratum, "_band").orderBy("_lot", identity))
+    place = F.row_number().over(Window.partitionBy(stratum, "_band").orderBy(lot, identity))
     winners = entrants.withColumn("_place", place).where(F.col("_place") <= F.col("_places"))
     return winners.select(*rows.columns, "weight")

@@ -9,7 +9,7 @@ MAX_STEPS = 100_000
 
 
 def split_by_range(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """At most ``parts`` non-empty frames of similar size that together hold all rows.
+    """At most ``parts`` frames of similar size that together hold all rows; none without rows.
 
     ``column`` is a non-null number. Its ranges ascend from part to part, equal values stay
     together, and each range is pushed down to the scan.

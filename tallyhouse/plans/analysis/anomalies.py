@@ -24,9 +24,9 @@ def size_outliers(orders: DataFrame) -> DataFrame:
     # A fence that doesn't fit 64 bits is null: no quantity can be beyond it.
     reach = (q3.cast("decimal(20,0)") - q1) * FENCE_RANGES
     fences = {"low": (q1 - reach).try_cast("bigint"), "high": (q3 + reach).try_cast("bigint")}
-    judged = sized.join(materialize(quartiles.withColumns(fences)), "item_type")
+    fenced = sized.join(materialize(quartiles.withColumns(fences)), "item_type")
     side = F.when(units > F.col("high"), "high").when(units < F.col("low"), "low")
-    return judged.select(*sized.columns, q1, q3, side.alias("side")).dropna(subset="side")
+    return fenced.select(*sized.columns, q1, q3, side.alias("side")).dropna(subset="side")
 
 
 def unusual_days(orders: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def unusual_days(orders: DataFrame) -> DataFrame:
     series = fill_days(materialize(daily), ["region"], "calendar_day")
     weekday = Window.partitionBy("region", F.dayofweek("calendar_day")).orderBy("calendar_day")
     recent = F.collect_list("order_count").over(weekday.rowsBetween(-HISTORY_WEEKS, -1))
-    known = series.withColumn("recent", F.sort_array(recent)).where(F.size("recent") == HISTORY_WEEKS)
+    has_history = F.size("recent") == HISTORY_WEEKS
+    known = series.withColumn("recent", F.sort_array(recent)).where(has_history)
     usual = (F.get("recent", (HISTORY_WEEKS - 1) // 2) + F.get("recent", HISTORY_WEEKS // 2)) / 2
     verdict = (
         F.when(F.col("order_count") > usual * PEAK_FACTOR + PEAK_SLACK, "high")

@@ -13,10 +13,13 @@ CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 def growth_by_month(orders: DataFrame) -> DataFrame:
     """Monthly revenue per country as a ratio to the month before and to the year before."""
     month = F.trunc("order_date", "month").alias("order_month")
-    months = orders.dropna(subset="order_date").groupBy("country", month).agg(
-        F.count("*").alias("order_count"), total(REVENUE).alias("total_revenue")
+    months = (
+        orders.dropna(subset="order_date")
+        .groupBy("country", month)
+        .agg(F.count("*").alias("order_count"), total(REVENUE).alias("total_revenue"))
     )
-    timeline = Window.partitionBy("country").orderBy(F.year("order_month") * 12 + F.month("order_month"))
+    month_number = F.year("order_month") * 12 + F.month("order_month")
+    timeline = Window.partitionBy("country").orderBy(month_number)
 
     def ratio(back: int) -> Column:
         earlier = F.max("total_revenue").over(timeline.rangeBetween(-back, -back))
@@ -28,9 +31,12 @@ def growth_by_month(orders: DataFrame) -> DataFrame:
 def most_profitable_items(orders: DataFrame, count: int = 3) -> DataFrame:
     """The items that made most profit in each country and year."""
     keys = ["country", "order_year"]
-    dated = orders.withColumns({"order_year": F.year("order_date"), "profit": F.expr(PROFIT)})
-    items = dated.dropna(subset=[*keys, "item_type", "profit"]).groupBy(*keys, "item_type")
-    totals = items.agg(total("profit").alias("total_profit"), F.sum("units_sold").alias("total_units"))
+    totals = (
+        orders.withColumns({"order_year": F.year("order_date"), "profit": F.expr(PROFIT)})
+        .dropna(subset=[*keys, "item_type", "profit"])
+        .groupBy(*keys, "item_type")
+        .agg(total("profit").alias("total_profit"), F.sum("units_sold").alias("total_units"))
+    )
     ranked = top_per_group(totals, keys, [whole_cents("total_profit").desc(), "item_type"], count)
     return ranked.select(*keys, "rank_no", "item_type", "total_profit", "total_units")
 

@@ -10,5 +10,7 @@ WITH items AS (
 SELECT country, order_year, (row_number() OVER chart)::INT AS rank_no, item_type, total_profit,
        total_units
 FROM items
-WINDOW chart AS (PARTITION BY country, order_year ORDER BY round(total_profit * 100) DESC, item_type)
+WINDOW chart AS (
+    PARTITION BY country, order_year ORDER BY round(total_profit * 100) DESC, item_type
+)
 QUALIFY rank_no <= 3

@@ -31,7 +31,9 @@ def leading_countries(orders: DataFrame, count: int = CHART_LENGTH) -> DataFrame
     return top(totals.dropna(), [whole_cents("total_revenue").desc(), "country"], count)
 
 
-def leading_customers(purchases: DataFrame, customers: DataFrame, count: int = CHART_LENGTH) -> DataFrame:
+def leading_customers(
+    purchases: DataFrame, customers: DataFrame, count: int = CHART_LENGTH
+) -> DataFrame:
     """The known customers who spent most. Orders without a finite price don't count."""
     priced = purchases.where(F.abs("o_totalprice") < float("inf"))
     spend = priced.groupBy(F.col("o_custkey").alias("c_custkey")).agg(
@@ -42,7 +44,7 @@ def leading_customers(purchases: DataFrame, customers: DataFrame, count: int = C
 
 
 def daily_trend(orders: DataFrame) -> DataFrame:
-    """Revenue for every day between the first and last order, its moving averages and year so far."""
+    """Revenue of every day from the first to the last, its moving averages and the year so far."""
     days = priced_volumes(orders, ["order_date"]).dropna(subset="order_date").groupBy("order_date")
     series = fill_days(materialize(days.agg(*measures("total_revenue"))), [], "order_date")
     # Each year is a window of its own, led by as many days of the year before as an average needs.
@@ -76,4 +78,5 @@ def revenue_by_place(orders: DataFrame) -> DataFrame:
         "world": world,
     }
     share = F.try_divide("total_revenue", "parent_revenue").alias("parent_share")
-    return stack("geo_level", levels).select("geo_level", "region", "country", "total_revenue", share)
+    stacked = stack("geo_level", levels)
+    return stacked.select("geo_level", "region", "country", "total_revenue", share)

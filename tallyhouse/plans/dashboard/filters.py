@@ -46,7 +46,9 @@ def figures_per_filter(orders: DataFrame, saved: DataFrame) -> DataFrame:
     return with_average_order_value(totals.fillna(0, ["order_count"]))
 
 
-def leading_countries_per_filter(orders: DataFrame, saved: DataFrame, count: int = CHART_LENGTH) -> DataFrame:
+def leading_countries_per_filter(
+    orders: DataFrame, saved: DataFrame, count: int = CHART_LENGTH
+) -> DataFrame:
     """The countries with the highest revenue under every saved filter."""
     totals = _totals_per_filter(orders, saved, "country").dropna()
     order = [whole_cents("total_revenue").desc(), "country"]
@@ -67,9 +69,14 @@ def _totals_per_filter(orders: DataFrame, saved: DataFrame, *by: str) -> DataFra
         saved = saved.withColumn(key, F.explode(asked.otherwise(F.array(_any()))))
         volumes = volumes.withColumn(key, F.explode(F.array(_exactly(F.col(column)), _any())))
         keys.append(key)
-    cells = volumes.join(saved, keys, "left_semi").groupBy(*keys, "order_date", *by)
-    matches = cells.agg(*measures("total_revenue", "order_count")).join(saved, keys)
-    return matches.where(_between(F.col("date_from"), F.col("date_to"))).groupBy("filter_id", *by).agg(
+    cells = (
+        volumes.join(saved, keys, "left_semi")
+        .groupBy(*keys, "order_date", *by)
+        .agg(*measures("total_revenue", "order_count"))
+    )
+    in_range = _between(F.col("date_from"), F.col("date_to"))
+    matches = cells.join(saved, keys).where(in_range).groupBy("filter_id", *by)
+    return matches.agg(
         total("total_revenue").alias("total_revenue"), F.sum("order_count").alias("order_count")
     )
 

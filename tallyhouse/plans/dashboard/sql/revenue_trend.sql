@@ -1,6 +1,7 @@
 -- uses: revenue_by_date
 WITH calendar AS (
-    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date
+    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
+               AS order_date
     FROM revenue_by_date
 ), series AS (
     SELECT order_date, coalesce(total_revenue, 0) AS total_revenue

@@ -9,7 +9,12 @@ from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.plans.model.pricing import measures, priced_volumes
 from tallyhouse.sources.warehouse import Table
 
-_CUBE_KEYS = {"order_year": "int", "country": "string", "item_type": "string", "is_online": "boolean"}
+_CUBE_KEYS = {
+    "order_year": "int",
+    "country": "string",
+    "item_type": "string",
+    "is_online": "boolean",
+}
 SALES_CUBE = Table(
     "analytics",
     "sales_cube",

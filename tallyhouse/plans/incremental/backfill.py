@@ -15,7 +15,7 @@ MONTHLY_ORDERS = Table("raw", "orders_by_month", {**SALES, "order_month": "date"
 
 
 def store_by_month(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Replace the monthly table by the cleaned rows. Undated orders get a partition of their own."""
+    """Replace the monthly table by the cleaned rows. Undated orders get their own partition."""
     warehouse.overwrite(MONTHLY_ORDERS, _by_month(clean_orders(raw)))
 
 
@@ -30,7 +30,8 @@ def backfill(warehouse: Warehouse, raw: DataFrame, first: date, last: date) -> D
     before = materialize(stored.agg(F.count("*").alias("rows_before")))
     warehouse.replace_partitions(MONTHLY_ORDERS, months, _by_month(_orders_in(raw, months)))
     after = warehouse.read(MONTHLY_ORDERS).select("order_month", "units_sold")
-    return before.unionByName(after, allowMissingColumns=True).groupBy("order_month").agg(
+    both = before.unionByName(after, allowMissingColumns=True)
+    return both.groupBy("order_month").agg(
         F.coalesce(F.sum("rows_before"), F.lit(0)).alias("rows_before"),
         F.count_if(F.isnull("rows_before")).alias("rows_after"),
         F.sum("units_sold").alias("units_after"),
@@ -50,9 +51,8 @@ def _orders_in(raw: DataFrame, months: list[date]) -> DataFrame:
 
 def _by_month(orders: DataFrame) -> DataFrame:
     """Rebalancing gathers a month into few files, and still splits a large one over many tasks."""
-    return orders.withColumn("order_month", F.trunc("order_date", "month")).hint(
-        "rebalance", "order_month"
-    )
+    monthly = orders.withColumn("order_month", F.trunc("order_date", "month"))
+    return monthly.hint("rebalance", "order_month")
 
 
 def _months(first: date, last: date) -> list[date]:

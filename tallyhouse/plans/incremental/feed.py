@@ -12,16 +12,13 @@ from tallyhouse.plans.incremental.ledger import (
 from tallyhouse.schema import SALES
 from tallyhouse.sources.journal import Journal
 
-# Feed columns, with the sales column and the sign of the ledger entry that each is taken from.
-_IMAGES = {
-    f"{age}_{name}": (column, sign)
-    for name, column in {"order_date": "order_date", "country": "country", "units": "units_sold"}.items()
-    for age, sign in {"old": -1, "new": 1}.items()
-}
+# The sales columns whose old and new values the feed carries, by their names in it.
+_CARRIED = {"order_date": "order_date", "country": "country", "units": "units_sold"}
+_SIGNS = {"old": -1, "new": 1}
 _CHANGE = {
     "order_id": "bigint",
     "change_kind": "string",
-    **{name: SALES[column] for name, (column, _) in _IMAGES.items()},
+    **{f"{age}_{name}": SALES[column] for name, column in _CARRIED.items() for age in _SIGNS},
 }
 ORDER_CHANGES = table_by_load("normalized", "order_changes", _CHANGE)
 
@@ -39,7 +36,8 @@ def publish_changes(ledger: OrderLedger) -> DataFrame:
 def _changes(entries: DataFrame) -> DataFrame:
     kind = F.when(F.min("sign") < 0, "update").otherwise("insert")
     images = [
-        F.max(F.when(F.col("sign") == sign, F.col(column))).alias(name)
-        for name, (column, sign) in _IMAGES.items()
+        F.max(F.when(F.col("sign") == sign, F.col(column))).alias(f"{age}_{name}")
+        for name, column in _CARRIED.items()
+        for age, sign in _SIGNS.items()
     ]
     return entries.groupBy("order_id", "load_no").agg(kind.alias("change_kind"), *images)

@@ -1,7 +1,5 @@
 """Checking each load before readers can see any of it."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +36,7 @@ class LoadGate:
         return self.journal.read(table)
 
     def admit(self, deliveries: DataFrame) -> None:
-        """Judge the loads that have no verdict yet, and store each of their rows where it belongs."""
+        """Check the loads that have no verdict yet, and store their rows where they belong."""
         loads = self.journal.pending(step_numbers(deliveries, "load_no"))
         if not loads:
             return
@@ -57,12 +55,11 @@ class LoadGate:
 
     def summary(self) -> DataFrame:
         """Each load's verdict, with the rows of it that each of the three tables holds."""
-        stored = [
-            count_rows(self.read(table), "load_no").withColumnRenamed("row_count", table.name)
-            for table in (PUBLISHED, QUARANTINED, HELD)
-        ]
-        joined = reduce(lambda rows, counts: rows.join(counts, "load_no", "left"), stored, self.read(VERDICTS))
-        return joined.fillna(0)
+        summary = self.read(VERDICTS)
+        for table in (PUBLISHED, QUARANTINED, HELD):
+            stored = count_rows(self.read(table), "load_no").toDF("load_no", table.name)
+            summary = summary.join(stored, "load_no", "left")
+        return summary.fillna(0)
 
     def _verdicts(self, arrived: DataFrame) -> DataFrame:
         rows, bad_rows = F.count("*"), F.count_if(breaks_source_rules())

@@ -85,7 +85,7 @@ class OrderLedger:
     def _admit(self, loads: Sequence[int]) -> list[int]:
         pending, committed = self.journal.pending(loads), self.loads()
         if pending and committed and pending[0] < committed[-1]:
-            raise ValueError(f"Load {pending[0]} comes too late: {committed[-1]} is already merged.")
+            raise ValueError(f"Load {pending[0]} is too late: {committed[-1]} is already merged.")
         return pending
 
     def _known_rows(self, arrived: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.plans.model.pricing import measures, price_tally
 from tallyhouse.schema import ITEM_PRICE, Layout
 from tallyhouse.sources.journal import Journal
 
-_NET_VOLUMES: Layout = {"orders": "bigint", "sized_orders": "bigint", "net_units": "decimal(38,0)"}
+_NET_VOLUMES: Layout = {"orders": "bigint", "sized_orders": "bigint", "net_units": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ CHANNEL_TOTALS = _priced_mart(
 
 
 class MaintainedMart:
-    """A stored mart that equals a full rebuild after every load, yet reads only that load's changes.
+    """A stored mart that equals a full rebuild after every load, yet reads only the changes.
 
     Totals can't be patched in place, as a price that appears or disappears changes every earlier
     order of its item. So each load is reduced to net orders and units per key and price, which
@@ -59,9 +59,10 @@ class MaintainedMart:
     def __init__(self, ledger: OrderLedger, definition: MartDefinition):
         self.ledger = ledger
         self.definition = definition
-        self._cell = {**definition.keys, **ITEM_PRICE}
-        self._tally = table_by_load("analytics", f"{definition.name}_tally", self._cell | _NET_VOLUMES)
-        self._mart = table_by_load("analytics", definition.name, definition.keys | definition.measures)
+        name, keys = definition.name, definition.keys
+        self._cell = {**keys, **ITEM_PRICE}
+        self._tally = table_by_load("analytics", f"{name}_tally", {**self._cell, **_NET_VOLUMES})
+        self._mart = table_by_load("analytics", name, {**keys, **definition.measures})
         self._tallied = Journal(ledger.warehouse, self._tally.name)
         self._versions = Journal(ledger.warehouse, self._mart.name)
 
@@ -88,10 +89,11 @@ class MaintainedMart:
     def _net_volumes(self, loads: Sequence[int]) -> DataFrame:
         entries = self.ledger.entries().where(F.col("load_no").isin(loads))
         sign, units = F.col("sign"), F.col("units_sold")
-        return entries.withColumn("is_online", channel_flag()).groupBy("load_no", *self._cell).agg(
+        cells = entries.withColumn("is_online", channel_flag()).groupBy("load_no", *self._cell)
+        return cells.agg(
             F.sum(sign).alias("orders"),
             F.sum(F.when(units.isNotNull(), sign)).alias("sized_orders"),
-            F.sum(units.cast("decimal(20,0)") * sign).alias("net_units"),
+            F.sum(units * sign).alias("net_units"),
         )
 
     def _tally_after(self, loads: Sequence[int]) -> DataFrame:
@@ -102,6 +104,6 @@ class MaintainedMart:
         cells = changes.withColumn("load_no", F.explode(counts_in)).groupBy("load_no", *self._cell)
         return cells.agg(
             F.sum("orders").alias("orders"),
-            units.cast("bigint").alias("units"),
+            units.alias("units"),
             units.cast("double").alias("quantity"),
         ).where(F.col("orders") > 0)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import REVENUE, total
 from tallyhouse.operators.quantiles import count_rows
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.schema import ITEM_PRICE
@@ -54,9 +55,11 @@ class ProductDimension:
             _greatest_pair(complete, "delivered", "order_date", "loaded_at"), "item_type", "full"
         )
         stored, delivered = F.col("stored"), F.col("delivered")
-        kind = F.when(stored.isNull(), "insert").when(stored != delivered, "update").otherwise("keep")
-        chosen = both.withColumn("pair", F.coalesce(delivered, stored))
-        self._store(chosen.select("item_type", "pair.*", kind.alias("change_kind")))
+        change = F.when(stored.isNull(), "insert").when(stored != delivered, "update")
+        upserted = both.withColumns(
+            {"pair": F.coalesce(delivered, stored), "change_kind": change.otherwise("keep")}
+        )
+        self._store(upserted.select("item_type", "pair.*", "change_kind"))
 
     def _store(self, rows: DataFrame) -> None:
         self._journal.write(CURRENT_PRODUCT, self._journal.next_number(), rows)
@@ -70,7 +73,8 @@ def price_periods(orders: DataFrame) -> DataFrame:
     """
     used = orders.select("order_date", *ITEM_PRICE).dropna()
     most_used = F.min(F.struct((-F.col("row_count")).alias("minus_orders"), _pair().alias("pair")))
-    days = count_rows(used, *used.columns).groupBy("item_type", "order_date").agg(
+    usage = count_rows(used, *used.columns)
+    days = usage.groupBy("item_type", "order_date").agg(
         most_used["pair"].alias("pair"),
         F.sum("row_count").alias("orders"),
         (F.sum("row_count") - F.max("row_count")).alias("off_price"),
@@ -87,6 +91,39 @@ def price_periods(orders: DataFrame) -> DataFrame:
     return periods.select("*", "pair.*", valid_to.alias("valid_to")).select(*PRICE_HISTORY.layout)
 
 
+def revenue_at_valid_prices(orders: DataFrame, periods: DataFrame) -> DataFrame:
+    """Monthly revenue per item at the price valid on each order's day, beside that actually paid.
+
+    Unlike the marts, this counts every order once. Orders from before their item's first period
+    are ``unlisted_orders`` and have no list revenue. Periods are looked up by sorting their
+    starts in among the item's days, where a range join would pair every day with every period.
+    """
+    days = (
+        orders.dropna(subset=["item_type", "order_date"])
+        .groupBy("item_type", "order_date")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum(F.col("units_sold").cast("double")).alias("quantity"),
+            total(REVENUE).alias("paid"),
+        )
+    )
+    starts = periods.select("item_type", F.col("valid_from").alias("order_date"), "unit_price")
+    timeline = Window.partitionBy("item_type").orderBy("order_date")
+    valid_price = F.last("unit_price", ignorenulls=True).over(timeline)
+    return (
+        days.unionByName(starts, allowMissingColumns=True)
+        .withColumn("list_price", valid_price)
+        .dropna(subset="orders")
+        .groupBy("item_type", F.trunc("order_date", "month").alias("order_month"))
+        .agg(
+            F.sum("orders").alias("order_count"),
+            F.sum(F.nvl2("list_price", F.lit(0), "orders")).alias("unlisted_orders"),
+            total("paid").alias("paid_revenue"),
+            total("quantity * list_price").alias("list_revenue"),
+        )
+    )
+
+
 def _pair() -> Column:
     return F.struct("unit_price", "unit_cost")
 

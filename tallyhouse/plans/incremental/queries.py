@@ -4,14 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.incremental import products
 from tallyhouse.plans.incremental.append import append_newer_orders, orders_lost_by_append
 from tallyhouse.plans.incremental.backfill import backfill, store_by_month
 from tallyhouse.plans.incremental.feed import publish_changes
 from tallyhouse.plans.incremental.gate import LoadGate
 from tallyhouse.plans.incremental.ledger import OrderLedger
 from tallyhouse.plans.incremental.maintenance import CHANNEL_TOTALS, DAILY_REVENUE, MaintainedMart
-from tallyhouse.plans.incremental.products import PRICE_HISTORY, ProductDimension, price_periods
 from tallyhouse.plans.model.cleaning import read_orders, with_deliveries
+from tallyhouse.plans.model.layers import CLEAN, scratch_layers
 from tallyhouse.sources.datasets import read_deliveries, read_input, read_raw
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -67,7 +68,7 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product dimension with one row per item, at its latest delivered amounts."""
-    dimension = ProductDimension(Warehouse.scratch(spark))
+    dimension = products.ProductDimension(Warehouse.scratch(spark))
     dimension.replace(read_input(spark, data_dir, "stored_product"))
     dimension.upsert(read_deliveries(spark, data_dir))
     return dimension.read()
@@ -75,8 +76,16 @@ def upsert_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored product dimension with validity periods, giving each item one price on any day."""
-    periods = price_periods(read_orders(spark, data_dir))
-    return Warehouse.scratch(spark).overwrite(PRICE_HISTORY, periods)
+    periods = products.price_periods(read_orders(spark, data_dir))
+    return Warehouse.scratch(spark).overwrite(products.PRICE_HISTORY, periods)
+
+
+def revenue_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's monthly revenue at the price valid on the day, beside the revenue paid."""
+    layers = scratch_layers(spark, data_dir, [CLEAN])
+    orders = layers[CLEAN.name]
+    periods = layers.warehouse.overwrite(products.PRICE_HISTORY, products.price_periods(orders))
+    return products.revenue_at_valid_prices(orders, periods)
 
 
 def _merged_ledger(spark: SparkSession, data_dir: str) -> OrderLedger:

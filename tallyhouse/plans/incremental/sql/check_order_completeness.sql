@@ -1,7 +1,8 @@
 -- uses: clean_orders, final_orders
 SELECT order_id, order_date,
-       CASE WHEN order_date IS NULL THEN 'undated' WHEN order_date = mark THEN 'same_day' ELSE 'late' END
-           AS reason,
+       CASE WHEN order_date IS NULL THEN 'undated'
+            WHEN order_date = mark THEN 'same_day'
+            ELSE 'late' END AS reason,
        (SELECT count(order_id) FROM final_orders) AS raw_count,
        (SELECT count(order_id) FROM final_orders) - count(*) OVER () AS normalized_count
 FROM (SELECT max(order_date) AS mark FROM clean_orders),

@@ -1,6 +1,7 @@
 -- uses: orders_after_each_load
 WITH kept AS (
-    SELECT state_no, state_load, order_id, struct_pack(*COLUMNS(* EXCLUDE (state_no, state_load))) AS now
+    SELECT state_no, state_load, order_id,
+           struct_pack(*COLUMNS(* EXCLUDE (state_no, state_load))) AS now
     FROM orders_after_each_load
 )
 SELECT state_load AS load_no, order_id, if(was IS NULL, 'insert', 'update') AS change_kind,

@@ -1,8 +1,10 @@
 -- uses: clean_orders
 WITH used AS (
-    FROM clean_orders WHERE COLUMNS(['item_type', 'order_date', 'unit_price', 'unit_cost']) IS NOT NULL
+    FROM clean_orders
+    WHERE COLUMNS(['item_type', 'order_date', 'unit_price', 'unit_cost']) IS NOT NULL
 ), days AS (
-    SELECT DISTINCT ON (item_type, order_date) item_type, order_date, [unit_price, unit_cost] AS pair
+    SELECT DISTINCT ON (item_type, order_date)
+           item_type, order_date, [unit_price, unit_cost] AS pair
     FROM used
     GROUP BY item_type, order_date, pair
     ORDER BY count(*) DESC, pair

@@ -1,7 +1,5 @@
 """Looking at source files before they are loaded."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from tallyhouse.sources.scratch import materialize
 # The header of a source file whose fields are in the order that the load assumes.
 EXPECTED_HEADER = "Region,Country,Item,Channel,Priority,Ordered,Id,Shipped,Units,Price,Cost,Note"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FINGERPRINT_WORDS = 3
 
 
@@ -23,15 +21,13 @@ def inventory(archives: DataFrame) -> DataFrame:
     return archive_members(archives).drop("is_data", "header")
 
 
-def header_differences(
-    archives: DataFrame, expected: Sequence[str] = tuple(EXPECTED_HEADER.split(","))
-) -> DataFrame:
+def header_differences(archives: DataFrame, expected: str = EXPECTED_HEADER) -> DataFrame:
     """The positions at which a CSV member's header names another field than expected.
 
     The load goes by position and never sees the header, so it would misread such a file silently.
     """
-    header = F.regexp_replace("header", f"^{_BYTE_ORDER_MARK}", "")
-    pairs = F.arrays_zip(F.lit(list(expected)).alias("expected"), F.split(header, ",").alias("found"))
+    found = F.split(F.regexp_replace("header", f"^{_BYTE_ORDER_MARK}", ""), ",")
+    pairs = F.arrays_zip(F.lit(expected.split(",")).alias("expected"), found.alias("found"))
     members = archive_members(archives).where(F.col("is_data") & F.isnotnull("header"))
     fields = members.select("*", F.posexplode(pairs).alias("offset", "pair")).select(
         "archive_id",
@@ -59,16 +55,14 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
             (F.col("line_text") != "").alias("filled"),
         )
     )
-    words = [
-        F.bit_xor(F.xxhash64(F.lit(word), "position", "digest")) for word in range(_FINGERPRINT_WORDS)
-    ]
+    hashes = [F.xxhash64(F.lit(word), "position", "digest") for word in range(_FINGERPRINT_WORDS)]
     files = materialize(
         number_rows(digests, ["file_id"], ["line_no"], "position")
         .groupBy("file_id")
         .agg(
             F.count("*").alias("line_count"),
             F.count_if("filled").alias("filled_lines"),
-            F.array(F.count("*"), *words).alias("fingerprint"),
+            F.array(F.count("*"), *map(F.bit_xor, hashes)).alias("fingerprint"),
         )
     )
     originals = materialize(files.groupBy("fingerprint").agg(F.min("file_id").alias("same_as")))
@@ -82,7 +76,8 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
 
 def _new_lines(digests: DataFrame) -> DataFrame:
     """Per file, how many of its lines have a text that no earlier file holds."""
-    firsts = count_rows(digests, "digest", "file_id").groupBy("digest").agg(
+    occurrences = count_rows(digests, "digest", "file_id")
+    firsts = occurrences.groupBy("digest").agg(
         F.min("file_id").alias("file_id"), F.min_by("row_count", "file_id").alias("row_count")
     )
     return firsts.groupBy("file_id").agg(F.sum("row_count").alias("new_lines"))

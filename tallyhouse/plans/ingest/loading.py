@@ -13,8 +13,8 @@ from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 _LOADED: Layout = {"file_id": "bigint", "line_no": "bigint", **SALES}
-_REJECTED: Layout = {**LINE, "reason": "string", "bad_column": "string"}
-_FILE: Layout = {"file_id": "bigint", "source_file": "string"}
+_FILE: Layout = {"source_file": "string", "file_id": "bigint"}
+_REJECTED: Layout = {**_FILE, **LINE, "reason": "string", "bad_column": "string"}
 _BATCH: Layout = {"batch_no": "bigint"}
 
 RAW_SALES = Table("raw", "raw_sales_data", _LOADED | _BATCH, "batch_no", text_width=TEXT_WIDTH)
@@ -72,14 +72,30 @@ class RawLoader:
         """Write the lines as the next batch without committing it, and return its number."""
         if "source_file" not in lines.columns:
             lines = lines.withColumn("source_file", F.lit(None).cast("string"))
-        return self._stage_parsed(parse_lines(lines, self.dialect), record_files=True)
+        batch_no, rejected = self.journal.next_number(), F.isnotnull("reason")
+        # Parsing is the costly part, so its result is kept for all three writes.
+        parsed = parse_lines(lines, self.dialect)
+        parsed = parsed.withColumn("line_text", F.when(rejected, F.col("line_text"))).persist()
+        records = {
+            REJECTED_LINES: parsed.where(rejected).select(*_REJECTED),
+            FINISHED_FILES: parsed.select(*_FILE).distinct(),
+        }
+        try:
+            self.journal.stage(RAW_SALES, batch_no, parsed.where(~rejected).select(*_LOADED))
+            in_parallel(
+                self.warehouse.spark,
+                lambda table: self.journal.stage(table, batch_no, records[table]),
+                records,
+            )
+        finally:
+            parsed.unpersist()
+        return batch_no
 
     def replay_quarantine(self) -> DataFrame:
         """Read the quarantine again leniently, move what now loads to the raw table, return it."""
         superseded = self._quarantine_batches()
-        lines = self.quarantine().select(*LINE, F.lit(None).cast("string").alias("source_file"))
-        parsed = parse_lines(lines, replace(self.dialect, lenient=True))
-        batch_no = self._stage_parsed(parsed, record_files=False)
+        lenient = RawLoader(self.warehouse, replace(self.dialect, lenient=True))
+        batch_no = lenient.stage(self.quarantine().drop("reason", "bad_column"))
         self.journal.commit(batch_no, label=_REPLAY)
         for earlier in superseded:
             self.warehouse.empty_partition(REJECTED_LINES, earlier)
@@ -96,26 +112,6 @@ class RawLoader:
             F.max("order_date").alias("last_order_date"),
         )
 
-    def _stage_parsed(self, parsed: DataFrame, record_files: bool) -> int:
-        batch_no = self.journal.next_number()
-        rejected = F.isnotnull("reason")
-        # Parsing is the costly part, so its result is kept for all three writes.
-        parsed = parsed.withColumn("line_text", F.when(rejected, F.col("line_text"))).persist()
-        side_tables = {
-            REJECTED_LINES: parsed.where(rejected).select(*_REJECTED),
-            FINISHED_FILES: parsed.where(F.lit(record_files)).select(*_FILE).distinct(),
-        }
-        try:
-            self.journal.stage(RAW_SALES, batch_no, parsed.where(~rejected).select(*_LOADED))
-            in_parallel(
-                self.warehouse.spark,
-                lambda table: self.journal.stage(table, batch_no, side_tables[table]),
-                side_tables,
-            )
-        finally:
-            parsed.unpersist()
-        return batch_no
-
     def _quarantine_batches(self) -> list[int]:
         """A replay carries over all that it can't recover, so older batches no longer count."""
         labels = self.journal.labels()

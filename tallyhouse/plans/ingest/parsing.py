@@ -1,6 +1,7 @@
 """Turning CSV lines into typed sales rows by position, and saying why a line doesn't fit."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,12 @@ from tallyhouse.functions import csv_text
 from tallyhouse.schema import SALES, TEXT_WIDTH
 
 # The reason for rejecting a field, by the type of its column.
-_FAULTS = {"string": "too_long", "date": "bad_date", "bigint": "bad_integer", "double": "bad_number"}
+_FAULTS = {
+    "string": "too_long",
+    "date": "bad_date",
+    "bigint": "bad_integer",
+    "double": "bad_number",
+}
 
 
 @dataclass(frozen=True)
@@ -52,7 +58,7 @@ class Dialect:
             case "double":
                 return csv_text.to_number(text)
             case _:
-                return F.when(F.length(text) <= TEXT_WIDTH, text)
+                return F.when(F.length(text).between(1, TEXT_WIDTH), text)
 
 
 STANDARD = Dialect()
@@ -64,17 +70,18 @@ def parse_lines(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     ``reason`` is null for a sound line. Otherwise it is ``field_count``, or the fault of the
     leftmost field that is neither empty nor a value of its column.
     """
-    fields = F.col("_fields")
-    texts = {f"_{name}": csv_text.field_text(F.get(fields, i)) for i, name in enumerate(SALES)}
-    typed = (
-        lines.withColumn("_fields", dialect.fields(F.col("line_text")))
-        .withColumns(texts)
-        .withColumns({name: dialect.value(name, F.col(f"_{name}")) for name in SALES})
-    )
-    misshapen = F.size(fields) != dialect.field_count
+    texts = {name: F.get("_fields", position) for position, name in enumerate(SALES)}
+    # Inside ``transform`` a conversion stays out of whole-stage code generation. All eleven in
+    # one generated method are too much for the JIT compiler, and run three times slower.
+    values = {
+        name: F.transform(F.array(text), partial(dialect.value, name))[0]
+        for name, text in texts.items()
+    }
+    typed = lines.withColumn("_fields", dialect.fields(F.col("line_text"))).withColumns(values)
+    misshapen = F.size("_fields") != dialect.field_count
     reason, bad_column = F.when(misshapen, "field_count"), F.when(misshapen, None)
-    for name, kind in SALES.items():
-        unreadable = F.isnotnull(f"_{name}") & F.isnull(name)
-        reason = reason.when(unreadable, _FAULTS[kind])
+    for name, text in texts.items():
+        unreadable = F.isnull(name) & (text != "")
+        reason = reason.when(unreadable, _FAULTS[SALES[name]])
         bad_column = bad_column.when(unreadable, name)
-    return typed.select(*lines.columns, *SALES, reason.alias("reason"), bad_column.alias("bad_column"))
+    return typed.withColumns({"reason": reason, "bad_column": bad_column}).drop("_fields")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.ingest import inspection, refresh
 from tallyhouse.plans.ingest.loading import RawLoader
-from tallyhouse.plans.ingest.staging import stage
+from tallyhouse.plans.ingest.staging import SET_ASIDE_ARCHIVES, stage
 from tallyhouse.plans.quality.report import ChecksFailed
 from tallyhouse.schema import SALES
 from tallyhouse.sources.datasets import input_path, read_input
@@ -34,6 +34,14 @@ def stage_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(warehouse, archives, refresh.landing_folder(warehouse))
 
 
+def set_aside_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives that staging refused and that have to be fetched again, with each reason."""
+    warehouse = Warehouse.scratch(spark)
+    archives = read_input(spark, data_dir, "source_archives")
+    stage(warehouse, archives, refresh.landing_folder(warehouse))
+    return warehouse.read(SET_ASIDE_ARCHIVES)
+
+
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each downloaded archive holds, and which downloads or members are unusable."""
     return inspection.inventory(read_input(spark, data_dir, "source_archives"))
@@ -58,7 +66,7 @@ def load_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine after a load: each skipped line with its place and first fault."""
-    return _loaded(spark, data_dir).quarantine()
+    return _loaded(spark, data_dir).quarantine().drop("source_file")
 
 
 def replay_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def landing_folder(warehouse: Warehouse) -> str:
     """Where the warehouse keeps its landing files."""
-    return f"{warehouse.root}/landing"
+    return warehouse.path("landing")
 
 
 def stored_layers(warehouse: Warehouse) -> Layers:
@@ -54,6 +54,8 @@ def run_summary(warehouse: Warehouse) -> DataFrame:
 def control_totals(layers: Layers) -> DataFrame:
     """One row of figures by which two builds can be compared."""
     counted = {"raw_rows": "raw_sales_data", "order_rows": "orders", "product_rows": "product"}
-    counts = [layers[table].agg(F.count("*")).scalar().alias(name) for name, table in counted.items()]
+    counts = [
+        layers[table].agg(F.count("*")).scalar().alias(name) for name, table in counted.items()
+    ]
     amounts = [total(name).alias(name) for name in ("total_revenue", "total_profit")]
     return layers["revenue_by_date"].agg(*amounts).select(*counts, "*")

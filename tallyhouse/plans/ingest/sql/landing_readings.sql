@@ -20,7 +20,8 @@ WITH spellings AS (
 ), typed AS (
     SELECT *,
            [
-               if(field SIMILAR TO ' *(\d\d?/\d\d?/\d{4}|\d{4}-\d\d-\d\d) *' AND field NOT LIKE '%0000%',
+               if(field SIMILAR TO ' *(\d\d?/\d\d?/\d{4}|\d{4}-\d\d-\d\d) *'
+                  AND field NOT LIKE '%0000%',
                   try_strptime(trim(field), ['%m/%d/%Y', '%Y-%m-%d'])::DATE, NULL)
                FOR field IN [f[6], f[8]]
            ] AS dates,

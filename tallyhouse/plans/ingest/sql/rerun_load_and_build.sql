@@ -11,6 +11,7 @@ SELECT run_no, run_no * (SELECT count(*) FROM load_raw_sales) AS raw_rows,
        (SELECT count(*) FROM kept) AS order_rows, (SELECT count(*) FROM prices) AS product_rows,
        total_revenue, total_profit
 FROM (VALUES (1), (2)) AS runs(run_no), (
-    SELECT sum(units_sold * price) AS total_revenue, sum(units_sold * (price - cost)) AS total_profit
+    SELECT sum(units_sold * price) AS total_revenue,
+           sum(units_sold * (price - cost)) AS total_profit
     FROM kept JOIN prices USING (item_type)
 )

@@ -35,7 +35,8 @@ def backtest_revenue(orders: DataFrame, horizon: int = 28) -> DataFrame:
         series = series.join(_factors(history, cycle), cycle, "left").fillna(1.0, f"{cycle}_factor")
     season = F.col("weekday_factor") * F.col("month_factor")
     recent = series.where(F.col("age").between(horizon, horizon + LEVEL_DAYS - 1))
-    levels = recent.groupBy("region").agg(F.try_divide(F.sum(_earned()), F.sum(season)).alias("level"))
+    level = F.try_divide(F.sum(_earned()), F.sum(season))
+    levels = recent.groupBy("region").agg(level.alias("level"))
     forecast = F.coalesce(F.col("level") * season, F.lit(0.0)).alias("forecast_revenue")
     tested = series.where(F.col("age") < horizon).join(levels, "region", "left")
     return tested.select("region", day, "actual_revenue", forecast)

@@ -9,7 +9,7 @@ from tallyhouse.plans.learning.predictors import predict_channels, predict_ship_
 from tallyhouse.plans.learning.segments import market_segments
 from tallyhouse.plans.model.cleaning import read_orders
 
-# The predictors learn from orders before this day, and are judged on the rest.
+# The predictors learn from orders before this day, and are tested on the rest.
 HOLDOUT_FROM = date(2023, 1, 1)
 
 

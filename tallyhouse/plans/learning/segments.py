@@ -32,19 +32,23 @@ def _mixes(counts: DataFrame) -> DataFrame:
     if item_count > MAX_ITEMS:
         raise ValueError(f"{item_count} items are too many to segment by; group them first.")
     entry = F.struct((F.col("axis") - 1).alias("index"), "row_count")
-    countries = counts.join(axes, "item_type").groupBy("country").agg(
-        F.sum("row_count").alias("order_count"), F.sort_array(F.collect_list(entry)).alias("bought")
+    bought = F.sort_array(F.collect_list(entry)).alias("bought")
+    countries = (
+        counts.join(axes, "item_type")
+        .groupBy("country")
+        .agg(F.sum("row_count").alias("order_count"), bought)
+        .sortWithinPartitions("country")
     )
     shares = F.transform("bought.row_count", lambda count: count / F.col("order_count"))
     mix = _sparse_vector(item_count, F.col("bought.index"), shares)
-    return countries.select("country", "order_count", mix.alias("mix")).sortWithinPartitions("country")
+    return countries.select("country", "order_count", mix.alias("mix"))
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """An MLlib sparse vector. Parsing its JSON form is the one way to make it in the JVM."""
-    sparse = F.lit(0).alias("type")
-    fields = F.struct(sparse, F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0]
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.array(vector)), ArrayType(VectorUDT()))[0]
 
 
 def _cluster(mixes: DataFrame, segments: int) -> DataFrame:
@@ -78,8 +82,11 @@ def _with_distances(counts: DataFrame, assigned: DataFrame) -> DataFrame:
     )
     share, centre = F.col("row_count") / F.col("order_count"), F.col("centre")
     lengths = centres.groupBy("segment").agg(F.sum(centre * centre).alias("squared_length"))
-    corrections = bought.join(centres, ["segment", "item_type"]).groupBy(*assigned.columns).agg(
-        F.sum(share * (share - 2 * centre)).alias("correction")
+    corrections = (
+        bought.join(centres, ["segment", "item_type"])
+        .groupBy(*assigned.columns)
+        .agg(F.sum(share * (share - 2 * centre)).alias("correction"))
     )
-    distance = F.sqrt(F.greatest(F.col("squared_length") + F.col("correction"), F.lit(0.0)))
-    return corrections.join(lengths, "segment").select(*assigned.columns, distance.alias("distance"))
+    squared = F.greatest(F.col("squared_length") + F.col("correction"), F.lit(0.0))
+    distance = F.sqrt(squared).alias("distance")
+    return corrections.join(lengths, "segment").select(*assigned.columns, distance)

@@ -14,26 +14,24 @@ from tallyhouse.operators import checks as find
 class Check:
     """A named test of one relation, which fails once per row that ``violations`` returns.
 
-    ``violations`` receives the relation, followed by those named in ``needs``. ``count_sql`` is
-    an aggregate that gives the same number; a relation's checks that have one share one scan.
+    ``violations`` receives the relation, followed by those named in ``needs``. A check of single
+    rows also states its ``rule`` in SQL, so that all such checks of a relation share one scan.
     """
 
     name: str
     violations: Callable[..., DataFrame]
     needs: tuple[str, ...] = ()
-    count_sql: str | None = None
+    rule: str | None = None
 
 
 Suite = Mapping[str, Sequence[Check]]
 
-NOT_EMPTY = Check("not_empty", find.emptiness, count_sql="CAST(count(*) = 0 AS BIGINT)")
+NOT_EMPTY = Check("not_empty", find.emptiness)
 
 
 def row_rule(name: str, rule: str) -> Check:
     """No row may make the SQL condition false."""
-    return Check(
-        name, lambda rows: find.rows_breaking(rows, F.expr(rule)), count_sql=f"count_if(NOT ({rule}))"
-    )
+    return Check(name, lambda rows: find.rows_breaking(rows, F.expr(rule)), rule=rule)
 
 
 def not_null(*columns: str) -> list[Check]:

@@ -1,5 +1,7 @@
-"""What the normalized layer declares: column contracts, which are enforced, and keys, which
-Parquet tables can't enforce and which are audited instead."""
+"""What the normalized layer declares.
+
+Column names, types and widths are enforced. Parquet tables can't enforce keys, so they are audited.
+"""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -8,7 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.checks import broken_keys, orphans
-from tallyhouse.operators.contracts import ContractError, compare_layout, require_layout, require_text_width
+from tallyhouse.operators.contracts import (
+    ContractError,
+    compare_layout,
+    require_layout,
+    require_text_width,
+)
 from tallyhouse.session import literal_frame
 from tallyhouse.sources.warehouse import Table, Warehouse
 

@@ -39,7 +39,9 @@ def lateness(deliveries: DataFrame) -> DataFrame:
     return figures.select(*figures.drop("behind_rows").columns, "behind_rows")
 
 
-def drift(history: DataFrame, deliveries: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
+def drift(
+    history: DataFrame, deliveries: DataFrame, columns: Sequence[str] = CATEGORIES
+) -> DataFrame:
     """Per load and column, how far the mix of values is from history's, and what is new in it.
 
     ``distance`` is the total variation distance: 0 for equal mixes, 1 for disjoint ones.
@@ -55,7 +57,8 @@ def drift(history: DataFrame, deliveries: DataFrame, columns: Sequence[str] = CA
     usual_share = F.col("usual_rows") / F.greatest("history_rows", F.lit(1))
     shifted = F.sum(F.abs(F.col("row_count") / F.col("load_rows") - usual_share))
     # The values that a load lacks differ by their whole share, which is what the others leave.
-    lacking = (F.max("history_rows") - F.sum("usual_rows")) / F.greatest(F.max("history_rows"), F.lit(1))
+    history_rows = F.max("history_rows")
+    lacking = (history_rows - F.sum("usual_rows")) / F.greatest(history_rows, F.lit(1))
     is_new = F.col("usual_rows") == 0
     return compared.groupBy("load_no", "column_name").agg(
         F.least((shifted + lacking) / 2, F.lit(1.0)).alias("distance"),

@@ -10,21 +10,26 @@ from tallyhouse.plans.model.cleaning import clean_orders, read_orders, with_deli
 from tallyhouse.plans.model.layers import CLEAN, scratch_layers
 from tallyhouse.plans.model.marts import MARTS, REVENUE_BY_DATE
 from tallyhouse.plans.model.normalized import DIMENSIONS, NORMALIZED, ORDER_PRIORITY, ORDERS, REGION
-from tallyhouse.plans.quality import audits, loads, losses, suites
+from tallyhouse.plans.quality import audits, loads, losses, report, suites
 from tallyhouse.plans.quality.checks import Suite
 from tallyhouse.plans.quality.constraints import audit_keys
 from tallyhouse.plans.quality.declared import evaluate_rules
-from tallyhouse.plans.quality.report import check_layers, count_failures, relations_for
 from tallyhouse.sources.datasets import read_deliveries, read_input, read_raw
 from tallyhouse.sources.warehouse import Table, View
 
-# A value is hot if this share of all raw rows holds it.
+# A value of one of these columns is hot if this share of all raw rows holds it.
+KEY_COLUMNS = ("order_id", "country", "item_type")
 HOT_SHARE = 0.0015
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all layers, run all 71 checks on them, and say whether the run passes."""
-    return check_layers(scratch_layers(spark, data_dir))
+    return report.check_layers(scratch_layers(spark, data_dir))
+
+
+def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row, value or totals behind each failure in the quality report, stored for repair."""
+    return report.store_violations(scratch_layers(spark, data_dir))
 
 
 def raw_layer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +133,7 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids, countries and items that dominate the raw table, such as placeholder ids."""
-    hot = frequent_values(read_raw(spark, data_dir), ["order_id", "country", "item_type"], HOT_SHARE)
+    hot = frequent_values(read_raw(spark, data_dir), KEY_COLUMNS, HOT_SHARE)
     return hot.withColumnRenamed("row_count", "approx_rows")
 
 
@@ -160,4 +165,5 @@ def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_suite(
     spark: SparkSession, data_dir: str, models: Sequence[Table | View], suite: Suite
 ) -> DataFrame:
-    return count_failures(relations_for(scratch_layers(spark, data_dir, models), suite), suite)
+    layers = scratch_layers(spark, data_dir, models)
+    return report.count_failures(report.relations_for(layers, suite), suite)

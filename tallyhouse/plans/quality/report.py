@@ -1,35 +1,62 @@
 """Running check suites over built layers, and deciding whether a run passes."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.stacking import stack
 from tallyhouse.plans.model.layers import Layers
 from tallyhouse.plans.model.marts import MARTS
-from tallyhouse.plans.quality.checks import Check, Suite
+from tallyhouse.plans.quality.checks import NOT_EMPTY, Check, Suite
 from tallyhouse.plans.quality.suites import CHANNEL_SNAPSHOT, FULL_SUITE
 from tallyhouse.session import in_parallel, literal_frame
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table
 
-_FAILURES = {"relation": "string", "check_name": "string", "failures": "bigint"}
-CHECK_RESULTS = Table("audit", "check_results", {**_FAILURES, "status": "string", "run_ok": "boolean"})
+_CHECK = {"relation": "string", "check_name": "string"}
+_COUNT = {**_CHECK, "failures": "bigint"}
+CHECK_RESULTS = Table("audit", "check_results", {**_COUNT, "status": "string", "run_ok": "boolean"})
+CHECK_VIOLATIONS = Table("audit", "check_violations", {**_CHECK, "violation": "string"})
 
 Relations = Mapping[str, DataFrame]
-_Counts = list[tuple[str, str, int | None]]
 
 
 class ChecksFailed(RuntimeError):
     """At least one data check found violations."""
 
 
+def check_layers(layers: Layers, snapshot: DataFrame | None = None) -> DataFrame:
+    """Run every check, store the report and return it. A failing check undoes nothing.
+
+    Without a ``snapshot`` of the channel mart, the comparison with one is reported as skipped.
+    """
+    counts = count_failures(relations_for(layers, FULL_SUITE, snapshot), FULL_SUITE)
+    run_ok = counts.agg(F.max("failures") == 0).scalar()
+    report = counts.withColumns({"status": status_of("failures", "skipped"), "run_ok": run_ok})
+    return layers.warehouse.overwrite(CHECK_RESULTS, report)
+
+
+def require_pass(report: DataFrame) -> None:
+    """Raise ``ChecksFailed``, naming the failed checks, if the report has any."""
+    failed = report.where(F.col("status") == "fail").collect()
+    if failed:
+        names = sorted(f"{row.relation}.{row.check_name} ({row.failures})" for row in failed)
+        raise ChecksFailed(f"Failed checks: {', '.join(names)}")
+
+
+def store_violations(layers: Layers, snapshot: DataFrame | None = None) -> DataFrame:
+    """Store what is behind every failure that the report counts, and return it."""
+    found = list_violations(relations_for(layers, FULL_SUITE, snapshot), FULL_SUITE)
+    return layers.warehouse.overwrite(CHECK_VIOLATIONS, found)
+
+
 def relations_for(layers: Layers, suite: Suite, snapshot: DataFrame | None = None) -> Relations:
     """All that the suite reads. A mart is a view, so it is computed here once for all checks."""
-    names = {*suite, *(name for checks in suite.values() for c in checks for name in c.needs)}
-    relations = {name: layers[name] for name in names - {CHANNEL_SNAPSHOT}}
-    marts = [mart.name for mart in MARTS if mart.name in names]
+    needed = (name for checks in suite.values() for check in checks for name in check.needs)
+    relations = {name: layers[name] for name in {*suite, *needed} - {CHANNEL_SNAPSHOT}}
+    marts = [mart.name for mart in MARTS if mart.name in relations]
     stored = in_parallel(layers.warehouse.spark, materialize, [relations[name] for name in marts])
     relations.update(zip(marts, stored, strict=True))
     return relations if snapshot is None else {**relations, CHANNEL_SNAPSHOT: snapshot}
@@ -37,14 +64,39 @@ def relations_for(layers: Layers, suite: Suite, snapshot: DataFrame | None = Non
 
 def count_failures(relations: Relations, suite: Suite) -> DataFrame:
     """One row per check with its number of ``failures``; null if a relation it needs is absent."""
-    spark = next(iter(relations.values())).sparkSession
-    jobs: list[Callable[[], _Counts]] = []
+    # Each tally is one row of a relation's counts, in columns named after their checks.
+    tallies: list[tuple[str, DataFrame]] = []
     for name, checks in suite.items():
-        if together := [check for check in checks if check.count_sql]:
-            jobs.append(partial(_count_together, relations, name, together))
-        jobs += [partial(_count_alone, relations, name, c) for c in checks if not c.count_sql]
-    counts = in_parallel(spark, lambda job: job(), jobs)
-    return literal_frame(spark, (row for rows in counts for row in rows), _FAILURES)
+        in_one_scan = [check for check in checks if check.rule or check is NOT_EMPTY]
+        if in_one_scan:
+            tallies.append((name, relations[name].agg(*map(_count_in_scan, in_one_scan))))
+        for check in checks:
+            if check not in in_one_scan and _can_run(check, relations):
+                found = _violations(check, name, relations)
+                tallies.append((name, found.agg(F.count("*").alias(check.name))))
+    spark = tallies[0][1].sparkSession
+    counted = {name: dict.fromkeys(check.name for check in suite[name]) for name in suite}
+    for name, counts in in_parallel(spark, lambda tally: (tally[0], tally[1].first()), tallies):
+        counted[name].update(counts.asDict())
+    rows = [(name, *count) for name, counts in counted.items() for count in counts.items()]
+    return literal_frame(spark, rows, _COUNT)
+
+
+def list_violations(relations: Relations, suite: Suite) -> DataFrame:
+    """One row per failure, with the offending row, value or totals as JSON."""
+    violation = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("violation")
+    found = {}
+    for name, checks in suite.items():
+        parts = [
+            _violations(check, name, relations).select(F.lit(check.name), violation)
+            for check in checks
+            if not check.rule and _can_run(check, relations)
+        ]
+        if broken := [F.when(~F.expr(check.rule), check.name) for check in checks if check.rule]:
+            faulty = relations[name].where(F.coalesce(*broken).isNotNull())
+            parts.append(faulty.select(F.explode(F.array_compact(F.array(*broken))), violation))
+        found[name] = reduce(DataFrame.union, parts).toDF("check_name", "violation")
+    return stack("relation", found)
 
 
 def status_of(failures: str, unknown: str) -> Column:
@@ -52,36 +104,14 @@ def status_of(failures: str, unknown: str) -> Column:
     return F.when(F.col(failures) == 0, "pass").when(F.col(failures) > 0, "fail").otherwise(unknown)
 
 
-def check_layers(layers: Layers, snapshot: DataFrame | None = None) -> DataFrame:
-    """Run every check, store the report and return it. A failing check undoes nothing.
-
-    Without a ``snapshot`` of the channel mart, the comparison with one is reported as skipped.
-    """
-    counts = count_failures(relations_for(layers, FULL_SUITE, snapshot), FULL_SUITE)
-    run_ok = counts.agg(F.max("failures") == 0).scalar()
-    report = counts.withColumns({"status": status_of("failures", "skipped"), "run_ok": run_ok})
-    return layers.warehouse.overwrite(CHECK_RESULTS, report.coalesce(1))
-
-
-def require_pass(report: DataFrame) -> None:
-    """Raise ``ChecksFailed``, naming the failed checks, if the report has any."""
-    failed = report.where(F.col("status") == "fail").collect()
-    if failed:
-        names = ", ".join(f"{row.relation}.{row.check_name} ({row.failures})" for row in failed)
-        raise ChecksFailed(f"{len(failed)} checks failed: {names}")
-
-
-def _count_together(relations: Relations, name: str, checks: Sequence[Check]) -> _Counts:
-    counts = relations[name].selectExpr(*(check.count_sql for check in checks)).first()
-    return [(name, check.name, count) for check, count in zip(checks, counts, strict=True)]
+def _count_in_scan(check: Check) -> Column:
+    count = F.count_if(~F.expr(check.rule)) if check.rule else (F.count("*") == 0).cast("bigint")
+    return count.alias(check.name)
 
 
-def _count_alone(relations: Relations, name: str, check: Check) -> _Counts:
-    found = _violations(relations, name, check)
-    return [(name, check.name, None if found is None else found.count())]
+def _can_run(check: Check, relations: Relations) -> bool:
+    return all(needed in relations for needed in check.needs)
 
 
-def _violations(relations: Relations, name: str, check: Check) -> DataFrame | None:
-    if not all(needed in relations for needed in check.needs):
-        return None
+def _violations(check: Check, name: str, relations: Relations) -> DataFrame:
     return check.violations(relations[name], *(relations[needed] for needed in check.needs))

@@ -5,5 +5,7 @@ FROM (
            count(*) AS order_count, sum(units_sold * unit_price) AS own_revenue
     FROM clean_orders
     GROUP BY item_type
-) JOIN (SELECT item_type, sum(revenue) AS mart_revenue FROM priced_rows GROUP BY ALL) USING (item_type)
+) JOIN (
+    SELECT item_type, sum(revenue) AS mart_revenue FROM priced_rows GROUP BY item_type
+) USING (item_type)
 WHERE price_pairs > 1

@@ -13,24 +13,33 @@ from tallyhouse.schema import Layout, ddl
 
 MAX_CONCURRENT_JOBS = 8
 
+# Results don't depend on these settings; speed and memory use at scale do.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A join on a hot key is split even if that costs another shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A build with its checks generates far more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stream state has a row per order and never expires, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def session_builder() -> SparkSession.Builder:
-    """A builder with the settings the jobs are written for; sizing is left to the cluster."""
-    return (
-        SparkSession.builder.appName("tallyhouse")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.ui.enabled", "false")
-    )
+    """A builder with the recommended settings. Sizing is left to the cluster."""
+    return SparkSession.builder.appName("tallyhouse").config(map=SETTINGS)
 
 
 def in_parallel[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit one Spark job per item at the same time, so small ones don't leave the cluster idle.
 
-    Results keep the order of ``items``. If a job fails, its error is raised once the jobs that
-    are already running have ended.
+    Results keep the order of ``items``. If a job fails, its error is raised once all have ended.
     """
 
     def inheriting() -> Callable[[T], R]:

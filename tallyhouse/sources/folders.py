@@ -1,15 +1,17 @@
 """Folder metadata on any file system that Spark can read."""
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark import SparkContext
 
 
 class Folder:
     """A folder on a local disk, HDFS or an object store, reached through Spark's Hadoop client."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+    def __init__(self, context: SparkContext, path: str):
+        self._to_path = context._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     @property
     def uri(self) -> str:
@@ -22,6 +24,17 @@ class Folder:
             return set()
         return {entry.getPath().getName() for entry in self._files.listStatus(self._path)}
 
+    def create(self) -> None:
+        """Create the folder and its parents, if they are missing."""
+        self._files.mkdirs(self._path)
+
     def mark(self, name: str) -> None:
         """Create an empty file, failing if it is already there."""
         self._files.create(self._to_path(self._path, name), False).close()
+
+    def make_temporary(self, prefix: str) -> str:
+        """Create a uniquely named subfolder that is removed when the application ends."""
+        made = self._files.makeQualified(self._to_path(self._path, prefix + uuid.uuid4().hex))
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return made.toString()

@@ -5,7 +5,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 
@@ -20,7 +19,7 @@ class Journal:
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
-        self._markers = Folder(warehouse.spark, f"{warehouse.root}/_commits/{name}")
+        self._markers = warehouse.folder("_commits", name)
 
     def labels(self) -> dict[int, str]:
         """The label of every committed step, by ascending number."""

@@ -1,8 +1,10 @@
-"""Working storage that outlives any one executor."""
+"""Working storage that outlives any one executor, and lasts as long as the application."""
 
 import tempfile
 import uuid
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.folders import Folder
@@ -12,9 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder inside the cluster's shared checkpoint folder."""
-    application = spark.sparkContext.applicationId
-    path = f"{_shared_root(spark)}/tallyhouse-{application}/{purpose}-{uuid.uuid4().hex}"
-    return Folder(spark, path).uri
+    own = _own_folder(spark.sparkContext, _shared_root(spark))
+    return f"{own}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,6 +31,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@cache
+def _own_folder(context: SparkContext, root: str) -> str:
+    return Folder(context, root).make_temporary("tallyhouse-")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

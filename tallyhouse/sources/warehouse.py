@@ -1,21 +1,21 @@
 """Tables and views in layers: Parquet folders under one root, named in Spark's catalog."""
 
-import math
 import threading
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.contracts import require_layout
 from tallyhouse.schema import Layout, ddl
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import scratch_folder
 
-BYTES_PER_BUCKET = 128 * 2**20
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,7 +53,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
-        self.root = Folder(spark, root).uri
+        self.root = Folder(spark.sparkContext, root).uri
         self.prefix = prefix
         self._layers: set[str] = set()
         self._tables: set[Table] = set()
@@ -68,9 +68,13 @@ class Warehouse:
         """The name under which SQL finds the relation."""
         return f"{self.prefix}{relation.layer}.{relation.name}"
 
-    def location(self, table: Table) -> str:
-        """The folder that holds the table's files."""
-        return f"{self.root}/{table.layer}/{table.name}"
+    def path(self, *parts: str) -> str:
+        """A location under the warehouse's root."""
+        return "/".join([self.root, *parts])
+
+    def folder(self, *parts: str) -> Folder:
+        """A folder under the warehouse's root."""
+        return Folder(self.spark.sparkContext, self.path(*parts))
 
     def read(self, relation: Table | View) -> DataFrame:
         """The rows of a published view or a table; a table that was never written is empty."""
@@ -102,12 +106,11 @@ class Warehouse:
     def empty_partition(self, table: Table, value: object) -> None:
         """Overwrite one partition with no rows."""
         self._declare(table)
-        literal = "NULL" if value == _NULL_PARTITION else _quoted(str(value))
-        blanks = ", ".join("NULL" for name in table.layout if name != table.partition_by)
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.catalog_name(table)} "
-            f"PARTITION ({table.partition_by} = {literal}) SELECT {blanks} WHERE false"
-        )
+        # Only a partitioned write leaves no file for no rows; a bucketed table can't read a stray.
+        nothing = self.spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
+        folder = self.path(table.layer, table.name, f"{table.partition_by}={value}")
+        nothing.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+        self.spark.catalog.refreshTable(self.catalog_name(table))
 
     def publish(self, view: View) -> None:
         """Create or replace the view. It is computed on each read, from the tables as they are."""
@@ -115,7 +118,8 @@ class Warehouse:
             self._declare(table)
         with self._declaring:
             self._declare_layer(view.layer)
-        query = view.query.format(**{table.name: self.catalog_name(table) for table in view.sources})
+        names = {table.name: self.catalog_name(table) for table in view.sources}
+        query = view.query.format_map(names)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(view)} AS {query}")
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
@@ -133,6 +137,7 @@ class Warehouse:
             if table in self._tables:
                 return
             self._declare_layer(table.layer)
+            self.folder(table.layer, table.name).create()
             self.spark.sql(self._create_statement(table))
             if table.partition_by and self._partitions(table):
                 self.spark.catalog.recoverPartitions(self.catalog_name(table))
@@ -141,17 +146,18 @@ class Warehouse:
     def _declare_layer(self, layer: str) -> None:
         if layer in self._layers:
             return
-        database, location = self.prefix + layer, f"{self.root}/{layer}"
+        database, location = self.prefix + layer, self.path(layer)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(location)}")
-        found = self.spark.catalog.getDatabase(database).locationUri
-        if Folder(self.spark, found).uri != location:
+        found = unquote(self.spark.catalog.getDatabase(database).locationUri)
+        if Folder(self.spark.sparkContext, found).uri != location:
             raise ValueError(f"Database {database} already lives in {found}; use another prefix.")
         self._layers.add(layer)
 
     def _create_statement(self, table: Table) -> str:
         text = f"varchar({table.text_width})" if table.text_width else "string"
         layout = {name: text if kind == "string" else kind for name, kind in table.layout.items()}
-        clauses = [f"({ddl(layout)}) USING parquet LOCATION {_quoted(self.location(table))}"]
+        location = _quoted(self.path(table.layer, table.name))
+        clauses = [f"({ddl(layout)}) USING parquet LOCATION {location}"]
         if table.partition_by:
             clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
             clauses.append(f"PARTITIONED BY ({table.partition_by})")
@@ -161,30 +167,26 @@ class Warehouse:
         return f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} {' '.join(clauses)}"
 
     def _bucket_count(self, table: Table, first_rows: DataFrame | None = None) -> int:
-        """The table's number of buckets: chosen once, by size, and recorded beside its data."""
-        record = Folder(self.spark, f"{self.root}/_buckets/{table.layer}/{table.name}")
+        """The table's number of buckets, which is chosen once and recorded in the warehouse.
+
+        It is one per source file of the first rows, at least the cores, and at most the shuffle
+        partitions; at that number, rows that were just grouped by the key need no second shuffle.
+        """
+        record = self.folder("_buckets", table.layer, table.name)
         if not record.names():
-            wanted = math.ceil(_estimated_bytes(first_rows) / BYTES_PER_BUCKET) if first_rows else 0
-            most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-            record.mark(str(min(max(wanted, self.spark.sparkContext.defaultParallelism), most)))
+            files = 0 if first_rows is None else len(first_rows.inputFiles())
+            limits = [int(self.spark.conf.get(setting)) for setting in _BUCKET_LIMITS]
+            record.mark(str(min(max(files, self.spark.sparkContext.defaultParallelism), *limits)))
         (count,) = record.names()
         return int(count)
 
     def _partitions(self, table: Table) -> set[str]:
         prefix = f"{table.partition_by}="
-        names = Folder(self.spark, self.location(table)).names()
+        names = self.folder(table.layer, table.name).names()
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
     def _partition_files(self, table: Table, value: str) -> set[str]:
-        return Folder(self.spark, f"{self.location(table)}/{table.partition_by}={value}").names()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size of the sources behind ``rows``, leaving out those that don't know theirs."""
-    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = [int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())]
-    return sum(size for size in sizes if size < unknown)
+        return self.folder(table.layer, table.name, f"{table.partition_by}={value}").names()
 
 
 def _quoted(text: str) -> str:

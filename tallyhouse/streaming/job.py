@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.splitting import split_by_range
-from tallyhouse.schema import Layout, ddl
+from tallyhouse.schema import Layout
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Table, Warehouse
@@ -46,10 +46,10 @@ class StreamJob(ABC):
         """Go on where the last run stopped: at an interval, or else until the source is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(source).writeStream.outputMode("update").trigger(**trigger)
-        checkpoint = f"{self.warehouse.root}/_streams/{self.name}"
+        checkpoint = self.warehouse.path("_streams", self.name)
         return writer.foreachBatch(self._store_once).start(checkpointLocation=checkpoint)
 
-    def replay(self, rows: DataFrame, layout: Layout, by: str, instalments: int = 3) -> DataFrame:
+    def replay(self, rows: DataFrame, by: str, instalments: int = 3) -> DataFrame:
         """Stream a stored table through the job in ascending ranges of ``by``; return the result.
 
         The stream is stopped after each instalment and restarted from its checkpoint for the
@@ -59,7 +59,7 @@ class StreamJob(ABC):
         inbox = scratch_folder(spark, "inbox")
         for instalment in split_by_range(rows, by, instalments):
             instalment.write.mode("append").parquet(inbox)
-            self.start(spark.readStream.schema(ddl(layout)).parquet(inbox)).awaitTermination()
+            self.start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
         return self.result()
 
     def _store_once(self, batch: DataFrame, batch_no: int) -> None:

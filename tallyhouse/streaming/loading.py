@@ -44,7 +44,9 @@ class Enrichment(StreamJob):
         self._prices = product.groupBy("item_type").agg(F.max("unit_price").alias("list_price"))
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.select(*SALES).dropDuplicates()
+        # Stream state compares bytes, so -0.0 is first made 0.0 by adding zero to it.
+        amounts = {name: F.col(name) + 0.0 for name, kind in SALES.items() if kind == "double"}
+        return source.select(*SALES).withColumns(amounts).dropDuplicates()
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         placed = batch.join(self._regions, "country", "left")

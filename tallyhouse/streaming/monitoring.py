@@ -73,7 +73,8 @@ class ConflictAlerts(StreamJob):
 
 def _arrivals(batch: DataFrame) -> DataFrame:
     day = utc_date("loaded_at").alias("arrival_day")
-    return batch.dropna(subset="order_id").groupBy(*SALES, day).agg(
+    versions = batch.dropna(subset="order_id").groupBy(*SALES, day)
+    return versions.agg(
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
         F.count("*").alias("row_count"),
@@ -96,7 +97,9 @@ def _conflicts(arrivals: DataFrame) -> DataFrame:
         *keys, F.count_if("after_pause").over(by_day).alias("burst_no")
     )
     versions = F.count_distinct(F.struct(*SALES)).alias("version_count")
-    figures = arrivals.join(bursts, keys).groupBy("order_id", "burst_no").agg(
-        first, last, F.sum("row_count").alias("row_count"), versions
+    figures = (
+        arrivals.join(bursts, keys)
+        .groupBy("order_id", "burst_no")
+        .agg(first, last, F.sum("row_count").alias("row_count"), versions)
     )
     return figures.where(F.col("version_count") > 1).drop("burst_no")

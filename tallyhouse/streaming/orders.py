@@ -46,7 +46,10 @@ def _at_own_prices(tally: DataFrame) -> DataFrame:
 
 
 LIVE_DAILY_TOTALS = MartDefinition(
-    "live_daily_totals", {"order_date": "date"}, {"order_count": "bigint", **AMOUNTS}, _at_own_prices
+    "live_daily_totals",
+    keys={"order_date": "date"},
+    measures={"order_count": "bigint", **AMOUNTS},
+    summarize=_at_own_prices,
 )
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.schema import DELIVERY, LINE
 from tallyhouse.sources.datasets import read_deliveries, read_input
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.job import StreamJob
@@ -14,7 +13,7 @@ from tallyhouse.streaming.orders import DailyTotals, EarliestRows
 def stream_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the landing files have been loaded as they appeared, exactly once."""
     lines = read_input(spark, data_dir, "landing_lines")
-    return LandingLoad(Warehouse.scratch(spark)).replay(lines, LINE, by="file_id")
+    return LandingLoad(Warehouse.scratch(spark)).replay(lines, by="file_id")
 
 
 def stream_dedup_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +44,4 @@ def stream_conflict_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_deliveries(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.replay(read_deliveries(job.warehouse.spark, data_dir), DELIVERY, by="load_no")
+    return job.replay(read_deliveries(job.warehouse.spark, data_dir), by="load_no")

@@ -4,8 +4,8 @@ WITH gaps AS (
     FROM raw_sales_deliveries
     WHERE order_id IS NOT NULL
 ), bursts AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 24 HOURS) OVER (PARTITION BY order_id ORDER BY loaded_at)
-                  AS burst_no
+    SELECT *, count(*) FILTER (gap > INTERVAL 24 HOURS)
+                  OVER (PARTITION BY order_id ORDER BY loaded_at) AS burst_no
     FROM gaps
 )
 SELECT order_id, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,

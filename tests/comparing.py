@@ -1,6 +1,8 @@
 """Comparing results regardless of row order and floating-point noise."""
 
 import math
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 
@@ -44,3 +46,15 @@ def assert_matches_sql(frame, sql, data_dir):
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         assert frame.dtypes == list(zip(result.columns, types, strict=True))
         assert_rows(frame, result.fetchall())
+
+
+def fetch(data_dir, sql):
+    """The rows of a DuckDB statement over the folder's tables, as a pandas frame."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
+def stored_files(warehouse, *parts):
+    """The files under a folder of a local warehouse, with the times they were written."""
+    folder = Path(urlparse(warehouse.path(*parts)).path)
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.session import session_builder
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,74 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def small_dir(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def data_dir(request):
+    """The folder of input tables that an indirect parameter names."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def reopen(spark, warehouse):
+    """Open the warehouse's files as a new session would, knowing none of its tables."""
+    return lambda: Warehouse(spark, warehouse.root, Warehouse.scratch(spark).prefix)
+
+
+@pytest.fixture
+def setting(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Make the process fail once, just before a journal commits the given step."""
+    mark = Folder.mark
+
+    def arrange(journal, number):
+        def failing(folder, name):
+            if folder.uri.endswith(f"/{journal}") and name.partition("_")[0] == str(number):
+                monkeypatch.setattr(Folder, "mark", mark)
+                raise InterruptedError("stopped for the test")
+            mark(folder, name)
+
+        monkeypatch.setattr(Folder, "mark", failing)
+
+    return arrange

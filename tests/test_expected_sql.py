@@ -6,8 +6,31 @@ from tallyhouse.catalog import QUERIES
 from tallyhouse.crosscheck import expected_sql, has_expected_sql
 from tests.comparing import assert_matches_sql
 
+# The queries that report on a fixed set of things, and so have rows even without any input.
+ROWS_WITHOUT_INPUT = {
+    "build_layers": 11,
+    "check_key_constraints": 13,
+    "check_violations": 7,
+    "dimension_checks": 22,
+    "full_refresh_run": 12,
+    "mart_checks": 24,
+    "mart_reconciliation": 8,
+    "orders_checks": 17,
+    "quality_report": 71,
+    "raw_column_profile": 11,
+    "raw_layer_checks": 8,
+    "rerun_load_and_build": 2,
+    "revenue_map": 1,
+    "sales_kpis": 1,
+}
 
+
+@pytest.mark.parametrize("data_dir", ["small", "awkward"], indirect=True)
 @pytest.mark.parametrize("name", list(filter(has_expected_sql, QUERIES)))
-def test_query_matches_its_sql(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
+def test_query_matches_its_sql(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_accepts_empty_tables(spark, name, empty_dir):
+    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
