@@ -1,4 +1,4 @@
-"""All ready-made queries by name."""
+"""What can be asked for by name: the ready-made queries and the tables beside the layers."""
 
 import inspect
 from collections.abc import Callable
@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.analysis import queries as analysis
 from tallyhouse.plans.dashboard import queries as dashboard
+from tallyhouse.plans.incremental import append, feed, gate, maintenance
 from tallyhouse.plans.incremental import queries as incremental
+from tallyhouse.plans.ingest import loading, staging
 from tallyhouse.plans.ingest import queries as ingest
 from tallyhouse.plans.learning import queries as learning
 from tallyhouse.plans.model import queries as model
 from tallyhouse.plans.quality import queries as quality
+from tallyhouse.plans.quality import report
 from tallyhouse.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -23,3 +26,19 @@ QUERIES: dict[str, Query] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+SIDE_RELATIONS = (
+    staging.SET_ASIDE_ARCHIVES,
+    loading.REJECTED_LINES,
+    loading.FINISHED_FILES,
+    report.CHECK_RESULTS,
+    report.CHECK_VIOLATIONS,
+    gate.PUBLISHED,
+    gate.QUARANTINED,
+    gate.HELD,
+    gate.VERDICTS,
+    feed.ORDER_CHANGES,
+    append.APPENDED_ORDERS,
+    maintenance.DAILY_REVENUE.table,
+    maintenance.CHANNEL_TOTALS.table,
+)

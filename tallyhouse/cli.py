@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.catalog import QUERIES
+from tallyhouse.catalog import QUERIES, SIDE_RELATIONS
 from tallyhouse.plans.incremental.delivering import apply_deliveries
 from tallyhouse.plans.ingest import staging
 from tallyhouse.plans.ingest.loading import RawLoader
@@ -66,7 +66,7 @@ def build(args: argparse.Namespace) -> None:
 
 def check(args: argparse.Namespace) -> None:
     """Run all data checks on the last build. Fails if any does."""
-    layers = stored_layers(_warehouse(args)).publish()
+    layers = stored_layers(_warehouse(args))
     snapshot = layers.warehouse.spark.read.parquet(args.snapshot) if args.snapshot else None
     results = report.check_layers(layers, snapshot)
     if args.store_violations:
@@ -83,8 +83,9 @@ def deliver(args: argparse.Namespace) -> None:
 
 
 def sql(args: argparse.Namespace) -> None:
-    """Answer a SQL statement over the layers."""
-    layers = stored_layers(_warehouse(args)).publish()
+    """Answer a SQL statement over the layers and what the other commands have stored."""
+    layers = stored_layers(_warehouse(args))
+    layers.warehouse.attach(SIDE_RELATIONS)
     _show(layers.sql(args.statement, dict(args.param)), args.output)
 
 

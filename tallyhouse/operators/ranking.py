@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.sources.scratch import materialize
 
 SortKeys = Sequence[Column | str]
@@ -33,40 +32,55 @@ def top(rows: DataFrame, order: SortKeys, count: int) -> DataFrame:
 
 
 def running_total(
-    rows: DataFrame, keys: Sequence[str], order: SortKeys, weight: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: SortKeys,
+    weight: Column,
+    slice_no: Column | None = None,
 ) -> DataFrame:
     """Add ``running_total``, a non-null weight summed through each row, and ``group_total``.
 
-    The rows are cut into ordered slices of similar size, so a large group spans many tasks. Each
-    slice accumulates on its own and then starts from the sum of the group's earlier slices.
+    The rows are cut into ordered slices, so a large group spans many tasks. Each slice accumulates
+    on its own and starts from the sum of the group's earlier slices. The cuts come from a range
+    partitioning, unless the caller knows a ``slice_no`` that never falls along the order.
     """
-    ranged = rows.withColumn("_weight", weight).repartitionByRange(*keys, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    in_slice = Window.partitionBy(*keys, "_slice")
-    so_far = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if len(sliced.inputFiles()) > 1:
-        sliced = null_safe_join(sliced, _slice_offsets(sliced, keys), [*keys, "_slice"])
+    weighted = rows.withColumn("_weight", weight)
+    if slice_no is not None:
+        placed = _with_offsets(weighted.withColumn("_slice", slice_no), keys)
     else:
-        only_slice = {"_offset": F.lit(0), "group_total": F.sum("_weight").over(in_slice)}
-        sliced = sliced.withColumns(only_slice)
+        ranged = weighted.repartitionByRange(*keys, *order)
+        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+        placed = _with_offsets(sliced, keys, only_slice=len(sliced.inputFiles()) == 1)
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     accumulated = F.col("_offset") + F.sum("_weight").over(so_far)
-    return sliced.select(*rows.columns, accumulated.alias("running_total"), "group_total")
+    return placed.select(*rows.columns, accumulated.alias("running_total"), "group_total")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: SortKeys, name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: SortKeys, name: str, slice_no: Column | None = None
+) -> DataFrame:
     """Add each row's position in its group, from 1; without keys, in the whole frame."""
-    counted = running_total(rows, keys, order, F.lit(1))
+    counted = running_total(rows, keys, order, F.lit(1), slice_no)
     return counted.select(*rows.columns, F.col("running_total").alias(name))
 
 
-def _slice_offsets(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Where each slice of a group starts. The windows see one row per slice."""
-    sums = sliced.groupBy(*keys, "_slice").agg(F.sum("_weight").alias("_weight"))
+def _with_offsets(sliced: DataFrame, keys: Sequence[str], only_slice: bool = False) -> DataFrame:
+    """Add where each row's part of its group starts. The windows see one row per part.
+
+    As a single struct, the part matches on null keys too, and the join's shuffle by it also
+    serves the window that follows.
+    """
+    parts = sliced.withColumn("_part", F.struct(*keys, "_slice"))
+    weight = F.sum("_weight")
+    if only_slice:
+        whole = weight.over(Window.partitionBy("_part"))
+        return parts.withColumns({"_offset": F.lit(0), "group_total": whole})
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return sums.select(
-        *keys,
-        "_slice",
-        F.coalesce(F.sum("_weight").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_weight").over(group).alias("group_total"),
+    sums = sliced.groupBy(*keys, "_slice").agg(weight.alias("_weight"))
+    offsets = sums.select(
+        F.struct(*keys, "_slice").alias("_part"),
+        F.coalesce(weight.over(earlier), F.lit(0)).alias("_offset"),
+        weight.over(group).alias("group_total"),
     )
+    return parts.join(offsets, "_part")

@@ -7,7 +7,7 @@ from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.operators.quantiles import count_rows
 from tallyhouse.sources.scratch import materialize
 
-_BAND_BITS = 14
+_BAND_BITS = 16
 
 
 def stratified_sample(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from tallyhouse.plans.incremental.ledger import OrderLedger, table_by_load, with
 from tallyhouse.plans.model.pricing import measures, price_tally
 from tallyhouse.schema import ITEM_PRICE, Layout
 from tallyhouse.sources.journal import Journal
+from tallyhouse.sources.warehouse import Table
 
 _NET_VOLUMES: Layout = {"orders": "bigint", "sized_orders": "bigint", "net_units": "bigint"}
 
@@ -30,6 +32,11 @@ class MartDefinition:
     summarize: Callable[[DataFrame], DataFrame]
     loads_per_pass: int = 1
 
+    @cached_property
+    def table(self) -> Table:
+        """The table that holds the mart's versions."""
+        return table_by_load("analytics", self.name, {**self.keys, **self.measures})
+
 
 def _priced_mart(name: str, keys: Layout, totals: Layout, loads_per_pass: int) -> MartDefinition:
     def summarize(tally: DataFrame) -> DataFrame:
@@ -59,10 +66,10 @@ class MaintainedMart:
     def __init__(self, ledger: OrderLedger, definition: MartDefinition):
         self.ledger = ledger
         self.definition = definition
-        name, keys = definition.name, definition.keys
-        self._cell = {**keys, **ITEM_PRICE}
-        self._tally = table_by_load("analytics", f"{name}_tally", {**self._cell, **_NET_VOLUMES})
-        self._mart = table_by_load("analytics", name, {**keys, **definition.measures})
+        self._cell = {**definition.keys, **ITEM_PRICE}
+        tally_layout = {**self._cell, **_NET_VOLUMES}
+        self._tally = table_by_load("analytics", f"{definition.name}_tally", tally_layout)
+        self._mart = definition.table
         self._tallied = Journal(ledger.warehouse, self._tally.name)
         self._versions = Journal(ledger.warehouse, self._mart.name)
 

@@ -14,6 +14,7 @@ EXPECTED_HEADER = "Region,Country,Item,Channel,Priority,Ordered,Id,Shipped,Units
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FINGERPRINT_WORDS = 3
+_LINES_PER_BLOCK = 50_000
 
 
 def inventory(archives: DataFrame) -> DataFrame:
@@ -56,8 +57,9 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
         )
     )
     hashes = [F.xxhash64(F.lit(word), "position", "digest") for word in range(_FINGERPRINT_WORDS)]
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
     files = materialize(
-        number_rows(digests, ["file_id"], ["line_no"], "position")
+        number_rows(digests, ["file_id"], ["line_no"], "position", slice_no=block)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("line_count"),

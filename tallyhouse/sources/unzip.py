@@ -19,7 +19,7 @@ OK, NOT_UTF8, DAMAGED, UNREADABLE, EMPTY = "ok", "not_utf8", "damaged", "unreada
 BLOCK_SIZE = 16 * 1024
 ROWS_PER_BATCH = 1024
 
-# What the zip reader raises for broken, encrypted or unsupported content.
+# What reading raises for broken, encrypted, unsupported or undecodable content.
 _ZIP_FAULTS = (
     zipfile.BadZipFile,
     zlib.error,
@@ -116,18 +116,25 @@ def _text_blocks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[s
 
 
 def _examine(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Member:
-    member = Member(entry.filename, DAMAGED, _is_data(entry))
-    # Damage often shows as bad UTF-8 first, so the checksum is verified before any decoding.
-    try:
-        with archive.open(entry) as packed:
-            size = sum(map(len, iter(lambda: packed.read(BLOCK_SIZE), b"")))
-    except _ZIP_FAULTS:
-        return member
+    member = Member(entry.filename, OK, _is_data(entry), entry.file_size)
     header, line_count = None, 0
     try:
         for lines in _text_blocks(archive, entry):
             header = header if line_count else lines.partition("\n")[0]
             line_count += lines.count("\n") + 1
-    except UnicodeDecodeError:
-        return member._replace(status=NOT_UTF8, byte_count=size)
-    return member._replace(status=OK, byte_count=size, line_count=line_count, header=header)
+    except _ZIP_FAULTS:
+        # Damage often shows as bad UTF-8 first, so only the checksum can tell the two apart.
+        if _is_intact(archive, entry):
+            return member._replace(status=NOT_UTF8)
+        return member._replace(status=DAMAGED, byte_count=None)
+    return member._replace(line_count=line_count, header=header)
+
+
+def _is_intact(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bool:
+    try:
+        with archive.open(entry) as packed:
+            while packed.read(BLOCK_SIZE):
+                pass
+    except _ZIP_FAULTS:
+        return False
+    return True

@@ -46,7 +46,7 @@ class View:
 class Warehouse:
     """One database per layer, with the data of each table in ``<root>/<layer>/<table>``.
 
-    Tables are declared on first use, so a new session finds existing data again with or without
+    Relations are declared on first use, so a new session finds existing data with or without
     a metastore. ``prefix`` goes before the database names and lets warehouses share a catalog.
     Every write is refused unless its column names and types equal the table's.
     """
@@ -56,7 +56,7 @@ class Warehouse:
         self.root = Folder(spark.sparkContext, root).uri
         self.prefix = prefix
         self._layers: set[str] = set()
-        self._tables: set[Table] = set()
+        self._declared: set[Table | View] = set()
         self._declaring = threading.Lock()
 
     @classmethod
@@ -77,9 +77,11 @@ class Warehouse:
         return Folder(self.spark.sparkContext, self.path(*parts))
 
     def read(self, relation: Table | View) -> DataFrame:
-        """The rows of a published view or a table; a table that was never written is empty."""
+        """The rows of a view or a table; a table that was never written is empty."""
         if isinstance(relation, Table):
             self._declare(relation)
+        elif relation not in self._declared:
+            self.publish(relation)
         return self.spark.table(self.catalog_name(relation))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -121,6 +123,14 @@ class Warehouse:
         names = {table.name: self.catalog_name(table) for table in view.sources}
         query = view.query.format_map(names)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(view)} AS {query}")
+        self._declared.add(view)
+
+    def attach(self, relations: Iterable[Table | View]) -> None:
+        """Give SQL the names of those relations whose data exists, as a new catalog lacks them."""
+        for relation in relations:
+            tables = relation.sources if isinstance(relation, View) else [relation]
+            if all(table.name in self.folder(table.layer).names() for table in tables):
+                self.read(relation)
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
         require_layout(rows, table.layout, table.name)
@@ -134,14 +144,14 @@ class Warehouse:
 
     def _declare(self, table: Table) -> None:
         with self._declaring:
-            if table in self._tables:
+            if table in self._declared:
                 return
             self._declare_layer(table.layer)
             self.folder(table.layer, table.name).create()
             self.spark.sql(self._create_statement(table))
             if table.partition_by and self._partitions(table):
                 self.spark.catalog.recoverPartitions(self.catalog_name(table))
-            self._tables.add(table)
+            self._declared.add(table)
 
     def _declare_layer(self, layer: str) -> None:
         if layer in self._layers:

@@ -44,9 +44,14 @@ class Enrichment(StreamJob):
         self._prices = product.groupBy("item_type").agg(F.max("unit_price").alias("list_price"))
 
     def transform(self, source: DataFrame) -> DataFrame:
-        # Stream state compares bytes, so -0.0 is first made 0.0 by adding zero to it.
-        amounts = {name: F.col(name) + 0.0 for name, kind in SALES.items() if kind == "double"}
-        return source.select(*SALES).withColumns(amounts).dropDuplicates()
+        """The rows that no earlier batch had. The current time is fixed per batch and names it.
+
+        ``dropDuplicates`` would send every copy of a much repeated row to one task, whereas an
+        aggregate merges copies before the shuffle.
+        """
+        first_seen_now = F.min("batch_time") == F.max("batch_time")
+        versions = source.withColumn("batch_time", F.current_timestamp()).groupBy(*SALES)
+        return versions.agg(first_seen_now.alias("is_new")).where("is_new").drop("is_new")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         placed = batch.join(self._regions, "country", "left")

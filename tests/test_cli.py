@@ -9,11 +9,15 @@ from tests.samples import GOLDEN_FILE, deliveries, line, sale, zipped
 
 @pytest.fixture
 def command(spark, tmp_path):
-    """Run a command on one warehouse, each time with a catalog that knows nothing of it."""
+    """Run a command on one warehouse, each time under a new prefix that the catalog doesn't know.
+
+    In arguments, ``@`` stands for that prefix.
+    """
 
     def run(name, *arguments, source=()):
-        place = [*source, tmp_path / "warehouse", "--prefix", Warehouse.scratch(spark).prefix]
-        return main([name, *map(str, [*place, *arguments])])
+        prefix = Warehouse.scratch(spark).prefix
+        words = [name, *source, tmp_path / "warehouse", "--prefix", "@", *arguments]
+        return main([str(word).replace("@", prefix) for word in words])
 
     return run
 
@@ -56,10 +60,13 @@ def test_steps_run_on_their_own(spark, command, answer, downloads, tmp_path, cap
     answer("FROM analytics_performance_by_channel LIMIT 1").write.parquet(str(snapshot))
     assert command("check", "--snapshot", snapshot, "--store-violations") == 1
     assert "equals_snapshot (1)" in capsys.readouterr().err
+    assert_rows(answer("SELECT check_name FROM @audit.check_violations"), [("equals_snapshot",)])
 
     deliveries(spark, sale(1, load_no=3)).write.parquet(str(tmp_path / "deliveries"))
     assert command("deliver", source=[tmp_path / "deliveries"]) == 0
     assert "Merged loads: [3]" in capsys.readouterr().out
+    latest = answer("SELECT sum(total_revenue) FROM @analytics.daily_revenue WHERE load_no = 3")
+    assert_rows(latest, [(530.0,)])
 
 
 def test_follow_loads_each_landing_file_once(command, answer, tmp_path):

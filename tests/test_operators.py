@@ -59,6 +59,15 @@ def test_rows_are_numbered_through_the_whole_frame(spark, keyed_rows):
     assert_rows(found, [(*row, place) for place, row in enumerate(ordered, 1)])
 
 
+def test_rows_are_numbered_across_given_slices(spark, keyed_rows):
+    rows, hundreds = literal_frame(spark, keyed_rows, KEYED), F.floor(F.col("value") / 100)
+    places = [values_of(keyed_rows, key).index(value) + 1 for key, value in keyed_rows]
+    assert_rows(
+        number_rows(rows, ["key"], ["value"], "place", slice_no=hundreds),
+        [(*row, place) for row, place in zip(keyed_rows, places, strict=True)],
+    )
+
+
 @pytest.mark.usefixtures("slicing")
 def test_percentiles_are_values_at_their_ranks(spark, keyed_rows):
     rows = [(key, value // 9) for key, value in keyed_rows] + [("hot", None), ("void", None)]
