@@ -1,5 +1,6 @@
 """Building the three layers from a raw table, and reading them by name."""
 
+import threading
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Self
@@ -19,6 +20,8 @@ RAW_NAME = "raw_sales_data"
 CLEAN = Table("raw", "raw_sales_data_clean", SALES, text_width=TEXT_WIDTH)
 MODELS: tuple[Table | View, ...] = (CLEAN, *NORMALIZED, *MARTS)
 _BY_NAME = {model.name: model for model in MODELS}
+# Temporary views are shared by all warehouses of a session, so one statement resolves at a time.
+_NAMING_VIEWS = threading.Lock()
 
 
 class Layers:
@@ -69,10 +72,11 @@ class Layers:
         Besides its catalog name, such as ``normalized.orders``, each relation can be addressed
         as ``normalized_orders``, which doesn't depend on the warehouse's prefix.
         """
-        self.raw.createOrReplaceTempView(f"raw_{RAW_NAME}")
-        for model in MODELS:
-            self[model.name].createOrReplaceTempView(f"{model.layer}_{model.name}")
-        return self.warehouse.spark.sql(statement, args=dict(parameters or {}))
+        with _NAMING_VIEWS:
+            self.raw.createOrReplaceTempView(f"raw_{RAW_NAME}")
+            for model in MODELS:
+                self[model.name].createOrReplaceTempView(f"{model.layer}_{model.name}")
+            return self.warehouse.spark.sql(statement, args=dict(parameters or {}))
 
 
 def scratch_layers(

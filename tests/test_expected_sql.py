@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.catalog import QUERIES
@@ -25,12 +27,24 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """All selected queries of this module, started ahead: alone, each leaves most cores idle."""
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
+    inputs = [(case["name"], request.getfixturevalue(f"{case['data_dir']}_dir")) for case in cases]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, folder): pool.submit(QUERIES[name], spark, folder) for name, folder in inputs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data_dir", ["small", "awkward"], indirect=True)
 @pytest.mark.parametrize("name", list(filter(has_expected_sql, QUERIES)))
-def test_query_matches_its_sql(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
+def test_query_matches_its_sql(running, name, data_dir):
+    assert_matches_sql(running[name, data_dir].result(), expected_sql(name), data_dir)
 
 
+@pytest.mark.parametrize("data_dir", ["empty"], indirect=True)
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, name, empty_dir):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_query_accepts_empty_tables(running, name, data_dir):
+    assert len(running[name, data_dir].result().collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
