@@ -105,12 +105,14 @@ class MaintainedMart:
 
     def _tally_after(self, loads: Sequence[int]) -> DataFrame:
         """For each of the loads, the tally of the orders that stand once it is applied."""
-        counts_in = F.filter(F.lit(list(loads)), lambda load: load >= F.col("load_no"))
-        changes = self._tallied.read(self._tally).where(F.col("load_no") <= loads[-1])
+        changes = self._tallied.read(self._tally).withColumnRenamed("load_no", "changed_in")
         units = F.when(F.sum("sized_orders") > 0, F.sum("net_units"))
-        cells = changes.withColumn("load_no", F.explode(counts_in)).groupBy("load_no", *self._cell)
-        return cells.agg(
-            F.sum("orders").alias("orders"),
-            units.alias("units"),
-            units.cast("double").alias("quantity"),
-        ).where(F.col("orders") > 0)
+        return (
+            changes.where(F.col("changed_in") <= loads[-1])
+            .withColumn("load_no", F.explode(F.lit(list(loads)).cast("array<bigint>")))
+            .where(F.col("changed_in") <= F.col("load_no"))
+            .groupBy("load_no", *self._cell)
+            .agg(F.sum("orders").alias("orders"), units.alias("units"))
+            .where(F.col("orders") > 0)
+            .withColumn("quantity", F.col("units").cast("double"))
+        )

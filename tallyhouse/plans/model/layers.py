@@ -14,6 +14,7 @@ from tallyhouse.plans.model.normalized import NORMALIZED, normalize
 from tallyhouse.schema import SALES, TEXT_WIDTH
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.datasets import read_raw
+from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.warehouse import Table, View, Warehouse
 
 RAW_NAME = "raw_sales_data"
@@ -30,6 +31,7 @@ class Layers:
     def __init__(self, warehouse: Warehouse, raw: DataFrame):
         self.warehouse = warehouse
         self.raw = raw.select(*SALES)
+        self._builds = Journal(warehouse, "build")
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.raw if name == RAW_NAME else self.warehouse.read(_BY_NAME[name])
@@ -42,6 +44,7 @@ class Layers:
         """
         views = [model for model in models if isinstance(model, View)]
         needed = {*models, *(table for view in views for table in view.sources)}
+        self._builds.commit(self._builds.next_number(), label="started")
         orders = self.warehouse.overwrite(CLEAN, clean_orders(self.raw))
         in_parallel(
             self.warehouse.spark,
@@ -49,8 +52,14 @@ class Layers:
             [table for table in NORMALIZED if table in needed],
         )
         in_parallel(self.warehouse.spark, self.warehouse.publish, views)
+        self._builds.commit(self._builds.next_number(), label="finished")
         return self
 
+    def require_built(self) -> None:
+        """Raise unless the last build ran to its end; otherwise tables may be of mixed ages."""
+        if list(self._builds.labels().values())[-1:] != ["finished"]:
+            raise RuntimeError(f"The warehouse at {self.warehouse.root} has no finished build.")
+
     def row_counts(self) -> DataFrame:
         """Every relation, raw table included, with its layer, kind and number of rows."""
         relations = [(RAW_NAME, "raw", "table")]

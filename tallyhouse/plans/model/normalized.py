@@ -65,4 +65,4 @@ def join_prices(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 def join_geography(fact: DataFrame, country: DataFrame, region: DataFrame) -> DataFrame:
     """Each order once per region of its country; orders without either drop out."""
-    return fact.join(country.join(region, "region"), "country")
+    return fact.join(country, "country").join(region, "region")

@@ -12,7 +12,7 @@ from tallyhouse.plans.model.marts import MARTS
 from tallyhouse.plans.quality.checks import NOT_EMPTY, Check, Suite
 from tallyhouse.plans.quality.suites import CHANNEL_SNAPSHOT, FULL_SUITE
 from tallyhouse.session import in_parallel, literal_frame
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_all
 from tallyhouse.sources.warehouse import Table
 
 _CHECK = {"relation": "string", "check_name": "string"}
@@ -54,11 +54,11 @@ def store_violations(layers: Layers, snapshot: DataFrame | None = None) -> DataF
 
 def relations_for(layers: Layers, suite: Suite, snapshot: DataFrame | None = None) -> Relations:
     """All that the suite reads. A mart is a view, so it is computed here once for all checks."""
+    layers.require_built()
     needed = (name for checks in suite.values() for check in checks for name in check.needs)
     relations = {name: layers[name] for name in {*suite, *needed} - {CHANNEL_SNAPSHOT}}
-    marts = [mart.name for mart in MARTS if mart.name in relations]
-    stored = in_parallel(layers.warehouse.spark, materialize, [relations[name] for name in marts])
-    relations.update(zip(marts, stored, strict=True))
+    marts = {mart.name: relations[mart.name] for mart in MARTS if mart.name in relations}
+    relations |= materialize_all(marts)
     return relations if snapshot is None else {**relations, CHANNEL_SNAPSHOT: snapshot}
 
 
@@ -96,7 +96,8 @@ def list_violations(relations: Relations, suite: Suite) -> DataFrame:
             faulty = relations[name].where(F.coalesce(*broken).isNotNull())
             parts.append(faulty.select(F.explode(F.array_compact(F.array(*broken))), violation))
         found[name] = reduce(DataFrame.union, parts).toDF("check_name", "violation")
-    return stack("relation", found)
+    # Adaptive execution replans after every stage, which is slow for one plan of all checks.
+    return stack("relation", materialize_all(found))
 
 
 def status_of(failures: str, unknown: str) -> Column:

@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -31,6 +33,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Materialize independent frames side by side."""
+    if not frames:
+        return {}
+    spark = next(iter(frames.values())).sparkSession
+    return dict(zip(frames, in_parallel(spark, materialize, frames.values()), strict=True))
+
+
 @cache
 def _own_folder(context: SparkContext, root: str) -> str:
     return Folder(context, root).make_temporary("tallyhouse-")

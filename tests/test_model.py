@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from tallyhouse.plans.model.cleaning import clean_orders
 from tallyhouse.plans.model.export import export_by_year
 from tallyhouse.plans.model.layers import MODELS, Layers
+from tallyhouse.plans.quality.report import check_layers
 from tallyhouse.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
 from tests.samples import golden, jan, sale, sales
@@ -101,9 +102,12 @@ def test_rebuild_replaces_everything(spark, warehouse):
     assert_rows(rebuilt.row_counts().select("row_count"), [(1,)] * 12)
 
 
-def test_failed_model_fails_the_build(spark, warehouse):
+def test_failed_model_fails_the_build_and_bars_the_checks(spark, warehouse):
+    earlier = Layers(warehouse, golden(spark)).build()
     with pytest.raises(PySparkException, match="EXCEED_LIMIT_LENGTH"):
         Layers(warehouse, sales(spark, sale(1, country="x" * 256))).build()
+    with pytest.raises(RuntimeError, match="no finished build"):
+        check_layers(earlier)
 
 
 def test_export_is_split_by_year_and_replaces_the_last(spark, tmp_path, setting):
