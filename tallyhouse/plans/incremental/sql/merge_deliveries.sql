@@ -1,5 +1,8 @@
 -- uses: arrivals
-SELECT DISTINCT ON (order_id) * EXCLUDE step
+SELECT * EXCLUDE step
 FROM arrivals
-ORDER BY order_date, region, country, item_type, sales_channel, order_priority,
-         ship_date, units_sold, unit_price, unit_cost, step
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY order_id
+    ORDER BY order_date, region, country, item_type, sales_channel, order_priority,
+             ship_date, units_sold, unit_price, unit_cost, step
+)
