@@ -41,14 +41,14 @@ def running_total(
     """Add ``running_total``, a non-null weight summed through each row, and ``group_total``.
 
     The rows are cut into ordered slices, so a large group spans many tasks. Each slice accumulates
-    on its own and starts from the sum of the group's earlier slices. The cuts come from a range
-    partitioning, unless the caller knows a ``slice_no`` that never falls along the order.
+    on its own and starts from the sum of the group's earlier slices. The slices are the partitions
+    of a sort, unless the caller knows a ``slice_no`` that never falls along the order.
     """
     weighted = rows.withColumn("_weight", weight)
     if slice_no is not None:
         placed = _with_offsets(weighted.withColumn("_slice", slice_no), keys)
     else:
-        ranged = weighted.repartitionByRange(*keys, *order)
+        ranged = weighted.orderBy(*keys, *order)
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
         placed = _with_offsets(sliced, keys, only_slice=len(sliced.inputFiles()) == 1)
     so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

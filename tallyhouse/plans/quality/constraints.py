@@ -34,15 +34,19 @@ FOREIGN_KEYS = (
     ("orders", "product_id", "product"),
 )
 
-_OFFER = {
-    "candidate": "string",
-    "column_name": "string",
-    "declared_type": "string",
-    "found_type": "string",
-    "verdict": "string",
-    "written": "boolean",
-    "target_rows": "bigint",
-}
+CONTRACT_FINDINGS = Table(
+    "audit",
+    "contract_findings",
+    {
+        "candidate": "string",
+        "column_name": "string",
+        "declared_type": "string",
+        "found_type": "string",
+        "verdict": "string",
+        "written": "boolean",
+        "target_rows": "bigint",
+    },
+)
 
 
 def audit_keys(relations: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,7 +85,7 @@ def write_if_conforming(warehouse: Warehouse, table: Table, rows: DataFrame) ->
 
 
 def offer(warehouse: Warehouse, table: Table, candidates: Mapping[str, DataFrame]) -> DataFrame:
-    """Offer each candidate to the table in turn, and report column by column how it fared."""
+    """Offer each candidate to the table in turn, and store column by column how it fared."""
     report = []
     for name, rows in candidates.items():
         try:
@@ -91,4 +95,5 @@ def offer(warehouse: Warehouse, table: Table, candidates: Mapping[str, DataFrame
             written = False
         stored = warehouse.read(table).count()
         report += [(name, *found, written, stored) for found in compare_layout(rows, table.layout)]
-    return literal_frame(warehouse.spark, report, _OFFER)
+    findings = literal_frame(warehouse.spark, report, CONTRACT_FINDINGS.layout)
+    return warehouse.overwrite(CONTRACT_FINDINGS, findings)

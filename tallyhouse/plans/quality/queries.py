@@ -165,5 +165,5 @@ def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_suite(
     spark: SparkSession, data_dir: str, models: Sequence[Table | View], suite: Suite
 ) -> DataFrame:
-    layers = scratch_layers(spark, data_dir, models)
-    return report.count_failures(report.relations_for(layers, suite), suite)
+    results = report.check_layers(scratch_layers(spark, data_dir, models), suite=suite)
+    return results.select("relation", "check_name", "failures")

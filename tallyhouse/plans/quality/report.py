@@ -27,12 +27,14 @@ class ChecksFailed(RuntimeError):
     """At least one data check found violations."""
 
 
-def check_layers(layers: Layers, snapshot: DataFrame | None = None) -> DataFrame:
-    """Run every check, store the report and return it. A failing check undoes nothing.
+def check_layers(
+    layers: Layers, snapshot: DataFrame | None = None, suite: Suite = FULL_SUITE
+) -> DataFrame:
+    """Run the checks, store the report and return it. A failing check undoes nothing.
 
     Without a ``snapshot`` of the channel mart, the comparison with one is reported as skipped.
     """
-    counts = count_failures(relations_for(layers, FULL_SUITE, snapshot), FULL_SUITE)
+    counts = count_failures(relations_for(layers, suite, snapshot), suite)
     run_ok = counts.agg(F.max("failures") == 0).scalar()
     report = counts.withColumns({"status": status_of("failures", "skipped"), "run_ok": run_ok})
     return layers.warehouse.overwrite(CHECK_RESULTS, report)

@@ -84,3 +84,8 @@ def test_queries_are_listed_and_run_by_name(small_dir, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
     assert main(["query", "sales_kpis", small_dir]) == 0
     assert "avg_order_value" in capsys.readouterr().out
+
+
+def test_readme_describes_every_query(pytestconfig):
+    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
