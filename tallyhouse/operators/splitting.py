@@ -9,19 +9,19 @@ MAX_STEPS = 100_000
 
 
 def split_by_range(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """At most ``parts`` frames of similar size that together hold all rows; none without rows.
+    """At most ``parts`` frames that together hold all rows; none if there are no rows.
 
-    ``column`` is a non-null number. Its ranges ascend from part to part, equal values stay
-    together, and each range is pushed down to the scan.
+    ``column`` is a non-null number. The parts are ascending ranges of it with about equally many
+    distinct values each, and every range is pushed down to the scan.
     """
-    shares = [part / parts for part in range(parts)]
-    found = rows.agg(F.min(column), F.percentile_approx(column, shares)).first()
-    if found[0] is None:
+    shares = [(part + 1) / parts for part in range(parts)]
+    values = rows.select(column).distinct()
+    greatest, cuts = values.agg(F.max(column), F.percentile_approx(column, shares)).first()
+    if greatest is None:
         return []
-    starts = sorted({found[0], *found[1][1:]})
-    value = F.col(column)
-    closed = [rows.where((value >= start) & (value < end)) for start, end in pairwise(starts)]
-    return [*closed, rows.where(value >= starts[-1])]
+    value, ends = F.col(column), sorted({*cuts[:-1], greatest})
+    later = [rows.where((value > after) & (value <= end)) for after, end in pairwise(ends)]
+    return [rows.where(value <= ends[0]), *later]
 
 
 def step_numbers(rows: DataFrame, column: str) -> list[int]:

@@ -135,11 +135,14 @@ def test_frequent_values_survive_a_flood_of_rare_ones(spark):
     assert_rows(found, [("key", "early", 100, 5000), ("value", "0", 100, 5000)])
 
 
-@pytest.mark.parametrize("values", [[], [5] * 9, list(range(50)), [-(2**63), 2**63 - 1, 2**62 + 1]])
+@pytest.mark.parametrize(
+    "values",
+    [[], [5] * 9, [1] * 50 + [2, 3], list(range(50)), [-(2**63), 2**63 - 1, 2**62 + 1]],
+)
 def test_split_keeps_every_row_once_and_in_order(spark, values):
     rows = literal_frame(spark, [[value] for value in values], {"value": "bigint"})
     parts = [sorted(part.collect()) for part in split_by_range(rows, "value", 3)]
-    assert len(parts) <= 3
+    assert len(parts) == min(3, len(set(values)))
     assert [value for part in parts for (value,) in part] == sorted(values)
 
 
