@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -10,26 +10,29 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.orders import channel_flag
 from tallyhouse.plans.incremental.ledger import OrderLedger, table_by_load, with_delivered_load_no
-from tallyhouse.plans.model.pricing import measures, price_tally
+from tallyhouse.plans.model.pricing import measures, price_book
 from tallyhouse.schema import ITEM_PRICE, Layout
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.warehouse import Table
 
 _NET_VOLUMES: Layout = {"orders": "bigint", "sized_orders": "bigint", "net_units": "bigint"}
 
+# Given column names, the volumes of the standing orders per ``load_no`` and those columns.
+Volumes = Callable[[Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class MartDefinition:
-    """A mart as a function of the tally of orders, as ``pricing`` defines it.
+    """A mart as a function of order volumes by its keys, by item and by price.
 
-    ``summarize`` totals a tally per ``load_no`` and ``keys``. When there is a backlog, up to
-    ``loads_per_pass`` versions are computed together, at the price of a tally that much larger.
+    ``summarize`` gives its rows per ``load_no`` and ``keys``. When there is a backlog, up to
+    ``loads_per_pass`` versions are computed together, from volumes that are that much larger.
     """
 
     name: str
     keys: Layout
     measures: Layout
-    summarize: Callable[[DataFrame], DataFrame]
+    summarize: Callable[[Volumes], DataFrame]
     loads_per_pass: int = 1
 
     @cached_property
@@ -39,8 +42,10 @@ class MartDefinition:
 
 
 def _priced_mart(name: str, keys: Layout, totals: Layout, loads_per_pass: int) -> MartDefinition:
-    def summarize(tally: DataFrame) -> DataFrame:
-        return price_tally(tally, ["load_no"]).groupBy("load_no", *keys).agg(*measures(*totals))
+    def summarize(volumes_by: Volumes) -> DataFrame:
+        book = price_book(volumes_by([*ITEM_PRICE]), "load_no")
+        priced = volumes_by([*keys, "item_type"]).join(book, ["load_no", "item_type"])
+        return priced.groupBy("load_no", *keys).agg(*measures(*totals))
 
     return MartDefinition(name, keys, totals, summarize, loads_per_pass)
 
@@ -89,7 +94,7 @@ class MaintainedMart:
             self._tallied.stage_many(self._tally, loads, self._net_volumes(loads))
             self._tallied.commit(*loads)
         for loads in batched(self._versions.pending(merged), self.definition.loads_per_pass):
-            versions = self.definition.summarize(self._tally_after(loads))
+            versions = self.definition.summarize(partial(self._volumes_after, loads))
             self._versions.stage_many(self._mart, loads, versions)
             self._versions.commit(*loads)
 
@@ -103,15 +108,15 @@ class MaintainedMart:
             F.sum(units * sign).alias("net_units"),
         )
 
-    def _tally_after(self, loads: Sequence[int]) -> DataFrame:
-        """For each of the loads, the tally of the orders that stand once it is applied."""
+    def _volumes_after(self, loads: Sequence[int], columns: Sequence[str]) -> DataFrame:
+        """For each of the loads, the volumes of the orders that stand once it is applied."""
         changes = self._tallied.read(self._tally).withColumnRenamed("load_no", "changed_in")
         units = F.when(F.sum("sized_orders") > 0, F.sum("net_units"))
         return (
             changes.where(F.col("changed_in") <= loads[-1])
             .withColumn("load_no", F.explode(F.lit(list(loads)).cast("array<bigint>")))
             .where(F.col("changed_in") <= F.col("load_no"))
-            .groupBy("load_no", *self._cell)
+            .groupBy("load_no", *columns)
             .agg(F.sum("orders").alias("orders"), units.alias("units"))
             .where(F.col("orders") > 0)
             .withColumn("quantity", F.col("units").cast("double"))

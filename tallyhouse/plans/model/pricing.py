@@ -47,14 +47,14 @@ def tally_orders(orders: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return materialize(orders.groupBy(*keys, *ITEM_PRICE).agg(*_columns(VOLUMES)))
 
 
-def price_tally(tally: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The tally's rows with the price book of their item, ready for ``measures``.
+def price_book(products: DataFrame, *scope: str) -> DataFrame:
+    """One row per item, and per value of any ``scope`` columns, from its distinct prices."""
+    return products.groupBy(*scope, "item_type").agg(*_columns(PRICE_BOOK))
 
-    With ``scope``, each combination of those columns has a price book of its own.
-    """
-    item = [*scope, "item_type"]
-    pairs = tally.select(*scope, *ITEM_PRICE).distinct()
-    return tally.join(pairs.groupBy(*item).agg(*_columns(PRICE_BOOK)), item)
+
+def price_tally(tally: DataFrame) -> DataFrame:
+    """The tally's rows with the price book of their item, ready for ``measures``."""
+    return tally.join(materialize(price_book(tally.select(*ITEM_PRICE).distinct())), "item_type")
 
 
 def priced_volumes(orders: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import total
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.plans.incremental.ledger import OrderLedger
-from tallyhouse.plans.incremental.maintenance import AMOUNTS, MaintainedMart, MartDefinition
+from tallyhouse.plans.incremental.maintenance import (
+    AMOUNTS,
+    MaintainedMart,
+    MartDefinition,
+    Volumes,
+)
 from tallyhouse.plans.model.cleaning import precedence_key
 from tallyhouse.schema import SALES
 from tallyhouse.sources.warehouse import Warehouse
@@ -37,8 +42,9 @@ class EarliestRows(StreamJob):
         return first_per_group(updates, ["order_id"], [F.desc("batch_no")]).drop("batch_no")
 
 
-def _at_own_prices(tally: DataFrame) -> DataFrame:
-    return tally.groupBy("load_no", "order_date").agg(
+def _at_own_prices(volumes_by: Volumes) -> DataFrame:
+    volumes = volumes_by(["order_date", "unit_price", "unit_cost"])
+    return volumes.groupBy("load_no", "order_date").agg(
         F.sum("orders").alias("order_count"),
         total("quantity * unit_price").alias("total_revenue"),
         total("quantity * (unit_price - unit_cost)").alias("total_profit"),
