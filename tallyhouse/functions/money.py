@@ -3,7 +3,7 @@
 Prices are doubles, and a plain sum of doubles depends on the order of its terms. That noise would
 reorder rankings, turn a zero total negative and make equal marts look different. ``total``
 therefore adds whole cents as exact integers, and uses floating point only for what is left of an
-amount: fractions of a cent, or all of one too large to count in cents. Nothing is rounded away.
+amount: fractions of a cent, or all of one too large to count in cents.
 
 Amounts are SQL expressions, so that stored views and DataFrames share one definition.
 """
@@ -17,10 +17,8 @@ PROFIT = "units_sold * (unit_price - unit_cost)"
 # Two totals agree if they are at most this far apart.
 TOLERANCE = 0.01
 
-# A remainder below this share of its amount is an artefact of binary fractions, not money.
-_ARTEFACT = 1e-12
-# The share of their size by which exact totals can drift when they are stored as doubles.
-_STORAGE_ERROR = 1e-14
+# A difference below this share of an amount is an artefact of binary fractions, not money.
+_NOISE = 1e-13
 
 
 def total_sql(amount: str) -> str:
@@ -67,7 +65,7 @@ def totals_agree(left: Column, right: Column, magnitude: Column) -> Column:
     ``magnitude`` is the sum of the absolute values that went into them. A double cannot hold the
     cents of a very large total, so the tolerance widens by the error that this alone can cause.
     """
-    close = F.abs(left - right) <= TOLERANCE + magnitude * _STORAGE_ERROR
+    close = F.abs(left - right) <= TOLERANCE + magnitude * _NOISE
     return F.coalesce(close, F.lit(True))
 
 
@@ -75,4 +73,4 @@ def _split(amount: str) -> tuple[str, str]:
     """SQL for an amount's whole cents, and for the rest, which is null if the amount is."""
     cents = f"coalesce(try_cast(rint(({amount}) * 100) AS BIGINT), 0)"
     rest = f"({amount}) - {cents} / 100"
-    return cents, f"if(abs({rest}) < abs({amount}) * {_ARTEFACT}, 0, {rest})"
+    return cents, f"if(abs({rest}) < abs({amount}) * {_NOISE}, 0, {rest})"

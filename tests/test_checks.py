@@ -8,6 +8,7 @@ from tallyhouse.plans.model.layers import Layers
 from tallyhouse.plans.model.normalized import ORDERS
 from tallyhouse.plans.quality import queries, report
 from tallyhouse.plans.quality.constraints import audit_keys, offer
+from tallyhouse.plans.quality.rules import total_gap
 from tallyhouse.plans.quality.suites import CHANNEL_SNAPSHOT, FULL_SUITE, MART_SUITE
 from tallyhouse.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_rows
@@ -92,6 +93,13 @@ def test_huge_totals_still_reconcile(spark, warehouse):
     assert not failing(report.relations_for(layers, MART_SUITE), MART_SUITE)
 
 
+def test_large_days_at_a_fraction_of_a_cent_still_reconcile(spark, warehouse):
+    rows = [sale(day, day, units_sold=5_000_000_001, unit_price=1.004) for day in range(1, 29)]
+    marts = Layers(warehouse, sales(spark, *rows)).build()
+    gap = total_gap(marts["performance_by_channel"], marts["revenue_by_date"], "total_revenue")
+    assert gap.collect() == []
+
+
 def test_violations_are_as_many_as_the_report_counts(spark, awkward_dir):
     found = queries.check_violations(spark, awkward_dir)
     counted = f"SELECT relation, check_name, failures FROM ({expected_sql('quality_report')})"
