@@ -17,7 +17,9 @@ def apply_deliveries(warehouse: Warehouse, raw: DataFrame, deliveries: DataFrame
     it has committed, so after a stop the same call finishes the work. Returns the loads merged.
     """
     gate, ledger = LoadGate(warehouse), OrderLedger(warehouse)
-    gate.admit(deliveries)
+    # A load that is out of order must fail before it is published, or it would block every rerun.
+    if ledger.pending(gate.pending(deliveries)):
+        gate.admit(deliveries)
     ledger.start(raw)
     merged = ledger.merge(gate.read())
     publish_changes(ledger)

@@ -35,9 +35,13 @@ class LoadGate:
         """The committed rows of the published table, the quarantine or the holding area."""
         return self.journal.read(table)
 
+    def pending(self, deliveries: DataFrame) -> list[int]:
+        """The delivered loads that have no verdict yet."""
+        return self.journal.pending(step_numbers(deliveries, "load_no"))
+
     def admit(self, deliveries: DataFrame) -> None:
-        """Check the loads that have no verdict yet, and store their rows where they belong."""
-        loads = self.journal.pending(step_numbers(deliveries, "load_no"))
+        """Check the pending loads, and store each of their rows where it belongs."""
+        loads = self.pending(deliveries)
         if not loads:
             return
         is_new = F.col("load_no").isin(loads)

@@ -64,7 +64,7 @@ class OrderLedger:
 
     def start(self, raw: DataFrame) -> None:
         """Store the cleaned rows as the baseline, unless the ledger has one."""
-        if self._admit([BASELINE]):
+        if self.pending([BASELINE]):
             self.journal.write(self.table, BASELINE, clean_orders(raw).withColumn("sign", F.lit(1)))
 
     def merge(self, deliveries: DataFrame, loads: Sequence[int] | None = None) -> list[int]:
@@ -73,7 +73,7 @@ class OrderLedger:
         An unknown id is inserted, and a known one is replaced only by a row that precedes it.
         A backlog of loads costs one pass over the ledger, but each load gets its own commit.
         """
-        loads = self._admit(step_numbers(deliveries, "load_no") if loads is None else loads)
+        loads = self.pending(step_numbers(deliveries, "load_no") if loads is None else loads)
         if loads:
             arrived = deliveries.where(F.col("load_no").isin(loads)).select(*SALES, "load_no")
             offers = first_per_group(arrived, ["order_id", "load_no"], precedence())
@@ -82,7 +82,8 @@ class OrderLedger:
             self.journal.commit(*loads)
         return loads
 
-    def _admit(self, loads: Sequence[int]) -> list[int]:
+    def pending(self, loads: Sequence[int]) -> list[int]:
+        """Those of the loads that are still to merge. Raises if one precedes a merged load."""
         pending, committed = self.journal.pending(loads), self.loads()
         if pending and committed and pending[0] < committed[-1]:
             raise ValueError(f"Load {pending[0]} is too late: {committed[-1]} is already merged.")

@@ -69,10 +69,12 @@ def test_load_older_than_the_last_merged_is_refused(spark, merged):
         ledger.merge(deliveries(spark, sale(2, load_no=4)))
 
 
-def test_applying_deliveries_again_writes_nothing(spark, warehouse, reopen):
+def test_repeated_and_out_of_order_deliveries_write_nothing(spark, warehouse, reopen):
     delivered = deliveries(spark, sale(1, 9), sale(2, 9, load_no=2, units_sold=0))
     assert apply_deliveries(warehouse, golden(spark), delivered) == [1]
     applied = stored_files(warehouse)
+    with pytest.raises(ValueError, match="too late"):
+        apply_deliveries(reopen(), golden(spark), deliveries(spark, sale(3, load_no=0)))
     assert apply_deliveries(reopen(), golden(spark), delivered) == []
     assert stored_files(warehouse) == applied
 
