@@ -78,9 +78,10 @@ def extract_blocks(content: bytes) -> Iterator[Block]:
     archive = zipfile.ZipFile(io.BytesIO(content))
     for entry in filter(_is_data, _files(archive)):
         line_no = 0
-        for lines in _text_blocks(archive, entry):
-            yield Block(entry.filename, None, line_no, lines)
-            line_no += lines.count("\n") + 1
+        with _open_text(archive, entry) as text:
+            for lines in _blocks(text):
+                yield Block(entry.filename, None, line_no, lines)
+                line_no += lines.count("\n") + 1
 
 
 def map_archives(
@@ -108,33 +109,35 @@ def _is_data(entry: zipfile.ZipInfo) -> bool:
     return entry.filename.lower().endswith(".csv")
 
 
-def _text_blocks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[str]:
-    """Whole lines a block at a time, with CRLF and CR read as LF and no final line end."""
-    with io.TextIOWrapper(archive.open(entry), encoding="utf-8") as text:
-        while block := text.read(BLOCK_SIZE):
-            yield (block + text.readline()).removesuffix("\n")
+def _open_text(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> io.TextIOWrapper:
+    """The member as strict UTF-8, with CRLF and CR read as LF."""
+    return io.TextIOWrapper(archive.open(entry), encoding="utf-8")
+
+
+def _blocks(text: io.TextIOWrapper) -> Iterator[str]:
+    """Whole lines a block at a time, without the line end of each block's last."""
+    while block := text.read(BLOCK_SIZE):
+        yield (block + text.readline()).removesuffix("\n")
 
 
 def _examine(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Member:
-    member = Member(entry.filename, OK, _is_data(entry), entry.file_size)
     header, line_count = None, 0
     try:
-        for lines in _text_blocks(archive, entry):
-            header = header if line_count else lines.partition("\n")[0]
-            line_count += lines.count("\n") + 1
+        with _open_text(archive, entry) as text:
+            for lines in _blocks(text):
+                header = header if line_count else lines.partition("\n")[0]
+                line_count += lines.count("\n") + 1
+            size = text.buffer.tell()
     except _ZIP_FAULTS:
         # Damage often shows as bad UTF-8 first, so only the checksum can tell the two apart.
-        if _is_intact(archive, entry):
-            return member._replace(status=NOT_UTF8)
-        return member._replace(status=DAMAGED, byte_count=None)
-    return member._replace(line_count=line_count, header=header)
+        size = _size_if_intact(archive, entry)
+        return Member(entry.filename, DAMAGED if size is None else NOT_UTF8, _is_data(entry), size)
+    return Member(entry.filename, OK, _is_data(entry), size, line_count, header)
 
 
-def _is_intact(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bool:
+def _size_if_intact(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> int | None:
     try:
         with archive.open(entry) as packed:
-            while packed.read(BLOCK_SIZE):
-                pass
+            return sum(map(len, iter(lambda: packed.read(BLOCK_SIZE), b"")))
     except _ZIP_FAULTS:
-        return False
-    return True
+        return None

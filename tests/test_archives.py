@@ -4,8 +4,10 @@ import io
 import re
 import zipfile
 import zlib
+from itertools import zip_longest
 
 import pyarrow.parquet as pq
+import pytest
 
 from tallyhouse.plans.ingest import queries
 from tallyhouse.plans.ingest.inspection import EXPECTED_HEADER, header_differences, inventory
@@ -13,7 +15,7 @@ from tallyhouse.plans.ingest.refresh import landing_folder
 from tallyhouse.plans.ingest.staging import SET_ASIDE_ARCHIVES, stage
 from tallyhouse.sources.datasets import input_path
 from tallyhouse.sources.landing import read_landing
-from tallyhouse.sources.unzip import BLOCK_SIZE
+from tallyhouse.sources.unzip import BLOCK_SIZE, list_members
 from tests.comparing import assert_rows
 from tests.samples import archives, zipped
 
@@ -85,6 +87,18 @@ def test_inventory_describes_every_member(spark):
     )
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2])
+def test_no_flipped_byte_stops_the_job_or_passes_wrong_figures(method):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", method) as archive:
+        archive.writestr("späte.csv", "head\r\nline")
+    for position in range(buffer.tell()):
+        content = bytearray(buffer.getvalue())
+        content[position] ^= 0xFF
+        for member in list_members(bytes(content)):
+            assert member.status != "ok" or (member.byte_count, member.line_count) == (10, 2)
+
+
 def test_header_differences_go_by_position(spark):
     content = zipped(
         ("same.csv", "\ufeff" + EXPECTED_HEADER.upper().replace(",", " , ") + "\rline"),
@@ -124,3 +138,30 @@ def test_staging_equals_unzipping_one_by_one(spark, medium_dir):
     assert_rows(queries.stage_archives(spark, medium_dir), expected)
     set_aside = queries.set_aside_archives(spark, medium_dir)
     assert_rows(set_aside.select("archive_id").distinct(), refused)
+
+
+def test_inventory_and_headers_equal_reading_one_by_one(spark, large_dir):
+    readable, differences = [], []
+    for row in pq.read_table(input_path(large_dir, "source_archives")).to_pylist():
+        if not zipfile.is_zipfile(io.BytesIO(row["zip_bytes"])):
+            continue
+        archive = zipfile.ZipFile(io.BytesIO(row["zip_bytes"]))
+        for name in {name for name in archive.namelist() if not name.endswith("/")}:
+            try:
+                content = archive.read(name)
+                content.decode()
+            except (zipfile.BadZipFile, zlib.error, UnicodeDecodeError):
+                continue
+            readable.append((row["archive_id"], name, len(content), len(content.splitlines())))
+            if content and name.lower().endswith(".csv"):
+                header = content.splitlines()[0].decode("utf-8-sig")
+                found = [field.strip(" ") for field in header.split(",")]
+                pairs = enumerate(zip_longest(EXPECTED_HEADER.split(","), found), 1)
+                differences += [
+                    (row["archive_id"], name, field_no, *pair)
+                    for field_no, pair in pairs
+                    if None in pair or pair[0].lower() != pair[1].lower()
+                ]
+    sound = queries.archive_inventory(spark, large_dir).where("status = 'ok'")
+    assert_rows(sound.drop("archive_name", "status"), readable)
+    assert_rows(queries.header_drift(spark, large_dir), differences)
