@@ -15,6 +15,7 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.plans.dashboard.charts import CHART_LENGTH, with_average_order_value
 from tallyhouse.plans.model.pricing import measures, priced_volumes
 from tallyhouse.schema import ITEM_PRICE
+from tallyhouse.sources.scratch import materialize
 
 # The columns that a saved filter can restrict, each with the filter's list for it.
 _LISTS = {"country": "countries", "item_type": "item_types"}
@@ -69,6 +70,8 @@ def _totals_per_filter(orders: DataFrame, saved: DataFrame, *by: str) -> DataFra
         saved = saved.withColumn(key, F.explode(asked.otherwise(F.array(_any()))))
         volumes = volumes.withColumn(key, F.explode(F.array(_exactly(F.col(column)), _any())))
         keys.append(key)
+    # The planner doesn't expect lists to multiply rows, so it is shown their real size.
+    saved = materialize(saved)
     cells = (
         volumes.join(saved, keys, "left_semi")
         .groupBy(*keys, "order_date", *by)

@@ -12,6 +12,7 @@ from tallyhouse.operators.quantiles import count_rows, exact_percentiles, rows_w
 from tallyhouse.sources.scratch import materialize
 
 CATEGORIES = ("region", "country", "item_type", "sales_channel", "order_priority")
+LAG_PERCENTS = {"median_lag": 50, "p99_lag": 99, "max_lag": 100}
 
 
 def lateness(deliveries: DataFrame) -> DataFrame:
@@ -30,13 +31,14 @@ def lateness(deliveries: DataFrame) -> DataFrame:
         counts.join(marks, "load_no"),
         ["load_no"],
         "lag",
-        {"median_lag": 50, "p99_lag": 99, "max_lag": 100},
+        LAG_PERCENTS,
         F.sum("row_count").alias("row_count"),
         rows_where(F.col("order_date").isNull()).alias("undated_rows"),
         rows_where(F.col("lag") < 0).alias("future_rows"),
         rows_where(F.col("order_date") <= F.col("mark")).alias("behind_rows"),
     )
-    return figures.select(*figures.drop("behind_rows").columns, "behind_rows")
+    sizes = ["row_count", "undated_rows", "future_rows"]
+    return figures.select("load_no", *sizes, *LAG_PERCENTS, "behind_rows")
 
 
 def drift(
