@@ -107,15 +107,17 @@ class _WordByWord:
         unsure = {*_MAYBE_BLANK, *(special.encode()[0] for special in special_strings)}
         openers = [byte for byte in range(ord("!"), 256) if byte not in unsure]
         letters = [byte for byte in range(128) if chr(byte).isalpha()]
-        self._cut_between = np.zeros((256, 256), bool)
-        self._cut_between[np.ix_(list(_BLANKS), openers)] = True
+        self._cut_before, self._cut_between = np.zeros((2, 256, 256), bool)
+        self._cut_before[np.ix_(list(_BLANKS), openers)] = True
         self._cut_between[np.ix_(letters, list(_STOPS))] = True
 
     def __call__(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         content = np.frombuffer(b"".join(texts), np.uint8)
         text_bounds = np.cumsum([0, *map(len, texts)])
         cuts = np.zeros(len(content) + 1, bool)
-        cuts[1:-1] = self._cut_between[content[:-1], content[1:]]
+        pairs = content[:-1].astype(np.uint16) << 8 | content[1:]
+        cuts[:-2] = self._cut_before.take(pairs)
+        cuts[1:-1] |= self._cut_between.take(pairs)
         cuts[text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = binary_array(content, word_bounds).dictionary_encode()
