@@ -117,6 +117,8 @@ class _WordByWord:
         cuts = np.zeros(len(content) + 1, bool)
         pairs = content[:-1].astype(np.uint16) << 8 | content[1:]
         cuts[:-2] = self._cut_before.take(pairs)
+        # What follows the last byte of a text belongs to the next one.
+        cuts[text_bounds - 1] = False
         cuts[1:-1] |= self._cut_between.take(pairs)
         cuts[text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
