@@ -9,12 +9,14 @@ from tallyhouse.plans.analysis import queries as analysis
 from tallyhouse.plans.dashboard import queries as dashboard
 from tallyhouse.plans.incremental import append, feed, gate, maintenance
 from tallyhouse.plans.incremental import queries as incremental
+from tallyhouse.plans.incremental.ledger import OrderLedger
 from tallyhouse.plans.ingest import loading, staging
 from tallyhouse.plans.ingest import queries as ingest
 from tallyhouse.plans.learning import queries as learning
 from tallyhouse.plans.model import queries as model
+from tallyhouse.plans.quality import enforcing, report, snapshot
 from tallyhouse.plans.quality import queries as quality
-from tallyhouse.plans.quality import report
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -27,18 +29,25 @@ QUERIES: dict[str, Query] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-SIDE_RELATIONS = (
-    staging.SET_ASIDE_ARCHIVES,
-    loading.REJECTED_LINES,
-    loading.FINISHED_FILES,
-    report.CHECK_RESULTS,
-    report.CHECK_VIOLATIONS,
-    gate.PUBLISHED,
-    gate.QUARANTINED,
-    gate.HELD,
-    gate.VERDICTS,
-    feed.ORDER_CHANGES,
-    append.APPENDED_ORDERS,
-    maintenance.DAILY_REVENUE.table,
-    maintenance.CHANNEL_TOTALS.table,
-)
+
+def attach_side_relations(warehouse: Warehouse) -> None:
+    """Give SQL the names of all that the commands have stored beside the layers."""
+    warehouse.attach(
+        [
+            staging.SET_ASIDE_ARCHIVES,
+            report.CHECK_RESULTS,
+            report.CHECK_VIOLATIONS,
+            snapshot.SNAPSHOT,
+            *enforcing.STRICT.values(),
+            enforcing.REFUSED_ORDERS,
+        ]
+    )
+    marts = (maintenance.DAILY_REVENUE, maintenance.CHANNEL_TOTALS)
+    for journal in (
+        loading.RawLoader(warehouse).journal,
+        gate.LoadGate(warehouse).journal,
+        feed.feed_journal(warehouse),
+        append.append_journal(warehouse),
+        *(maintenance.MaintainedMart(OrderLedger(warehouse), mart).journal for mart in marts),
+    ):
+        journal.publish()

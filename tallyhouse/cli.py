@@ -6,16 +6,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.catalog import QUERIES, SIDE_RELATIONS
-from tallyhouse.plans.incremental.delivering import apply_deliveries
+from tallyhouse.catalog import QUERIES, attach_side_relations
+from tallyhouse.plans.incremental.delivering import LiveLayers
+from tallyhouse.plans.incremental.gate import LoadGate
+from tallyhouse.plans.incremental.ledger import OrderLedger
 from tallyhouse.plans.ingest import staging
 from tallyhouse.plans.ingest.loading import RawLoader
 from tallyhouse.plans.ingest.parsing import STANDARD, Dialect
-from tallyhouse.plans.ingest.refresh import full_refresh, landing_folder, stored_layers
+from tallyhouse.plans.ingest.refresh import full_refresh, load_new_landed, stored_layers
+from tallyhouse.plans.model.layers import CLEAN
 from tallyhouse.plans.quality import report
+from tallyhouse.plans.quality.enforcing import build_strict_layer
+from tallyhouse.plans.quality.snapshot import store_snapshot
 from tallyhouse.schema import DELIVERY, ddl
 from tallyhouse.session import session_builder
-from tallyhouse.sources.archives import read_archives
 from tallyhouse.sources.landing import read_landing, stream_landing
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.loading import LandingLoad
@@ -29,9 +33,9 @@ def run(args: argparse.Namespace) -> None:
 
 
 def stage(args: argparse.Namespace) -> None:
-    """Unzip archives into the landing folder, and list those set aside."""
+    """Land zipped and plain CSV files without their headers, and list those set aside."""
     warehouse = _warehouse(args)
-    staging.stage(warehouse, read_archives(warehouse.spark, args.source), landing_folder(warehouse))
+    staging.stage(warehouse, args.source)
     _show(warehouse.read(staging.SET_ASIDE_ARCHIVES))
 
 
@@ -39,17 +43,20 @@ def load(args: argparse.Namespace) -> None:
     """Append the landing files to the raw table, and quarantine their bad lines."""
     warehouse = _warehouse(args)
     loader = RawLoader(warehouse, Dialect(args.fields))
-    lines = read_landing(warehouse.spark, args.landing or landing_folder(warehouse))
-    if args.resume:
-        loader.load_new_files(lines, args.batches)
+    if args.landing and args.resume:
+        loader.load_new_files(read_landing(warehouse.spark, args.landing), args.batches)
+    elif args.landing:
+        loader.load(read_landing(warehouse.spark, args.landing))
+    elif args.resume:
+        load_new_landed(loader, args.batches)
     else:
-        loader.load(lines)
+        loader.load(staging.landed_lines(warehouse))
 
 
 def follow(args: argparse.Namespace) -> None:
     """Load landing files as they appear, each exactly once."""
     warehouse = _warehouse(args)
-    lines = stream_landing(warehouse.spark, args.landing or landing_folder(warehouse))
+    lines = stream_landing(warehouse.spark, args.landing or staging.landing_folder(warehouse))
     LandingLoad(warehouse, Dialect(args.fields)).start(lines, args.every).awaitTermination()
 
 
@@ -60,32 +67,57 @@ def replay(args: argparse.Namespace) -> None:
 
 
 def build(args: argparse.Namespace) -> None:
-    """Rebuild the clean table, the dimensions, the fact and the marts from the raw table."""
-    stored_layers(_warehouse(args)).build()
+    """Rebuild the clean table, the dimensions, the fact and the marts from all stored rows."""
+    layers = stored_layers(_warehouse(args)).build()
+    if args.strict:
+        build_strict_layer(layers.warehouse, layers[CLEAN.name])
+
+
+def snapshot(args: argparse.Namespace) -> None:
+    """Store the current channel mart, for later checks to compare with."""
+    _show(store_snapshot(stored_layers(_warehouse(args))))
 
 
 def check(args: argparse.Namespace) -> None:
     """Run all data checks on the last build. Fails if any does."""
     layers = stored_layers(_warehouse(args))
-    snapshot = layers.warehouse.spark.read.parquet(args.snapshot) if args.snapshot else None
-    results = report.check_layers(layers, snapshot)
+    given = layers.warehouse.spark.read.parquet(args.snapshot) if args.snapshot else None
+    results = report.check_layers(layers, given)
     if args.store_violations:
-        report.store_violations(layers, snapshot)
+        report.store_violations(layers, given)
     _show(results.orderBy("relation", "check_name"))
     report.require_pass(results)
 
 
 def deliver(args: argparse.Namespace) -> None:
-    """Apply numbered loads to the order ledger and the tables that follow it."""
+    """Apply numbered loads, so that all layers count them without a rebuild."""
+    warehouse = _warehouse(args)
+    gate = LoadGate(warehouse, checking=not args.unchecked)
+    ledger = OrderLedger(warehouse, buckets=args.buckets)
+    layers = LiveLayers(warehouse, RawLoader(warehouse).sales(), gate, ledger)
+    merged = layers.deliver(warehouse.spark.read.schema(ddl(DELIVERY)).parquet(args.deliveries))
+    layers.update_side_tables()
+    print(f"Merged loads: {merged}")
+
+
+def withdraw(args: argparse.Namespace) -> None:
+    """Take a delivered load back out, restoring the rows that it displaced."""
+    layers = stored_layers(_warehouse(args))
+    layers.withdraw(args.load_no)
+    layers.update_side_tables()
+
+
+def compact(args: argparse.Namespace) -> None:
+    """Fold the loads in the order ledger into one base, without changing any result."""
     warehouse = _warehouse(args)
-    deliveries = warehouse.spark.read.schema(ddl(DELIVERY)).parquet(args.deliveries)
-    print(f"Merged loads: {apply_deliveries(warehouse, RawLoader(warehouse).sales(), deliveries)}")
+    ledger = OrderLedger(warehouse, buckets=args.buckets)
+    LiveLayers(warehouse, RawLoader(warehouse).sales(), ledger=ledger).compact()
 
 
 def sql(args: argparse.Namespace) -> None:
     """Answer a SQL statement over the layers and what the other commands have stored."""
     layers = stored_layers(_warehouse(args))
-    layers.warehouse.attach(SIDE_RELATIONS)
+    attach_side_relations(layers.warehouse)
     _show(layers.sql(args.statement, dict(args.param)), args.output)
 
 
@@ -102,18 +134,22 @@ def queries(_: argparse.Namespace) -> None:
 
 _ARGUMENTS = {
     "warehouse": {"help": "the warehouse's root folder"},
-    "source": {"help": "a zip file, a folder of them, or a .parquet table of archives"},
+    "source": {"help": "a zip or CSV file, a folder of them, or a .parquet table of archives"},
     "deliveries": {"help": "a Parquet table of sales rows with load_no and loaded_at"},
     "statement": {"help": "SQL, with :name for each parameter"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "as listed by the queries command"},
     "data_dir": {"help": "the folder of input tables"},
+    "load_no": {"type": int, "help": "the number of a delivered load"},
     "--prefix": {"default": "", "help": "put before the names of the layers' databases"},
     "--fields": {"type": int, "default": STANDARD.field_count, "help": "fields per CSV line"},
     "--landing": {"help": "a folder of headerless CSV files, instead of the warehouse's own"},
     "--resume": {"action": "store_true", "help": "skip the files that are already loaded"},
     "--batches": {"type": int, "default": 1, "help": "with --resume, the number of commits"},
+    "--buckets": {"type": int, "help": "the order ledger's buckets, instead of a number by size"},
+    "--unchecked": {"action": "store_true", "help": "hold back no load and no row"},
+    "--strict": {"action": "store_true", "help": "also write a layer whose keys are enforced"},
     "--every": {"help": "keep running at an interval such as '5 minutes'"},
-    "--snapshot": {"help": "an earlier Parquet copy of the channel mart to compare with"},
+    "--snapshot": {"help": "a Parquet copy of the channel mart, instead of the stored snapshot"},
     "--store-violations": {"action": "store_true", "help": "also store the offending rows"},
     "--param": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
     "--output": {"help": "write the whole result to this new Parquet folder"},
@@ -124,9 +160,12 @@ _COMMANDS: dict[Callable[[argparse.Namespace], None], str] = {
     load: "warehouse --prefix --fields --landing --resume --batches",
     follow: "warehouse --prefix --fields --landing --every",
     replay: "warehouse --prefix --fields",
-    build: "warehouse --prefix",
+    build: "warehouse --prefix --strict",
+    snapshot: "warehouse --prefix",
     check: "warehouse --prefix --snapshot --store-violations",
-    deliver: "deliveries warehouse --prefix",
+    deliver: "deliveries warehouse --prefix --buckets --unchecked",
+    withdraw: "warehouse load_no --prefix",
+    compact: "warehouse --prefix --buckets",
     sql: "warehouse statement --prefix --param --output",
     query: "name data_dir --output",
     queries: "",

@@ -8,14 +8,21 @@ amount: fractions of a cent, or all of one too large to count in cents.
 Amounts are SQL expressions, so that stored views and DataFrames share one definition.
 """
 
-from pyspark.sql import Column
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REVENUE = "units_sold * unit_price"
 PROFIT = "units_sold * (unit_price - unit_cost)"
 
-# Two totals agree if they are at most this far apart.
-TOLERANCE = 0.01
+# Two totals agree if they are at most this far apart, however large they are.
+TOLERANCE = Decimal("0.01")
+
+# The types of a price and of a total in exact arithmetic.
+_EXACT_PRICE, _EXACT = "DECIMAL(18, 6)", "DECIMAL(38, 6)"
+# Ends the name of the column that holds what rounding took from an amount.
+ROUNDING_SUFFIX = "_rounding"
 
 # A difference below this share of an amount is an artefact of binary fractions, not money.
 _NOISE = 1e-13
@@ -59,14 +66,42 @@ def line_amounts() -> list[Column]:
     return [F.expr(REVENUE).alias("revenue"), F.expr(PROFIT).alias("profit")]
 
 
-def totals_agree(left: Column, right: Column, magnitude: Column) -> Column:
-    """False only if two totals are further apart than the tolerance; null totals agree.
+def exact_price_sql(price: str) -> str:
+    """SQL for a price as a decimal; null if it is too large for one."""
+    return f"try_cast({price} AS {_EXACT_PRICE})"
+
+
+def rounding_sql(amount: str, units: str, exact_price: str) -> str:
+    """SQL for what a summed ``amount`` lacks of the exact sum of units times price.
+
+    It is null if a product or the sum has more digits than a decimal.
+    """
+    product = f"try_multiply({units}, {exact_price})"
+    fits = f"count({product}) = count({units}, {exact_price})"
+    exact = f"if({fits}, if(count({product}) > 0, try_sum({product}), 0), NULL)"
+    return f"try_subtract({exact}, try_cast({amount} AS {_EXACT}))"
+
+
+def grand_total(rows: DataFrame, amount: str) -> Column:
+    """The aggregate of an amount column, in the form that ``totals_agree`` compares.
+
+    A double can't hold the cents of a very large amount. So the amounts are added as decimals, and
+    each gets back what rounding took from it, if ``rows`` has a column for that.
+    """
+    rounding = amount + ROUNDING_SUFFIX if amount + ROUNDING_SUFFIX in rows.columns else "0"
+    exact = F.expr(f"try_add(try_cast({amount} AS {_EXACT}), {rounding})")
+    whole = F.when(F.count(exact) == F.count(amount), F.try_sum(exact))
+    return F.struct(total(amount).alias("amount"), whole.alias("exact"))
+
+
+def totals_agree(left: Column, right: Column) -> Column:
+    """False only if two grand totals are further apart than the tolerance; null totals agree.
 
-    ``magnitude`` is the sum of the absolute values that went into them. A double cannot hold the
-    cents of a very large total, so the tolerance widens by the error that this alone can cause.
+    Totals beyond the 32 digits of a decimal can only be compared as doubles, up to their noise.
     """
-    close = F.abs(left - right) <= TOLERANCE + magnitude * _NOISE
-    return F.coalesce(close, F.lit(True))
+    exactly = F.abs(F.try_subtract(left["exact"], right["exact"])) <= TOLERANCE
+    roughly = F.abs(left["amount"] - right["amount"]) <= F.abs(left["amount"]) * _NOISE
+    return F.coalesce(exactly, roughly, F.lit(True))
 
 
 def _split(amount: str) -> tuple[str, str]:

@@ -11,15 +11,25 @@ NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 _SECONDS_PER_DAY = 86_400
 
 
+def surrogate_key_sql(*columns: str) -> str:
+    """SQL for a key that is the same in every run: the hex MD5 of the values, joined by dashes."""
+    parts = (f"coalesce(CAST({name} AS STRING), '{NULL_KEY_PART}')" for name in columns)
+    return f"md5(concat_ws('-', {', '.join(parts)}))"
+
+
 def surrogate_key(*columns: str) -> Column:
-    """A key that is the same in every run: the hex MD5 of the values as text, joined by dashes."""
-    parts = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_KEY_PART)) for name in columns]
-    return F.md5(F.concat_ws("-", *parts))
+    """The key of ``surrogate_key_sql`` as a column."""
+    return F.expr(surrogate_key_sql(*columns))
+
+
+def channel_flag_sql(channel: str = "sales_channel") -> str:
+    """SQL that is true for exactly ``Online``, false for exactly ``Offline``, and else null."""
+    return f"CASE {channel} WHEN '{ONLINE}' THEN true WHEN '{OFFLINE}' THEN false END"
 
 
 def channel_flag(channel: str = "sales_channel") -> Column:
-    """True for exactly ``Online``, false for exactly ``Offline``, null for anything else."""
-    return F.when(F.col(channel) == ONLINE, True).when(F.col(channel) == OFFLINE, False)
+    """The flag of ``channel_flag_sql`` as a column."""
+    return F.expr(channel_flag_sql(channel))
 
 
 def channel_label_sql(flag: str = "is_online") -> str:

@@ -11,8 +11,10 @@ from tallyhouse.session import literal_frame
 
 # The column in which ``value_counts`` keeps the values of each type.
 VALUE_SLOTS = {"string": "text", "bigint": "integer", "double": "number", "date": "day"}
-# The sketches of all tasks are merged in one place, so their number is bounded.
-MAX_SKETCHES = 4096
+# A sketch's counts are off by under four rows per counter. This many counters for each value that
+# could be frequent keep that error under half of the share sought.
+_COUNTERS_PER_CANDIDATE = 8
+_SKETCHES_PER_MERGE = 1024
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -63,11 +65,18 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The non-null values that at least ``share`` of all rows hold, as text, with their counts.
 
-    A frequent-items sketch of fixed size proposes candidates and misses none; a second scan
-    counts just those. Unlike grouping by the columns, neither step shuffles the rare values.
+    Frequent-items sketches of fixed size, merged in two levels, propose candidates and miss none;
+    a second scan counts just those. Unlike grouping by the columns, neither step shuffles the rare
+    values.
     """
-    capacity = math.ceil(1 / share) + 1
-    sketch = rows.coalesce(MAX_SKETCHES).freqItems(list(columns), 1 / capacity).first()
+    capacity = math.ceil(1 / share)
+    counters = capacity * _COUNTERS_PER_CANDIDATE
+    team = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("_team")
+    gather = [F.expr(f"approx_top_k_accumulate(`{n}`, {counters})").alias(n) for n in columns]
+    merge = [F.expr(f"approx_top_k_combine(`{n}`, {counters})").alias(n) for n in columns]
+    leaders = [f"approx_top_k_estimate(`{name}`, {2 * capacity}).item" for name in columns]
+    merged = rows.select(team, *columns).groupBy("_team").agg(*gather).agg(*merge)
+    sketch = merged.selectExpr(*leaders).first()
     candidates = [
         F.when(F.col(name).isin(found), F.col(name).cast("string")).alias(name)
         for name, found in zip(columns, sketch, strict=True)

@@ -46,11 +46,11 @@ def running_total(
     """
     weighted = rows.withColumn("_weight", weight)
     if slice_no is not None:
-        placed = _with_offsets(weighted.withColumn("_slice", slice_no), keys)
+        sliced = weighted.withColumn("_slice", slice_no)
     else:
         ranged = weighted.orderBy(*keys, *order)
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-        placed = _with_offsets(sliced, keys, only_slice=len(sliced.inputFiles()) == 1)
+    placed = _with_offsets(sliced, keys)
     so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     accumulated = F.col("_offset") + F.sum("_weight").over(so_far)
     return placed.select(*rows.columns, accumulated.alias("running_total"), "group_total")
@@ -64,7 +64,7 @@ def number_rows(
     return counted.select(*rows.columns, F.col("running_total").alias(name))
 
 
-def _with_offsets(sliced: DataFrame, keys: Sequence[str], only_slice: bool = False) -> DataFrame:
+def _with_offsets(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add where each row's part of its group starts. The windows see one row per part.
 
     As a single struct, the part matches on null keys too, and the join's shuffle by it also
@@ -72,9 +72,6 @@ def _with_offsets(sliced: DataFrame, keys: Sequence[str], only_slice: bool = Fal
     """
     parts = sliced.withColumn("_part", F.struct(*keys, "_slice"))
     weight = F.sum("_weight")
-    if only_slice:
-        whole = weight.over(Window.partitionBy("_part"))
-        return parts.withColumns({"_offset": F.lit(0), "group_total": whole})
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     sums = sliced.groupBy(*keys, "_slice").agg(weight.alias("_weight"))

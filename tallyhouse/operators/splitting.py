@@ -1,11 +1,13 @@
 """Cutting a frame into parts that are processed one after the other."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_STEPS = 100_000
+# How many load numbers are fetched, and their loads processed, at a time.
+PAGE_SIZE = 1000
 
 
 def split_by_range(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
@@ -24,9 +26,12 @@ def split_by_range(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
     return [rows.where(value <= ends[0]), *later]
 
 
-def step_numbers(rows: DataFrame, column: str) -> list[int]:
-    """The distinct values of a column that numbers loads or batches, ascending."""
-    found = rows.select(column).distinct().take(MAX_STEPS + 1)
-    if len(found) > MAX_STEPS:
-        raise ValueError(f"{column} has over {MAX_STEPS} values, too many to commit one by one.")
-    return sorted(number for (number,) in found)
+def distinct_values(rows: DataFrame, column: str, page_size: int = PAGE_SIZE) -> Iterator[int]:
+    """The values of a column that numbers loads or batches, ascending, a page at a time."""
+    values = remaining = rows.select(column).dropna().distinct()
+    while True:
+        page = [value for (value,) in remaining.orderBy(column).take(page_size)]
+        yield from page
+        if len(page) < page_size:
+            return
+        remaining = values.where(F.col(column) > page[-1])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import line_amounts, total, whole_cents
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.plans.dashboard.charts import CHART_LENGTH, with_average_order_value
+from tallyhouse.plans.model.cleaning import clean_orders_where
 from tallyhouse.plans.model.pricing import measures, priced_volumes
 from tallyhouse.schema import ITEM_PRICE
 from tallyhouse.sources.scratch import materialize
@@ -31,9 +32,12 @@ class SalesFilter:
     item_types: Sequence[str] = ()
 
 
-def matching_sales(orders: DataFrame, chosen: SalesFilter) -> DataFrame:
-    """The orders that pass the filter, each at every cost and price that its item has anywhere."""
-    of_items = orders.where(_among("item_type", chosen.item_types))
+def matching_sales(raw: DataFrame, chosen: SalesFilter) -> DataFrame:
+    """The orders that pass the filter, each at every cost and price that its item has anywhere.
+
+    Only the ids that have a row of a chosen item are deduplicated, and only once.
+    """
+    of_items = materialize(clean_orders_where(raw, _among("item_type", chosen.item_types)))
     in_range = _between(F.lit(chosen.date_from), F.lit(chosen.date_to))
     columns = ["order_id", "order_date", "country", "item_type", "units_sold"]
     sales = of_items.where(in_range & _among("country", chosen.countries)).select(*columns)

@@ -45,7 +45,7 @@ def revenue_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced orders behind the default drill-down by dates, countries and items."""
-    return filters.matching_sales(read_orders(spark, data_dir), DEFAULT_DRILL_DOWN)
+    return filters.matching_sales(read_raw(spark, data_dir), DEFAULT_DRILL_DOWN)
 
 
 def saved_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from tallyhouse.functions.money import REVENUE
 from tallyhouse.functions.orders import channel_flag
 from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.plans.model.pricing import measures, priced_volumes
+from tallyhouse.session import literal_frame
 from tallyhouse.sources.warehouse import Table
 
 _CUBE_KEYS = {
@@ -54,10 +55,14 @@ def estimated_order_counts(raw: DataFrame) -> DataFrame:
     groups = rows.groupBy("region", "order_year").agg(
         F.count("*").alias("rows"), F.hll_sketch_agg("order_id", SKETCH_BITS).alias("sketch")
     )
-    return groups.cube("region", "order_year").agg(
+    totals = groups.cube("region", "order_year").agg(
         F.sum("rows").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_orders"),
     )
+    # A cube of no rows has no overall row either, so one of zeros is added to it.
+    zeros = literal_frame(raw.sparkSession, [(None, None, 0, 0)], dict(totals.dtypes))
+    counts = [F.sum(name).alias(name) for name in ("row_count", "approx_orders")]
+    return totals.union(zeros).groupBy("region", "order_year").agg(*counts)
 
 
 def order_value_quantiles(orders: DataFrame) -> DataFrame:

@@ -6,33 +6,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import null_safe_join
-from tallyhouse.plans.incremental.ledger import OrderLedger, table_by_load, with_delivered_load_no
+from tallyhouse.operators.ranking import first_per_group
+from tallyhouse.operators.splitting import distinct_values
+from tallyhouse.plans.model.cleaning import clean_orders, precedence, standing_periods
 from tallyhouse.plans.model.normalized import ORDERS, fact_rows
-from tallyhouse.sources.journal import Journal
+from tallyhouse.schema import SALES
+from tallyhouse.sources.journal import Journal, all_steps
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import Table, View, Warehouse
 
-APPENDED_ORDERS = table_by_load("normalized", "appended_orders", ORDERS.layout)
+# The step under which the starting rows are stored. It precedes every 32-bit load number.
+_START = -(2**32)
+_APPENDED = Table("normalized", "appended_orders", {**ORDERS.layout, "step": "bigint"}, "step")
+APPENDED_ORDERS = View.of(_APPENDED, [*ORDERS.layout, "try_cast(step AS INT) AS load_no"])
 
 
-def append_newer_orders(ledger: OrderLedger) -> DataFrame:
+def append_journal(warehouse: Warehouse) -> Journal:
+    """The record of the loads that have been appended."""
+    return Journal(warehouse, _APPENDED.name, {APPENDED_ORDERS: all_steps})
+
+
+def append_newer_orders(warehouse: Warehouse, raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Append, load by load, the clean orders dated after the latest one stored; return the fact.
 
     Stored rows never change, which is the point of this table and also its flaw: late, same-day
     and undated orders are skipped. While no stored order has a date, all new ids are taken, so
-    the first step is a full build.
+    the first step is a full build. ``deliveries`` holds all loads so far.
     """
-    journal = Journal(ledger.warehouse, APPENDED_ORDERS.name)
-    mark = None
-    for load_no in journal.pending(ledger.loads()):
-        stored = journal.read(APPENDED_ORDERS)
+    journal, step = append_journal(warehouse), F.col("step")
+    if journal.pending([_START]):
+        journal.write(_APPENDED, _START, fact_rows(clean_orders(raw)))
+    rows = raw.select(*SALES, F.lit(_START).alias("step")).union(
+        deliveries.select(*SALES, "load_no")
+    )
+    mark = recent = None
+    for load_no in journal.pending(distinct_values(deliveries, "load_no")):
+        stored = journal.read(_APPENDED)
         mark = _latest_date(stored, at_least=mark)
         if mark is None:
-            orders = fact_rows(ledger.orders(load_no))
+            orders = fact_rows(clean_orders(rows.where(step <= load_no)))
             newer = null_safe_join(orders, stored, ["source_order_id"], "left_anti")
         else:
-            newer = fact_rows(ledger.orders(load_no, where=F.col("order_date") > mark))
-        journal.write(APPENDED_ORDERS, load_no, newer)
-    return with_delivered_load_no(journal.read(APPENDED_ORDERS))
+            recent = recent or materialize(_periods_after(rows, mark))
+            standing = (step <= load_no) & (F.isnull("beaten_in") | (F.col("beaten_in") > load_no))
+            newer = fact_rows(recent.where(standing & (F.col("order_date") > mark)))
+        journal.write(_APPENDED, load_no, newer)
+    return journal.read(APPENDED_ORDERS)
 
 
 def orders_lost_by_append(raw: DataFrame, increment: DataFrame) -> DataFrame:
@@ -61,7 +80,23 @@ def orders_lost_by_append(raw: DataFrame, increment: DataFrame) -> DataFrame:
     return lost.withColumns({"raw_count": raw_count, "normalized_count": raw_count - lost_count})
 
 
+def _periods_after(rows: DataFrame, mark: date) -> DataFrame:
+    """When each row dated after the mark was its order, for a whole backlog of loads in one pass.
+
+    Only those rows are cleaned. An earlier row beats them all, so of the history just the ids and
+    dates are read.
+    """
+    day = F.col("order_date")
+    recent = rows.where(day > mark)
+    history = rows.where(day <= mark).select("order_id", "order_date", "step")
+    ids = materialize(recent.select("order_id").distinct())
+    rivals = null_safe_join(history, ids, ["order_id"], "left_semi")
+    contenders = recent.unionByName(rivals, allowMissingColumns=True)
+    return standing_periods(first_per_group(contenders, ["order_id", "step"], precedence()))
+
+
 def _latest_date(stored: DataFrame, at_least: date | None) -> date | None:
     """The greatest stored order date. The previous one lets the scan skip all older files."""
     recent = stored if at_least is None else stored.where(F.col("order_date") >= at_least)
-    return recent.agg(F.max("order_date")).first()[0]
+    latest = recent.select("order_date").orderBy(F.desc("order_date")).first()
+    return latest and latest.order_date

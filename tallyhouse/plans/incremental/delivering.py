@@ -1,29 +1,147 @@
-"""The routine for new deliveries: every incremental table, in the order they depend on."""
+"""Layers that count delivered loads without a rebuild, and the tables that follow those loads."""
+
+from collections.abc import Sequence
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.stacking import stack
 from tallyhouse.plans.incremental.append import append_newer_orders
 from tallyhouse.plans.incremental.feed import publish_changes
 from tallyhouse.plans.incremental.gate import LoadGate
 from tallyhouse.plans.incremental.ledger import OrderLedger
-from tallyhouse.plans.incremental.maintenance import CHANNEL_TOTALS, DAILY_REVENUE, MaintainedMart
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.plans.incremental.maintenance import (
+    CHANNEL_TOTALS,
+    DAILY_REVENUE,
+    MaintainedMart,
+    MartDefinition,
+)
+from tallyhouse.plans.model.cleaning import with_deliveries
+from tallyhouse.plans.model.layers import CLEAN, FINISHED, MODELS, STARTED, Layers
+from tallyhouse.plans.model.normalized import DIMENSIONS, FACT_COLUMNS, ORDERS
+from tallyhouse.sources.journal import Journal
+from tallyhouse.sources.warehouse import STORAGE, Table, View, Warehouse
+
+_DELIVERED = "delivered"
+_DIMENSION_COLUMNS = {name: kind for table in DIMENSIONS for name, kind in table.layout.items()}
+
+
+def _dimension_rows(volumes: DataFrame) -> DataFrame:
+    in_use = {table.name: volumes.select("step", *table.layout) for table in DIMENSIONS}
+    return stack("dimension", in_use).distinct()
+
 
+_DIMENSION_ROWS = MartDefinition(
+    "dimension_rows",
+    _DIMENSION_COLUMNS,
+    {"dimension": "string", **_DIMENSION_COLUMNS},
+    _dimension_rows,
+    STORAGE,
+)
 
-def apply_deliveries(warehouse: Warehouse, raw: DataFrame, deliveries: DataFrame) -> list[int]:
-    """Gate the new loads, merge the rows that pass, and update all that follows the orders.
 
-    ``raw`` is read only the first time, as the starting point. Every step skips the loads that
-    it has committed, so after a stop the same call finishes the work. Returns the loads merged.
+class LiveLayers(Layers):
+    """Layers over a raw table and all loads delivered since.
+
+    After a build, the usual names show the built tables. After a delivery, the clean table and the
+    fact are read from the order ledger and the dimensions from its tally, so a load writes only
+    its changes. Either way the marts equal a fresh build from all rows so far.
     """
-    gate, ledger = LoadGate(warehouse), OrderLedger(warehouse)
-    # A load that is out of order must fail before it is published, or it would block every rerun.
-    if ledger.pending(gate.pending(deliveries)):
-        gate.admit(deliveries)
-    ledger.start(raw)
-    merged = ledger.merge(gate.read())
-    publish_changes(ledger)
-    append_newer_orders(ledger)
-    for definition in (DAILY_REVENUE, CHANNEL_TOTALS):
-        MaintainedMart(ledger, definition).refresh()
-    return merged
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        raw: DataFrame,
+        gate: LoadGate | None = None,
+        ledger: OrderLedger | None = None,
+    ):
+        super().__init__(warehouse, raw)
+        self.gate = gate or LoadGate(warehouse)
+        self.ledger = ledger or OrderLedger(warehouse)
+        self._shown = Journal(warehouse, "live_layers")
+
+    @property
+    def raw(self) -> DataFrame:
+        """The loaded rows and the delivered ones that count."""
+        if not self.gate.journal.committed():
+            return self._loaded
+        return with_deliveries(self._loaded, self._delivered())
+
+    def build(self, models: Sequence[Table | View] = MODELS) -> Self:
+        """Rebuild from the loaded and delivered rows, which covers all that the ledger holds."""
+        super().build(models)
+        self._shown.commit(*self._shown.pending(self.ledger.steps()))
+        return self
+
+    def deliver(self, deliveries: DataFrame) -> list[int]:
+        """Gate the new loads, merge the rows that pass, and show them. Returns the loads merged.
+
+        Every step skips what it has committed, so after a stop the same call finishes the work.
+        """
+        # A load that is out of order must fail before it is published, or it would block reruns.
+        if self.ledger.pending(self.gate.pending(deliveries)):
+            self.gate.admit(deliveries)
+        loads, offered = self.ledger.pending(self.gate.published_loads()), self.gate.read()
+        if loads and self.ledger.steps() and self._last_outcome() == FINISHED:
+            # The build in between may have counted loaded rows that the ledger hasn't seen.
+            loaded = self._loaded.withColumn("load_no", F.lit(loads[0]))
+            offered = offered.unionByName(loaded, allowMissingColumns=True)
+        self.ledger.start(self._loaded)
+        merged = self.ledger.merge(offered, loads)
+        self._show_ledger()
+        return merged
+
+    def withdraw(self, load_no: int) -> None:
+        """Take a merged load back out of all layers, and out of later builds."""
+        self.ledger.withdraw(load_no, self._loaded, self.gate.read())
+        if self._last_outcome() == _DELIVERED:
+            self._show_ledger()
+        elif self._shown.pending(self.ledger.steps()):
+            self.build()
+
+    def compact(self) -> None:
+        """Fold the ledger's steps into one, after everything that follows them has caught up."""
+        self._show_ledger()
+        self.update_side_tables()
+        self.ledger.compact()
+        self._attach()
+
+    def update_side_tables(self) -> None:
+        """Bring the change feed, the append-only fact and the stored marts up to date."""
+        if self.ledger.steps():
+            publish_changes(self.ledger)
+            append_newer_orders(self.warehouse, self._loaded, self._delivered())
+            for definition in (DAILY_REVENUE, CHANNEL_TOTALS):
+                MaintainedMart(self.ledger, definition).refresh()
+
+    @cached_property
+    def _dimensions(self) -> MaintainedMart:
+        return MaintainedMart(self.ledger, _DIMENSION_ROWS)
+
+    def _delivered(self) -> DataFrame:
+        return self.gate.read().where(~F.col("load_no").isin(self.ledger.withdrawn()))
+
+    def _last_outcome(self) -> str | None:
+        return next((event for event in reversed(self._events()) if event != STARTED), None)
+
+    def _show_ledger(self) -> None:
+        if steps := self._shown.pending(self.ledger.steps()):
+            self._dimensions.refresh()
+            self._record(_DELIVERED)
+            self._attach()
+            self._shown.commit(*steps)
+
+    def _publish_tables(self) -> None:
+        if self._last_outcome() != _DELIVERED:
+            super()._publish_tables()
+            return
+        # After a stop the ledger can be ahead of the dimensions, which decide what is shown.
+        orders = f"({self.ledger.orders_sql(self._dimensions.journal.committed()[-1])})"
+        dimensions = self.warehouse.catalog_name(self._dimensions.view)
+        shown = {View.of(CLEAN, CLEAN.layout): orders, View.of(ORDERS, FACT_COLUMNS): orders}
+        for table in DIMENSIONS:
+            shown[View.of(table, table.layout)] = f"{dimensions} WHERE dimension = '{table.name}'"
+        for view, source in shown.items():
+            self.warehouse.publish(view, {view.name: source})

@@ -3,41 +3,49 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.incremental.ledger import (
-    BASELINE,
-    OrderLedger,
-    table_by_load,
-    with_delivered_load_no,
-)
+from tallyhouse.plans.incremental.ledger import OrderLedger, table_by_step
 from tallyhouse.schema import SALES
-from tallyhouse.sources.journal import Journal
+from tallyhouse.sources.journal import Journal, all_steps
+from tallyhouse.sources.warehouse import View, Warehouse
 
 # The sales columns whose old and new values the feed carries, by their names in it.
 _CARRIED = {"order_date": "order_date", "country": "country", "units": "units_sold"}
 _SIGNS = {"old": -1, "new": 1}
 _CHANGE = {
+    "load_no": "int",
     "order_id": "bigint",
     "change_kind": "string",
     **{f"{age}_{name}": SALES[column] for name, column in _CARRIED.items() for age in _SIGNS},
 }
-ORDER_CHANGES = table_by_load("normalized", "order_changes", _CHANGE)
+ORDER_CHANGES = table_by_step("normalized", "order_changes", _CHANGE)
+
+
+def feed_journal(warehouse: Warehouse) -> Journal:
+    """The record of the ledger's steps that the feed has."""
+    return Journal(warehouse, ORDER_CHANGES.name, {View.of(ORDER_CHANGES): all_steps})
 
 
 def publish_changes(ledger: OrderLedger) -> DataFrame:
-    """Add the ledger's unpublished loads to the feed, one partition each, and return the feed."""
-    journal = Journal(ledger.warehouse, ORDER_CHANGES.name)
-    if loads := journal.pending(set(ledger.loads()) - {BASELINE}):
-        entries = ledger.entries().where(F.col("load_no").isin(loads))
-        journal.stage_many(ORDER_CHANGES, loads, _changes(entries))
-        journal.commit(*loads)
-    return with_delivered_load_no(journal.read(ORDER_CHANGES)).select("load_no", *_CHANGE)
+    """Add the ledger's unpublished steps to the feed, one partition each, and return the feed.
+
+    A withdrawal shows as further updates and deletes under the withdrawn load's number.
+    """
+    journal, stored = feed_journal(ledger.warehouse), ledger.steps()
+    if steps := journal.pending(set(ledger.journal.committed()) - {0}):
+        if ledger.is_compacted() and steps[0] <= stored[0]:
+            raise ValueError(f"The ledger was compacted before step {steps[0]} reached the feed.")
+        changes = _changes(ledger.entries().where(F.col("step").between(steps[0], steps[-1])))
+        numbered = changes.withColumn("load_no", ledger.load_of(steps))
+        journal.stage_many(ORDER_CHANGES, steps, numbered)
+        journal.commit(*steps)
+    return journal.read(ORDER_CHANGES).select(*_CHANGE)
 
 
 def _changes(entries: DataFrame) -> DataFrame:
-    kind = F.when(F.min("sign") < 0, "update").otherwise("insert")
+    kind = F.when(F.min("sign") > 0, "insert").when(F.max("sign") > 0, "update").otherwise("delete")
     images = [
         F.max(F.when(F.col("sign") == sign, F.col(column))).alias(f"{age}_{name}")
         for name, column in _CARRIED.items()
         for age, sign in _SIGNS.items()
     ]
-    return entries.groupBy("order_id", "load_no").agg(kind.alias("change_kind"), *images)
+    return entries.groupBy("order_id", "step").agg(kind.alias("change_kind"), *images)

@@ -1,15 +1,17 @@
 """Checking each load before readers can see any of it."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.quantiles import count_rows
-from tallyhouse.operators.splitting import step_numbers
+from tallyhouse.operators.splitting import PAGE_SIZE, distinct_values
 from tallyhouse.plans.quality.audits import breaks_source_rules
 from tallyhouse.schema import SALES
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.journal import Journal
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.journal import Journal, all_steps
+from tallyhouse.sources.warehouse import Table, View, Warehouse
 
 _DELIVERED = {**SALES, "loaded_at": "timestamp", "load_no": "int"}
 PUBLISHED = Table("raw", "published_rows", _DELIVERED, partition_by="load_no")
@@ -24,12 +26,17 @@ VERDICTS = Table(
 
 
 class LoadGate:
-    """Publishes the good rows of sound loads, and holds back loads with too many bad ones."""
+    """Publishes the good rows of sound loads, and holds back loads with too many bad ones.
+
+    A gate that is not ``checking`` finds no row bad, and so publishes everything.
+    """
 
-    def __init__(self, warehouse: Warehouse, max_bad_percent: int = 10):
+    def __init__(self, warehouse: Warehouse, max_bad_percent: int = 10, checking: bool = True):
         self.warehouse = warehouse
         self.max_bad_percent = max_bad_percent
-        self.journal = Journal(warehouse, "load_gate")
+        self._bad = breaks_source_rules() if checking else F.lit(False)
+        views = {View.of(table): all_steps for table in (PUBLISHED, QUARANTINED, HELD, VERDICTS)}
+        self.journal = Journal(warehouse, "load_gate", views)
 
     def read(self, table: Table = PUBLISHED) -> DataFrame:
         """The committed rows of the published table, the quarantine or the holding area."""
@@ -37,19 +44,32 @@ class LoadGate:
 
     def pending(self, deliveries: DataFrame) -> list[int]:
         """The delivered loads that have no verdict yet."""
-        return self.journal.pending(step_numbers(deliveries, "load_no"))
+        return self.journal.pending(distinct_values(deliveries, "load_no"))
+
+    def published_loads(self) -> list[int]:
+        """The committed loads that were not held back."""
+        return _loads_with("published", self.read(VERDICTS))
 
     def admit(self, deliveries: DataFrame) -> None:
         """Check the pending loads, and store each of their rows where it belongs."""
-        loads = self.pending(deliveries)
-        if not loads:
-            return
+        for loads in batched(self.pending(deliveries), PAGE_SIZE):
+            self._admit_page(deliveries, list(loads))
+
+    def summary(self) -> DataFrame:
+        """Each load's verdict, with the rows of it that each of the three tables holds."""
+        summary = self.read(VERDICTS)
+        for table in (PUBLISHED, QUARANTINED, HELD):
+            stored = count_rows(self.read(table), "load_no").toDF("load_no", table.name)
+            summary = summary.join(stored, "load_no", "left")
+        return summary.fillna(0)
+
+    def _admit_page(self, deliveries: DataFrame, loads: list[int]) -> None:
         is_new = F.col("load_no").isin(loads)
         arrived = deliveries.where(is_new)
         self.journal.stage_many(VERDICTS, loads, self._verdicts(arrived))
-        refused = self.warehouse.read(VERDICTS).where(is_new & (F.col("decision") == "held"))
-        held, bad = F.col("load_no").isin(step_numbers(refused, "load_no")), breaks_source_rules()
-        routes = {PUBLISHED: ~held & ~bad, QUARANTINED: ~held & bad, HELD: held}
+        refused = _loads_with("held", self.warehouse.read(VERDICTS).where(is_new))
+        held = F.col("load_no").isin(refused)
+        routes = {PUBLISHED: ~held & ~self._bad, QUARANTINED: ~held & self._bad, HELD: held}
         in_parallel(
             self.warehouse.spark,
             lambda table: self.journal.stage_many(table, loads, arrived.where(routes[table])),
@@ -57,19 +77,15 @@ class LoadGate:
         )
         self.journal.commit(*loads)
 
-    def summary(self) -> DataFrame:
-        """Each load's verdict, with the rows of it that each of the three tables holds."""
-        summary = self.read(VERDICTS)
-        for table in (PUBLISHED, QUARANTINED, HELD):
-            stored = count_rows(self.read(table), "load_no").toDF("load_no", table.name)
-            summary = summary.join(stored, "load_no", "left")
-        return summary.fillna(0)
-
     def _verdicts(self, arrived: DataFrame) -> DataFrame:
-        rows, bad_rows = F.count("*"), F.count_if(breaks_source_rules())
+        rows, bad_rows = F.count("*"), F.count_if(self._bad)
         broken = bad_rows * 100 > rows * self.max_bad_percent
         return arrived.groupBy("load_no").agg(
             rows.alias("row_count"),
             bad_rows.alias("bad_rows"),
             F.when(broken, "held").otherwise("published").alias("decision"),
         )
+
+
+def _loads_with(decision: str, verdicts: DataFrame) -> list[int]:
+    return list(distinct_values(verdicts.where(F.col("decision") == decision), "load_no"))

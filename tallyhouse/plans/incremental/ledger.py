@@ -1,114 +1,219 @@
-"""The clean orders as a log of changes, which loads extend without rewriting it."""
+"""The clean orders as a base and a log of changes, which loads extend without rewriting it."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.operators.ranking import first_per_group
-from tallyhouse.operators.splitting import step_numbers
-from tallyhouse.plans.model.cleaning import clean_orders, precedence
+from tallyhouse.operators.splitting import PAGE_SIZE, distinct_values
+from tallyhouse.plans.model.cleaning import clean_orders, precedence, standing_periods
 from tallyhouse.schema import SALES, Layout
-from tallyhouse.sources.journal import Journal
+from tallyhouse.session import literal_frame
+from tallyhouse.sources.journal import Journal, steps_sql
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-# The step under which the starting rows are stored. It precedes every 32-bit load number.
-BASELINE = -(2**32)
+# Where no number of buckets is given, each gets about this many rows, some 100 MB.
+ROWS_PER_BUCKET = 5_000_000
 
+_ORDER: Layout = {**SALES, "load_no": "int"}
+_ENTRY: Layout = {**_ORDER, "sign": "int", "step": "bigint"}
+_START, _LOAD, _WITHDRAWAL = "start", "load", "withdrawal"
 
-def table_by_load(layer: str, name: str, layout: Layout, bucket_by: str | None = None) -> Table:
-    """A table with one partition per load, and one for the baseline."""
-    return Table(layer, name, {**layout, "load_no": "bigint"}, "load_no", bucket_by)
 
+def table_by_step(layer: str, name: str, layout: Layout) -> Table:
+    """A table with one partition per step of a ledger."""
+    return Table(layer, name, {**layout, "step": "bigint"}, partition_by="step")
 
-def with_delivered_load_no(rows: DataFrame) -> DataFrame:
-    """Rows of such a table with ``load_no`` as deliveries have it, and null for the baseline."""
-    return rows.withColumn("load_no", F.nullif("load_no", F.lit(BASELINE)).cast("int"))
+
+class _Base(NamedTuple):
+    """The table that holds the ledger, and its first step, which has all orders as of then."""
+
+    table: Table
+    step: int
 
 
 class OrderLedger:
-    """The earliest row of every order, as of any load.
+    """The earliest row of every order, with the ``load_no`` that brought it.
+
+    Each load or withdrawal is a numbered step. It writes an entry with ``sign`` 1 for each row that
+    it adds, and repeats with ``sign`` -1 each row that it replaces. The table is bucketed and
+    sorted by order id, so neither merging a load nor reading the orders shuffles what is already
+    stored. An order has at most two entries per step, however many rows carried its id.
 
-    A load writes an entry with ``sign`` 1 for each row that it adds, and repeats with ``sign`` -1
-    each row that it replaces. The table is bucketed by order id, so neither merging a load nor
-    reading the orders shuffles what is already stored. An order has at most two entries per load,
-    however many rows carried its id.
+    A bucket is read by one task. ``buckets`` sets their number for a new ledger and for ``compact``;
+    by default it follows the number of rows, with at least one bucket per core.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = "order_ledger"):
-        self.warehouse = warehouse
-        self.table = table_by_load("raw", name, {**SALES, "sign": "int"}, bucket_by="order_id")
+    def __init__(self, warehouse: Warehouse, name: str = "order_ledger", buckets: int | None = None):
+        self.warehouse, self.name, self.buckets = warehouse, name, buckets
         self.journal = Journal(warehouse, name)
+        self._bases = Journal(warehouse, f"{name}_base")
 
-    def loads(self) -> list[int]:
-        """The committed loads in order, led by ``BASELINE`` if the ledger has starting rows."""
-        return self.journal.committed()
+    def steps(self) -> list[int]:
+        """The steps whose entries are stored, from the base on."""
+        base = self._base()
+        return [step for step in self.journal.committed() if base and step >= base.step]
 
-    def entries(self) -> DataFrame:
-        """All committed entries."""
-        return self.journal.read(self.table)
+    def is_compacted(self) -> bool:
+        """Whether the base stands for several steps, whose own changes are gone."""
+        return len(self._bases.committed()) > 1
 
-    def orders(self, as_of: int | None = None, where: Column | None = None) -> DataFrame:
-        """The clean orders after load ``as_of``, each with the load that brought its row.
+    def load_of(self, steps: Iterable[int]) -> Column:
+        """For a row of one of these steps, the load that its ``step`` merged or withdrew."""
+        labels = self.journal.labels()
+        pairs = (F.lit(x) for step in steps for x in (step, labels[step].partition("_")[2]))
+        return F.create_map(*pairs)[F.col("step")].try_cast("int")
 
-        ``where`` is a condition on the sales columns. A row and its retraction meet it alike, so
-        it is applied in the scan, where it can skip whole files.
-        """
-        entries = self.entries()
-        if as_of is not None:
-            entries = entries.where(F.col("load_no") <= as_of)
-        if where is not None:
-            entries = entries.where(where)
-        last = first_per_group(entries, ["order_id"], [F.desc("load_no"), F.desc("sign")])
-        return with_delivered_load_no(last.where(F.col("sign") > 0).drop("sign"))
+    def entries(self) -> DataFrame:
+        """All committed entries."""
+        if base := self._base():
+            return self.journal.read(base.table)
+        return literal_frame(self.warehouse.spark, [], _ENTRY)
+
+    def orders(self) -> DataFrame:
+        """The current row of every order."""
+        return self.warehouse.spark.sql(self.orders_sql())
+
+    def orders_sql(self, as_of: float = math.inf) -> str:
+        """SQL for the orders after a step, by default the last. Later steps don't change them."""
+        base, steps = self._base(), [step for step in self.steps() if step <= as_of]
+        if base is None:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in _ORDER.items())
+            return f"SELECT {nulls} WHERE false"
+        entries = steps_sql(self.warehouse, base.table, steps)
+        if len(steps) > 1:
+            return _standing_sql(entries)
+        return f"SELECT {', '.join(_ORDER)} FROM {entries}"
 
     def start(self, raw: DataFrame) -> None:
-        """Store the cleaned rows as the baseline, unless the ledger has one."""
-        if self.pending([BASELINE]):
-            self.journal.write(self.table, BASELINE, clean_orders(raw).withColumn("sign", F.lit(1)))
+        """Store the cleaned rows as step 0, unless the ledger has begun."""
+        if not self.journal.committed():
+            orders = clean_orders(raw).withColumn("load_no", F.lit(None).cast("int"))
+            self.journal.stage(self._table_for(raw, 0), 0, orders.withColumn("sign", F.lit(1)))
+            self.journal.commit(0, label=_START)
 
     def merge(self, deliveries: DataFrame, loads: Sequence[int] | None = None) -> list[int]:
         """Upsert the loads that are not committed yet, in ascending order, and return them.
 
         An unknown id is inserted, and a known one is replaced only by a row that precedes it.
-        A backlog of loads costs one pass over the ledger, but each load gets its own commit.
+        A page of waiting loads costs one pass over the ledger, but each load gets its own commit.
         """
-        loads = self.pending(step_numbers(deliveries, "load_no") if loads is None else loads)
-        if loads:
-            arrived = deliveries.where(F.col("load_no").isin(loads)).select(*SALES, "load_no")
-            offers = first_per_group(arrived, ["order_id", "load_no"], precedence())
-            entries = _settle(offers.unionByName(self._known_rows(arrived)))
-            self.journal.stage_many(self.table, loads, entries.where(F.col("load_no").isin(loads)))
-            self.journal.commit(*loads)
-        return loads
-
-    def pending(self, loads: Sequence[int]) -> list[int]:
+        merged = []
+        offered = distinct_values(deliveries, "load_no") if loads is None else sorted(loads)
+        for page in batched(offered, PAGE_SIZE):
+            if pending := self.pending(page):
+                self._merge_page(deliveries.where(F.col("load_no").isin(pending)), pending)
+                merged += pending
+        return merged
+
+    def pending(self, loads: Iterable[int]) -> list[int]:
         """Those of the loads that are still to merge. Raises if one precedes a merged load."""
-        pending, committed = self.journal.pending(loads), self.loads()
-        if pending and committed and pending[0] < committed[-1]:
-            raise ValueError(f"Load {pending[0]} is too late: {committed[-1]} is already merged.")
+        merged = self._loads(_LOAD)
+        pending = sorted(set(loads) - set(merged))
+        if pending and merged and pending[0] < merged[-1]:
+            raise ValueError(f"Load {pending[0]} is too late: {merged[-1]} is already merged.")
         return pending
 
-    def _known_rows(self, arrived: DataFrame) -> DataFrame:
-        """Every row that an arriving id has had. A null-safe join would not use the buckets."""
-        added = self.entries().where(F.col("sign") > 0).drop("sign")
-        ids = arrived.select("order_id").distinct()
-        return added.join(ids, "order_id", "left_semi").unionByName(added.where("order_id IS NULL"))
-
+    def withdrawn(self) -> list[int]:
+        """The loads that were taken back out. They are never merged again."""
+        return self._loads(_WITHDRAWAL)
 
-def _settle(contenders: DataFrame) -> DataFrame:
-    """The ledger entries that follow from at most one row per order and load.
+    def withdraw(self, load_no: int, raw: DataFrame, deliveries: DataFrame) -> None:
+        """Make the orders what they would be without a load; nothing if it isn't among them.
 
-    With an order's rows sorted best first, the least load among those ahead of a row is when it
-    was beaten. The row ever counted only if it had arrived before then.
+        The ledger keeps no row that lost on arrival, so the load's orders are looked up again in
+        the starting rows and the other merged loads. Only those orders are written.
+        """
+        counting = set(self._loads(_LOAD)) - set(self.withdrawn())
+        if load_no not in counting:
+            return
+        gone = materialize(self.orders().where(F.col("load_no") == load_no))
+        others = deliveries.where(F.col("load_no").isin(counting - {load_no})).select(*_ORDER)
+        remaining = raw.select(*SALES).unionByName(others, allowMissingColumns=True)
+        rivals = null_safe_join(remaining, gone.select("order_id"), ["order_id"], "left_semi")
+        restored = first_per_group(rivals, ["order_id"], [*precedence(), "load_no"])
+        changes = gone.withColumn("sign", F.lit(-1)).union(restored.withColumn("sign", F.lit(1)))
+        step = self.journal.next_number()
+        self.journal.stage(self._base().table, step, changes)
+        self.journal.commit(step, label=f"{_WITHDRAWAL}_{load_no}")
+
+    def compact(self) -> None:
+        """Fold all steps into a new base that holds only the current rows, in resized buckets.
+
+        The base is written beside the old entries, which are read until it is complete. They are
+        then removed if this run wrote them, and otherwise overwritten by the next compaction.
+        Tables that follow the ledger's changes must have caught up first.
+        """
+        old, steps = self._base(), self.steps()
+        if not steps:
+            return
+        generation, buckets = self._bases.next_number(), self._bucket_count(self.entries())
+        constants = {"sign": F.lit(1), "step": F.lit(steps[-1]).cast("bigint")}
+        table = self._table(generation, buckets)
+        self.warehouse.stage_partitions(table, None, self.orders().withColumns(constants))
+        self._bases.commit(generation, label=f"{buckets}_{steps[-1]}")
+        self.warehouse.release(old.table)
+
+    def _merge_page(self, arrived: DataFrame, loads: Sequence[int]) -> None:
+        steps = dict(enumerate(loads, self.journal.next_number()))
+        step = F.array_position(F.lit(loads), F.col("load_no")) + min(steps) - 1
+        offered = arrived.select(*_ORDER, step.alias("step"))
+        offers = first_per_group(offered, ["order_id", "step"], precedence())
+        known = self._orders_among(arrived).withColumn("step", F.lit(-1))
+        events = F.array(
+            F.struct(F.lit(1).alias("sign"), F.col("step")),
+            F.struct(F.lit(-1).alias("sign"), F.col("beaten_in").alias("step")),
+        )
+        entries = standing_periods(offers.unionByName(known)).select(*_ORDER, F.inline(events))
+        table = self._table_for(arrived, min(steps))
+        self.journal.stage_many(table, list(steps), entries.where(F.col("step") >= min(steps)))
+        for number, load_no in steps.items():
+            self.journal.commit(number, label=f"{_LOAD}_{load_no}")
+
+    def _orders_among(self, arrived: DataFrame) -> DataFrame:
+        """The current rows of the arriving ids. A null-safe join would not use the buckets."""
+        entries, ids = self.entries(), arrived.select("order_id").distinct()
+        known = entries.join(ids, "order_id", "left_semi").unionByName(
+            entries.where(F.isnull("order_id"))
+        )
+        last = first_per_group(known, ["order_id"], [F.desc("step"), F.desc("sign")])
+        return last.where(F.col("sign") > 0).select(*_ORDER)
+
+    def _loads(self, kind: str) -> list[int]:
+        labels = (label.partition("_") for label in self.journal.labels().values())
+        return [int(load_no) for found, _, load_no in labels if found == kind]
+
+    def _base(self) -> _Base | None:
+        if not (labels := self._bases.labels()):
+            return None
+        generation, label = labels.popitem()
+        buckets, step = map(int, label.split("_"))
+        return _Base(self._table(generation, buckets), step)
+
+    def _table_for(self, rows: DataFrame, step: int) -> Table:
+        """The table to write a step to. The ledger's first rows decide its buckets."""
+        if self._base() is None:
+            self._bases.commit(0, label=f"{self._bucket_count(rows)}_{step}")
+        return self._base().table
+
+    def _table(self, generation: int, buckets: int) -> Table:
+        name = f"{self.name}_{generation % 2}"
+        return Table("raw", name, _ENTRY, "step", bucket_by="order_id", buckets=buckets)
+
+    def _bucket_count(self, rows: DataFrame) -> int:
+        cores = self.warehouse.spark.sparkContext.defaultParallelism
+        return self.buckets or max(math.ceil(rows.count() / ROWS_PER_BUCKET), cores)
+
+
+def _standing_sql(entries: str) -> str:
+    recency = "row_number() OVER (PARTITION BY order_id ORDER BY step DESC, sign DESC)"
+    return f"""
+        SELECT {", ".join(_ORDER)} FROM (SELECT *, {recency} AS recency FROM {entries})
+        WHERE recency = 1 AND sign > 0
     """
-    ranking = Window.partitionBy("order_id").orderBy(*precedence(), "load_no")
-    beaten_in = F.min("load_no").over(ranking.rowsBetween(Window.unboundedPreceding, -1))
-    counted = contenders.withColumn("beaten_in", beaten_in).where(
-        F.isnull("beaten_in") | (F.col("load_no") < F.col("beaten_in"))
-    )
-    events = F.array(
-        F.struct(F.lit(1).alias("sign"), F.col("load_no")),
-        F.struct(F.lit(-1).alias("sign"), F.col("beaten_in").alias("load_no")),
-    )
-    return counted.select(*SALES, F.inline(events)).dropna(subset="load_no")

@@ -2,61 +2,55 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.orders import channel_flag
-from tallyhouse.plans.incremental.ledger import OrderLedger, table_by_load, with_delivered_load_no
+from tallyhouse.plans.incremental.ledger import OrderLedger, table_by_step
 from tallyhouse.plans.model.pricing import measures, price_book
 from tallyhouse.schema import ITEM_PRICE, Layout
-from tallyhouse.sources.journal import Journal
-from tallyhouse.sources.warehouse import Table
+from tallyhouse.sources.journal import Journal, all_steps, last_step
+from tallyhouse.sources.warehouse import Table, View
 
-_NET_VOLUMES: Layout = {"orders": "bigint", "sized_orders": "bigint", "net_units": "bigint"}
+# Tallies are kept in this many partitions, which are used in turn. So a backlog is priced in
+# passes of one step fewer, and the tally that a pass starts from is never overwritten by it.
+TALLY_SLOTS = 16
 
-# Given column names, the volumes of the standing orders per ``load_no`` and those columns.
-Volumes = Callable[[Sequence[str]], DataFrame]
+_NET_VOLUMES: Layout = {"orders": "bigint", "sized_orders": "bigint", "net_units": "decimal(38,0)"}
 
 
 @dataclass(frozen=True)
 class MartDefinition:
-    """A mart as a function of order volumes by its keys, by item and by price.
+    """A mart as a function of the volumes of the standing orders.
 
-    ``summarize`` gives its rows per ``load_no`` and ``keys``. When there is a backlog, up to
-    ``loads_per_pass`` versions are computed together, from volumes that are that much larger.
+    ``summarize`` receives their ``orders``, ``units`` and ``quantity`` per ``step`` and ``cell``,
+    and gives the columns of ``layout`` per ``step``.
     """
 
     name: str
-    keys: Layout
-    measures: Layout
-    summarize: Callable[[Volumes], DataFrame]
-    loads_per_pass: int = 1
+    cell: Layout
+    layout: Layout
+    summarize: Callable[[DataFrame], DataFrame]
+    layer: str = "analytics"
 
-    @cached_property
-    def table(self) -> Table:
-        """The table that holds the mart's versions."""
-        return table_by_load("analytics", self.name, {**self.keys, **self.measures})
 
+def _priced_mart(name: str, keys: Layout, totals: Layout) -> MartDefinition:
+    def summarize(volumes: DataFrame) -> DataFrame:
+        book = price_book(volumes.select("step", *ITEM_PRICE).distinct(), "step")
+        priced = volumes.join(book, ["step", "item_type"])
+        return priced.groupBy("step", *keys).agg(*measures(*totals))
 
-def _priced_mart(name: str, keys: Layout, totals: Layout, loads_per_pass: int) -> MartDefinition:
-    def summarize(volumes_by: Volumes) -> DataFrame:
-        book = price_book(volumes_by([*ITEM_PRICE]), "load_no")
-        priced = volumes_by([*keys, "item_type"]).join(book, ["load_no", "item_type"])
-        return priced.groupBy("load_no", *keys).agg(*measures(*totals))
-
-    return MartDefinition(name, keys, totals, summarize, loads_per_pass)
+    return MartDefinition(name, {**keys, **ITEM_PRICE}, {**keys, **totals}, summarize)
 
 
 AMOUNTS: Layout = {"total_revenue": "double", "total_profit": "double"}
-DAILY_REVENUE = _priced_mart("daily_revenue", {"order_date": "date"}, AMOUNTS, loads_per_pass=1)
+DAILY_REVENUE = _priced_mart("daily_revenue", {"order_date": "date"}, AMOUNTS)
 CHANNEL_TOTALS = _priced_mart(
     "channel_totals",
     {"is_online": "boolean"},
     {"order_count": "bigint", "total_units": "bigint", **AMOUNTS},
-    loads_per_pass=64,
 )
 
 
@@ -64,60 +58,58 @@ class MaintainedMart:
     """A stored mart that equals a full rebuild after every load, yet reads only the changes.
 
     Totals can't be patched in place, as a price that appears or disappears changes every earlier
-    order of its item. So each load is reduced to net orders and units per key and price, which
-    add up exactly, and the mart is priced anew from their sum.
+    order of its item. So a tally of orders and units per key and price is carried forward: each
+    step adds its changes to the last tally, and the mart is priced anew from the sum.
+
+    SQL finds the current version under the mart's name, and all under ``<name>_history``.
     """
 
     def __init__(self, ledger: OrderLedger, definition: MartDefinition):
         self.ledger = ledger
         self.definition = definition
-        self._cell = {**definition.keys, **ITEM_PRICE}
-        tally_layout = {**self._cell, **_NET_VOLUMES}
-        self._tally = table_by_load("analytics", f"{definition.name}_tally", tally_layout)
-        self._mart = definition.table
-        self._tallied = Journal(ledger.warehouse, self._tally.name)
-        self._versions = Journal(ledger.warehouse, self._mart.name)
+        layer, name = definition.layer, definition.name
+        tally = {**definition.cell, **_NET_VOLUMES, "step": "bigint", "slot": "int"}
+        self._tallies = Table(layer, f"{name}_tally", tally, partition_by="slot")
+        self._versions = table_by_step(layer, name, {"load_no": "int", **definition.layout})
+        self.view = View.of(self._versions, definition.layout)
+        history = View(layer, f"{name}_history", View.of(self._versions).query, self.view.sources)
+        self.journal = Journal(ledger.warehouse, name, {self.view: last_step, history: all_steps})
 
     def current(self) -> DataFrame:
-        """The mart as of the last load applied."""
-        return self._versions.read_latest(self._mart)
+        """The mart as of the last step applied."""
+        return self.journal.read(self.view)
 
     def history(self) -> DataFrame:
         """The mart as it stood after each load. Later loads never change an earlier version."""
-        versions = with_delivered_load_no(self._versions.read(self._mart)).dropna(subset="load_no")
-        return versions.select("load_no", *self.definition.keys, *self.definition.measures)
+        return self.journal.read(self._versions).dropna(subset="load_no").drop("step")
 
     def refresh(self) -> None:
-        """Apply, in order, the loads that the ledger has and the mart lacks."""
-        merged = self.ledger.loads()
-        if loads := self._tallied.pending(merged):
-            self._tallied.stage_many(self._tally, loads, self._net_volumes(loads))
-            self._tallied.commit(*loads)
-        for loads in batched(self._versions.pending(merged), self.definition.loads_per_pass):
-            versions = self.definition.summarize(partial(self._volumes_after, loads))
-            self._versions.stage_many(self._mart, loads, versions)
-            self._versions.commit(*loads)
-
-    def _net_volumes(self, loads: Sequence[int]) -> DataFrame:
-        entries = self.ledger.entries().where(F.col("load_no").isin(loads))
-        sign, units = F.col("sign"), F.col("units_sold")
-        cells = entries.withColumn("is_online", channel_flag()).groupBy("load_no", *self._cell)
-        return cells.agg(
-            F.sum(sign).alias("orders"),
-            F.sum(F.when(units.isNotNull(), sign)).alias("sized_orders"),
-            F.sum(units * sign).alias("net_units"),
-        )
-
-    def _volumes_after(self, loads: Sequence[int], columns: Sequence[str]) -> DataFrame:
-        """For each of the loads, the volumes of the orders that stand once it is applied."""
-        changes = self._tallied.read(self._tally).withColumnRenamed("load_no", "changed_in")
-        units = F.when(F.sum("sized_orders") > 0, F.sum("net_units"))
-        return (
-            changes.where(F.col("changed_in") <= loads[-1])
-            .withColumn("load_no", F.explode(F.lit(list(loads)).cast("array<bigint>")))
-            .where(F.col("changed_in") <= F.col("load_no"))
-            .groupBy("load_no", *columns)
-            .agg(F.sum("orders").alias("orders"), units.alias("units"))
-            .where(F.col("orders") > 0)
-            .withColumn("quantity", F.col("units").cast("double"))
+        """Apply, in order, the steps that the ledger has and the mart lacks."""
+        stored, entries = self.ledger.steps(), self.ledger.entries()
+        for steps in batched(self.journal.pending(stored), TALLY_SLOTS - 1):
+            for step in steps:
+                changes = entries.where(F.col("step") == step)
+                self._carry_forward([] if step == stored[0] else [step - 1], changes, step)
+            units = F.when(F.col("sized_orders") > 0, F.col("net_units"))
+            volumes = self._tallies_of(steps).withColumns(
+                {"units": units, "quantity": units.cast("double")}
+            )
+            versions = self.definition.summarize(volumes)
+            numbered = versions.withColumn("load_no", self.ledger.load_of(steps))
+            self.journal.stage_many(self._versions, steps, numbered)
+            self.journal.commit(*steps)
+
+    def _carry_forward(self, before: Sequence[int], changes: DataFrame, step: int) -> None:
+        cell, sign, units = self.definition.cell, F.col("sign"), F.col("units_sold")
+        added = changes.withColumn("is_online", channel_flag()).select(
+            *cell, sign, F.when(units.isNotNull(), sign), units.cast("decimal(20,0)") * sign
         )
+        both = self._tallies_of(before).select(*cell, *_NET_VOLUMES).union(added)
+        sums = both.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in _NET_VOLUMES))
+        place = {"step": F.lit(step).cast("bigint"), "slot": F.lit(step % TALLY_SLOTS)}
+        tally = sums.where(F.col("orders") > 0).withColumns(place)
+        self.ledger.warehouse.stage_partitions(self._tallies, [step % TALLY_SLOTS], tally)
+
+    def _tallies_of(self, steps: Sequence[int]) -> DataFrame:
+        slots = [step % TALLY_SLOTS for step in steps]
+        return self.ledger.warehouse.read(self._tallies).where(F.col("slot").isin(slots))

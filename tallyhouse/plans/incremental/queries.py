@@ -3,10 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.operators.stacking import stack
 from tallyhouse.plans.incremental import products
 from tallyhouse.plans.incremental.append import append_newer_orders, orders_lost_by_append
 from tallyhouse.plans.incremental.backfill import backfill, store_by_month
+from tallyhouse.plans.incremental.delivering import LiveLayers
 from tallyhouse.plans.incremental.feed import publish_changes
 from tallyhouse.plans.incremental.gate import LoadGate
 from tallyhouse.plans.incremental.ledger import OrderLedger
@@ -14,14 +18,62 @@ from tallyhouse.plans.incremental.maintenance import CHANNEL_TOTALS, DAILY_REVEN
 from tallyhouse.plans.model.cleaning import read_orders, with_deliveries
 from tallyhouse.plans.model.layers import CLEAN, scratch_layers
 from tallyhouse.sources.datasets import read_deliveries, read_input, read_raw
+from tallyhouse.sources.scratch import materialize, materialize_all
 from tallyhouse.sources.warehouse import Warehouse
 
+BROKEN_LOAD = 7
+
+# Each mart with the column that names its groups, and the other columns of all marts.
+_MART_GROUPS = {
+    "revenue_by_date": "order_date",
+    "performance_by_channel": "sales_channel",
+    "performance_by_order_priority": "order_priority",
+    "performance_by_region": "country",
+    "product_performance": "item_type",
+}
+_MART_FIGURES = (
+    "region order_count total_units total_revenue total_profit avg_days_to_ship profit_margin"
+).split()
+
 
 def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean orders after upserting every load, each with the load that brought it."""
     return _merged_ledger(spark, data_dir).orders()
 
 
+def deliver_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all five marts after every load has been delivered to a built warehouse."""
+    warehouse = Warehouse.scratch(spark)
+    layers = LiveLayers(warehouse, read_raw(spark, data_dir), LoadGate(warehouse, checking=False))
+    layers.build().deliver(read_deliveries(spark, data_dir))
+    marts = {
+        name: layers[name].withColumn("group_value", F.col(group).cast("string"))
+        for name, group in _MART_GROUPS.items()
+    }
+    return stack("mart", materialize_all(marts)).select("mart", "group_value", *_MART_FIGURES)
+
+
+def compact_order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored orders after compacting before and after the last load, and offering all again."""
+    deliveries, ledger = read_deliveries(spark, data_dir), OrderLedger(Warehouse.scratch(spark))
+    last_load = deliveries.agg(F.max("load_no")).first()[0]
+    ledger.start(read_raw(spark, data_dir))
+    for offered in (deliveries.where(F.col("load_no") < last_load), deliveries):
+        ledger.merge(offered)
+        ledger.compact()
+    ledger.merge(deliveries)
+    return ledger.entries().drop("sign", "step")
+
+
+def withdraw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged orders after the broken load was taken back out, and which of them fell back."""
+    ledger = _merged_ledger(spark, data_dir)
+    displaced = ledger.orders().where(F.col("load_no") == BROKEN_LOAD)
+    flags = materialize(displaced.select("order_id", F.lit(True).alias("restored")))
+    ledger.withdraw(BROKEN_LOAD, read_raw(spark, data_dir), read_deliveries(spark, data_dir))
+    return null_safe_join(ledger.orders(), flags, ["order_id"], "left").fillna(False, "restored")
+
+
 def order_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that each load added or replaced, with their old and new values."""
     return publish_changes(_merged_ledger(spark, data_dir))
@@ -29,7 +81,8 @@ def order_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders fact after each load has appended the orders dated after its latest one."""
-    return append_newer_orders(_merged_ledger(spark, data_dir))
+    raw, deliveries = read_raw(spark, data_dir), read_deliveries(spark, data_dir)
+    return append_newer_orders(Warehouse.scratch(spark), raw, deliveries)
 
 
 def check_order_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from tallyhouse.operators.quantiles import count_rows
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.sources.archives import archive_members
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.unzip import EMPTY, OK
 
 # The header of a source file whose fields are in the order that the load assumes.
 EXPECTED_HEADER = "Region,Country,Item,Channel,Priority,Ordered,Id,Shipped,Units,Price,Cost,Note"
@@ -19,7 +20,14 @@ _LINES_PER_BLOCK = 50_000
 
 def inventory(archives: DataFrame) -> DataFrame:
     """Every file of every archive with its status, size and lines, and the unusable archives."""
-    return archive_members(archives).drop("is_data", "header")
+    return archive_members(archives).drop("header")
+
+
+def unusable_archives(archives: DataFrame) -> DataFrame:
+    """What staging would set aside, with each member and reason, found without landing anything."""
+    members = archive_members(archives, data_only=True).where(~F.col("status").isin(OK, EMPTY))
+    reason = F.col("status").alias("reason")
+    return members.select("archive_id", "archive_name", "member_name", reason)
 
 
 def header_differences(archives: DataFrame, expected: str = EXPECTED_HEADER) -> DataFrame:
@@ -29,7 +37,7 @@ def header_differences(archives: DataFrame, expected: str = EXPECTED_HEADER) ->
     """
     found = F.split(F.regexp_replace("header", f"^{_BYTE_ORDER_MARK}", ""), ",")
     pairs = F.arrays_zip(F.lit(expected.split(",")).alias("expected"), found.alias("found"))
-    members = archive_members(archives).where(F.col("is_data") & F.isnotnull("header"))
+    members = archive_members(archives, data_only=True).where(F.isnotnull("header"))
     fields = members.select("*", F.posexplode(pairs).alias("offset", "pair")).select(
         "archive_id",
         "member_name",

@@ -1,25 +1,50 @@
 """Appending CSV lines to the raw table, with a quarantine for those that don't fit."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.operators.splitting import split_by_range
 from tallyhouse.plans.ingest.parsing import STANDARD, Dialect, parse_lines
-from tallyhouse.schema import LINE, SALES, TEXT_WIDTH, Layout
-from tallyhouse.session import in_parallel
-from tallyhouse.sources.journal import Journal
-from tallyhouse.sources.warehouse import Table, Warehouse
-
-_LOADED: Layout = {"file_id": "bigint", "line_no": "bigint", **SALES}
-_FILE: Layout = {"source_file": "string", "file_id": "bigint"}
+from tallyhouse.schema import LINE, SALES, Layout
+from tallyhouse.sources.journal import Journal, all_steps
+from tallyhouse.sources.warehouse import Table, View, Warehouse
+
+# Where a file came from: its path if it was loaded where it lay, or else its download.
+_SOURCE: Layout = {
+    "source_file": "string",
+    "archive_id": "bigint",
+    "archive_name": "string",
+    "member_name": "string",
+}
+_FILE: Layout = {**_SOURCE, "file_id": "bigint"}
+_IDENTITY = [name for name in _FILE if name != "archive_id"]
+_LOADED = ["file_id", "line_no", *SALES]
 _REJECTED: Layout = {**_FILE, **LINE, "reason": "string", "bad_column": "string"}
-_BATCH: Layout = {"batch_no": "bigint"}
 
-RAW_SALES = Table("raw", "raw_sales_data", _LOADED | _BATCH, "batch_no", text_width=TEXT_WIDTH)
-REJECTED_LINES = Table("raw", "rejected_lines", _REJECTED | _BATCH, "batch_no")
-FINISHED_FILES = Table("raw", "finished_files", _FILE | _BATCH, "batch_no")
+PARSED_LINES = Table(
+    "raw",
+    "parsed_lines",
+    {**_REJECTED, **SALES, "batch_no": "bigint", "accepted": "boolean"},
+    partition_by="batch_no",
+    split_by="accepted",
+)
+FINISHED_FILES = Table("raw", "finished_files", {**_FILE, "batch_no": "bigint"}, "batch_no")
+RAW_SALES = View(
+    "raw",
+    "raw_sales_data",
+    f"SELECT {', '.join([*_LOADED, *_SOURCE])}, batch_no FROM {{parsed_lines}} WHERE accepted",
+    (PARSED_LINES,),
+)
+REJECTED_LINES = View(
+    "raw",
+    "rejected_lines",
+    f"SELECT {', '.join(_REJECTED)} FROM {{parsed_lines}} WHERE NOT accepted",
+    (PARSED_LINES,),
+)
 
 _REPLAY = "replay"
 
@@ -28,13 +53,14 @@ class RawLoader:
     """Loads lines in batches, each of which is stored completely or not at all.
 
     A batch adds its accepted rows, its rejected lines and the record of its files in one commit.
-    A lines frame has ``file_id``, ``line_no`` and ``line_text``, and may name a ``source_file``.
+    A lines frame has ``file_id``, ``line_no`` and ``line_text``, and may say where they came from.
     """
 
     def __init__(self, warehouse: Warehouse, dialect: Dialect = STANDARD):
         self.warehouse = warehouse
         self.dialect = dialect
-        self.journal = Journal(warehouse, "raw_load")
+        views = dict.fromkeys([RAW_SALES, View.of(FINISHED_FILES)], all_steps)
+        self.journal = Journal(warehouse, "raw_load", views | {REJECTED_LINES: _since_last_replay})
 
     def sales(self) -> DataFrame:
         """The raw table: the sales columns of every accepted line, after its place."""
@@ -42,8 +68,7 @@ class RawLoader:
 
     def quarantine(self) -> DataFrame:
         """The lines that were rejected and have not been recovered, each with its first fault."""
-        current = F.col("batch_no").isin(self._quarantine_batches())
-        return self.journal.read(REJECTED_LINES).where(current).select(*_REJECTED)
+        return self.journal.read(REJECTED_LINES)
 
     def load(self, lines: DataFrame, label: str = "") -> None:
         """Append the lines as one batch. Loading the same lines again appends them again.
@@ -53,52 +78,47 @@ class RawLoader:
         if not label or label not in self.journal.labels().values():
             self.journal.commit(self.stage(lines), label=label)
 
-    def load_new_files(self, lines: DataFrame, batches: int = 1) -> int:
+    def load_new_files(
+        self,
+        files: DataFrame,
+        batches: int = 1,
+        read: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    ) -> int:
         """Load the files that no earlier attempt finished, and return the number of batches.
 
-        More ``batches`` mean that less work is lost when an attempt stops.
+        ``files`` holds their lines, or else rows that ``read`` turns into lines, so that finished
+        files aren't opened. More ``batches`` mean that less work is lost when an attempt stops.
         """
-        pending = self.unfinished(lines, batches)
+        pending = self.unfinished(files, batches)
         for batch in pending:
-            self.load(batch)
+            self.load(read(batch))
         return len(pending)
 
-    def unfinished(self, lines: DataFrame, batches: int) -> list[DataFrame]:
-        """The lines of the files still to load, in at most that many batches of whole files."""
-        finished = self.journal.read(FINISHED_FILES)
-        return split_by_range(lines.join(finished, "file_id", "left_anti"), "file_id", batches)
+    def unfinished(self, files: DataFrame, batches: int) -> list[DataFrame]:
+        """The rows of the files still to load, in at most that many batches of whole files."""
+        finished = self.journal.read(FINISHED_FILES).select(*_IDENTITY)
+        new = null_safe_join(_with_source(files), finished, _IDENTITY, "left_anti")
+        return split_by_range(new, "file_id", batches)
 
     def stage(self, lines: DataFrame) -> int:
-        """Write the lines as the next batch without committing it, and return its number."""
-        if "source_file" not in lines.columns:
-            lines = lines.withColumn("source_file", F.lit(None).cast("string"))
-        batch_no, rejected = self.journal.next_number(), F.isnotnull("reason")
-        # Parsing is the costly part, so its result is kept for all three writes.
-        parsed = parse_lines(lines, self.dialect)
-        parsed = parsed.withColumn("line_text", F.when(rejected, F.col("line_text"))).persist()
-        records = {
-            REJECTED_LINES: parsed.where(rejected).select(*_REJECTED),
-            FINISHED_FILES: parsed.select(*_FILE).distinct(),
-        }
-        try:
-            self.journal.stage(RAW_SALES, batch_no, parsed.where(~rejected).select(*_LOADED))
-            in_parallel(
-                self.warehouse.spark,
-                lambda table: self.journal.stage(table, batch_no, records[table]),
-                records,
-            )
-        finally:
-            parsed.unpersist()
+        """Write the lines as the next batch without committing it, and return its number.
+
+        Each line is parsed and written once, into the accepted or the rejected part of the batch.
+        """
+        batch_no, parsed = self.journal.next_number(), parse_lines(_with_source(lines), self.dialect)
+        accepted = F.isnull("reason")
+        verdict = {"accepted": accepted, "line_text": F.when(~accepted, F.col("line_text"))}
+        values = {name: F.when(accepted, F.col(name)) for name in SALES}
+        self.journal.stage(PARSED_LINES, batch_no, parsed.withColumns(verdict | values))
+        stored = self.warehouse.read(PARSED_LINES).where(F.col("batch_no") == batch_no)
+        self.journal.stage(FINISHED_FILES, batch_no, stored.select(*_FILE).distinct())
         return batch_no
 
     def replay_quarantine(self) -> DataFrame:
         """Read the quarantine again leniently, move what now loads to the raw table, return it."""
-        superseded = self._quarantine_batches()
         lenient = RawLoader(self.warehouse, replace(self.dialect, lenient=True))
         batch_no = lenient.stage(self.quarantine().drop("reason", "bad_column"))
         self.journal.commit(batch_no, label=_REPLAY)
-        for earlier in superseded:
-            self.warehouse.empty_partition(REJECTED_LINES, earlier)
         return self.journal.read(RAW_SALES).where(F.col("batch_no") == batch_no).select(*_LOADED)
 
     def file_summary(self) -> DataFrame:
@@ -112,8 +132,13 @@ class RawLoader:
             F.max("order_date").alias("last_order_date"),
         )
 
-    def _quarantine_batches(self) -> list[int]:
-        """A replay carries over all that it can't recover, so older batches no longer count."""
-        labels = self.journal.labels()
-        last_replay = max((n for n, label in labels.items() if label == _REPLAY), default=0)
-        return [batch_no for batch_no in labels if batch_no >= last_replay]
+
+def _since_last_replay(labels: Mapping[int, str]) -> list[int]:
+    """A replay carries over all that it can't recover, so older batches no longer count."""
+    last_replay = max((n for n, label in labels.items() if label == _REPLAY), default=0)
+    return [batch_no for batch_no in labels if batch_no >= last_replay]
+
+
+def _with_source(rows: DataFrame) -> DataFrame:
+    missing = {name: kind for name, kind in _SOURCE.items() if name not in rows.columns}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})

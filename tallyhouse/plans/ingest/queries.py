@@ -1,20 +1,24 @@
 """The ingest jobs, each run on a folder of input tables in a warehouse of its own."""
 
 from contextlib import suppress
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.ingest import inspection, refresh
-from tallyhouse.plans.ingest.loading import RawLoader
-from tallyhouse.plans.ingest.staging import SET_ASIDE_ARCHIVES, stage
+from tallyhouse.plans.ingest.loading import PARSED_LINES, RawLoader
+from tallyhouse.plans.ingest.staging import landed_lines, landing_folder, stage
 from tallyhouse.plans.quality.report import ChecksFailed
-from tallyhouse.schema import SALES
+from tallyhouse.schema import LINE, SALES
 from tallyhouse.sources.datasets import input_path, read_input
 from tallyhouse.sources.landing import read_landing, write_landing
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
+# The downloads fetched before this moment are all that the first of several runs finds.
+FIRST_RUN_AT = datetime(2024, 2, 1, tzinfo=UTC)
+
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the archives on, and sum up the rows and checks of each relation.
@@ -30,16 +34,32 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV members of the archives without their headers, and list the landed lines."""
     warehouse = Warehouse.scratch(spark)
-    archives = read_input(spark, data_dir, "source_archives")
-    return stage(warehouse, archives, refresh.landing_folder(warehouse))
+    stage(warehouse, read_input(spark, data_dir, "source_archives"))
+    return landed_lines(warehouse).select("archive_id", "member_name", "line_no", "line_text")
+
+
+def ingest_new_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored line with its source, after three runs over a growing set of downloads.
+
+    The first run finds the early downloads, the second all of them, and the third nothing new.
+    """
+    warehouse, archives = Warehouse.scratch(spark), read_input(spark, data_dir, "source_archives")
+    last_batches = []
+    for offered in (archives.where(F.col("fetched_at") < FIRST_RUN_AT), archives, archives):
+        loader = RawLoader(warehouse.reopened())
+        stage(loader.warehouse, offered)
+        refresh.load_new_landed(loader)
+        last_batches.append(loader.journal.next_number() - 1)
+    runs_before = F.filter(F.lit(last_batches), lambda last: last < F.col("batch_no"))
+    lines = loader.journal.read(PARSED_LINES).withColumn("run_no", F.size(runs_before) + 1)
+    return lines.select(
+        "archive_id", "member_name", "line_no", "run_no", "accepted", "order_id", "units_sold"
+    )
 
 
 def set_aside_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archives that staging refused and that have to be fetched again, with each reason."""
-    warehouse = Warehouse.scratch(spark)
-    archives = read_input(spark, data_dir, "source_archives")
-    stage(warehouse, archives, refresh.landing_folder(warehouse))
-    return warehouse.read(SET_ASIDE_ARCHIVES)
+    """The archives that staging refuses and that have to be fetched again, with each reason."""
+    return inspection.unusable_archives(read_input(spark, data_dir, "source_archives"))
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +86,7 @@ def load_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine after a load: each skipped line with its place and first fault."""
-    return _loaded(spark, data_dir).quarantine().drop("source_file")
+    return _loaded(spark, data_dir).quarantine().select(*LINE, "reason", "bad_column")
 
 
 def replay_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +100,8 @@ def rerun_load_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = _land(warehouse, data_dir)
 
     def run(run_no: int) -> DataFrame:
-        totals = refresh.control_totals(refresh.load_and_build(warehouse, landing))
+        layers = refresh.load_and_build(warehouse, read_landing(spark, landing))
+        totals = refresh.control_totals(layers)
         return materialize(totals.select(F.lit(run_no).alias("run_no"), "*"))
 
     return run(1).unionByName(run(2))
@@ -106,7 +127,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _land(warehouse: Warehouse, data_dir: str) -> str:
-    landing = refresh.landing_folder(warehouse)
+    landing = landing_folder(warehouse)
     write_landing(read_input(warehouse.spark, data_dir, "landing_lines"), landing)
     return landing
 

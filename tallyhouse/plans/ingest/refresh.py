@@ -1,44 +1,45 @@
 """The whole run: stage, load, build and check."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
+from tallyhouse.plans.incremental.delivering import LiveLayers
 from tallyhouse.plans.ingest.loading import RawLoader
 from tallyhouse.plans.ingest.parsing import STANDARD, Dialect
-from tallyhouse.plans.ingest.staging import stage
+from tallyhouse.plans.ingest.staging import first_downloads, landed_lines, landed_parts, stage
 from tallyhouse.plans.model.layers import Layers
 from tallyhouse.plans.quality.report import CHECK_RESULTS, check_layers, require_pass
-from tallyhouse.sources.archives import read_archives
-from tallyhouse.sources.landing import read_landing
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def landing_folder(warehouse: Warehouse) -> str:
-    """Where the warehouse keeps its landing files."""
-    return warehouse.path("landing")
+def stored_layers(warehouse: Warehouse) -> LiveLayers:
+    """The layers over the warehouse's own raw table and deliveries, as far as they are stored."""
+    return LiveLayers(warehouse, RawLoader(warehouse).sales())
 
 
-def stored_layers(warehouse: Warehouse) -> Layers:
-    """The layers over the warehouse's own raw table, as far as it has been loaded."""
-    return Layers(warehouse, RawLoader(warehouse).sales())
+def load_new_landed(loader: RawLoader, batches: int = 1) -> None:
+    """Load the landed files that are new by their names or their lines, each only once."""
+    parts = first_downloads(landed_parts(loader.warehouse))
+    loader.load_new_files(parts, batches, partial(landed_lines, loader.warehouse))
 
 
-def load_and_build(warehouse: Warehouse, landing: str, dialect: Dialect = STANDARD) -> Layers:
-    """Append the landing files to the raw table and, once that is committed, rebuild the rest."""
-    RawLoader(warehouse, dialect).load(read_landing(warehouse.spark, landing))
+def load_and_build(warehouse: Warehouse, lines: DataFrame, dialect: Dialect = STANDARD) -> Layers:
+    """Append the lines to the raw table and, once that is committed, rebuild the rest."""
+    RawLoader(warehouse, dialect).load(lines)
     return stored_layers(warehouse).build()
 
 
 def full_refresh(source: str, warehouse: Warehouse, dialect: Dialect = STANDARD) -> None:
-    """Take the archives at ``source`` all the way to checked marts.
+    """Take the archives and CSV files at ``source`` all the way to checked marts.
 
     Each step starts only when the one before has succeeded. If a check fails, ``ChecksFailed``
     is raised at the end; the tables and the report in ``audit.check_results`` stay.
     """
-    landing = landing_folder(warehouse)
-    stage(warehouse, read_archives(warehouse.spark, source), landing)
-    require_pass(check_layers(load_and_build(warehouse, landing, dialect)))
+    stage(warehouse, source)
+    require_pass(check_layers(load_and_build(warehouse, landed_lines(warehouse), dialect)))
 
 
 def run_summary(warehouse: Warehouse) -> DataFrame:

@@ -1,36 +1,71 @@
-"""Unzipping downloads into the landing folder."""
+"""Landing downloads, zipped or plain, as headerless text files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.archives import BLOCK, archive_blocks, block_lines
-from tallyhouse.sources.landing import write_landing
+from tallyhouse.operators.ranking import first_per_group
+from tallyhouse.sources.archives import PART, PART_BYTES, land_archives, land_source, part_lines
 from tallyhouse.sources.warehouse import Table, View, Warehouse
 
-# Landing files are plain text, so this table is what ties a landed line to its archive.
-EXTRACTED_TEXT = Table("raw", "extracted_text", BLOCK)
+# What the last staging landed. Loads go by this list, which ties each line to its source.
+LANDED_PARTS = Table("raw", "landed_parts", PART)
 SET_ASIDE_ARCHIVES = View(
     "raw",
     "set_aside_archives",
     """
-    SELECT archive_id, archive_name, member_name, fault AS reason
-    FROM {extracted_text} WHERE fault IS NOT NULL
+    SELECT DISTINCT archive_id, archive_name, member_name, fault AS reason
+    FROM {landed_parts} WHERE fault IS NOT NULL
     """,
-    (EXTRACTED_TEXT,),
+    (LANDED_PARTS,),
 )
 
 
-def stage(warehouse: Warehouse, archives: DataFrame, landing: str) -> DataFrame:
-    """Replace the landing folder by the CSV members of the archives, without their headers.
+def landing_folder(warehouse: Warehouse) -> str:
+    """Where the warehouse keeps its landing files."""
+    return warehouse.path("landing")
 
-    An archive that is no zip, or has a damaged or non-UTF-8 CSV member, lands nothing and is
-    listed in ``raw.set_aside_archives``. Returns each landed line with its origin.
 
-    Only unpacking is tied to one task per archive. It is done once, into a splittable table, so
-    a very large member is cut into lines, landed and later parsed by many tasks.
+def stage(warehouse: Warehouse, source: DataFrame | str, part_bytes: int = PART_BYTES) -> None:
+    """Land a frame of archives, or the downloads at a path, in place of the last staging.
+
+    Each CSV file or member loses its first line and lands under a name that is the same in every
+    run, overwriting its earlier version. An archive that is no zip or has a damaged or non-UTF-8
+    CSV member, and a plain file that isn't UTF-8, are listed in ``raw.set_aside_archives`` instead.
     """
-    blocks = warehouse.overwrite(EXTRACTED_TEXT, archive_blocks(archives))
+    landing = landing_folder(warehouse)
+    warehouse.folder("landing").create()
+    if isinstance(source, str):
+        parts = land_source(warehouse.spark, source, landing, part_bytes)
+    else:
+        parts = land_archives(source, landing, part_bytes)
+    warehouse.overwrite(LANDED_PARTS, parts)
     warehouse.publish(SET_ASIDE_ARCHIVES)
-    lines = block_lines(blocks).where(F.col("line_no") > 0)
-    write_landing(lines, landing)
-    return lines
+
+
+def landed_parts(warehouse: Warehouse) -> DataFrame:
+    """The parts of all sound files, each with its ``first_line_no`` and its file's ``file_id``.
+
+    The id depends only on the names of the archive and the member, and on the landed lines.
+    """
+    file = Window.partitionBy("archive_id", "member_name")
+    content = F.bit_xor(F.xxhash64("part_no", "digest")).over(file)
+    lines_so_far = F.sum("line_count").over(file.orderBy("part_no"))
+    described = warehouse.read(LANDED_PARTS).withColumns(
+        {
+            "faults": F.count("fault").over(file),
+            "file_id": F.xxhash64("archive_name", "member_name", content),
+            "first_line_no": lines_so_far - F.col("line_count") + 1,
+        }
+    )
+    return described.where(F.col("faults") == 0).drop("fault", "faults")
+
+
+def first_downloads(parts: DataFrame) -> DataFrame:
+    """The parts of each file only once, from the download that brought it first."""
+    identity = ["archive_name", "member_name", "file_id", "part_no"]
+    return first_per_group(parts, identity, ["fetched_at", "archive_id"])
+
+
+def landed_lines(warehouse: Warehouse, parts: DataFrame | None = None) -> DataFrame:
+    """The lines of some landed parts, or of all, read from the landing folder."""
+    return part_lines(parts or landed_parts(warehouse), landing_folder(warehouse))

@@ -5,6 +5,7 @@ fitting, so the optimizer's passes don't grow with the number of orders. Categor
 which needs no dictionary and gives a null or unseen value no effect of its own.
 """
 
+import warnings
 from collections.abc import Mapping
 from datetime import date
 
@@ -23,6 +24,8 @@ MAX_USABLE_DELAY = 365
 HASHED_FEATURES = 2**15
 # Each effect is shrunk towards none, about as if this many orders had shown none.
 SHRINKAGE_ORDERS = 3.0
+# A fit that is still improving after this many passes is reported.
+MAX_PASSES = 1000
 
 
 def predict_ship_delays(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -83,8 +86,10 @@ def _estimate(
         weightCol="weight",
         regParam=SHRINKAGE_ORDERS / order_count,
         standardization=False,
-        maxIter=30,
+        maxIter=MAX_PASSES,
         tol=1e-4,
     )
     model = learner.fit(hasher.transform(cells))
+    if model.summary.totalIterations >= MAX_PASSES:
+        warnings.warn(f"The fit has not converged in {MAX_PASSES} passes.", stacklevel=3)
     return model.transform(hasher.transform(wanted)).withColumn("estimate", reading)

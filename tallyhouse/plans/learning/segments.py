@@ -1,92 +1,69 @@
-"""Grouping countries into markets by the mix of items that they buy."""
+"""Grouping countries into markets by the mix of items that they buy.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+This is k-means on sparse rows: a centre is one row per item, and distances come from a join by
+item. So nothing that grows with the number of items is broadcast or gathered in one place.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallyhouse.operators.quantiles import count_rows
-from tallyhouse.operators.ranking import number_rows
 from tallyhouse.sources.scratch import materialize
 
-# K-means sends each centre, with a number per item, to every executor. This keeps one at 40 MB.
-MAX_ITEMS = 5_000_000
-MAX_STARTS = 20
+# Squared distances that differ by less than this differ only by rounding.
+_NOISE = 1e-14
 
 
 def market_segments(orders: DataFrame, segments: int = 5) -> DataFrame:
     """Each country's segment under k-means, and its distance from that segment's centre.
 
-    A country is the vector of each item's share of its orders, weighted by their number.
+    A country is the vector of each item's share of its orders, weighted by their number. All start
+    in one segment, and an empty segment is seeded with the country that fits its own worst. Every
+    pass lowers the total error, so the passes end, and only when no country has a nearer centre.
     """
     used = orders.select("country", "item_type").dropna()
     counts = materialize(count_rows(used, "country", "item_type"))
-    assigned = _cluster(materialize(_mixes(counts)), segments)
-    return _with_distances(counts, assigned)
-
-
-def _mixes(counts: DataFrame) -> DataFrame:
-    axes = number_rows(counts.select("item_type").distinct(), [], ["item_type"], "axis")
-    item_count = axes.count()
-    if item_count > MAX_ITEMS:
-        raise ValueError(f"{item_count} items are too many to segment by; group them first.")
-    entry = F.struct((F.col("axis") - 1).alias("index"), "row_count")
-    bought = F.sort_array(F.collect_list(entry)).alias("bought")
-    countries = (
-        counts.join(axes, "item_type")
-        .groupBy("country")
-        .agg(F.sum("row_count").alias("order_count"), bought)
-        .sortWithinPartitions("country")
-    )
-    shares = F.transform("bought.row_count", lambda count: count / F.col("order_count"))
-    mix = _sparse_vector(item_count, F.col("bought.index"), shares)
-    return countries.select("country", "order_count", mix.alias("mix"))
-
+    countries = counts.groupBy("country").agg(F.sum("row_count").alias("order_count"))
+    assigned = materialize(countries.withColumn("segment", F.lit(0)))
+    while True:
+        sizes = dict(assigned.groupBy("segment").sum("order_count").collect())
+        measured = materialize(_with_distances(counts, assigned, sizes, segments))
+        own, nearest = F.get("squares", F.col("segment")), F.array_min("squares")
+        moves = nearest < own - _NOISE
+        misfit = F.when(nearest > _NOISE, F.struct(nearest * F.col("order_count"), "country"))
+        moving, worst = measured.agg(F.count_if(moves), F.max(misfit)["country"]).first()
+        empty = sorted(set(range(segments)) - set(sizes)) if worst is not None else []
+        if not moving and not empty:
+            distance = F.sqrt(F.greatest(own, F.lit(0.0)))
+            return measured.select(*assigned.columns, distance.alias("distance"))
+        segment = F.when(moves, F.array_position("squares", nearest) - 1).otherwise(F.col("segment"))
+        if empty:
+            segment = F.when(F.col("country") == worst, empty[0]).otherwise(segment)
+        assigned = measured.select("country", "order_count", segment.cast("int").alias("segment"))
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib sparse vector. Parsing its JSON form is the one way to make it in the JVM."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    vector = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return F.from_json(F.to_json(F.array(vector)), ArrayType(VectorUDT()))[0]
 
+def _with_distances(
+    counts: DataFrame, assigned: DataFrame, sizes: dict[int, int], segments: int
+) -> DataFrame:
+    """Add the ``squares`` of the distances to all centres; null for an empty segment.
 
-def _cluster(mixes: DataFrame, segments: int) -> DataFrame:
-    """Run k-means until no country moves, starting afresh if a segment ends up empty."""
-    attainable = mixes.select("mix").distinct().limit(segments).count()
-    if attainable < 2:
-        return mixes.select("country", "order_count", F.lit(0).alias("segment"))
-    kmeans = KMeans(
-        k=attainable,
-        featuresCol="mix",
-        weightCol="order_count",
-        predictionCol="segment",
-        maxIter=1000,
-        tol=1e-9,
-    )
-    for start in range(MAX_STARTS):
-        model = kmeans.setSeed(start).setInitSteps(2 + start).fit(mixes)
-        assigned = materialize(model.transform(mixes).drop("mix"))
-        if assigned.select("segment").distinct().count() == attainable:
-            return assigned
-    raise RuntimeError(f"None of {MAX_STARTS} starts filled all {attainable} segments.")
-
-
-def _with_distances(counts: DataFrame, assigned: DataFrame) -> DataFrame:
-    """The squared distance is the centre's squared length, corrected for each item bought."""
-    bought = counts.join(assigned, "country")
-    sizes = assigned.groupBy("segment").agg(F.sum("order_count").alias("segment_orders"))
-    volumes = bought.groupBy("segment", "item_type").agg(F.sum("row_count").alias("orders"))
-    centres = volumes.join(sizes, "segment").select(
-        "segment", "item_type", (F.col("orders") / F.col("segment_orders")).alias("centre")
-    )
-    share, centre = F.col("row_count") / F.col("order_count"), F.col("centre")
-    lengths = centres.groupBy("segment").agg(F.sum(centre * centre).alias("squared_length"))
-    corrections = (
-        bought.join(centres, ["segment", "item_type"])
+    Each is the centre's squared length, corrected for every item that the country bought.
+    """
+    bought, orders = counts.join(assigned, "country"), F.col("row_count")
+    shares = [
+        F.sum(F.when(F.col("segment") == number, orders).otherwise(0)) / F.lit(sizes.get(number))
+        for number in range(segments)
+    ]
+    centres = materialize(bought.groupBy("item_type").agg(F.array(*shares).alias("centres")))
+    each = [F.col("centres")[number] for number in range(segments)]
+    lengths = centres.agg(F.array(*(F.sum(centre * centre) for centre in each))).scalar()
+    share = orders / F.col("order_count")
+    corrections = F.array(*(F.sum(share * (share - 2 * centre)) for centre in each))
+    return (
+        bought.join(centres, "item_type")
         .groupBy(*assigned.columns)
-        .agg(F.sum(share * (share - 2 * centre)).alias("correction"))
+        .agg(corrections.alias("corrections"))
+        .select(*assigned.columns, "corrections", lengths.alias("lengths"))
+        .withColumn("squares", F.zip_with("lengths", "corrections", lambda a, b: a + b))
+        .drop("lengths", "corrections")
     )
-    squared = F.greatest(F.col("squared_length") + F.col("correction"), F.lit(0.0))
-    distance = F.sqrt(squared).alias("distance")
-    return corrections.join(lengths, "segment").select(*assigned.columns, distance)

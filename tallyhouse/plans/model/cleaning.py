@@ -1,11 +1,13 @@
 """Deduplication: which of the rows that share an order id is the order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.schema import SALES
 from tallyhouse.sources.datasets import read_raw
+from tallyhouse.sources.scratch import materialize
 
 # The earliest row wins. The other columns only break ties, so that reruns keep the same row.
 PRECEDENCE = ("order_date", *(name for name in SALES if name not in ("order_date", "order_id")))
@@ -27,6 +29,25 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return first_per_group(raw.select(*SALES), ["order_id"], precedence())
 
 
+def clean_orders_where(raw: DataFrame, condition: Column) -> DataFrame:
+    """The clean orders that meet a selective condition, deduplicating only ids that could."""
+    ids = materialize(raw.where(condition).select("order_id").distinct())
+    return clean_orders(null_safe_join(raw, ids, ["order_id"], "left_semi")).where(condition)
+
+
+def standing_periods(contenders: DataFrame) -> DataFrame:
+    """Of at most one row per order and ``step``, those that were ever the order, and until when.
+
+    With an order's rows sorted best first, the least step among those ahead of a row is when it was
+    ``beaten_in``; null if it still stands. The row counted only if it had arrived before then.
+    """
+    ranking = Window.partitionBy("order_id").orderBy(*precedence(), "step")
+    beaten_in = F.min("step").over(ranking.rowsBetween(Window.unboundedPreceding, -1))
+    return contenders.withColumn("beaten_in", beaten_in).where(
+        F.isnull("beaten_in") | (F.col("step") < F.col("beaten_in"))
+    )
+
+
 def with_deliveries(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The raw rows as they stand once all deliveries have been appended."""
     return raw.select(*SALES).unionByName(deliveries.select(*SALES))

@@ -8,18 +8,22 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import total
 from tallyhouse.plans.model.cleaning import clean_orders
-from tallyhouse.plans.model.marts import MARTS
+from tallyhouse.plans.model.marts import MARTS, Mart
 from tallyhouse.plans.model.normalized import NORMALIZED, normalize
 from tallyhouse.schema import SALES, TEXT_WIDTH
-from tallyhouse.session import in_parallel
+from tallyhouse.session import in_parallel, literal_frame
 from tallyhouse.sources.datasets import read_raw
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.warehouse import Table, View, Warehouse
 
 RAW_NAME = "raw_sales_data"
 CLEAN = Table("raw", "raw_sales_data_clean", SALES, text_width=TEXT_WIDTH)
-MODELS: tuple[Table | View, ...] = (CLEAN, *NORMALIZED, *MARTS)
+TABLES = (CLEAN, *NORMALIZED)
+MODELS: tuple[Table | View, ...] = (*TABLES, *MARTS)
+STARTED, FINISHED = "started", "finished"
+
 _BY_NAME = {model.name: model for model in MODELS}
 # Temporary views are shared by all warehouses of a session, so one statement resolves at a time.
 _NAMING_VIEWS = threading.Lock()
@@ -30,34 +34,52 @@ class Layers:
 
     def __init__(self, warehouse: Warehouse, raw: DataFrame):
         self.warehouse = warehouse
-        self.raw = raw.select(*SALES)
+        self._loaded = raw.select(*SALES)
         self._builds = Journal(warehouse, "build")
+        self._attached = False
+
+    @property
+    def raw(self) -> DataFrame:
+        """The rows that a build starts from."""
+        return self._loaded
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.raw if name == RAW_NAME else self.warehouse.read(_BY_NAME[name])
+        """A relation as SQL readers see it under its published name."""
+        if name == RAW_NAME:
+            return self.raw
+        return self.warehouse.spark.table(self._published_name(_BY_NAME[name]))
+
+    def audited(self, mart: Mart) -> DataFrame:
+        """A mart's rows, with what rounding to doubles took from each of their amounts."""
+        names = {table.name: self._published_name(table) for table in mart.sources}
+        return self.warehouse.spark.sql(mart.audit_query.format_map(names))
 
     def build(self, models: Sequence[Table | View] = MODELS) -> Self:
         """Rebuild the models and what they depend on. A model that fails raises its error.
 
+        No name is switched until all tables are complete, so a failure leaves the last build.
+
         The clean table is stored first, so the one large shuffle, deduplication, happens once.
         The normalized tables then read only their own columns of it, side by side.
         """
+        warehouse = self.warehouse
         views = [model for model in models if isinstance(model, View)]
         needed = {*models, *(table for view in views for table in view.sources)}
-        self._builds.commit(self._builds.next_number(), label="started")
-        orders = self.warehouse.overwrite(CLEAN, clean_orders(self.raw))
+        tables = [table for table in NORMALIZED if table in needed]
+        self._record(STARTED)
+        orders = warehouse.draft(CLEAN, clean_orders(self.raw))
         in_parallel(
-            self.warehouse.spark,
-            lambda table: self.warehouse.overwrite(table, normalize(orders, table)),
-            [table for table in NORMALIZED if table in needed],
+            warehouse.spark, lambda table: warehouse.draft(table, normalize(orders, table)), tables
         )
-        in_parallel(self.warehouse.spark, self.warehouse.publish, views)
-        self._builds.commit(self._builds.next_number(), label="finished")
+        in_parallel(warehouse.spark, warehouse.promote, [CLEAN, *tables])
+        in_parallel(warehouse.spark, warehouse.publish, views)
+        self._record(FINISHED)
+        self._attached = True
         return self
 
     def require_built(self) -> None:
-        """Raise unless the last build ran to its end; otherwise tables may be of mixed ages."""
-        if list(self._builds.labels().values())[-1:] != ["finished"]:
+        """Raise unless the last build ran to its end."""
+        if self._events()[-1:] in ([], [STARTED]):
             raise RuntimeError(f"The warehouse at {self.warehouse.root} has no finished build.")
 
     def row_counts(self) -> DataFrame:
@@ -75,6 +97,18 @@ class Layers:
         ]
         return reduce(DataFrame.unionByName, counts)
 
+    def control_figures(self) -> DataFrame:
+        """The ``row_count`` of each model as it is now, and the ``total_revenue`` of each mart."""
+        relations = {model: self[model.name] for model in MODELS}
+
+        def measure(model: Table | View) -> tuple:
+            revenue = total("total_revenue") if isinstance(model, Mart) else F.lit(None)
+            return model.name, *relations[model].agg(F.count("*"), revenue).first()
+
+        spark = self.warehouse.spark
+        layout = {"relation": "string", "row_count": "bigint", "total_revenue": "double"}
+        return literal_frame(spark, in_parallel(spark, measure, MODELS), layout)
+
     def sql(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run a statement whose ``:name`` markers are bound as values, never read as SQL.
 
@@ -87,6 +121,26 @@ class Layers:
                 self[model.name].createOrReplaceTempView(f"{model.layer}_{model.name}")
             return self.warehouse.spark.sql(statement, args=dict(parameters or {}))
 
+    def _published_name(self, model: Table | View) -> str:
+        if not self._attached:
+            self._attach()
+        return self.warehouse.catalog_name(model)
+
+    def _attach(self) -> None:
+        """Give this session's catalog all eleven names."""
+        self._publish_tables()
+        in_parallel(self.warehouse.spark, self.warehouse.publish, MARTS)
+        self._attached = True
+
+    def _publish_tables(self) -> None:
+        in_parallel(self.warehouse.spark, self.warehouse.publish, TABLES)
+
+    def _events(self) -> list[str]:
+        return list(self._builds.labels().values())
+
+    def _record(self, event: str) -> None:
+        self._builds.commit(self._builds.next_number(), label=event)
+
 
 def scratch_layers(
     spark: SparkSession, data_dir: str, models: Sequence[Table | View] = MODELS

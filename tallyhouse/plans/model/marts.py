@@ -11,7 +11,7 @@ from tallyhouse.functions.money import margin_sql, whole_cents_sql
 from tallyhouse.functions.orders import channel_label_sql
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.plans.model.normalized import COUNTRY, ORDERS, PRODUCT, REGION
-from tallyhouse.plans.model.pricing import MEASURES, PRICE_BOOK, VOLUMES
+from tallyhouse.plans.model.pricing import MEASURES, PRICE_BOOK, ROUNDINGS, VOLUMES
 from tallyhouse.sources.warehouse import Table, View
 
 
@@ -31,9 +31,13 @@ class SortKey(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Mart(View):
-    """A view of the analytics layer, and the order in which it lists its rows."""
+    """A view of the analytics layer, and the order in which it lists its rows.
+
+    ``audit_query`` gives the same rows unsorted, with the rounding of each amount beside it.
+    """
 
     order: tuple[SortKey, ...]
+    audit_query: str
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """The mart's rows with their place in its order as ``sort_pos``, if it has an order."""
@@ -70,21 +74,23 @@ def _mart(
     """A mart that totals priced volumes, after joining the ``through`` dimensions by name."""
     grain = ", ".join([*(key for key in group_by if key in ORDERS.layout), "product_id"])
     joins = " ".join(f"JOIN {{{table.name}}} USING ({table.name})" for table in through)
-    query = f"""
+    computed = {column: _COMPUTED.get(column, column) for column in columns}
+    totals = f"""
         WITH volumes AS (
             SELECT {grain}, {_select_list(VOLUMES | _DELAYS)} FROM {{orders}} GROUP BY {grain}
         ), price_book AS (
             SELECT item_type, {_select_list(PRICE_BOOK)} FROM {{product}} GROUP BY item_type
         ), totals AS (
-            SELECT {_select_list({column: _COMPUTED.get(column, column) for column in columns})}
+            SELECT {_select_list(computed | ROUNDINGS)}
             FROM volumes JOIN price_book ON product_id = item_type {joins}
             GROUP BY {", ".join(group_by)}
         )
-        SELECT * FROM totals
     """
+    query = f"{totals} SELECT {', '.join(columns)} FROM totals"
     if order:
-        query += f"ORDER BY {', '.join(key.sql() for key in order)}"
-    return Mart("analytics", name, query, (ORDERS, PRODUCT, *through), tuple(order))
+        query += f" ORDER BY {', '.join(key.sql() for key in order)}"
+    sources = (ORDERS, PRODUCT, *through)
+    return Mart("analytics", name, query, sources, tuple(order), f"{totals} SELECT * FROM totals")
 
 
 def _largest(amount: str) -> SortKey:

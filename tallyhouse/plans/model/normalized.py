@@ -5,9 +5,8 @@ two rows, and the data checks report it.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.orders import channel_flag, surrogate_key
+from tallyhouse.functions.orders import channel_flag_sql, surrogate_key_sql
 from tallyhouse.schema import ITEM_PRICE, PLACE, TEXT_WIDTH, Layout
 from tallyhouse.sources.warehouse import Table
 
@@ -34,6 +33,18 @@ ORDERS = _table(
         "ship_date": "date",
     },
 )
+# The fact's columns, in SQL over a clean order.
+FACT_COLUMNS = (
+    f"{surrogate_key_sql('order_id', 'order_date')} AS id",
+    "order_id AS source_order_id",
+    "country",
+    f"{channel_flag_sql()} AS is_online",
+    "order_priority",
+    "item_type AS product_id",
+    "units_sold",
+    "order_date",
+    "ship_date",
+)
 DIMENSIONS = (REGION, COUNTRY, PRODUCT, ORDER_PRIORITY)
 NORMALIZED = (*DIMENSIONS, ORDERS)
 
@@ -45,17 +56,7 @@ def normalize(orders: DataFrame, table: Table) -> DataFrame:
 
 def fact_rows(orders: DataFrame) -> DataFrame:
     """One fact row per clean order. Region and prices are left to the dimensions."""
-    return orders.select(
-        surrogate_key("order_id", "order_date").alias("id"),
-        F.col("order_id").alias("source_order_id"),
-        "country",
-        channel_flag().alias("is_online"),
-        "order_priority",
-        F.col("item_type").alias("product_id"),
-        "units_sold",
-        "order_date",
-        "ship_date",
-    )
+    return orders.selectExpr(*FACT_COLUMNS)
 
 
 def join_prices(fact: DataFrame, product: DataFrame) -> DataFrame:

@@ -14,14 +14,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import total_sql
+from tallyhouse.functions.money import ROUNDING_SUFFIX, exact_price_sql, rounding_sql, total_sql
 from tallyhouse.schema import ITEM_PRICE
 from tallyhouse.sources.scratch import materialize
 
-# Aggregates over orders. ``quantity`` repeats ``units`` in a type that cannot overflow.
+# Aggregates over orders. ``units`` is exact and can't overflow; ``quantity`` is it as a double.
 VOLUMES = {
     "orders": "count(*)",
-    "units": "sum(units_sold)",
+    "units": "sum(CAST(units_sold AS DECIMAL(20, 0)))",
     "quantity": "sum(CAST(units_sold AS DOUBLE))",
 }
 # Aggregates over the distinct costs and prices of one item.
@@ -29,14 +29,21 @@ PRICE_BOOK = {
     "price_pairs": "count(*)",
     "price_sum": total_sql("unit_price"),
     "margin_sum": total_sql("unit_price - unit_cost"),
+    "exact_price_sum": f"sum({exact_price_sql('unit_price')})",
+    "exact_margin_sum": f"sum({exact_price_sql('unit_price - unit_cost')})",
 }
 # Aggregates over volumes joined to the price book.
 MEASURES = {
     "order_count": "coalesce(sum(orders), 0)",
-    "total_units": "sum(units * price_pairs)",
+    "total_units": "CAST(sum(units * price_pairs) AS BIGINT)",
     "total_revenue": total_sql("quantity * price_sum"),
     "total_profit": total_sql("quantity * margin_sum"),
 }
+# What each amount lacks of its exact value, which is the same under any grouping.
+ROUNDINGS = {
+    amount + ROUNDING_SUFFIX: rounding_sql(MEASURES[amount], "units", f"exact_{factor}_sum")
+    for amount, factor in {"total_revenue": "price", "total_profit": "margin"}.items()
+}
 
 
 def tally_orders(orders: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

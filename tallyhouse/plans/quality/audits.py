@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import total, totals_agree
+from tallyhouse.functions.money import grand_total, totals_agree
 from tallyhouse.functions.names import folded
 from tallyhouse.operators import checks as find
 from tallyhouse.operators.quantiles import count_rows
@@ -94,10 +94,11 @@ def region_coverage(orders: DataFrame) -> DataFrame:
 def reconcile_marts(daily: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
     """The grand totals of revenue and profit of each named mart against the daily mart's."""
     totals = stack("mart", {name: _grand_totals(rows, "mart") for name, rows in others.items()})
-    size = F.col("mart_size") + F.col("daily_size")
-    agrees = totals_agree(F.col("mart_total"), F.col("daily_total"), size)
     return totals.join(_grand_totals(daily, "daily"), "measure").select(
-        "mart", "measure", "mart_total", "daily_total", agrees.alias("agrees")
+        "mart",
+        "measure",
+        *(F.col(name)["amount"].alias(name) for name in ("mart_total", "daily_total")),
+        totals_agree(F.col("mart_total"), F.col("daily_total")).alias("agrees"),
     )
 
 
@@ -122,12 +123,11 @@ def suggest_countries(raw: DataFrame, stored: DataFrame, max_distance: int = 2)
 
 
 def _grand_totals(mart: DataFrame, prefix: str) -> DataFrame:
-    """Two rows, for revenue and for profit, with the total and the size of its terms."""
+    """Two rows, for revenue and for profit, with the grand total."""
     totals = [
         F.struct(
             F.lit(measure).alias("measure"),
-            total(f"total_{measure}").alias(f"{prefix}_total"),
-            F.sum(F.abs(f"total_{measure}")).alias(f"{prefix}_size"),
+            grand_total(mart, f"total_{measure}").alias(f"{prefix}_total"),
         )
         for measure in ("revenue", "profit")
     ]

@@ -1,7 +1,7 @@
 """The vocabulary in which check suites are declared."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,12 +16,17 @@ class Check:
 
     ``violations`` receives the relation, followed by those named in ``needs``. A check of single
     rows also states its ``rule`` in SQL, so that all such checks of a relation share one scan.
+    A relationship names its ``foreign_key``, so that several can share that scan too. Where
+    ``summaries`` has a function for a relation, its result is passed instead, and is computed once
+    for all checks that ask for it.
     """
 
     name: str
     violations: Callable[..., DataFrame]
     needs: tuple[str, ...] = ()
     rule: str | None = None
+    foreign_key: str | None = None
+    summaries: Mapping[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
 
 
 Suite = Mapping[str, Sequence[Check]]
@@ -49,9 +54,9 @@ def unique(column: str) -> Check:
     return Check(f"unique_{column}", partial(find.repeated_values, column=column))
 
 
-def unique_combination(*columns: str, name: str = "unique_combination") -> Check:
+def unique_combination(*columns: str) -> Check:
     """No combination repeats, not even one with nulls."""
-    return Check(name, partial(find.repeated_combinations, columns=columns))
+    return Check("unique_combination", partial(find.repeated_combinations, columns=columns))
 
 
 def accepted(column: str, values: Sequence[str]) -> Check:
@@ -66,4 +71,5 @@ def relationship(column: str, parent: str, key: str) -> Check:
         f"relationship_{column}",
         lambda rows, parents: find.orphans(rows, column, parents, key),
         needs=(parent,),
+        foreign_key=column,
     )

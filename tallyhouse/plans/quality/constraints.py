@@ -5,6 +5,8 @@ Column names, types and widths are enforced. Parquet tables can't enforce keys,
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,9 @@ from tallyhouse.operators.contracts import (
     require_layout,
     require_text_width,
 )
+from tallyhouse.operators.quantiles import count_rows, rows_where
 from tallyhouse.session import literal_frame
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 PRIMARY_KEYS = {
@@ -50,7 +54,10 @@ CONTRACT_FINDINGS = Table(
 
 
 def audit_keys(relations: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per declared key constraint, with the number of rows that break it."""
+    """One row per declared key constraint, with the number of rows that break it.
+
+    A relation is read twice: for its primary key, and to count the combinations of its other keys.
+    """
 
     def finding(rows: DataFrame, relation: str, column: str, kind: str, count: Column) -> DataFrame:
         return rows.select(
@@ -64,19 +71,20 @@ def audit_keys(relations: Mapping[str, DataFrame]) -> DataFrame:
         finding(broken_keys(relations[name], key), name, key, "primary_key", F.sum("n_records"))
         for name, key in PRIMARY_KEYS.items()
     ]
-    for name, column, parent in FOREIGN_KEYS:
-        rows = relations[name]
-        unmatched = orphans(rows, column, relations[parent], PRIMARY_KEYS[parent])
-        findings.append(finding(rows, name, column, "not_null", F.count_if(F.isnull(column))))
-        findings.append(finding(unmatched, name, column, "foreign_key", F.count("*")))
+    for name, declared in groupby(FOREIGN_KEYS, itemgetter(0)):
+        parents = {column: parent for _, column, parent in declared}
+        counts = materialize(count_rows(relations[name], *parents))
+        for column, parent in parents.items():
+            unmatched = orphans(counts, column, relations[parent], PRIMARY_KEYS[parent])
+            findings.append(finding(counts, name, column, "not_null", rows_where(F.isnull(column))))
+            findings.append(finding(unmatched, name, column, "foreign_key", F.sum("row_count")))
     return reduce(DataFrame.unionByName, findings)
 
 
 def write_if_conforming(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Overwrite the table with rows of unknown origin, or raise and leave it as it was.
 
-    An overwrite clears the table before the first row is written, so text widths are checked in
-    a pass of their own instead of during the write.
+    Text widths are checked in a pass of their own, so that no write is begun in vain.
     """
     require_layout(rows, table.layout, table.name)
     if table.text_width:

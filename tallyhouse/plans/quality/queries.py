@@ -3,18 +3,22 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.checks import differing_rows
 from tallyhouse.operators.profiling import frequent_values, profile_columns
 from tallyhouse.plans.model.cleaning import clean_orders, read_orders, with_deliveries
-from tallyhouse.plans.model.layers import CLEAN, scratch_layers
-from tallyhouse.plans.model.marts import MARTS, REVENUE_BY_DATE
+from tallyhouse.plans.model.layers import CLEAN, Layers, scratch_layers
+from tallyhouse.plans.model.marts import MARTS, PERFORMANCE_BY_CHANNEL, REVENUE_BY_DATE
 from tallyhouse.plans.model.normalized import DIMENSIONS, NORMALIZED, ORDER_PRIORITY, ORDERS, REGION
 from tallyhouse.plans.quality import audits, loads, losses, report, suites
 from tallyhouse.plans.quality.checks import Suite
 from tallyhouse.plans.quality.constraints import audit_keys
 from tallyhouse.plans.quality.declared import evaluate_rules
+from tallyhouse.plans.quality.enforcing import build_strict_layer, placed_orders
+from tallyhouse.plans.quality.snapshot import compare_with_snapshot, store_snapshot
 from tallyhouse.sources.datasets import read_deliveries, read_input, read_raw
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table, View
 
 # A value of one of these columns is hot if this share of all raw rows holds it.
@@ -55,8 +59,8 @@ def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the grand totals of revenue and profit of each mart equal the daily mart's."""
     layers = scratch_layers(spark, data_dir, MARTS)
-    others = {mart.name: layers[mart.name] for mart in MARTS if mart is not REVENUE_BY_DATE}
-    return audits.reconcile_marts(layers[REVENUE_BY_DATE.name], others)
+    others = {mart.name: layers.audited(mart) for mart in MARTS if mart is not REVENUE_BY_DATE}
+    return audits.reconcile_marts(layers.audited(REVENUE_BY_DATE), others)
 
 
 def run_declared_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +78,32 @@ def check_key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_keys(relations)
 
 
+def enforce_key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order in a normalized layer whose keys hold, or in its quarantine with the reason."""
+    layers = scratch_layers(spark, data_dir, [CLEAN])
+    build_strict_layer(layers.warehouse, layers[CLEAN.name])
+    return placed_orders(layers.warehouse)
+
+
+def check_channel_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel mart against its stored snapshot, rebuilt without and then with the deliveries."""
+    first, mart = scratch_layers(spark, data_dir), PERFORMANCE_BY_CHANNEL.name
+    snapshot = store_snapshot(first)
+
+    def run(run_no: int, raw: DataFrame) -> DataFrame:
+        layers = Layers(first.warehouse, raw).build()
+        outcome = report.check_layers(layers, suite={mart: [suites.EQUALS_SNAPSHOT]}).first()
+        return compare_with_snapshot(materialize(layers[mart]), snapshot).select(
+            F.lit(run_no).alias("run_no"),
+            "*",
+            F.lit(outcome.failures).cast("bigint").alias("failures"),
+            F.lit(outcome.status).alias("status"),
+        )
+
+    everything = with_deliveries(first.raw, read_deliveries(spark, data_dir))
+    return run(1, first.raw).union(run(2, everything))
+
+
 def check_table_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in which the clean table differs before and after all deliveries."""
     raw = read_raw(spark, data_dir)

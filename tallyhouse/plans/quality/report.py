@@ -1,15 +1,18 @@
 """Running check suites over built layers, and deciding whether a run passes."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.quantiles import rows_where
 from tallyhouse.operators.stacking import stack
 from tallyhouse.plans.model.layers import Layers
 from tallyhouse.plans.model.marts import MARTS
+from tallyhouse.plans.model.pricing import ROUNDINGS
 from tallyhouse.plans.quality.checks import NOT_EMPTY, Check, Suite
+from tallyhouse.plans.quality.snapshot import SNAPSHOT
 from tallyhouse.plans.quality.suites import CHANNEL_SNAPSHOT, FULL_SUITE
 from tallyhouse.session import in_parallel, literal_frame
 from tallyhouse.sources.scratch import materialize_all
@@ -32,7 +35,8 @@ def check_layers(
 ) -> DataFrame:
     """Run the checks, store the report and return it. A failing check undoes nothing.
 
-    Without a ``snapshot`` of the channel mart, the comparison with one is reported as skipped.
+    The channel mart is compared with ``snapshot``, or else with the stored one. If there is
+    neither, that check is reported as skipped.
     """
     counts = count_failures(relations_for(layers, suite, snapshot), suite)
     run_ok = counts.agg(F.max("failures") == 0).scalar()
@@ -58,23 +62,30 @@ def relations_for(layers: Layers, suite: Suite, snapshot: DataFrame | None = Non
     """All that the suite reads. A mart is a view, so it is computed here once for all checks."""
     layers.require_built()
     needed = (name for checks in suite.values() for check in checks for name in check.needs)
-    relations = {name: layers[name] for name in {*suite, *needed} - {CHANNEL_SNAPSHOT}}
-    marts = {mart.name: relations[mart.name] for mart in MARTS if mart.name in relations}
-    relations |= materialize_all(marts)
+    names = {*suite, *needed} - {CHANNEL_SNAPSHOT}
+    marts = materialize_all({m.name: layers.audited(m) for m in MARTS if m.name in names})
+    relations = {name: layers[name] for name in names - set(marts)} | marts
+    if snapshot is None and layers.warehouse.holds(SNAPSHOT):
+        snapshot = layers.warehouse.read(SNAPSHOT)
     return relations if snapshot is None else {**relations, CHANNEL_SNAPSHOT: snapshot}
 
 
 def count_failures(relations: Relations, suite: Suite) -> DataFrame:
     """One row per check with its number of ``failures``; null if a relation it needs is absent."""
+    shared = materialize_all(_summaries(relations, suite) | _key_profiles(relations, suite))
     # Each tally is one row of a relation's counts, in columns named after their checks.
     tallies: list[tuple[str, DataFrame]] = []
     for name, checks in suite.items():
         in_one_scan = [check for check in checks if check.rule or check is NOT_EMPTY]
+        profile = shared.get(name) or _profile(relations[name], [], checks)
         if in_one_scan:
-            tallies.append((name, relations[name].agg(*map(_count_in_scan, in_one_scan))))
+            tallies.append((name, profile.agg(*map(_count_in_profile, in_one_scan))))
         for check in checks:
-            if check not in in_one_scan and _can_run(check, relations):
-                found = _violations(check, name, relations)
+            if check.foreign_key and name in shared:
+                orphans = _violations(check, name, {**relations, name: profile}, shared)
+                tallies.append((name, orphans.agg(rows_where(F.lit(True)).alias(check.name))))
+            elif check not in in_one_scan and _can_run(check, relations):
+                found = _violations(check, name, relations, shared)
                 tallies.append((name, found.agg(F.count("*").alias(check.name))))
     spark = tallies[0][1].sparkSession
     counted = {name: dict.fromkeys(check.name for check in suite[name]) for name in suite}
@@ -87,15 +98,17 @@ def count_failures(relations: Relations, suite: Suite) -> DataFrame:
 def list_violations(relations: Relations, suite: Suite) -> DataFrame:
     """One row per failure, with the offending row, value or totals as JSON."""
     violation = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("violation")
-    found = {}
+    shared, found = materialize_all(_summaries(relations, suite)), {}
     for name, checks in suite.items():
         parts = [
-            _violations(check, name, relations).select(F.lit(check.name), violation)
+            _violations(check, name, relations, shared)
+            .drop(*ROUNDINGS)
+            .select(F.lit(check.name), violation)
             for check in checks
             if not check.rule and _can_run(check, relations)
         ]
         if broken := [F.when(~F.expr(check.rule), check.name) for check in checks if check.rule]:
-            faulty = relations[name].where(F.coalesce(*broken).isNotNull())
+            faulty = relations[name].drop(*ROUNDINGS).where(F.coalesce(*broken).isNotNull())
             parts.append(faulty.select(F.explode(F.array_compact(F.array(*broken))), violation))
         found[name] = reduce(DataFrame.union, parts).toDF("check_name", "violation")
     # Adaptive execution replans after every stage, which is slow for one plan of all checks.
@@ -107,14 +120,33 @@ def status_of(failures: str, unknown: str) -> Column:
     return F.when(F.col(failures) == 0, "pass").when(F.col(failures) > 0, "fail").otherwise(unknown)
 
 
-def _count_in_scan(check: Check) -> Column:
-    count = F.count_if(~F.expr(check.rule)) if check.rule else (F.count("*") == 0).cast("bigint")
-    return count.alias(check.name)
+def _summaries(relations: Relations, suite: Suite) -> dict[str, DataFrame]:
+    """What checks read in place of a relation, by the name of its function."""
+    asked = (pair for checks in suite.values() for c in checks for pair in c.summaries.items())
+    return {summarize.__name__: summarize(relations[name]) for name, summarize in set(asked)}
+
+
+def _key_profiles(relations: Relations, suite: Suite) -> dict[str, DataFrame]:
+    """Each relation with several foreign keys, reduced to one row per combination of them."""
+    keys = {name: [c.foreign_key for c in suite[name] if c.foreign_key] for name in suite}
+    return {n: _profile(relations[n], keys[n], suite[n]) for n in suite if len(keys[n]) > 1}
+
+
+def _profile(rows: DataFrame, keys: Sequence[str], checks: Sequence[Check]) -> DataFrame:
+    """Per combination of the keys, the ``row_count`` and the rows that break each rule."""
+    broken = [F.count_if(~F.expr(check.rule)).alias(check.name) for check in checks if check.rule]
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *broken)
+
+
+def _count_in_profile(check: Check) -> Column:
+    count = F.coalesce(F.sum(check.name if check.rule else "row_count"), F.lit(0))
+    return (count if check.rule else (count == 0).cast("bigint")).alias(check.name)
 
 
 def _can_run(check: Check, relations: Relations) -> bool:
     return all(needed in relations for needed in check.needs)
 
 
-def _violations(check: Check, name: str, relations: Relations) -> DataFrame:
-    return check.violations(relations[name], *(relations[needed] for needed in check.needs))
+def _violations(check: Check, name: str, relations: Relations, shared: Relations) -> DataFrame:
+    inputs = {**relations, **{n: shared[f.__name__] for n, f in check.summaries.items()}}
+    return check.violations(*(inputs[needed] for needed in (name, *check.needs)))

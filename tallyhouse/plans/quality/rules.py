@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import total, totals_agree
+from tallyhouse.functions.money import grand_total, totals_agree
+from tallyhouse.operators.quantiles import count_rows, rows_where
 
 
 def regions_without_country(region: DataFrame, country: DataFrame) -> DataFrame:
@@ -12,26 +13,37 @@ def regions_without_country(region: DataFrame, country: DataFrame) -> DataFrame:
     return placed.where(F.col("country").isNull()).select("region")
 
 
-def order_count_gap(clean: DataFrame, fact: DataFrame) -> DataFrame:
+def id_frequencies(clean: DataFrame) -> DataFrame:
+    """Each repeated ``order_id`` with its ``n_records``; the other ids are only counted."""
+    ids = clean.groupBy("order_id").agg(F.count("*").alias("n_records"))
+    repeated = F.when(F.col("n_records") > 1, F.col("order_id")).alias("order_id")
+    return count_rows(ids, repeated, "n_records", F.isnotnull("order_id").alias("filled"))
+
+
+def repeated_ids(frequencies: DataFrame) -> DataFrame:
+    """The order ids, null included, that the clean table holds more than once."""
+    return frequencies.where(F.col("n_records") > 1).select("order_id", "n_records")
+
+
+def order_count_gap(fact: DataFrame, frequencies: DataFrame) -> DataFrame:
     """One row with both numbers of distinct order ids, if the clean table and the fact differ."""
-    counts = clean.agg(F.count_distinct("order_id").alias("raw_count")).withColumn(
-        "normalized_count", fact.agg(F.count_distinct("source_order_id")).scalar()
+    in_fact = fact.agg(F.count_distinct("source_order_id").alias("normalized_count"))
+    counts = frequencies.unionByName(in_fact, allowMissingColumns=True).agg(
+        rows_where(F.col("filled")).alias("raw_count"),
+        F.max("normalized_count").alias("normalized_count"),
     )
     return counts.where(F.col("raw_count") != F.col("normalized_count"))
 
 
 def total_gap(mart: DataFrame, daily: DataFrame, measure: str) -> DataFrame:
     """One row with both grand totals of the measure, if a mart disagrees with the daily one."""
-    amounts = mart.select(F.col(measure).alias("in_mart")).unionByName(
-        daily.select(F.col(measure).alias("in_daily")), allowMissingColumns=True
+    both = mart.agg(grand_total(mart, measure).alias("mart")).unionByName(
+        daily.agg(grand_total(daily, measure).alias("daily")), allowMissingColumns=True
     )
-    totals = amounts.agg(
-        total("in_mart").alias("mart_total"),
-        total("in_daily").alias("daily_total"),
-        F.sum(F.abs(F.coalesce("in_mart", "in_daily"))).alias("magnitude"),
+    totals = both.agg(F.max("mart").alias("mart"), F.max("daily").alias("daily"))
+    return totals.where(~totals_agree(F.col("mart"), F.col("daily"))).select(
+        F.col("mart.amount").alias("mart_total"), F.col("daily.amount").alias("daily_total")
     )
-    agree = totals_agree(F.col("mart_total"), F.col("daily_total"), F.col("magnitude"))
-    return totals.where(~agree).drop("magnitude")
 
 
 def countries_per_region(places: DataFrame, name: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from functools import partial
 
-from tallyhouse.operators.checks import differing_rows
 from tallyhouse.plans.model.normalized import ORDERS
 from tallyhouse.plans.quality import rules
 from tallyhouse.plans.quality.checks import (
@@ -17,10 +16,14 @@ from tallyhouse.plans.quality.checks import (
     unique,
     unique_combination,
 )
+from tallyhouse.plans.quality.snapshot import SNAPSHOT, snapshot_differences
 from tallyhouse.schema import CHANNELS, PRIORITIES
 
 # The name under which an earlier copy of the channel mart can be supplied for comparison.
-CHANNEL_SNAPSHOT = "channel_snapshot"
+CHANNEL_SNAPSHOT = SNAPSHOT.name
+EQUALS_SNAPSHOT = Check("equals_snapshot", snapshot_differences, needs=(CHANNEL_SNAPSHOT,))
+
+_CLEAN_IDS = {"raw_sales_data_clean": rules.id_frequencies}
 
 REQUIRED_COLUMNS = ("order_id", "region", "country", "item_type", "units_sold")
 # What every incoming sales row has to meet.
@@ -39,7 +42,7 @@ def _reconciles(measure: str) -> Check:
 
 RAW_SUITE: Suite = {
     "raw_sales_data": [NOT_EMPTY, *(row_rule(name, sql) for name, sql in SOURCE_RULES.items())],
-    "raw_sales_data_clean": [unique_combination("order_id", name="deduplicated")],
+    "raw_sales_data_clean": [Check("deduplicated", rules.repeated_ids, summaries=_CLEAN_IDS)],
 }
 
 DIMENSION_SUITE: Suite = {
@@ -82,11 +85,7 @@ ORDERS_SUITE: Suite = {
         relationship("product_id", "product", "item_type"),
         in_range("units_sold", "> 0"),
         SHIP_AFTER_ORDER,
-        Check(
-            "complete",
-            lambda fact, clean: rules.order_count_gap(clean, fact),
-            needs=("raw_sales_data_clean",),
-        ),
+        Check("complete", rules.order_count_gap, needs=tuple(_CLEAN_IDS), summaries=_CLEAN_IDS),
     ],
 }
 
@@ -99,11 +98,7 @@ MART_SUITE: Suite = {
         *not_null("sales_channel", "total_revenue"),
         accepted("sales_channel", CHANNELS),
         in_range("total_revenue", ">= 0"),
-        Check(
-            "equals_snapshot",
-            lambda mart, snapshot: differing_rows({"snapshot": snapshot, "rebuilt": mart}),
-            needs=(CHANNEL_SNAPSHOT,),
-        ),
+        EQUALS_SNAPSHOT,
         Check("both_channels", rules.channel_gap),
         _reconciles("revenue"),
     ],

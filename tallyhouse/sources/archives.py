@@ -1,67 +1,110 @@
-"""Zip archives as DataFrames, unpacked in parallel.
+"""Downloads as DataFrames: zip archives and plain CSV files, examined and landed in parallel.
 
-An archives frame has the columns ``archive_id``, ``archive_name`` and ``zip_bytes``.
+An archives frame has the columns ``archive_id``, ``archive_name``, ``fetched_at`` and
+``zip_bytes``. A plain file counts as a download without a name, whose only member it is.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.schema import Layout, ddl
-from tallyhouse.sources import unzip
+from tallyhouse.sources import text_parts, unzip
+from tallyhouse.sources.folders import Folder
 
 # The task code travels with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(text_parts)
 cloudpickle.register_pickle_by_value(unzip)
 
+# A source is landed in parts of about this size, each of which is loaded by one task.
+PART_BYTES = 128 << 20
+
 _ORIGIN: Layout = {"archive_id": "bigint", "archive_name": "string", "member_name": "string"}
-MEMBER: Layout = {
+_SIZE: Layout = {"byte_count": "bigint", "line_count": "bigint"}
+MEMBER: Layout = {**_ORIGIN, "status": "string", **_SIZE, "header": "string"}
+PART: Layout = {
     **_ORIGIN,
-    "status": "string",
-    "is_data": "boolean",
-    "byte_count": "bigint",
-    "line_count": "bigint",
-    "header": "string",
+    "fetched_at": "timestamp",
+    "fault": "string",
+    "part_no": "bigint",
+    "file_name": "string",
+    **_SIZE,
+    "digest": "string",
 }
-BLOCK: Layout = {**_ORIGIN, "fault": "string", "first_line_no": "bigint", "lines": "string"}
+_BLOCK: Layout = {**_ORIGIN, "file_id": "bigint", "first_line_no": "bigint", "lines": "string"}
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The archives in a ``.parquet`` table of them, or else the zip files at or under ``path``."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
-    files = spark.read.load(
-        path, "binaryFile", pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True
-    )
-    return files.select(
-        F.xxhash64("path").alias("archive_id"),
-        F.substring_index("path", "/", -1).alias("archive_name"),
-        F.col("content").alias("zip_bytes"),
-    )
+    if _is_table(path):
+        return spark.read.parquet(path).withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    name = F.substring_index("path", "/", -1).alias("archive_name")
+    files = _list_files(spark, path, "*.[zZ][iI][pP]")
+    return files.select("archive_id", name, "fetched_at", F.col("content").alias("zip_bytes"))
+
+
+def archive_members(archives: DataFrame, data_only: bool = False) -> DataFrame:
+    """One row per file, or CSV file, of each archive; a single row if it is unreadable or empty."""
+    list_members = unzip.list_members
+    return _expand(archives, lambda row: list_members(row["zip_bytes"], data_only), MEMBER)
+
+
+def land_archives(archives: DataFrame, landing: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The parts and faults of the archives. Computing this frame writes the parts."""
+    return _expand(archives, partial(unzip.land_archive, landing, part_bytes), PART)
+
+
+def land_source(
+    spark: SparkSession, path: str, landing: str, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """As ``land_archives``, for all archives and plain CSV files at or under ``path``.
+
+    A plain file keeps its name, relative to the path, and each of its parts has a task of its own.
+    """
+    unzipped = land_archives(read_archives(spark, path), landing, part_bytes)
+    if _is_table(path):
+        return unzipped
+    relative = F.substr("path", F.lit(len(Folder(spark.sparkContext, path).uri) + 2))
+    name = F.coalesce(F.nullif(relative, F.lit("")), F.substring_index("path", "/", -1))
+    part_no = F.explode(F.sequence(F.lit(0), F.ceil(F.col("length") / part_bytes) - 1))
+    ranges = _list_files(spark, path, "*.[cC][sS][vV]").drop("content")
+    ranges = ranges.withColumn("member_name", name).withColumn("part_no", part_no)
+    dealt = _spread(ranges, F.least("length", F.lit(part_bytes)))
+    return unzipped.union(_expand(dealt, partial(text_parts.land_range, landing, part_bytes), PART))
+
+
+def part_lines(parts: DataFrame, landing: str) -> DataFrame:
+    """The lines of landed parts that have a ``file_id`` and a ``first_line_no``, with origins."""
+    dealt = _spread(parts, F.col("byte_count"))
+    blocks = _expand(dealt, partial(text_parts.read_part, landing), _BLOCK)
+    lines = blocks.select("*", F.posexplode(F.split("lines", "\n")).alias("offset", "line_text"))
+    line_no = F.col("first_line_no") + F.col("offset")
+    return lines.select(*_ORIGIN, "file_id", line_no.alias("line_no"), "line_text")
 
 
-def archive_members(archives: DataFrame) -> DataFrame:
-    """One row per file of each archive, or a single row if it is unreadable or has no files."""
-    return _unpack(archives, unzip.list_members, MEMBER)
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
 
-def archive_blocks(archives: DataFrame) -> DataFrame:
-    """The text of all CSV members in blocks of whole lines; a broken archive gives its faults."""
-    return _unpack(archives, unzip.extract_blocks, BLOCK)
+def _list_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    numbered = files.withColumn("archive_id", F.xxhash64("path"))
+    return numbered.withColumnRenamed("modificationTime", "fetched_at")
 
 
-def block_lines(blocks: DataFrame) -> DataFrame:
-    """One row per line of the blocks. The header of each member has ``line_no`` 0."""
-    lines = blocks.select("*", F.posexplode(F.split("lines", "\n")).alias("offset", "line_text"))
-    line_no = F.col("first_line_no") + F.col("offset")
-    return lines.select("archive_id", "member_name", line_no.alias("line_no"), "line_text")
+def _spread(work: DataFrame, size: Column) -> DataFrame:
+    """Deal out short rows by the bytes that they stand for, which the planner can't know."""
+    total, count = work.agg(F.sum(size), F.count("*")).first()
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    return work.repartition(max(math.ceil((total or 0) / PART_BYTES), min(count, cores), 1))
 
 
-def _unpack(archives: DataFrame, unpack: Callable, layout: Layout) -> DataFrame:
+def _expand(rows: DataFrame, expand: Callable, layout: Layout) -> DataFrame:
     schema = StructType.fromDDL(ddl(layout))
-    task = partial(unzip.map_archives, unpack, to_arrow_schema(schema))
-    return archives.select("archive_id", "archive_name", "zip_bytes").mapInArrow(task, schema)
+    return rows.mapInArrow(partial(text_parts.map_records, expand, to_arrow_schema(schema)), schema)

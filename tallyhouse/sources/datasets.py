@@ -9,7 +9,12 @@ from tallyhouse.schema import DELIVERY, ITEM_PRICE, LINE, PLACE, SALES, Layout,
 LAYOUTS: dict[str, Layout] = {
     "raw_sales_data": SALES,
     "raw_sales_deliveries": DELIVERY,
-    "source_archives": {"archive_id": "bigint", "archive_name": "string", "zip_bytes": "binary"},
+    "source_archives": {
+        "archive_id": "bigint",
+        "archive_name": "string",
+        "fetched_at": "timestamp",
+        "zip_bytes": "binary",
+    },
     "landing_lines": LINE,
     "stored_country": PLACE,
     "stored_product": ITEM_PRICE,

@@ -4,12 +4,15 @@ import uuid
 
 from pyspark import SparkContext
 
+# The only folders that the library may remove.
+_MADE_IN_THIS_RUN: set[str] = set()
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store, reached through Spark's Hadoop client."""
 
     def __init__(self, context: SparkContext, path: str):
-        self._to_path = context._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
@@ -24,9 +27,23 @@ class Folder:
             return set()
         return {entry.getPath().getName() for entry in self._files.listStatus(self._path)}
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         """Create the folder and its parents, if they are missing."""
-        self._files.mkdirs(self._path)
+        if not self._files.exists(self._path):
+            self._files.mkdirs(self._path)
+            _MADE_IN_THIS_RUN.add(self.uri)
+
+    def remove_if_own(self) -> bool:
+        """Remove the folder if this run created it, and say whether it did."""
+        own = self.uri in _MADE_IN_THIS_RUN
+        if own:
+            _MADE_IN_THIS_RUN.remove(self.uri)
+            self._files.delete(self._path, True)
+        return own
 
     def mark(self, name: str) -> None:
         """Create an empty file, failing if it is already there."""

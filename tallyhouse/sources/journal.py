@@ -1,11 +1,25 @@
 """Marker files that turn writes to partitioned tables into all-or-nothing commits."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.warehouse import Table, View, Warehouse
+
+# Picks, from the labels of all committed steps, the steps that a view shows.
+Choice = Callable[[Mapping[int, str]], Sequence[int]]
+
+
+def all_steps(labels: Mapping[int, str]) -> list[int]:
+    """The choice for a table to which each step adds rows."""
+    return list(labels)
+
+
+def last_step(labels: Mapping[int, str]) -> list[int]:
+    """The choice for a table that each step writes in full."""
+    return list(labels)[-1:]
 
 
 class Journal:
@@ -14,12 +28,14 @@ class Journal:
     A step first stages its rows in the partition of its number, in as many tables as it needs,
     and then commits by creating one marker. Readers see committed partitions only, so a stop at
     any moment leaves the previous state readable, and staging the step again replaces whatever
-    was left behind. A journal has one writer at a time.
+    was left behind. SQL reads the tables through ``views``, which each commit brings up to date.
+    A journal has one writer at a time.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, views: Mapping[View, Choice] | None = None):
         self.warehouse = warehouse
         self._markers = warehouse.folder("_commits", name)
+        self._views = views or {}
 
     def labels(self) -> dict[int, str]:
         """The label of every committed step, by ascending number."""
@@ -38,13 +54,15 @@ class Journal:
         """Those of ``numbers`` that are not committed yet, ascending."""
         return sorted(set(numbers) - set(self.committed()))
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows that all committed steps wrote to the table."""
-        return self._partitions(table, self.committed())
+    def read(self, relation: Table | View) -> DataFrame:
+        """The rows that all committed steps wrote to a table, or those that a view shows."""
+        view = View.of(relation) if isinstance(relation, Table) else relation
+        return self.warehouse.spark.sql(view.query.format_map(self._sources(view)))
 
     def read_latest(self, table: Table) -> DataFrame:
         """The rows of the last committed step, for tables that each step writes in full."""
-        return self._partitions(table, self.committed()[-1:]).drop(table.partition_by)
+        latest = F.col(table.partition_by).isin(last_step(self.labels()))
+        return self.warehouse.read(table).where(latest).drop(table.partition_by)
 
     def stage(self, table: Table, number: int, rows: DataFrame) -> None:
         """Write the rows of one step, which stay unseen until it is committed."""
@@ -56,17 +74,33 @@ class Journal:
             raise ValueError(f"Steps {list(numbers)} of {table.name} include a committed one.")
         step = table.partition_by
         rows = rows.withColumn(step, F.col(step).cast(table.layout[step]))
-        self.warehouse.replace_partitions(table, numbers, rows)
+        self.warehouse.stage_partitions(table, numbers, rows)
 
     def commit(self, *numbers: int, label: str = "") -> None:
         """Make staged steps visible, one after the other in ascending order."""
         for number in sorted(numbers):
             self._markers.mark(f"{number}_{label}" if label else str(number))
+        self.publish()
 
     def write(self, table: Table, number: int, rows: DataFrame) -> None:
         """Stage and commit a step that writes to a single table."""
         self.stage(table, number, rows)
         self.commit(number)
 
-    def _partitions(self, table: Table, numbers: Sequence[int]) -> DataFrame:
-        return self.warehouse.read(table).where(F.col(table.partition_by).isin(numbers))
+    def publish(self) -> None:
+        """Point the views at the steps committed so far, if there are any."""
+        if self._views and self.committed():
+            for view in self._views:
+                self.warehouse.publish(view, self._sources(view))
+
+    def _sources(self, view: View) -> dict[str, str]:
+        steps = self._views.get(view, all_steps)(self.labels())
+        return {table.name: steps_sql(self.warehouse, table, steps) for table in view.sources}
+
+
+def steps_sql(warehouse: Warehouse, table: Table, steps: Sequence[int]) -> str:
+    """A subquery for the partitions of ascending steps. Consecutive ones need one condition."""
+    runs = groupby(enumerate(steps), lambda numbered: numbered[1] - numbered[0])
+    spans = ([step for _, step in run] for _, run in runs)
+    among = " OR ".join(f"{table.partition_by} BETWEEN {span[0]} AND {span[-1]}" for span in spans)
+    return f"(SELECT * FROM {warehouse.storage_name(table)} WHERE {among or 'false'})"

@@ -1,12 +1,24 @@
-"""The landing folder: headerless UTF-8 text files with one CSV record per line."""
+"""Folders of headerless UTF-8 text files with one CSV record per line, whoever wrote them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The most input that a stream takes in one batch, and so has to redo after a stop.
+BYTES_PER_BATCH = 16 << 30
+
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_ROW_IDS_PER_TASK = 1 << 33
+
 
 def write_landing(lines: DataFrame, folder: str) -> None:
-    """Replace the folder's content by the ``line_text`` of the rows, unchanged."""
-    lines.select("line_text").write.mode("overwrite").text(folder)
+    """Replace the folder's content by the ``line_text`` of the rows, unchanged.
+
+    Readers drop a byte order mark that opens a file, so a first line that has one gets a second.
+    """
+    text, opens_file = F.col("line_text"), F.monotonically_increasing_id() % _ROW_IDS_PER_TASK == 0
+    guard = F.when(opens_file & text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    writer = lines.select(F.concat(guard, text)).write.option("maxRecordsPerFile", 0)
+    writer.mode("overwrite").text(folder)
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,17 +26,18 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     return _as_lines(spark.read.text(folder, recursiveFileLookup=True))
 
 
-def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_landing(spark: SparkSession, folder: str, max_bytes: int = BYTES_PER_BATCH) -> DataFrame:
     """The lines of files as they appear at or under ``folder``."""
-    return _as_lines(spark.readStream.text(folder, recursiveFileLookup=True))
+    reader = spark.readStream.option("maxBytesPerTrigger", max_bytes)
+    return _as_lines(reader.text(folder, recursiveFileLookup=True))
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
-    """Large files are read in splits that don't know their line numbers, so those stay null."""
-    path = F.col("_metadata.file_path")
+    """A file that was written anew is another file. Splits don't know their line numbers."""
+    file = F.col("_metadata")
     return text.select(
-        path.alias("source_file"),
-        F.xxhash64(path).alias("file_id"),
+        file.file_path.alias("source_file"),
+        F.xxhash64(file.file_path, file.file_size, file.file_modification_time).alias("file_id"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("line_text"),
     )

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
@@ -13,13 +15,28 @@ from tallyhouse.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder inside the cluster's shared checkpoint folder."""
-    own = _own_folder(spark.sparkContext, _shared_root(spark))
+    own = _SCOPE.get() or _own_folder(spark.sparkContext, _shared_root(spark))
     return f"{own}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the working storage that this thread takes inside the block, as soon as it ends."""
+    folder = Folder(spark.sparkContext, scratch_folder(spark, "scope"))
+    folder.create()
+    token = _SCOPE.set(folder.uri)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        folder.remove_if_own()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, and read them back.
 

@@ -3,21 +3,28 @@
 Members are streamed in small blocks, so none is ever held unpacked in memory.
 """
 
+import hashlib
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from collections.abc import Iterable, Iterator
+from itertools import count
 from typing import NamedTuple
 
-import pyarrow as pa
-
-OK, NOT_UTF8, DAMAGED, UNREADABLE, EMPTY = "ok", "not_utf8", "damaged", "unreadable", "empty"
+from tallyhouse.sources.text_parts import (
+    BLOCK_SIZE,
+    NOT_UTF8,
+    Drafts,
+    Part,
+    as_text,
+    skip_line,
+    whole_lines,
+)
 
-BLOCK_SIZE = 16 * 1024
-ROWS_PER_BATCH = 1024
+OK, DAMAGED, UNREADABLE, EMPTY = "ok", "damaged", "unreadable", "empty"
 
 # What reading raises for broken, encrypted, unsupported or undecodable content.
 _ZIP_FAULTS = (
@@ -38,66 +45,55 @@ class Member(NamedTuple):
 
     member_name: str | None
     status: str
-    is_data: bool = False
     byte_count: int | None = None
     line_count: int | None = None
     header: str | None = None
 
 
-class Block(NamedTuple):
-    """Consecutive lines of a data member joined by LF, or the fault that set an archive aside.
+class _BadMember(Exception):
+    """A member can't be read, as opposed to a landed file that can't be written."""
 
-    Lines are numbered from 0, which is the header.
-    """
-
-    member_name: str | None
-    fault: str | None = None
-    first_line_no: int | None = None
-    lines: str | None = None
 
-
-def list_members(content: bytes) -> list[Member]:
-    """Read an archive through and describe each of its files."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-    except _ZIP_FAULTS:
+def list_members(content: bytes, data_only: bool = False) -> list[Member]:
+    """Read an archive through and describe each file; or only the CSV files, with their headers."""
+    archive = _open(content)
+    if archive is None:
         return [Member(None, UNREADABLE)]
-    return [_examine(archive, entry) for entry in _files(archive)] or [Member(None, EMPTY)]
+    entries = _data_files(archive) if data_only else _files(archive)
+    return [_examine(archive, entry, data_only) for entry in entries] or [Member(None, EMPTY)]
+
 
+def land_archive(landing: str, part_bytes: int, source: dict) -> list[Part]:
+    """Land an archive's CSV members without their headers, or only list its faults if it has any.
 
-def extract_blocks(content: bytes) -> Iterator[Block]:
-    """The text of an archive's data members, or only their faults if any can't be read."""
-    faults = [
-        Block(member.member_name, member.status)
-        for member in list_members(content)
-        if member.status == UNREADABLE or (member.is_data and member.status != OK)
-    ]
+    A sound member is unpacked once, and other files not at all.
+    """
+    archive = _open(source["zip_bytes"])
+    if archive is None:
+        return [Part(None, UNREADABLE)]
+    drafts, parts, faults = Drafts(landing), [], []
+    for entry in _data_files(archive):
+        name = _landed_name(source["archive_id"], entry.filename)
+        blocks = _blocks_by_part(archive, entry, part_bytes)
+        try:
+            for part_no in count():
+                parts.append(drafts.write(iter(blocks.__next__, None), entry.filename, name, part_no))
+                if parts[-1].byte_count < part_bytes:
+                    break
+        except _BadMember:
+            faults.append(Part(entry.filename, _diagnose(archive, entry).status))
     if faults:
-        yield from faults
-        return
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    for entry in filter(_is_data, _files(archive)):
-        line_no = 0
-        with _open_text(archive, entry) as text:
-            for lines in _blocks(text):
-                yield Block(entry.filename, None, line_no, lines)
-                line_no += lines.count("\n") + 1
-
-
-def map_archives(
-    unpack: Callable[[bytes], Iterable[NamedTuple]],
-    schema: pa.Schema,
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """Replace the ``zip_bytes`` of each input row by every record that ``unpack`` finds in it."""
-    rows = (
-        archive | record._asdict()
-        for batch in batches
-        for archive in batch.to_pylist()
-        for record in unpack(archive.pop("zip_bytes"))
-    )
-    for chunk in batched(rows, ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(chunk), schema)
+        drafts.discard()
+        return faults
+    drafts.publish()
+    return parts
+
+
+def _open(content: bytes) -> zipfile.ZipFile | None:
+    try:
+        return zipfile.ZipFile(io.BytesIO(content))
+    except _ZIP_FAULTS:
+        return None
 
 
 def _files(archive: zipfile.ZipFile) -> Iterable[zipfile.ZipInfo]:
@@ -105,39 +101,46 @@ def _files(archive: zipfile.ZipFile) -> Iterable[zipfile.ZipInfo]:
     return {entry.filename: entry for entry in archive.infolist() if not entry.is_dir()}.values()
 
 
-def _is_data(entry: zipfile.ZipInfo) -> bool:
-    return entry.filename.lower().endswith(".csv")
+def _data_files(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    return [entry for entry in _files(archive) if entry.filename.lower().endswith(".csv")]
 
 
-def _open_text(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> io.TextIOWrapper:
-    """The member as strict UTF-8, with CRLF and CR read as LF."""
-    return io.TextIOWrapper(archive.open(entry), encoding="utf-8")
+def _landed_name(archive_id: int, member_name: str) -> str:
+    """A name that is the same in every run, and safe whatever the member is called."""
+    readable = re.sub(r"[^A-Za-z0-9.-]", "_", member_name)[-80:]
+    return f"{archive_id}-{hashlib.sha256(member_name.encode()).hexdigest()[:16]}-{readable}"
 
 
-def _blocks(text: io.TextIOWrapper) -> Iterator[str]:
-    """Whole lines a block at a time, without the line end of each block's last."""
-    while block := text.read(BLOCK_SIZE):
-        yield (block + text.readline()).removesuffix("\n")
+def _blocks_by_part(
+    archive: zipfile.ZipFile, entry: zipfile.ZipInfo, part_bytes: int
+) -> Iterator[bytes | None]:
+    """The member's text after its header, with None at the end of each part."""
+    try:
+        with as_text(archive.open(entry)) as text:
+            skip_line(text)
+            while True:
+                yield from whole_lines(text, part_bytes)
+                yield None
+    except _ZIP_FAULTS as fault:
+        raise _BadMember from fault
 
 
-def _examine(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Member:
-    header, line_count = None, 0
+def _examine(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, with_header: bool) -> Member:
     try:
-        with _open_text(archive, entry) as text:
-            for lines in _blocks(text):
-                header = header if line_count else lines.partition("\n")[0]
-                line_count += lines.count("\n") + 1
+        with as_text(archive.open(entry)) as text:
+            first = text.readline() if with_header else ""
+            line_count = bool(first) + sum(block.count(b"\n") for block in whole_lines(text))
             size = text.buffer.tell()
     except _ZIP_FAULTS:
-        # Damage often shows as bad UTF-8 first, so only the checksum can tell the two apart.
-        size = _size_if_intact(archive, entry)
-        return Member(entry.filename, DAMAGED if size is None else NOT_UTF8, _is_data(entry), size)
-    return Member(entry.filename, OK, _is_data(entry), size, line_count, header)
+        return _diagnose(archive, entry)
+    return Member(entry.filename, OK, size, line_count, first.removesuffix("\n") if first else None)
 
 
-def _size_if_intact(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> int | None:
+def _diagnose(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Member:
+    """Damage often shows as bad UTF-8 first, so only the checksum can tell the two apart."""
     try:
         with archive.open(entry) as packed:
-            return sum(map(len, iter(lambda: packed.read(BLOCK_SIZE), b"")))
+            size = sum(map(len, iter(lambda: packed.read(BLOCK_SIZE), b"")))
     except _ZIP_FAULTS:
-        return None
+        return Member(entry.filename, DAMAGED)
+    return Member(entry.filename, NOT_UTF8, size)

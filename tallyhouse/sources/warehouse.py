@@ -2,7 +2,7 @@
 
 import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Self
 from urllib.parse import unquote
@@ -15,21 +15,26 @@ from tallyhouse.schema import Layout, ddl
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import scratch_folder
 
-_BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+# The database of the physical tables, which can hold unfinished writes and is not for readers.
+STORAGE = "storage"
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. Its partition column, if any, comes last and holds numbers or dates.
+    """A stored table.
 
-    With ``text_width``, the text columns are declared that wide and Spark refuses longer values.
+    ``partition_by`` names a column of numbers or dates, and ``split_by`` one that divides each
+    partition further; they come last in the layout. With ``bucket_by``, the rows are hashed into
+    that many sorted ``buckets``. With ``text_width``, Spark refuses longer text.
     """
 
     layer: str
     name: str
     layout: Layout
     partition_by: str | None = None
+    split_by: str | None = None
     bucket_by: str | None = None
+    buckets: int | None = None
     text_width: int | None = None
 
 
@@ -42,10 +47,19 @@ class View:
     query: str
     sources: tuple[Table, ...]
 
+    @classmethod
+    def of(cls, table: Table, columns: Iterable[str] = ("*",)) -> Self:
+        """The view that shows a table under its own name."""
+        query = f"SELECT {', '.join(columns)} FROM {{{table.name}}}"
+        return cls(table.layer, table.name, query, (table,))
+
 
 class Warehouse:
     """One database per layer, with the data of each table in ``<root>/<layer>/<table>``.
 
+    A table's name in its layer is a view, which is switched to new rows once they are complete.
+    For that, a table without partitions has two copies that are overwritten in turn.
+
     Relations are declared on first use, so a new session finds existing data with or without
     a metastore. ``prefix`` goes before the database names and lets warehouses share a catalog.
     Every write is refused unless its column names and types equal the table's.
@@ -56,14 +70,18 @@ class Warehouse:
         self.root = Folder(spark.sparkContext, root).uri
         self.prefix = prefix
         self._layers: set[str] = set()
-        self._declared: set[Table | View] = set()
-        self._declaring = threading.Lock()
+        self._declared: dict[str, int] = {}
+        self._declaring = threading.RLock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in working storage."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"run_{uuid.uuid4().hex[:12]}_")
 
+    def reopened(self) -> Self:
+        """The same files under new catalog names, as a later run would find them."""
+        return type(self)(self.spark, self.root, self.scratch(self.spark).prefix)
+
     def catalog_name(self, relation: Table | View) -> str:
         """The name under which SQL finds the relation."""
         return f"{self.prefix}{relation.layer}.{relation.name}"
@@ -76,127 +94,158 @@ class Warehouse:
         """A folder under the warehouse's root."""
         return Folder(self.spark.sparkContext, self.path(*parts))
 
+    def holds(self, table: Table) -> bool:
+        """Whether the table has been written."""
+        return bool(self._partitions(table) if table.partition_by else self._version(table))
+
+    def storage_name(self, table: Table) -> str:
+        """The physical table with the current copy, or with all partitions, staged ones too."""
+        return self._declare(table, self._version(table))
+
     def read(self, relation: Table | View) -> DataFrame:
-        """The rows of a view or a table; a table that was never written is empty."""
+        """The stored rows of a table, or a view of those; a table never written is empty."""
         if isinstance(relation, Table):
-            self._declare(relation)
-        elif relation not in self._declared:
-            self.publish(relation)
-        return self.spark.table(self.catalog_name(relation))
+            return self.spark.table(self.storage_name(relation))
+        names = {table.name: self.storage_name(table) for table in relation.sources}
+        return self.spark.sql(relation.query.format_map(names))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace all rows of the table and return them as stored."""
+        """Replace all rows of the table and return them as stored. A failure keeps the old ones."""
         if table.partition_by:
             self.replace_partitions(table, self._partitions(table), rows)
         else:
-            self._insert(table, rows)
+            self.draft(table, rows)
+            self.promote(table)
         return self.read(table)
 
+    def draft(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Write the table's next copy, which no reader sees yet, and return it as stored."""
+        return self.spark.table(self._insert(table, rows, self._version(table) + 1))
+
+    def promote(self, table: Table) -> None:
+        """Make the drafted copy the table."""
+        self.folder("_versions", table.layer, table.name).mark(str(self._version(table) + 1))
+        self.publish(table)
+
     def replace_partitions(self, table: Table, values: Iterable, rows: DataFrame) -> None:
+        """Write partitions as ``stage_partitions`` does, for a table that is read as a whole."""
+        self.stage_partitions(table, values, rows)
+        self.publish(table)
+
+    def stage_partitions(self, table: Table, values: Iterable | None, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their partitions, and empty the rest of ``values``.
 
-        All other partitions stay untouched. Spark's dynamic overwrite alone would also keep a
-        named partition for which ``rows`` holds nothing.
+        ``None`` names all partitions; those not named stay untouched. Spark's dynamic overwrite
+        alone would also keep a named partition for which ``rows`` holds nothing.
         """
-        named = self._partitions(table) & {str(value) for value in values}
-        files_before = {value: self._partition_files(table, value) for value in named}
-        self._insert(table, rows)
-        for value, files in files_before.items():
-            if files and files == self._partition_files(table, value):
-                self.empty_partition(table, value)
-
-    def empty_partition(self, table: Table, value: object) -> None:
-        """Overwrite one partition with no rows."""
-        self._declare(table)
-        # Only a partitioned write leaves no file for no rows; a bucketed table can't read a stray.
-        nothing = self.spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
-        folder = self.path(table.layer, table.name, f"{table.partition_by}={value}")
-        nothing.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
-        self.spark.catalog.refreshTable(self.catalog_name(table))
-
-    def publish(self, view: View) -> None:
-        """Create or replace the view. It is computed on each read, from the tables as they are."""
-        for table in view.sources:
-            self._declare(table)
-        with self._declaring:
-            self._declare_layer(view.layer)
-        names = {table.name: self.catalog_name(table) for table in view.sources}
-        query = view.query.format_map(names)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(view)} AS {query}")
-        self._declared.add(view)
+        named = self._partitions(table)
+        if values is not None:
+            named &= {str(value) for value in values}
+        folders = [folder for value in named for folder in self._leaf_folders(table, value)]
+        files_before = {folder: self.folder(folder).names() for folder in folders}
+        name = self._insert(table, rows)
+        for folder, files in files_before.items():
+            if files and files == self.folder(folder).names():
+                # Only a partitioned write leaves no file for no rows, as bucketed tables need.
+                nothing = self.spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
+                nothing.option("partitionOverwriteMode", "static").mode("overwrite")
+                nothing.parquet(self.path(folder))
+                self.spark.catalog.refreshTable(name)
+
+    def publish(self, relation: Table | View, sources: Mapping[str, str] | None = None) -> None:
+        """Create or replace a name for readers.
+
+        A view is computed on each read, from the published names of its tables unless ``sources``
+        gives SQL to read instead.
+        """
+        if isinstance(relation, Table):
+            relation, sources = View.of(relation), {relation.name: self.storage_name(relation)}
+        self._declare_layer(relation.layer)
+        names = sources or {table.name: self.catalog_name(table) for table in relation.sources}
+        query = relation.query.format_map(names)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(relation)} AS {query}")
 
     def attach(self, relations: Iterable[Table | View]) -> None:
-        """Give SQL the names of those relations whose data exists, as a new catalog lacks them."""
+        """Publish those relations whose data exists, as a new catalog lacks their names."""
         for relation in relations:
             tables = relation.sources if isinstance(relation, View) else [relation]
-            if all(table.name in self.folder(table.layer).names() for table in tables):
-                self.read(relation)
-
-    def _insert(self, table: Table, rows: DataFrame) -> None:
+            if all(map(self.holds, tables)):
+                for named in dict.fromkeys([*tables, relation]):
+                    self.publish(named)
+
+    def release(self, table: Table) -> bool:
+        """Drop a partitioned table that is no longer read, if this run created it."""
+        name = self.storage_name(table)
+        removed = self.folder(table.layer, table.name).remove_if_own()
+        if removed:
+            self.spark.sql(f"DROP TABLE {name}")
+            del self._declared[name]
+        return removed
+
+    def _insert(self, table: Table, rows: DataFrame, version: int = 0) -> str:
         require_layout(rows, table.layout, table.name)
         rows = rows.select(*table.layout)
         if table.bucket_by:
-            rows = rows.repartition(self._bucket_count(table, rows), table.bucket_by)
-        self._declare(table)
-        rows.write.insertInto(self.catalog_name(table), overwrite=True)
+            rows = rows.repartition(table.buckets, table.bucket_by)
+        name = self._declare(table, version)
+        rows.write.insertInto(name, overwrite=True)
         # A stream writes through a session of its own, which leaves this one's file list stale.
-        self.spark.catalog.refreshTable(self.catalog_name(table))
-
-    def _declare(self, table: Table) -> None:
-        with self._declaring:
-            if table in self._declared:
-                return
-            self._declare_layer(table.layer)
-            self.folder(table.layer, table.name).create()
-            self.spark.sql(self._create_statement(table))
-            if table.partition_by and self._partitions(table):
-                self.spark.catalog.recoverPartitions(self.catalog_name(table))
-            self._declared.add(table)
+        self.spark.catalog.refreshTable(name)
+        return name
 
-    def _declare_layer(self, layer: str) -> None:
-        if layer in self._layers:
-            return
-        database, location = self.prefix + layer, self.path(layer)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(location)}")
-        found = unquote(self.spark.catalog.getDatabase(database).locationUri)
-        if Folder(self.spark.sparkContext, found).uri != location:
-            raise ValueError(f"Database {database} already lives in {found}; use another prefix.")
-        self._layers.add(layer)
-
-    def _create_statement(self, table: Table) -> str:
-        text = f"varchar({table.text_width})" if table.text_width else "string"
-        layout = {name: text if kind == "string" else kind for name, kind in table.layout.items()}
-        location = _quoted(self.path(table.layer, table.name))
-        clauses = [f"({ddl(layout)}) USING parquet LOCATION {location}"]
+    def _version(self, table: Table) -> int:
         if table.partition_by:
-            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
-            clauses.append(f"PARTITIONED BY ({table.partition_by})")
-        if table.bucket_by:
-            count = self._bucket_count(table)
-            clauses.append(f"CLUSTERED BY ({table.bucket_by}) INTO {count} BUCKETS")
-        return f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} {' '.join(clauses)}"
+            return 0
+        return max(map(int, self.folder("_versions", table.layer, table.name).names()), default=0)
 
-    def _bucket_count(self, table: Table, first_rows: DataFrame | None = None) -> int:
-        """The table's number of buckets, which is chosen once and recorded in the warehouse.
+    def _declare(self, table: Table, version: int) -> str:
+        parts = [table.layer, table.name, *([] if table.partition_by else [f"copy_{version % 2}"])]
+        shape = [f"in_{table.buckets}"] if table.buckets else []
+        name = f"{self.prefix}{STORAGE}.{'_'.join(parts + shape)}"
+        with self._declaring:
+            if name not in self._declared:
+                self._declare_layer(STORAGE)
+                self.folder(*parts).create()
+                self.spark.sql(_create_statement(table, name, self.path(*parts)))
+                if table.partition_by and self._partitions(table):
+                    self.spark.catalog.recoverPartitions(name)
+            elif self._declared[name] != version:
+                self.spark.catalog.refreshTable(name)
+            self._declared[name] = version
+        return name
 
-        It is one per source file of the first rows, at least the cores, and at most the shuffle
-        partitions; at that number, rows that were just grouped by the key need no second shuffle.
-        """
-        record = self.folder("_buckets", table.layer, table.name)
-        if not record.names():
-            files = 0 if first_rows is None else len(first_rows.inputFiles())
-            limits = [int(self.spark.conf.get(setting)) for setting in _BUCKET_LIMITS]
-            record.mark(str(min(max(files, self.spark.sparkContext.defaultParallelism), *limits)))
-        (count,) = record.names()
-        return int(count)
+    def _declare_layer(self, layer: str) -> None:
+        with self._declaring:
+            if layer in self._layers:
+                return
+            database, location = self.prefix + layer, self.path(layer)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(location)}")
+            found = unquote(self.spark.catalog.getDatabase(database).locationUri)
+            if Folder(self.spark.sparkContext, found).uri != location:
+                raise ValueError(f"Database {database} lives in {found}; use another prefix.")
+            self._layers.add(layer)
 
     def _partitions(self, table: Table) -> set[str]:
         prefix = f"{table.partition_by}="
         names = self.folder(table.layer, table.name).names()
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
-    def _partition_files(self, table: Table, value: str) -> set[str]:
-        return self.folder(table.layer, table.name, f"{table.partition_by}={value}").names()
+    def _leaf_folders(self, table: Table, value: str) -> list[str]:
+        partition = f"{table.layer}/{table.name}/{table.partition_by}={value}"
+        splits = self.folder(partition).names() if table.split_by else []
+        return [f"{partition}/{name}" for name in splits if "=" in name] or [partition]
+
+
+def _create_statement(table: Table, name: str, location: str) -> str:
+    text = f"varchar({table.text_width})" if table.text_width else "string"
+    layout = {column: text if kind == "string" else kind for column, kind in table.layout.items()}
+    clauses = [f"({ddl(layout)}) USING parquet LOCATION {_quoted(location)}"]
+    if table.partition_by:
+        columns = ", ".join(filter(None, [table.partition_by, table.split_by]))
+        clauses.append(f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({columns})")
+    if key := table.bucket_by:
+        clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {table.buckets} BUCKETS")
+    return f"CREATE TABLE IF NOT EXISTS {name} {' '.join(clauses)}"
 
 
 def _quoted(text: str) -> str:

@@ -1,15 +1,26 @@
 """What all streaming jobs share: a checkpoint in the warehouse and exactly-once batches."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.splitting import split_by_range
-from tallyhouse.schema import Layout
-from tallyhouse.sources.journal import Journal
-from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.schema import Layout, ddl
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.journal import Journal, all_steps
+from tallyhouse.sources.landing import BYTES_PER_BATCH
+from tallyhouse.sources.scratch import scratch_folder, scratch_scope
+from tallyhouse.sources.warehouse import Table, View, Warehouse
+
+# State has a row per order and never expires, so it is kept off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_QUERY_ID = "sql.streaming.queryId"
 
 
 def table_by_batch(layer: str, name: str, layout: Layout) -> Table:
@@ -25,10 +36,13 @@ class StreamJob(ABC):
     """
 
     name: str
+    # The tables whose committed batches SQL can read.
+    tables: tuple[Table, ...] = ()
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.journal = Journal(warehouse, self.name)
+        views = {View.of(table): all_steps for table in self.tables}
+        self.journal = Journal(warehouse, self.name, views)
 
     def transform(self, source: DataFrame) -> DataFrame:
         """The streaming part of the job, whose new and updated rows go to ``store``."""
@@ -43,29 +57,48 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Go on where the last run stopped: at an interval, or else until the source is drained."""
+        """Go on where the last run stopped: at an interval, or else until the source is drained.
+
+        The session gets those of ``STATE_SETTINGS`` that it hasn't set itself.
+        """
+        settings = source.sparkSession.conf
+        for key, value in STATE_SETTINGS.items():
+            settings.set(key, settings.get(key, None) or value)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(source).writeStream.outputMode("update").trigger(**trigger)
         checkpoint = self.warehouse.path("_streams", self.name)
         return writer.foreachBatch(self._store_once).start(checkpointLocation=checkpoint)
 
-    def replay(self, rows: DataFrame, by: str, instalments: int = 3) -> DataFrame:
-        """Stream a stored table through the job in ascending ranges of ``by``; return the result.
+    def replay(self, path: str, layout: Layout, min_batches: int = 3) -> DataFrame:
+        """Stream the files of a Parquet table through the job in bounded batches; give the result.
 
-        The stream is stopped after each instalment and restarted from its checkpoint for the
-        next, as a scheduled job would be.
+        A batch takes whole files, so a table of too few is first cut by a hash of its rows.
         """
-        spark = self.warehouse.spark
-        inbox = scratch_folder(spark, "inbox")
-        for instalment in split_by_range(rows, by, instalments):
-            instalment.write.mode("append").parquet(inbox)
-            self.start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+        spark, schema = self.warehouse.spark, ddl(layout)
+        files = [name for name in Folder(spark.sparkContext, path).names() if name[0] not in "._"]
+        if len(files) < min_batches:
+            rows, path = spark.read.schema(schema).parquet(path), scratch_folder(spark, "inbox")
+            rows.repartition(min_batches, *layout).write.parquet(path)
+        share = math.ceil(Folder(spark.sparkContext, path).size() / min_batches)
+        reader = spark.readStream.option("maxBytesPerTrigger", min(share, BYTES_PER_BATCH))
+        self.start(reader.schema(schema).parquet(path)).awaitTermination()
         return self.result()
 
     def _store_once(self, batch: DataFrame, batch_no: int) -> None:
+        self._require_own_checkpoint()
         if self.journal.pending([batch_no]):
-            self.store(batch, batch_no)
+            with scratch_scope(self.warehouse.spark):
+                self.store(batch, batch_no)
             self.journal.commit(batch_no)
         else:
             # The rows are stored, but Spark's state advances only if the batch is evaluated.
             batch.write.format("noop").mode("append").save()
+
+    def _require_own_checkpoint(self) -> None:
+        """A new checkpoint numbers its batches from 0, and the journal would take them as done."""
+        query_id = self.warehouse.spark.sparkContext.getLocalProperty(_QUERY_ID)
+        record = self.warehouse.folder("_stream_ids", self.name)
+        if not record.names():
+            record.mark(query_id)
+        elif query_id not in record.names():
+            raise RuntimeError(f"The checkpoint of {self.name} is not the one that fed its tables.")

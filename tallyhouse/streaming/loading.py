@@ -37,6 +37,7 @@ class Enrichment(StreamJob):
     """
 
     name = "enrichment"
+    tables = (ENRICHED_SALES,)
 
     def __init__(self, warehouse: Warehouse, country: DataFrame, product: DataFrame):
         super().__init__(warehouse)

@@ -27,6 +27,7 @@ class QualityWindows(StreamJob):
     """Counts rule violations in windows of 24 hours that start every 6 hours from midnight UTC."""
 
     name = "quality_windows"
+    tables = (QUALITY_WINDOWS,)
 
     def transform(self, source: DataFrame) -> DataFrame:
         incomplete = F.greatest(*map(F.isnull, REQUIRED_COLUMNS))
@@ -55,14 +56,15 @@ class ConflictAlerts(StreamJob):
     """
 
     name = "conflict_alerts"
+    tables = (CONFLICTS,)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.journal.stage(ARRIVALS, batch_no, _arrivals(batch))
         arrivals = self.warehouse.read(ARRIVALS).where(F.col("batch_no") <= batch_no)
         touched = arrivals.where(F.col("batch_no") == batch_no).select("order_id").distinct()
-        suspects = repeated_values(arrivals, "order_id").join(touched, "order_id", "left_semi")
-        contested = materialize(arrivals.join(materialize(suspects), "order_id", "left_semi"))
-        self.journal.stage(CONFLICTS, batch_no, _conflicts(contested))
+        affected = materialize(arrivals.join(materialize(touched), "order_id", "left_semi"))
+        contested = affected.join(repeated_values(affected, "order_id"), "order_id", "left_semi")
+        self.journal.stage(CONFLICTS, batch_no, _conflicts(materialize(contested)))
 
     def result(self) -> DataFrame:
         """An order never loses its last alert, so the latest batch that names it has them all."""

@@ -6,12 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import total
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.plans.incremental.ledger import OrderLedger
-from tallyhouse.plans.incremental.maintenance import (
-    AMOUNTS,
-    MaintainedMart,
-    MartDefinition,
-    Volumes,
-)
+from tallyhouse.plans.incremental.maintenance import AMOUNTS, MaintainedMart, MartDefinition
 from tallyhouse.plans.model.cleaning import precedence_key
 from tallyhouse.schema import SALES
 from tallyhouse.sources.warehouse import Warehouse
@@ -27,6 +22,7 @@ class EarliestRows(StreamJob):
     """
 
     name = "earliest_rows"
+    tables = (LIVE_ORDERS,)
 
     def transform(self, source: DataFrame) -> DataFrame:
         kept = source.groupBy("order_id").agg(
@@ -42,9 +38,8 @@ class EarliestRows(StreamJob):
         return first_per_group(updates, ["order_id"], [F.desc("batch_no")]).drop("batch_no")
 
 
-def _at_own_prices(volumes_by: Volumes) -> DataFrame:
-    volumes = volumes_by(["order_date", "unit_price", "unit_cost"])
-    return volumes.groupBy("load_no", "order_date").agg(
+def _at_own_prices(volumes: DataFrame) -> DataFrame:
+    return volumes.groupBy("step", "order_date").agg(
         F.sum("orders").alias("order_count"),
         total("quantity * unit_price").alias("total_revenue"),
         total("quantity * (unit_price - unit_cost)").alias("total_profit"),
@@ -53,8 +48,8 @@ def _at_own_prices(volumes_by: Volumes) -> DataFrame:
 
 LIVE_DAILY_TOTALS = MartDefinition(
     "live_daily_totals",
-    keys={"order_date": "date"},
-    measures={"order_count": "bigint", **AMOUNTS},
+    cell={"order_date": "date", "unit_price": "double", "unit_cost": "double"},
+    layout={"order_date": "date", "order_count": "bigint", **AMOUNTS},
     summarize=_at_own_prices,
 )
 
@@ -63,19 +58,23 @@ class DailyTotals(StreamJob):
     """Keeps orders, revenue and profit per day, at the orders' own prices.
 
     A streaming aggregate can't take an order back. So each batch is merged into a ledger, whose
-    retractions take a replaced order off its old day.
+    retractions take a replaced order off its old day. After ``compact_every`` batches the ledger is
+    compacted, which also gives it as many buckets as it has come to need.
     """
 
     name = "daily_totals"
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, compact_every: int = 64):
         super().__init__(warehouse)
+        self._compact_every = compact_every
         self._ledger = OrderLedger(warehouse, "live_order_ledger")
         self._mart = MaintainedMart(self._ledger, LIVE_DAILY_TOTALS)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self._ledger.merge(batch.withColumn("load_no", F.lit(batch_no)), [batch_no])
         self._mart.refresh()
+        if len(self._ledger.steps()) > self._compact_every:
+            self._ledger.compact()
 
     def result(self) -> DataFrame:
         return self._mart.current()

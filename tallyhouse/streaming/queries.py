@@ -1,8 +1,8 @@
-"""The streaming jobs, each fed an input table in several batches with a restart between them."""
+"""The streaming jobs, each fed an input table in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.datasets import read_deliveries, read_input
+from tallyhouse.sources.datasets import LAYOUTS, input_path, read_input
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.loading import Enrichment, LandingLoad
@@ -12,36 +12,35 @@ from tallyhouse.streaming.orders import DailyTotals, EarliestRows
 
 def stream_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the landing files have been loaded as they appeared, exactly once."""
-    lines = read_input(spark, data_dir, "landing_lines")
-    return LandingLoad(Warehouse.scratch(spark)).replay(lines, by="file_id")
+    return _replay(LandingLoad(Warehouse.scratch(spark)), data_dir, "landing_lines")
 
 
 def stream_dedup_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest row of each streamed order, however late it came, and the rows seen for it."""
-    return _replay_deliveries(EarliestRows(Warehouse.scratch(spark)), data_dir)
+    return _replay(EarliestRows(Warehouse.scratch(spark)), data_dir)
 
 
 def stream_revenue_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live daily totals of the streamed orders, corrected when an earlier version arrives."""
-    return _replay_deliveries(DailyTotals(Warehouse.scratch(spark)), data_dir)
+    return _replay(DailyTotals(Warehouse.scratch(spark)), data_dir)
 
 
 def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed rows without exact resends, with their stored region and list price."""
     country = read_input(spark, data_dir, "stored_country")
     product = read_input(spark, data_dir, "stored_product")
-    return _replay_deliveries(Enrichment(Warehouse.scratch(spark), country, product), data_dir)
+    return _replay(Enrichment(Warehouse.scratch(spark), country, product), data_dir)
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations among the arriving rows, over sliding one-day windows."""
-    return _replay_deliveries(QualityWindows(Warehouse.scratch(spark)), data_dir)
+    return _replay(QualityWindows(Warehouse.scratch(spark)), data_dir)
 
 
 def stream_conflict_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts in which different versions of one order arrived close together."""
-    return _replay_deliveries(ConflictAlerts(Warehouse.scratch(spark)), data_dir)
+    return _replay(ConflictAlerts(Warehouse.scratch(spark)), data_dir)
 
 
-def _replay_deliveries(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.replay(read_deliveries(job.warehouse.spark, data_dir), by="load_no")
+def _replay(job: StreamJob, data_dir: str, table: str = "raw_sales_deliveries") -> DataFrame:
+    return job.replay(input_path(data_dir, table), LAYOUTS[table])

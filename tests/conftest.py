@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -67,9 +69,9 @@ def warehouse(spark):
 
 
 @pytest.fixture
-def reopen(spark, warehouse):
+def reopen(warehouse):
     """Open the warehouse's files as a new session would, knowing none of its tables."""
-    return lambda: Warehouse(spark, warehouse.root, Warehouse.scratch(spark).prefix)
+    return warehouse.reopened
 
 
 @pytest.fixture

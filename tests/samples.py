@@ -88,5 +88,5 @@ def zipped(*members):
 
 
 def archives(spark, *contents):
-    rows = [(number, f"{number}.zip", content) for number, content in enumerate(contents, 1)]
+    rows = [(n, f"{n}.zip", None, content) for n, content in enumerate(contents, 1)]
     return literal_frame(spark, rows, LAYOUTS["source_archives"])

@@ -11,12 +11,12 @@ import pytest
 
 from tallyhouse.plans.ingest import queries
 from tallyhouse.plans.ingest.inspection import EXPECTED_HEADER, header_differences, inventory
-from tallyhouse.plans.ingest.refresh import landing_folder
-from tallyhouse.plans.ingest.staging import SET_ASIDE_ARCHIVES, stage
+from tallyhouse.plans.ingest.staging import SET_ASIDE_ARCHIVES, landed_lines, landing_folder, stage
 from tallyhouse.sources.datasets import input_path
 from tallyhouse.sources.landing import read_landing
-from tallyhouse.sources.unzip import BLOCK_SIZE, list_members
-from tests.comparing import assert_rows
+from tallyhouse.sources.text_parts import BLOCK_SIZE
+from tallyhouse.sources.unzip import list_members
+from tests.comparing import assert_rows, stored_files
 from tests.samples import archives, zipped
 
 LATIN_1 = "head\nCôte\n".encode("latin-1")
@@ -24,6 +24,11 @@ DAMAGED = zipped(("good.csv", "head\nkept"), ("bad.csv", "head\nxyz")).replace(b
 CUT_SHORT = zipped(("a.csv", "head\nline"))[:-30]
 
 
+def staged(warehouse, source):
+    stage(warehouse, source)
+    return landed_lines(warehouse).select("archive_id", "member_name", "line_no", "line_text")
+
+
 def test_members_land_without_headers_under_any_line_end(spark, warehouse):
     content = zipped(
         ("twice.csv", "head\nfirst"),
@@ -34,7 +39,7 @@ def test_members_land_without_headers_under_any_line_end(spark, warehouse):
         ("folder.csv/", ""),
         ("notes.txt", LATIN_1),
     )
-    landed = stage(warehouse, archives(spark, content), landing_folder(warehouse))
+    landed = staged(warehouse, archives(spark, content))
     texts = ["a", "b", "", " c\u2028d"]
     expected = [(1, "in/späte.CSV", *numbered) for numbered in enumerate(texts, 1)]
     assert_rows(landed, [(1, "twice.csv", 1, "last"), *expected])
@@ -45,14 +50,14 @@ def test_members_land_without_headers_under_any_line_end(spark, warehouse):
 def test_lines_keep_their_numbers_across_blocks(spark, warehouse):
     texts = ["é" * (number % 7) for number in range(20_000)] + ["x" * 3 * BLOCK_SIZE, "", "end"]
     content = zipped(("big.csv", "\r\n".join(["head", *texts])))
-    landed = stage(warehouse, archives(spark, content), landing_folder(warehouse))
+    landed = staged(warehouse, archives(spark, content))
     assert_rows(landed.select("line_no", "line_text"), enumerate(texts, 1))
 
 
 def test_broken_archives_are_set_aside_whole(spark, warehouse):
     mixed = zipped(("good.csv", "head\nkept"), ("old.csv", LATIN_1))
     source = archives(spark, DAMAGED, CUT_SHORT, b"<html>Not found</html>", mixed)
-    assert stage(warehouse, source, landing_folder(warehouse)).isEmpty()
+    assert staged(warehouse, source).isEmpty() and not stored_files(warehouse, "landing")
     assert_rows(
         warehouse.read(SET_ASIDE_ARCHIVES).drop("archive_name"),
         [
@@ -67,7 +72,7 @@ def test_broken_archives_are_set_aside_whole(spark, warehouse):
 def test_staging_replaces_what_was_landed(spark, warehouse):
     landing = landing_folder(warehouse)
     for text in ("old", "new"):
-        stage(warehouse, archives(spark, zipped(("a.csv", f"head\n{text}"))), landing)
+        stage(warehouse, archives(spark, zipped(("a.csv", f"head\n{text}"))))
     assert_rows(read_landing(spark, landing).select("line_text"), [("new",)])
 
 

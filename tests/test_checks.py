@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.crosscheck import expected_sql
 from tallyhouse.plans.model.layers import Layers
+from tallyhouse.plans.model.marts import PERFORMANCE_BY_CHANNEL, REVENUE_BY_DATE
 from tallyhouse.plans.model.normalized import ORDERS
 from tallyhouse.plans.quality import queries, report
 from tallyhouse.plans.quality.constraints import audit_keys, offer
@@ -34,14 +35,14 @@ def failing(relations, suite=FULL_SUITE):
 
 def spoiled(rows):
     """The rows twice, once with every value null, and once with every value wrong."""
-    wrong = {"string": "'?'", "bigint": "-1", "double": "-1", "boolean": "true"}
+    wrong = {"string": "'?'", "boolean": "true"}
     special = {
         "order_date": "DATE '2001-01-01'",
         "ship_date": "DATE '2000-01-01'",
         "unit_price": "-2",
         "profit_margin": "101",
     }
-    values = [special.get(name) or wrong[kind] for name, kind in rows.dtypes]
+    values = [special.get(name) or wrong.get(kind, "-1") for name, kind in rows.dtypes]
     nulls = ["NULL"] * len(values)
     return rows.union(rows).union(rows.selectExpr(*values)).union(rows.selectExpr(*nulls))
 
@@ -100,6 +101,17 @@ def test_large_days_at_a_fraction_of_a_cent_still_reconcile(spark, warehouse):
     assert gap.collect() == []
 
 
+def test_two_cents_are_missed_even_where_a_double_cannot_show_them(spark):
+    def mart(model, *rows):
+        return Layers(Warehouse.scratch(spark), sales(spark, *rows)).build([model]).audited(model)
+
+    huge, tiny = sale(1, units_sold=2**58), sale(2, item_type="Pin", units_sold=1, unit_price=0.02)
+    gap = total_gap(
+        mart(PERFORMANCE_BY_CHANNEL, huge), mart(REVENUE_BY_DATE, huge, tiny), "total_revenue"
+    )
+    assert gap.collect() == [(20.0 * 2**58, 20.0 * 2**58)]
+
+
 def test_violations_are_as_many_as_the_report_counts(spark, awkward_dir):
     found = queries.check_violations(spark, awkward_dir)
     counted = f"SELECT relation, check_name, failures FROM ({expected_sql('quality_report')})"

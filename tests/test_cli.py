@@ -50,8 +50,10 @@ def test_run_succeeds_until_a_check_fails(command, answer, downloads, capsys):
 
 
 def test_steps_run_on_their_own(spark, command, answer, downloads, tmp_path, capsys):
-    assert command("stage", source=[downloads / "sales.ZIP"]) == 0
-    for step in (["load", "--resume"], ["load", "--resume"], ["replay"], ["build"]):
+    for _ in range(2):
+        assert command("stage", source=[downloads / "sales.ZIP"]) == 0
+        assert command("load", "--resume") == 0
+    for step in (["replay"], ["build"], ["snapshot"]):
         assert command(*step) == 0
     statement = "SELECT count(*) FROM raw_raw_sales_data WHERE order_date >= :day"
     assert_rows(answer(statement, "--param", "day", "2015-01-03"), [(4,)])
@@ -65,8 +67,12 @@ def test_steps_run_on_their_own(spark, command, answer, downloads, tmp_path, cap
     deliveries(spark, sale(1, load_no=3)).write.parquet(str(tmp_path / "deliveries"))
     assert command("deliver", source=[tmp_path / "deliveries"]) == 0
     assert "Merged loads: [3]" in capsys.readouterr().out
-    latest = answer("SELECT sum(total_revenue) FROM @analytics.daily_revenue WHERE load_no = 3")
-    assert_rows(latest, [(530.0,)])
+    assert command("compact", "--buckets", 3) == 0
+    names = ["analytics.revenue_by_date", "analytics.daily_revenue", "audit.channel_snapshot"]
+    totals = ", ".join(f"(SELECT sum(total_revenue) FROM @{n}) AS {n.split('.')[1]}" for n in names)
+    assert_rows(answer(f"SELECT {totals}"), [(530.0, 530.0, 330.0)])
+    assert command("withdraw", 3) == 0
+    assert_rows(answer(f"SELECT {totals}"), [(330.0, 330.0, 330.0)])
 
 
 def test_follow_loads_each_landing_file_once(command, answer, tmp_path):

@@ -10,6 +10,7 @@ from tests.comparing import assert_matches_sql
 
 # The queries that report on a fixed set of things, and so have rows even without any input.
 ROWS_WITHOUT_INPUT = {
+    "approx_order_counts": 1,
     "build_layers": 11,
     "check_key_constraints": 13,
     "check_violations": 7,

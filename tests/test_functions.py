@@ -5,8 +5,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import PROFIT, REVENUE, total, totals_agree
+from tallyhouse.functions.money import PROFIT, REVENUE, grand_total, total, totals_agree
 from tallyhouse.functions.orders import surrogate_key, utc_date
+from tallyhouse.session import literal_frame
 from tests.samples import deliveries, sale, sales
 
 
@@ -44,14 +45,17 @@ def test_total_skips_nulls_and_is_null_without_values(spark):
     ("left", "right", "agree"),
     [
         (100.0, 100.01, True),
-        (1e10, 1e10 + 0.02, False),
-        (1e18, 1e18 + 128, True),
+        *((size, size + 0.02, False) for size in (1e10, 1e11, 1e13)),
+        (1e18, 1e18 + 128, False),
+        (1e300, 1e300 * (1 + 2**-52), True),
+        (1e300, 1.000001e300, False),
         (1.0, None, True),
     ],
 )
-def test_totals_agree_within_a_cent_or_what_a_double_can_hold(spark, left, right, agree):
-    verdict = totals_agree(F.lit(left), F.lit(right), F.lit(2 * left))
-    assert spark.range(1).select(verdict).first()[0] is agree
+def test_totals_agree_only_within_a_cent(spark, left, right, agree):
+    rows = literal_frame(spark, [(left, right)], {"one": "double", "other": "double"})
+    verdict = totals_agree(grand_total(rows, "one"), grand_total(rows, "other"))
+    assert rows.agg(verdict).first()[0] is agree
 
 
 def test_surrogate_key_is_stable_and_tells_nulls_apart(spark):

@@ -5,7 +5,7 @@ import pytest
 from tallyhouse.crosscheck import expected_sql
 from tallyhouse.plans.incremental.append import append_newer_orders
 from tallyhouse.plans.incremental.backfill import MONTHLY_ORDERS, backfill, store_by_month
-from tallyhouse.plans.incremental.delivering import apply_deliveries
+from tallyhouse.plans.incremental.delivering import LiveLayers
 from tallyhouse.plans.incremental.feed import publish_changes
 from tallyhouse.plans.incremental.gate import LoadGate
 from tallyhouse.plans.incremental.ledger import OrderLedger
@@ -27,6 +27,14 @@ def merged(spark, warehouse):
     return ledger_of
 
 
+@pytest.fixture
+def appended(spark, warehouse):
+    def fact_of(raw, delivered):
+        return append_newer_orders(warehouse, sales(spark, *raw), deliveries(spark, *delivered))
+
+    return fact_of
+
+
 def dates(ledger):
     return ledger.orders().select("order_id", "order_date", "load_no")
 
@@ -40,7 +48,8 @@ def test_loads_applied_one_by_one_equal_a_rebuild(spark, reopen, awkward_dir):
         daily, channels = (MaintainedMart(ledger, mart) for mart in (DAILY_REVENUE, CHANNEL_TOTALS))
         daily.refresh()
         channels.refresh()
-        feed, fact = publish_changes(ledger), append_newer_orders(ledger)
+        feed, so_far = publish_changes(ledger), delivered.where(delivered.load_no <= load_no)
+        fact = append_newer_orders(ledger.warehouse, read_raw(spark, awkward_dir), so_far)
     results = {
         "merge_deliveries": ledger.orders(),
         "order_change_feed": feed,
@@ -70,25 +79,30 @@ def test_load_older_than_the_last_merged_is_refused(spark, merged):
 
 
 def test_repeated_and_out_of_order_deliveries_write_nothing(spark, warehouse, reopen):
+    def apply(delivered):
+        layers = LiveLayers(reopen(), golden(spark))
+        loads = layers.deliver(delivered)
+        layers.update_side_tables()
+        return loads
+
     delivered = deliveries(spark, sale(1, 9), sale(2, 9, load_no=2, units_sold=0))
-    assert apply_deliveries(warehouse, golden(spark), delivered) == [1]
+    assert apply(delivered) == [1]
     applied = stored_files(warehouse)
     with pytest.raises(ValueError, match="too late"):
-        apply_deliveries(reopen(), golden(spark), deliveries(spark, sale(3, load_no=0)))
-    assert apply_deliveries(reopen(), golden(spark), delivered) == []
+        apply(deliveries(spark, sale(3, load_no=0)))
+    assert apply(delivered) == []
     assert stored_files(warehouse) == applied
 
 
-def test_append_skips_late_same_day_and_undated_orders(merged):
-    ledger = merged([sale(1, 4)], [sale(1, 9), sale(2, 3), sale(3, 4), sale(4, None), sale(5, 5)])
-    fact = append_newer_orders(ledger)
+def test_append_skips_late_same_day_and_undated_orders(appended):
+    fact = appended([sale(1, 4)], [sale(1, 9), sale(2, 3), sale(3, 4), sale(4, None), sale(5, 5)])
     assert_rows(fact.select("source_order_id", "load_no"), [(1, None), (5, 1)])
 
 
-def test_append_without_a_latest_date_takes_new_ids(merged):
-    ledger = merged([sale(1, None)], [sale(1, 9), sale(2, 3), sale(None, None), sale(3, load_no=2)])
+def test_append_without_a_latest_date_takes_new_ids(appended):
+    fact = appended([sale(1, None)], [sale(1, 9), sale(2, 3), sale(None, None), sale(3, load_no=2)])
     assert_rows(
-        append_newer_orders(ledger).select("source_order_id", "order_date", "load_no"),
+        fact.select("source_order_id", "order_date", "load_no"),
         [(1, None, None), (2, jan(3), 1), (None, None, 1), (1, jan(9), 2)],
     )
 

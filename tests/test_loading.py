@@ -56,7 +56,20 @@ def test_replay_moves_lines_out_of_quarantine_once(spark, warehouse, stop_before
     assert_rows(loader.replay_quarantine().select("line_no", "unit_price"), [(2, 20.0), (4, 20.0)])
     assert loader.replay_quarantine().isEmpty()
     assert_rows(summary(loader), [(1, 3, 1)])
-    assert_rows(warehouse.read(REJECTED_LINES).select("line_text"), [("bad",)])
+    assert_rows(spark.table(warehouse.catalog_name(REJECTED_LINES)).select("line_text"), [("bad",)])
+
+
+def test_a_staged_batch_is_unseen_under_every_public_name(spark, warehouse):
+    def contents():
+        names = spark.sql(f"SHOW TABLES IN {warehouse.prefix}raw").where("NOT isTemporary").collect()
+        return {name: spark.table(f"{database}.{name}").count() for database, name, _ in names}
+
+    loader = RawLoader(warehouse)
+    loader.load(lines(spark, *FILES))
+    batch_no = loader.stage(lines(spark, *FILES))
+    assert contents() == {"raw_sales_data": 5, "rejected_lines": 3, "finished_files": 4}
+    loader.journal.commit(batch_no)
+    assert contents() == {"raw_sales_data": 10, "rejected_lines": 6, "finished_files": 8}
 
 
 def test_full_run_equals_its_steps_in_sql(spark, small_dir, tmp_path_factory):
@@ -75,3 +88,20 @@ def test_full_run_equals_its_steps_in_sql(spark, small_dir, tmp_path_factory):
         for name, checks in fetch(loaded, expected_sql("quality_report")).groupby("relation")
     ]
     assert_rows(queries.full_refresh_run(spark, small_dir), expected)
+
+
+def test_each_distinct_download_is_stored_by_the_first_run_that_finds_it(spark, medium_dir):
+    staged = queries.stage_archives(spark, medium_dir).toPandas()
+    downloads = fetch(medium_dir, "SELECT * EXCLUDE zip_bytes FROM source_archives")
+    files = staged.merge(downloads).sort_values("line_no")
+    seen, expected = set(), []
+    keys = ["fetched_at", "archive_id", "archive_name", "member_name"]
+    for (fetched_at, archive_id, name, member), own in files.groupby(keys):
+        if (identity := (name, member, *own.line_text)) not in seen:
+            seen.add(identity)
+            run_no = 1 if fetched_at.tz_localize("UTC") < queries.FIRST_RUN_AT else 2
+            expected += [(int(archive_id), member, line_no, run_no) for line_no in own.line_no]
+    stored = queries.ingest_new_downloads(spark, medium_dir)
+    assert len(expected) < len(staged)
+    assert_rows(stored.select("archive_id", "member_name", "line_no", "run_no"), expected)
+    assert stored.where("NOT accepted AND coalesce(order_id, units_sold) IS NOT NULL").isEmpty()

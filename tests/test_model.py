@@ -102,12 +102,16 @@ def test_rebuild_replaces_everything(spark, warehouse):
     assert_rows(rebuilt.row_counts().select("row_count"), [(1,)] * 12)
 
 
-def test_failed_model_fails_the_build_and_bars_the_checks(spark, warehouse):
+def test_failed_build_keeps_the_last_one_and_bars_the_checks(spark, warehouse, reopen):
     earlier = Layers(warehouse, golden(spark)).build()
+    before = {model.name: earlier[model.name].collect() for model in MODELS}
     with pytest.raises(PySparkException, match="EXCEED_LIMIT_LENGTH"):
         Layers(warehouse, sales(spark, sale(1, country="x" * 256))).build()
     with pytest.raises(RuntimeError, match="no finished build"):
         check_layers(earlier)
+    later = Layers(reopen(), golden(spark))
+    for name, rows in before.items():
+        assert_rows(later[name], rows)
 
 
 def test_export_is_split_by_year_and_replaces_the_last(spark, tmp_path, setting):

@@ -16,7 +16,7 @@ from tallyhouse.operators.quantiles import count_rows, exact_percentiles
 from tallyhouse.operators.ranking import number_rows, running_total
 from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.operators.similarity import edit_distance_join
-from tallyhouse.operators.splitting import split_by_range
+from tallyhouse.operators.splitting import distinct_values, split_by_range
 from tallyhouse.session import literal_frame
 from tests.comparing import assert_rows
 
@@ -146,6 +146,12 @@ def test_split_keeps_every_row_once_and_in_order(spark, values):
     assert [value for part in parts for (value,) in part] == sorted(values)
 
 
+@pytest.mark.parametrize("count", [0, 6, 7])
+def test_distinct_values_are_paged_through_to_the_last(spark, count):
+    rows = literal_frame(spark, [[n] for n in [*range(count), None] * 2], {"value": "bigint"})
+    assert list(distinct_values(rows, "value", page_size=3)) == list(range(count))
+
+
 def test_tables_are_compared_as_sets_with_equal_nulls(spark):
     old = literal_frame(spark, [(None, 1), (None, 1), ("gone", 2), ("gone", 2)], KEYED)
     new = literal_frame(spark, [(None, 1), ("new", None)], KEYED)

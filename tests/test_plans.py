@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import QUERIES
@@ -10,6 +11,8 @@ from tallyhouse.plans.incremental.ledger import OrderLedger
 from tallyhouse.plans.ingest.parsing import parse_lines
 from tallyhouse.plans.model.layers import scratch_layers
 from tallyhouse.plans.model.marts import MARTS
+from tallyhouse.plans.quality.report import check_layers
+from tallyhouse.plans.quality.suites import ORDERS_SUITE, RAW_SUITE
 from tallyhouse.sources.datasets import read_deliveries, read_input, read_raw
 from tallyhouse.sources.journal import Journal
 from tests.samples import jan
@@ -28,9 +31,24 @@ def plan(capsys, setting):
     return explained
 
 
+@pytest.fixture
+def plans_run(spark, plan, monkeypatch):
+    """The plans of all frames that are stored as Parquet or asked for their first row."""
+    frames, frame_type = [], type(spark.range(0))
+    write, first = DataFrameWriter.parquet, frame_type.first
+
+    def noted_write(writer, path):
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    monkeypatch.setattr(frame_type, "first", lambda rows: frames.append(rows) or first(rows))
+    return lambda: "".join(plan(rows.select("*")) for rows in frames)
+
+
 @pytest.mark.parametrize(
     "name",
-    ["check_ship_after_order", "check_table_equality", "filter_sales", "top_items_per_country"],
+    ["check_ship_after_order", "check_table_equality", "top_items_per_country"],
 )
 def test_hot_order_id_is_reduced_before_the_shuffle(spark, small_dir, plan, name):
     found = plan(QUERIES[name](spark, small_dir))
@@ -57,7 +75,7 @@ def test_joins_have_keys_and_force_no_broadcast(spark, small_dir, plan, name):
 def test_marts_aggregate_the_fact_before_joining_it(spark, small_dir, plan):
     layers = scratch_layers(spark, small_dir)
     for mart in MARTS:
-        above_scan, scan = re.split(r"FileScan parquet \S+\.orders", plan(layers[mart.name]))
+        above_scan, scan = re.split(r"FileScan parquet \S+_orders_copy_\d", plan(layers[mart.name]))
         assert "partial_sum" in above_scan.rpartition("Exchange")[2]
         assert not scan.startswith("[id#")
 
@@ -67,9 +85,11 @@ def test_ledger_is_read_without_a_shuffle_and_filtered_in_the_scan(
 ):
     ledger = OrderLedger(warehouse)
     ledger.start(read_raw(spark, small_dir))
-    found = plan(ledger.orders(where=F.col("order_date") > jan(1)))
+    found = plan(ledger.orders().where(F.col("order_date") > jan(1)))
     assert "Exchange" not in found
     assert "GreaterThan(order_date,2015-01-01)" in found
+    ledger.merge(read_deliveries(spark, small_dir))
+    assert "Exchange" not in plan(ledger.orders())
 
 
 def test_merge_shuffles_the_load_but_not_the_ledger(spark, small_dir, warehouse, plan, monkeypatch):
@@ -85,3 +105,22 @@ def test_merge_shuffles_the_load_but_not_the_ledger(spark, small_dir, warehouse,
 def test_parsing_needs_neither_python_nor_a_shuffle(spark, small_dir, plan):
     found = plan(parse_lines(read_input(spark, small_dir, "landing_lines")))
     assert not re.search("Python|Arrow|Exchange", found)
+
+
+def test_checks_share_their_scans_of_the_fact_and_the_clean_table(spark, small_dir, plans_run):
+    check_layers(scratch_layers(spark, small_dir), suite={**RAW_SUITE, **ORDERS_SUITE})
+    scanned = re.findall(r"FileScan parquet \S+_(orders|clean)_copy", plans_run())
+    assert sorted(scanned) == ["clean", "orders", "orders", "orders"]
+
+
+def test_key_audit_scans_the_fact_twice(spark, small_dir, plan, plans_run):
+    result = QUERIES["check_key_constraints"](spark, small_dir)
+    assert len(re.findall(r"FileScan parquet \S+_orders_copy", plan(result) + plans_run())) == 2
+
+
+def test_drill_down_finds_its_items_in_the_scan_and_deduplicates_once(
+    spark, small_dir, plan, plans_run
+):
+    found = plan(QUERIES["filter_sales"](spark, small_dir)) + plans_run()
+    assert "PushedFilters: [In(item_type" in found
+    assert len(re.findall("WindowGroupLimit.*Partial", found)) == 1

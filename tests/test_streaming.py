@@ -5,7 +5,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse.crosscheck import expected_sql
+from tallyhouse.schema import DELIVERY, ddl
 from tallyhouse.sources.datasets import read_input
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.streaming.loading import Enrichment, LandingLoad
 from tallyhouse.streaming.monitoring import ConflictAlerts, QualityWindows
 from tallyhouse.streaming.orders import DailyTotals, EarliestRows
@@ -24,6 +27,20 @@ JOBS = {
 }
 
 
+@pytest.fixture
+def feed(spark, tmp_path):
+    """Give a job some batches of rows, stopping and restarting it after each."""
+
+    def run(job, *batches):
+        for rows in batches:
+            deliveries(spark, *rows).coalesce(1).write.mode("append").parquet(str(tmp_path))
+            source = spark.readStream.schema(ddl(DELIVERY)).parquet(str(tmp_path))
+            job.start(source).awaitTermination()
+        return job.result()
+
+    return run
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_stream_survives_stops_before_and_after_a_commit(
     spark, reopen, awkward_dir, tmp_path, stop_before_commit, monkeypatch, name
@@ -55,12 +72,12 @@ def test_stream_survives_stops_before_and_after_a_commit(
     assert_matches_sql(job.result(), expected_sql(name), awkward_dir)
 
 
-def test_late_earlier_version_takes_an_order_off_its_day(spark, warehouse):
-    rows = deliveries(spark, sale(1, 9), sale(1, 3, load_no=2), sale(1, 5, load_no=2))
-    assert_rows(DailyTotals(warehouse).replay(rows, by="load_no"), [(jan(3), 1, 200.0, 80.0)])
+def test_late_earlier_version_takes_an_order_off_its_day(warehouse, feed):
+    totals = feed(DailyTotals(warehouse, compact_every=0), [sale(1, 9)], [sale(1, 3), sale(1, 5)])
+    assert_rows(totals, [(jan(3), 1, 200.0, 80.0)])
 
 
-def test_late_row_joins_two_bursts_exactly_a_day_apart(spark, warehouse):
+def test_late_row_joins_two_bursts_exactly_a_day_apart(spark, warehouse, feed):
     def arrival(hours, units, load_no):
         loaded_at = datetime(2024, 1, 1, tzinfo=UTC) + timedelta(hours=hours)
         return sale(1, units_sold=units, loaded_at=loaded_at, load_no=load_no)
@@ -68,12 +85,31 @@ def test_late_row_joins_two_bursts_exactly_a_day_apart(spark, warehouse):
     on_time = [arrival(0, 1, 1), arrival(1, 2, 1), arrival(49, 2, 1), arrival(50, 3, 1)]
     late = [arrival(25, 1, 2)] * 3 + [arrival(74.001, 4, 2)]
     job = ConflictAlerts(warehouse)
-    alerts = job.replay(deliveries(spark, *on_time, *late), by="load_no")
+    scratch = Folder(spark.sparkContext, scratch_folder(spark, "any").rpartition("/")[0])
+    folders_before = scratch.names()
+    alerts = feed(job, on_time, late)
+    assert scratch.names() == folders_before
     hours = F.timestamp_diff("HOUR", "first_loaded_at", "last_loaded_at")
     assert job.journal.committed() == [0, 1]
     assert_rows(alerts.select(hours, "row_count", "version_count"), [(50, 7, 3)])
 
 
-def test_resend_with_a_negative_zero_is_a_resend(spark, warehouse):
-    rows = deliveries(spark, sale(1, unit_cost=0.0), sale(1, unit_cost=-0.0))
-    assert Enrichment(warehouse, rows, rows).replay(rows, by="load_no").count() == 1
+def test_resend_with_a_negative_zero_is_a_resend(spark, warehouse, feed):
+    rows = [sale(1, unit_cost=0.0), sale(1, unit_cost=-0.0)]
+    lookup = deliveries(spark, *rows)
+    assert feed(Enrichment(warehouse, lookup, lookup), rows).count() == 1
+
+
+def test_a_table_of_one_load_in_one_file_gives_several_batches(spark, warehouse, tmp_path):
+    path, job = str(tmp_path / "table"), EarliestRows(warehouse)
+    deliveries(spark, *map(sale, range(30))).coalesce(1).write.parquet(path)
+    assert job.replay(path, DELIVERY).count() == 30
+    assert job.journal.committed() == [0, 1, 2]
+
+
+def test_another_checkpoint_is_refused_instead_of_discarding_rows(warehouse, feed, monkeypatch):
+    job, path = EarliestRows(warehouse), warehouse.path
+    feed(job, [sale(1)])
+    monkeypatch.setattr(warehouse, "path", lambda *parts: path(*parts).replace("_streams", "_reset"))
+    with pytest.raises(StreamingQueryException, match="not the one that fed"):
+        feed(job, [sale(2)])

@@ -12,7 +12,7 @@ from tests.comparing import assert_rows, stored_files
 LAYOUT = {"name": "string", "step": "bigint"}
 PLAIN = Table("layer", "plain", LAYOUT)
 STEPPED = Table("layer", "stepped", LAYOUT, partition_by="step")
-BUCKETED = Table("layer", "bucketed", LAYOUT, partition_by="step", bucket_by="name")
+BUCKETED = Table("layer", "bucketed", LAYOUT, partition_by="step", bucket_by="name", buckets=8)
 
 
 @pytest.fixture
@@ -20,13 +20,13 @@ def rows(spark):
     return lambda *values: literal_frame(spark, values, LAYOUT)
 
 
-def test_view_shows_the_rebuilt_table(warehouse, rows):
+def test_view_shows_the_rebuilt_table(spark, warehouse, rows):
     names = View("other", "names", "SELECT name FROM {plain}", (PLAIN,))
     warehouse.overwrite(PLAIN, rows(("old", 1)))
     warehouse.publish(names)
-    assert_rows(warehouse.read(names), [("old",)])
+    assert_rows(spark.table(warehouse.catalog_name(names)), [("old",)])
     warehouse.overwrite(PLAIN, rows(("new", 1)).select("step", "name"))
-    assert_rows(warehouse.read(names), [("new",)])
+    assert_rows(spark.table(warehouse.catalog_name(names)), [("new",)])
 
 
 def test_rows_of_another_layout_are_refused(warehouse, rows):
