@@ -87,7 +87,8 @@ class Alphabet:
 
         bounds = np.concatenate([[0], np.cumsum(ends - starts)])
         spelled = binary_array(self._lower.take(points[scripts != 0]), bounds).dictionary_encode()
-        letters = np.frombuffer(_WORD_END.join([*spelled.dictionary.tolist(), b""]), np.uint32)
+        distinct = spelled.dictionary.to_numpy(zero_copy_only=False)
+        letters = np.frombuffer(_WORD_END.join([*distinct, b""]), np.uint32)
 
         text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         text_bounds = starts.searchsorted(text_starts)
