@@ -3,6 +3,9 @@
 A text is cut into chunks that overlap so far that every run of ``WIDTH`` bytes lies in one. Each
 learned filter is max-pooled over a chunk, and a hidden layer describes the chunk by the pooled
 values. The mean and the maximum of those descriptions over all chunks decide.
+
+Filters can't compare bytes with each other, so a byte that only continues a copy of the text just
+before it is read as one and the same echo symbol. Repetition then looks alike whatever is repeated.
 """
 
 from collections.abc import Sequence
@@ -16,20 +19,23 @@ STRIDE = 256
 FILTERS = 32
 HIDDEN = 16
 
-# The symbol, after the 256 bytes, that stands before and after a text.
-_OUTSIDE = 256
+# Beside the 256 bytes, there are symbols for what stands around a text and for an echo, which is
+# the last of four bytes that also occur at most ``_ECHO_REACH`` bytes earlier.
+_OUTSIDE, _ECHO = 256, 257
+_ECHO_REACH = 32
 _CHUNKS_PER_STEP = 8
 
-_DOCS_PER_UPDATE = 32
-_CHUNKS_PER_DOC = 6
+_DOCS_PER_LABEL = 16
+_CHUNKS_PER_DOC = 4
 _LEARNING_RATE = 0.01
-_WEIGHT_DECAY = 0.02
+_WEIGHT_DECAY = 0.001
 
 
 def byte_chunks(content: bytes) -> np.ndarray:
     """The overlapping chunks of a text, one per row. The last is moved back so that it is full."""
     symbols = np.full(max(len(content) + 2, STRIDE + WIDTH - 1), _OUTSIDE, np.uint16)
     symbols[1 : len(content) + 1] = np.frombuffer(content, np.uint8)
+    symbols[4 + _echoes(content)] = _ECHO
     windows = sliding_window_view(symbols, STRIDE + WIDTH - 1)
     return windows[[*range(0, len(windows) - 1, STRIDE), -1]]
 
@@ -47,7 +53,7 @@ class ByteConvNet(NamedTuple):
     def untrained(cls, random: np.random.Generator) -> Self:
         """Random filters under an output layer that answers one half to everything."""
         weights = (
-            random.normal(0, 0.1, (WIDTH, _OUTSIDE + 1, FILTERS)),
+            random.normal(0, 0.02, (WIDTH, _ECHO + 1, FILTERS)),
             random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN)),
             np.zeros(HIDDEN),
             np.zeros((2, HIDDEN)),
@@ -57,20 +63,25 @@ class ByteConvNet(NamedTuple):
 
     @classmethod
     def fit(cls, texts: Sequence[bytes], labels: Sequence[int], updates: int, seed: int) -> Self:
-        """Minimise the log loss with Adam. An update sees a few random chunks of each text."""
+        """Minimise the log loss with Adam.
+
+        An update sees a few random chunks of some texts, drawn so that both labels are as likely.
+        """
         random = np.random.default_rng(seed)
         net, chunked = cls.untrained(random), [byte_chunks(text) for text in texts]
         means, squares = ([np.zeros_like(layer) for layer in net] for _ in range(2))
+        classes = [np.flatnonzero(np.equal(labels, label)) for label in sorted(set(labels))]
         for step in range(1, updates + 1 if texts else 0):
-            picked = random.integers(len(texts), size=_DOCS_PER_UPDATE)
+            picked = np.concatenate([random.choice(own, _DOCS_PER_LABEL) for own in classes])
             views = [random.permutation(chunked[doc])[:_CHUNKS_PER_DOC] for doc in picked]
             gradients = net.gradients(views, [labels[doc] for doc in picked])
             rate = _LEARNING_RATE * min(1, 2 * (1 - step / updates))
             for layer, gradient, mean, square in zip(net, gradients, means, squares, strict=True):
+                gradient += _WEIGHT_DECAY * layer
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
                 scale = np.sqrt(square / (1 - 0.99**step)) + 1e-6
-                layer -= rate * (mean / (1 - 0.9**step) / scale + _WEIGHT_DECAY * layer)
+                layer -= rate * mean / (1 - 0.9**step) / scale
         return net
 
     def probability(self, content: bytes) -> float:
@@ -117,6 +128,17 @@ class ByteConvNet(NamedTuple):
         return float(0.5 + 0.5 * np.tanh(logit / 2))
 
 
+def _echoes(content: bytes) -> np.ndarray:
+    """Where four bytes begin that also begin shortly before."""
+    count = len(content) - 3
+    if count < 1:
+        return np.empty(0, np.intp)
+    padded = b"\xff" * _ECHO_REACH + content
+    fours = np.ndarray(_ECHO_REACH + count, np.uint32, padded, strides=(1,)).copy()
+    shifted = sliding_window_view(fours, count)
+    return np.flatnonzero((shifted[:-1] == shifted[-1]).any(axis=0))
+
+
 def _summary(described: np.ndarray) -> np.ndarray:
     return np.stack([described.mean(axis=0), described.max(axis=0)])
 

@@ -16,7 +16,7 @@ def train_quality_model(
     *,
     sample_rows: int = 8192,
     sample_bytes: int = 64 << 20,
-    updates: int = 600,
+    updates: int = 400,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",

@@ -28,6 +28,11 @@ def test_every_run_of_bytes_lies_in_a_chunk(length):
     assert all(any(content[n : n + WIDTH] in chunk for chunk in chunks) for n in range(length + 1))
 
 
+def test_repetition_looks_alike_whatever_is_repeated():
+    first, second = (byte_chunks(word * 200)[1] for word in (b"spam ", b"lorem ipsum "))
+    assert len({*first, *second}) == 1
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     shapes = [layer.shape for layer in ByteConvNet.untrained(random)]
@@ -47,7 +52,8 @@ def test_unseen_documents_are_told_apart(spark, model):
 
 def test_odd_rows_are_scored_on_their_whole_text(spark, model):
     long = prose(1, 100_000)
-    rows = [(1, None), (2, ""), (None, "é"), (3, "é"), (3, "é"), (4, long), (5, long + spam(2, 900))]
+    rows = [(1, None), (2, ""), (None, "é"), (3, "é"), (3, "é")]
+    rows += [(4, long), (5, long + spam(2, 900))]
     found = score_quality(documents(spark, rows), model).collect()
     scores = dict(found)
     assert len(found) == len(rows) and all(0 <= score <= 1 for score in scores.values())
