@@ -21,7 +21,7 @@ from tallyhouse.plans.incremental.maintenance import (
 from tallyhouse.plans.model.cleaning import with_deliveries
 from tallyhouse.plans.model.layers import CLEAN, FINISHED, MODELS, STARTED, Layers
 from tallyhouse.plans.model.normalized import DIMENSIONS, FACT_COLUMNS, ORDERS
-from tallyhouse.sources.journal import Journal
+from tallyhouse.sources.journal import Journal, steps_sql
 from tallyhouse.sources.warehouse import STORAGE, Table, View, Warehouse
 
 _DELIVERED = "delivered"
@@ -138,8 +138,9 @@ class LiveLayers(Layers):
             super()._publish_tables()
             return
         # After a stop the ledger can be ahead of the dimensions, which decide what is shown.
-        orders = f"({self.ledger.orders_sql(self._dimensions.journal.committed()[-1])})"
-        dimensions = self.warehouse.catalog_name(self._dimensions.view)
+        step = self._dimensions.journal.committed()[-1]
+        orders = f"({self.ledger.orders_sql(step)})"
+        dimensions = steps_sql(self.warehouse, self._dimensions.versions, [step])
         shown = {View.of(CLEAN, CLEAN.layout): orders, View.of(ORDERS, FACT_COLUMNS): orders}
         for table in DIMENSIONS:
             shown[View.of(table, table.layout)] = f"{dimensions} WHERE dimension = '{table.name}'"

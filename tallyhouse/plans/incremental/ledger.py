@@ -46,11 +46,13 @@ class OrderLedger:
     sorted by order id, so neither merging a load nor reading the orders shuffles what is already
     stored. An order has at most two entries per step, however many rows carried its id.
 
-    A bucket is read by one task. ``buckets`` sets their number for a new ledger and for ``compact``;
-    by default it follows the number of rows, with at least one bucket per core.
+    A bucket is read by one task. ``buckets`` sets their number for a new ledger and for
+    ``compact``; by default it follows the number of rows, with at least one bucket per core.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = "order_ledger", buckets: int | None = None):
+    def __init__(
+        self, warehouse: Warehouse, name: str = "order_ledger", buckets: int | None = None
+    ):
         self.warehouse, self.name, self.buckets = warehouse, name, buckets
         self.journal = Journal(warehouse, name)
         self._bases = Journal(warehouse, f"{name}_base")
@@ -165,20 +167,24 @@ class OrderLedger:
         step = F.array_position(F.lit(loads), F.col("load_no")) + min(steps) - 1
         offered = arrived.select(*_ORDER, step.alias("step"))
         offers = first_per_group(offered, ["order_id", "step"], precedence())
-        known = self._orders_among(arrived).withColumn("step", F.lit(-1))
+        table = self._table_for(arrived, min(steps))
+        known = self._orders_among(arrived, table.buckets).withColumn("step", F.lit(-1))
         events = F.array(
             F.struct(F.lit(1).alias("sign"), F.col("step")),
             F.struct(F.lit(-1).alias("sign"), F.col("beaten_in").alias("step")),
         )
         entries = standing_periods(offers.unionByName(known)).select(*_ORDER, F.inline(events))
-        table = self._table_for(arrived, min(steps))
         self.journal.stage_many(table, list(steps), entries.where(F.col("step") >= min(steps)))
         for number, load_no in steps.items():
             self.journal.commit(number, label=f"{_LOAD}_{load_no}")
 
-    def _orders_among(self, arrived: DataFrame) -> DataFrame:
-        """The current rows of the arriving ids. A null-safe join would not use the buckets."""
-        entries, ids = self.entries(), arrived.select("order_id").distinct()
+    def _orders_among(self, arrived: DataFrame, buckets: int) -> DataFrame:
+        """The current rows of the arriving ids.
+
+        The buckets are used only by a plain join with ids that are dealt out in the same way.
+        """
+        entries = self.entries()
+        ids = arrived.select("order_id").distinct().repartition(buckets, "order_id")
         known = entries.join(ids, "order_id", "left_semi").unionByName(
             entries.where(F.isnull("order_id"))
         )

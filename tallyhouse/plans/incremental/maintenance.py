@@ -70,18 +70,18 @@ class MaintainedMart:
         layer, name = definition.layer, definition.name
         tally = {**definition.cell, **_NET_VOLUMES, "step": "bigint", "slot": "int"}
         self._tallies = Table(layer, f"{name}_tally", tally, partition_by="slot")
-        self._versions = table_by_step(layer, name, {"load_no": "int", **definition.layout})
-        self.view = View.of(self._versions, definition.layout)
-        history = View(layer, f"{name}_history", View.of(self._versions).query, self.view.sources)
-        self.journal = Journal(ledger.warehouse, name, {self.view: last_step, history: all_steps})
+        self.versions = table_by_step(layer, name, {"load_no": "int", **definition.layout})
+        self._view = View.of(self.versions, definition.layout)
+        history = View(layer, f"{name}_history", View.of(self.versions).query, self._view.sources)
+        self.journal = Journal(ledger.warehouse, name, {self._view: last_step, history: all_steps})
 
     def current(self) -> DataFrame:
         """The mart as of the last step applied."""
-        return self.journal.read(self.view)
+        return self.journal.read(self._view)
 
     def history(self) -> DataFrame:
         """The mart as it stood after each load. Later loads never change an earlier version."""
-        return self.journal.read(self._versions).dropna(subset="load_no").drop("step")
+        return self.journal.read(self.versions).dropna(subset="load_no").drop("step")
 
     def refresh(self) -> None:
         """Apply, in order, the steps that the ledger has and the mart lacks."""
@@ -96,7 +96,7 @@ class MaintainedMart:
             )
             versions = self.definition.summarize(volumes)
             numbered = versions.withColumn("load_no", self.ledger.load_of(steps))
-            self.journal.stage_many(self._versions, steps, numbered)
+            self.journal.stage_many(self.versions, steps, numbered)
             self.journal.commit(*steps)
 
     def _carry_forward(self, before: Sequence[int], changes: DataFrame, step: int) -> None:

@@ -105,8 +105,8 @@ class RawLoader:
 
         Each line is parsed and written once, into the accepted or the rejected part of the batch.
         """
-        batch_no, parsed = self.journal.next_number(), parse_lines(_with_source(lines), self.dialect)
-        accepted = F.isnull("reason")
+        batch_no, accepted = self.journal.next_number(), F.isnull("reason")
+        parsed = parse_lines(_with_source(lines), self.dialect)
         verdict = {"accepted": accepted, "line_text": F.when(~accepted, F.col("line_text"))}
         values = {name: F.when(accepted, F.col(name)) for name in SALES}
         self.journal.stage(PARSED_LINES, batch_no, parsed.withColumns(verdict | values))

@@ -36,7 +36,8 @@ def market_segments(orders: DataFrame, segments: int = 5) -> DataFrame:
         if not moving and not empty:
             distance = F.sqrt(F.greatest(own, F.lit(0.0)))
             return measured.select(*assigned.columns, distance.alias("distance"))
-        segment = F.when(moves, F.array_position("squares", nearest) - 1).otherwise(F.col("segment"))
+        nearest_segment = F.array_position("squares", nearest) - 1
+        segment = F.when(moves, nearest_segment).otherwise(F.col("segment"))
         if empty:
             segment = F.when(F.col("country") == worst, empty[0]).otherwise(segment)
         assigned = measured.select("country", "order_count", segment.cast("int").alias("segment"))

@@ -86,7 +86,7 @@ def enforce_key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_channel_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel mart against its stored snapshot, rebuilt without and then with the deliveries."""
+    """The channel mart against its stored snapshot, rebuilt without and with the deliveries."""
     first, mart = scratch_layers(spark, data_dir), PERFORMANCE_BY_CHANNEL.name
     snapshot = store_snapshot(first)
 

@@ -52,4 +52,5 @@ def _same(name: str, kind: str) -> Column:
     new, old = F.col(f"new.{name}"), F.col(f"old.{name}")
     if kind != "double":
         return new.eqNullSafe(old)
-    return new.eqNullSafe(old) | (F.abs(new - old) <= _ABSOLUTE_NOISE + F.abs(old) * _RELATIVE_NOISE)
+    noise = _ABSOLUTE_NOISE + F.abs(old) * _RELATIVE_NOISE
+    return new.eqNullSafe(old) | (F.abs(new - old) <= noise)

@@ -49,7 +49,7 @@ class Drafts:
         self._targets: dict[str, str] = {}
 
     def write(self, blocks: Iterable[bytes], member_name: str, name: str, part_no: int) -> Part:
-        """Draft one part of a source. The first has the name itself, later ones add their number."""
+        """Draft one part of a source. All but the first add their number to its name."""
         file_name = f"{name}.{part_no}" if part_no else name
         draft = f"{self._folder}/.{uuid.uuid4().hex}"
         digest, line_count, byte_count = hashlib.sha256(), 0, 0
@@ -59,7 +59,8 @@ class Drafts:
                 digest.update(block)
                 line_count += block.count(b"\n")
                 byte_count += output.write(block)
-        return Part(member_name, None, part_no, file_name, line_count, byte_count, digest.hexdigest())
+        sizes = line_count, byte_count
+        return Part(member_name, None, part_no, file_name, *sizes, digest.hexdigest())
 
     def publish(self) -> None:
         """Give each draft its name, in place of any earlier file of that name."""

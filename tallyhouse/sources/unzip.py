@@ -11,6 +11,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -74,10 +75,10 @@ def land_archive(landing: str, part_bytes: int, source: dict) -> list[Part]:
     drafts, parts, faults = Drafts(landing), [], []
     for entry in _data_files(archive):
         name = _landed_name(source["archive_id"], entry.filename)
-        blocks = _blocks_by_part(archive, entry, part_bytes)
+        next_block = partial(next, _blocks_by_part(archive, entry, part_bytes))
         try:
             for part_no in count():
-                parts.append(drafts.write(iter(blocks.__next__, None), entry.filename, name, part_no))
+                parts.append(drafts.write(iter(next_block, None), entry.filename, name, part_no))
                 if parts[-1].byte_count < part_bytes:
                     break
         except _BadMember:

@@ -3,7 +3,6 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import PROFIT, REVENUE, grand_total, total, totals_agree
 from tallyhouse.functions.orders import surrogate_key, utc_date

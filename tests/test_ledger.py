@@ -97,7 +97,7 @@ def test_all_relations_count_deliveries_as_a_fresh_build_does(spark, warehouse,
 
 def test_loads_builds_and_deliveries_lose_nothing_of_each_other(spark, warehouse):
     def ids(layers):
-        return sorted(order_id for (order_id,) in layers["orders"].select("source_order_id").collect())
+        return sorted(order.source_order_id for order in layers["orders"].collect())
 
     LiveLayers(warehouse, sales(spark, sale(1))).deliver(deliveries(spark, sale(2)))
     layers = LiveLayers(warehouse, sales(spark, sale(1), sale(3))).build()

@@ -61,8 +61,8 @@ def test_replay_moves_lines_out_of_quarantine_once(spark, warehouse, stop_before
 
 def test_a_staged_batch_is_unseen_under_every_public_name(spark, warehouse):
     def contents():
-        names = spark.sql(f"SHOW TABLES IN {warehouse.prefix}raw").where("NOT isTemporary").collect()
-        return {name: spark.table(f"{database}.{name}").count() for database, name, _ in names}
+        names = spark.sql(f"SHOW TABLES IN {warehouse.prefix}raw").where("NOT isTemporary")
+        return {name: spark.table(f"{layer}.{name}").count() for layer, name, _ in names.collect()}
 
     loader = RawLoader(warehouse)
     loader.load(lines(spark, *FILES))

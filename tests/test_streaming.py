@@ -110,6 +110,6 @@ def test_a_table_of_one_load_in_one_file_gives_several_batches(spark, warehouse,
 def test_another_checkpoint_is_refused_instead_of_discarding_rows(warehouse, feed, monkeypatch):
     job, path = EarliestRows(warehouse), warehouse.path
     feed(job, [sale(1)])
-    monkeypatch.setattr(warehouse, "path", lambda *parts: path(*parts).replace("_streams", "_reset"))
+    monkeypatch.setattr(warehouse, "path", lambda *parts: path(*parts).replace("_streams", "_new"))
     with pytest.raises(StreamingQueryException, match="not the one that fed"):
         feed(job, [sale(2)])
