@@ -52,8 +52,9 @@ def exact_duplicates(
     compared = _compare_neighbours(rows, F.col("content"), F.col("doc_id"), keep)
     so_far = Window.partitionBy("range_no").orderBy("position")
     run = Window.partitionBy("range_no", "run_start")
+    still_needed = F.when(F.col("leads") & F.col("straddles"), F.col("content"))
     runs = store(
-        compared.withColumn("content", F.when(F.col("leads") & F.col("straddles"), F.col("content")))
+        compared.withColumn("content", still_needed)
         .withColumn("run_start", F.max(F.when(F.col("leads"), F.col("position"))).over(so_far))
         .withColumn("run_id", F.max(F.when(F.col("leads"), F.col("doc_id"))).over(run))
         .withColumn("run_size", F.count("*").over(run))

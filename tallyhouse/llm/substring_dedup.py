@@ -109,7 +109,7 @@ class _Windows(NamedTuple):
 def _hash_windows(window: int, chunk_bytes: int, bits: int, rows: Rows) -> Rows:
     for chunk in chunks(rows, chunk_bytes):
         hashed = ((window_hashes(content.split(), window), doc_id) for doc_id, content in chunk)
-        windows = _Windows.joined([(found, np.full(len(found), doc_id)) for found, doc_id in hashed])
+        windows = _Windows.joined([(own, np.full(len(own), doc_id)) for own, doc_id in hashed])
         yield from _pack(*windows.settle(), bits)
 
 

@@ -10,7 +10,8 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import CLASHING, documents, prose
 
 LONG = prose(0, 200_000)
-SKEWED = [(n, "the same" if n % 3 == 0 else "a shared beginning " * 5 + str(n % 170)) for n in range(600)]
+BEGINNING = "a shared beginning " * 5
+SKEWED = [(n, "the same" if n % 3 == 0 else f"{BEGINNING}{n % 170}") for n in range(600)]
 
 
 def sha(text):

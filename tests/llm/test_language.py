@@ -29,7 +29,8 @@ def test_viterbi_finds_the_best_of_all_labellings(seed):
         switches = sum(a != b for a, b in pairwise(labels))
         return priors[labels[0]] + sum(scores[n, x] for n, x in enumerate(labels, first)) - switches
 
-    for (first, end), runs in zip(pairwise(bounds), viterbi(scores, bounds, priors, 1), strict=True):
+    labellings = viterbi(scores, bounds, priors, penalty=1)
+    for (first, end), runs in zip(pairwise(bounds), labellings, strict=True):
         found = [label for start, stop, label in runs for _ in range(start, stop)]
         assert len(found) == end - first
         if found:
@@ -53,7 +54,8 @@ def test_odd_rows(spark, model):
     assert_rows(
         found.selectExpr("doc_id", "lang_pred", "score > 0 AND score <= 1", "size(spans)"),
         [(n, "und", False, 0) for n in (1, 2, 3)]
-        + [(None, "de", True, 1), *[(4, "ru", True, 1)] * 2, (5, "en", True, 2), (6, "en", True, 1)],
+        + [(None, "de", True, 1), *[(4, "ru", True, 1)] * 2]
+        + [(5, "en", True, 2), (6, "en", True, 1)],
     )
 
 

@@ -60,7 +60,8 @@ def test_groups_larger_than_a_block_match_brute_force(spark):
     texts += ["É a b", "é a b", base, base]
     draw.shuffle(texts)
     rows = list(enumerate(texts, -5))
-    found = near_duplicates(documents(spark, rows), words_per_shingle=3, threshold=0.85, block_size=6)
+    docs = documents(spark, rows)
+    found = near_duplicates(docs, words_per_shingle=3, threshold=0.85, block_size=6)
     assert_rows(found, brute_force(rows, 3, Fraction(85, 100)))
 
 

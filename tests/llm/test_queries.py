@@ -1,3 +1,7 @@
+from collections import Counter
+from html.parser import HTMLParser
+from urllib.parse import urlsplit
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +10,7 @@ import corpus_pipeline
 from tallyhouse.crosscheck import expected_sql
 from tallyhouse.llm import queries
 from tallyhouse.llm.frames import store
+from tallyhouse.llm.html_text import INLINE_TAGS
 from tallyhouse.llm.tables import SCHEMAS, read_table
 from tallyhouse.sources.datasets import input_path
 from tests.comparing import assert_rows
@@ -19,6 +24,25 @@ STATED_IN_SQL = [
 ]
 
 
+class VisibleLines(HTMLParser):
+    """The lines of a page according to Python's own parser."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.text = ""
+        self.feed(html)
+        self.lines = [line.strip(" \t\r") for line in self.text.split("\n") if line.strip(" \t\r")]
+
+    def handle_starttag(self, tag, attrs):
+        self.handle_endtag(tag)
+
+    def handle_endtag(self, tag):
+        self.text += "" if tag in INLINE_TAGS else "\n"
+
+    def handle_data(self, data):
+        self.text += "" if self.cdata_elem in ("script", "style") else data
+
+
 def share(rows, condition):
     return rows.agg(F.avg(F.expr(condition).cast("int"))).first()[0]
 
@@ -46,10 +70,21 @@ def test_quality_of_held_out_documents(spark, medium_dir):
     assert share(labelled.where("quality = 0"), "predicted = 0") > 0.8
 
 
-def test_site_footers_go_and_articles_stay(spark, large_dir):
-    pages = store(queries.pages_without_boilerplate(spark, large_dir))
-    assert share(pages, "contains(kept_text, concat('© ', host))") < 0.01
-    assert share(pages, "n_removed < n_lines") == 1
+def test_boilerplate_of_whole_sites_matches_brute_force(spark, large_dir):
+    pages = [
+        (page_id, urlsplit(url).hostname, VisibleLines(html).lines)
+        for page_id, url, html in read_table(spark, large_dir, "pages").collect()
+    ]
+    totals = Counter(host for _, host, _ in pages)
+    counts = Counter((host, line) for _, host, lines in pages for line in set(lines))
+    common = {key for key, count in counts.items() if count > max(2, totals[key[0]] / 10)}
+    expected = [
+        (page_id, "\n".join(line for line in lines if (host, line) not in common))
+        for page_id, host, lines in pages
+    ]
+    found = queries.pages_without_boilerplate(spark, large_dir)
+    assert common
+    assert_rows(found.select("page_id", "kept_text"), expected)
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, small_dir):

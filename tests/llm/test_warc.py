@@ -54,8 +54,8 @@ def test_every_page_reads_back_once(spark, archive):
 
 
 def test_an_ordinary_decoder_reads_the_bundles(archive):
-    decoder = zstandard.ZstdDecompressor()
-    content = b"".join(decoder.stream_reader(packed).readall() for packed in bundles(archive).values())
+    decoder, files = zstandard.ZstdDecompressor(), bundles(archive).values()
+    content = b"".join(decoder.stream_reader(packed).readall() for packed in files)
     assert content.count(b"WARC-Date: 2024-01-02T00:00:00Z\r\n") == len(ROWS)
     assert content.count(HUNDRED_BYTES.encode()) == 1
 
