@@ -7,6 +7,8 @@ inside a text are handled as the library does by default.
 import hashlib
 import json
 import os
+import string
+import struct
 from collections.abc import Callable, Sequence
 from itertools import islice
 from pathlib import Path
@@ -25,11 +27,14 @@ Encoder = Callable[[Sequence[bytes]], list[np.ndarray]]
 
 _LIBRARIES = {".json": tokenizers, ".model": sentencepiece}
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 64
 _BLANKS, _STOPS = b" \n", b".,;:!?"
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _MAYBE_BLANK = b"\xc2\xe1\xe2\xe3"
+_BEFORE_PAIR, _INSIDE_PAIR = 1, 2
+# How a byte-level vocabulary spells a space.
+_BYTE_LEVEL_SPACE = "Ġ"
 
 
 class Vocabulary(NamedTuple):
@@ -68,7 +73,15 @@ class Vocabulary(NamedTuple):
         settings = json.loads(self.content)
         if not _encodes_words_apart(settings):
             return _text_by_text(encode)
-        return _WordByWord(encode, [token["content"] for token in settings["added_tokens"]])
+        merge = tokenizer.model.tokenize
+
+        def encode_word(word: str) -> list[int]:
+            """A word of plain letters needs no splitting, so it goes straight to the model."""
+            if word.isascii() and word.removeprefix(" ").isalpha():
+                return [token.id for token in merge(word.replace(" ", _BYTE_LEVEL_SPACE))]
+            return encode(word)
+
+        return _WordByWord(encode_word, [token["content"] for token in settings["added_tokens"]])
 
 
 def _text_by_text(encode: Callable[[str], list[int]]) -> Encoder:
@@ -88,6 +101,7 @@ def _encodes_words_apart(settings: dict) -> bool:
             token["lstrip"]
             or token["rstrip"]
             or token["single_word"]
+            or token["content"].isalpha()
             or set(token["content"].encode()) & set(_BLANKS + _STOPS)
             for token in settings["added_tokens"]
         )
@@ -105,26 +119,20 @@ class _WordByWord:
         self._encode = encode
         self._known: dict[bytes, bytes] = {}
         unsure = {*_MAYBE_BLANK, *(special.encode()[0] for special in special_strings)}
-        openers = [byte for byte in range(ord("!"), 256) if byte not in unsure]
-        letters = [byte for byte in range(128) if chr(byte).isalpha()]
-        self._cut_before, self._cut_between = np.zeros((2, 256, 256), bool)
-        self._cut_before[np.ix_(list(_BLANKS), openers)] = True
-        self._cut_between[np.ix_(letters, list(_STOPS))] = True
+        # By byte, the kinds of cut that it allows as the first and as the second of a pair.
+        firsts, seconds = np.zeros((2, 256), np.uint8)
+        firsts[list(_BLANKS)] = _BEFORE_PAIR
+        seconds[[byte for byte in range(ord("!"), 256) if byte not in unsure]] = _BEFORE_PAIR
+        firsts[list(string.ascii_letters.encode())] = _INSIDE_PAIR
+        seconds[list(_STOPS)] |= _INSIDE_PAIR
+        self._allowed = firsts.tobytes(), seconds.tobytes()
 
     def __call__(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        content = np.frombuffer(b"".join(texts), np.uint8)
-        text_bounds = np.cumsum([0, *map(len, texts)])
-        cuts = np.zeros(len(content) + 1, bool)
-        pairs = content[:-1].astype(np.uint16) << 8 | content[1:]
-        cuts[:-2] = self._cut_before.take(pairs)
-        # What follows the last byte of a text belongs to the next one.
-        cuts[text_bounds - 1] = False
-        cuts[1:-1] |= self._cut_between.take(pairs)
-        cuts[text_bounds] = True
-        word_bounds = np.flatnonzero(cuts)
-        words = binary_array(content, word_bounds).dictionary_encode()
-
-        encoded = [self._known.get(word) or self._learn(word) for word in words.dictionary.tolist()]
+        content, text_bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        word_bounds = self._word_bounds(content, text_bounds)
+        words = binary_array(np.frombuffer(content, np.uint8), word_bounds).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = [self._known.get(word) or self._learn(word) for word in distinct]
         in_order = pa.array(encoded, pa.large_binary()).take(words.indices)
         _, offsets, ids = in_order.buffers()
         ends = np.frombuffer(offsets, np.int64)[word_bounds.searchsorted(text_bounds[1:])]
@@ -133,8 +141,19 @@ class _WordByWord:
             self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
         return np.split(np.frombuffer(ids, TOKEN), ends // TOKEN.itemsize)[:-1]
 
+    def _word_bounds(self, content: bytes, text_bounds: np.ndarray) -> np.ndarray:
+        first, second = (np.frombuffer(content.translate(by), np.uint8) for by in self._allowed)
+        kinds, cuts = first[:-1] & second[1:], np.zeros(len(content) + 1, bool)
+        cuts[:-2] = kinds == _BEFORE_PAIR
+        # What follows the last byte of a text belongs to the next one.
+        cuts[text_bounds - 1] = False
+        cuts[1:-1] |= kinds == _INSIDE_PAIR
+        cuts[text_bounds] = True
+        return np.flatnonzero(cuts)
+
     def _learn(self, word: bytes) -> bytes:
-        ids = np.array(self._encode(word.decode(errors="replace")), TOKEN).tobytes()
+        found = self._encode(word.decode(errors="replace"))
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(word) <= _LONGEST_REMEMBERED:
             self._known[word] = ids
         return ids
