@@ -8,27 +8,34 @@ A rule has a ``rule_kind``, a ``target_column`` and the settings of its kind:
 - ``range`` counts the rows of a numeric column outside ``min_value`` to ``max_value``.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.profiling import has_value, numeric_value, value_counts
+from tallyhouse.operators.profiling import has_value, value_counts
 from tallyhouse.plans.quality.report import status_of
+from tallyhouse.sources.scratch import materialize
+
+# How many rules on single rows are fetched, and counted in one scan, at a time.
+RULES_PER_SCAN = 500
 
 
 def evaluate_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per rule with its ``failures``. One that doesn't fit the table is ``invalid``.
 
-    The rules are joined to the value counts of the columns they name, so any number of rules
-    costs a single scan and a rule's text never becomes code.
+    Rules on single rows are counted in the scan. Only the columns that the other rules name have
+    their values grouped, and no join piles up a column's values. A rule's text never becomes code.
     """
-    usable = rules.where(_fits(rows))
-    targets = usable.agg(F.collect_set("target_column")).first()[0]
-    findings = rules.select("rule_id", F.when(_fits(rows), 0).alias("failures"))
-    if targets:
-        values = value_counts(rows, sorted(targets))
-        tested = values.join(usable, F.col("column_name") == F.col("target_column"))
-        findings = findings.unionByName(tested.select("rule_id", _failures().alias("failures")))
-    counts = findings.groupBy("rule_id").agg(F.sum("failures").alias("failures"))
+    usable, by_row = rules.where(_fits(rows)), F.col("rule_kind").isin("not_null", "range")
+    findings = [
+        rules.select("rule_id", F.when(_fits(rows), 0)),
+        *(_row_findings(rows, page) for page in _pages(usable.where(by_row))),
+        *_value_findings(rows, usable.where(~by_row)),
+    ]
+    found = reduce(DataFrame.union, findings).toDF("rule_id", "failures")
+    counts = found.groupBy("rule_id").agg(F.sum("failures").alias("failures"))
     return counts.withColumn("status", status_of("failures", "invalid"))
 
 
@@ -44,15 +51,42 @@ def _fits(rows: DataFrame) -> Column:
     )
 
 
-def _failures() -> Column:
-    """What one counted value adds to the failures of one rule."""
-    kind, rows = F.col("rule_kind"), F.col("row_count")
-    listed = F.array_contains(F.array_compact("accepted"), F.col("text"))
-    # Spark sorts NaN above every number, so as a bound it has to be turned into an open one.
-    low, high = (F.nanvl(bound, F.lit(None)) for bound in ("min_value", "max_value"))
-    return (
-        F.when((kind == "not_null") & ~has_value(), rows)
-        .when((kind == "unique") & has_value() & (rows > 1), 1)
-        .when((kind == "accepted_values") & ~listed, 1)
-        .when((kind == "range") & ((numeric_value() < low) | (numeric_value() > high)), rows)
+def _pages(rules: DataFrame) -> Iterator[list[Row]]:
+    remaining = ordered = rules.drop("accepted").orderBy("rule_id")
+    while page := remaining.take(RULES_PER_SCAN):
+        yield page
+        remaining = ordered.where(F.col("rule_id") > page[-1].rule_id)
+
+
+def _row_findings(rows: DataFrame, rules: Sequence[Row]) -> DataFrame:
+    def broken(rule: Row) -> Column:
+        value = F.col(rule.target_column)
+        if rule.rule_kind == "not_null":
+            return value.isNull()
+        # Spark sorts NaN above every number, so as a bound it has to be turned into an open one.
+        low, high = (F.nanvl(F.lit(b), F.lit(None)) for b in (rule.min_value, rule.max_value))
+        return (value < low) | (value > high)
+
+    counts = rows.agg(F.array(*(F.count_if(broken(rule)) for rule in rules)).alias("failures"))
+    ids = F.lit([rule.rule_id for rule in rules]).alias("rule_id")
+    return counts.select(F.inline(F.arrays_zip(ids, "failures")))
+
+
+def _value_findings(rows: DataFrame, rules: DataFrame) -> list[DataFrame]:
+    """A list's rule first fails for every value, and gets one back for each that it accepts."""
+    targets = rules.agg(F.collect_set("target_column")).first()[0]
+    if not targets:
+        return []
+    rules = rules.withColumnRenamed("target_column", "column_name")
+    telling = F.isnotnull("text") | (has_value() & (F.col("row_count") > 1))
+    values = materialize(value_counts(rows, sorted(targets)).where(telling))
+    columns = values.groupBy("column_name").agg(
+        F.count("*").alias("distinct"), F.count_if(F.col("row_count") > 1).alias("repeated")
     )
+    unique = F.col("rule_kind") == "unique"
+    failures = F.when(unique, F.col("repeated")).otherwise(F.col("distinct"))
+    listed = rules.where(~unique).withColumn("text", F.explode(F.array_distinct("accepted")))
+    return [
+        rules.join(columns, "column_name").select("rule_id", failures),
+        listed.join(values, ["column_name", "text"]).select("rule_id", F.lit(-1)),
+    ]

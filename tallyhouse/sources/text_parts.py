@@ -11,10 +11,10 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+
+from tallyhouse.sources.files import locate
 
 NOT_UTF8 = "not_utf8"
 
@@ -74,13 +74,6 @@ class Drafts:
             self._files.delete_file(draft)
 
 
-def locate(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path of a location as Hadoop writes it, whose ``s3a`` is ``s3`` here."""
-    scheme, _, rest = uri.partition(":")
-    slashes = "" if rest.startswith("//") else "//"
-    return FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{slashes}{quote(rest, '/:@')}")
-
-
 def as_text(content: io.IOBase) -> io.TextIOWrapper:
     """Bytes as strict UTF-8, with CRLF and CR read as LF."""
     return io.TextIOWrapper(content, encoding="utf-8")

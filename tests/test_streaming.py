@@ -86,6 +86,7 @@ def test_late_row_joins_two_bursts_exactly_a_day_apart(spark, warehouse, feed):
     late = [arrival(25, 1, 2)] * 3 + [arrival(74.001, 4, 2)]
     job = ConflictAlerts(warehouse)
     scratch = Folder(spark.sparkContext, scratch_folder(spark, "any").rpartition("/")[0])
+    warehouse.folder().create()
     folders_before = scratch.names()
     alerts = feed(job, on_time, late)
     assert scratch.names() == folders_before
