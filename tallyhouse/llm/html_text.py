@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 # Elements that run on within a line. Every other tag ends one.
 INLINE_TAGS = "a abbr b cite code em font i img mark q s small span strong sub sup time u".split()
 
-# The common character references. The ampersand comes last, so that nothing is decoded twice.
+# Patterns of the common character references; browsers read the named ones without a semicolon too.
+# The ampersand comes last, so that nothing is decoded twice.
 ENTITIES = {
-    "&nbsp;": " ",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&#39;": "'",
-    "&#x27;": "'",
-    "&copy;": "©",
-    "&middot;": "·",
-    "&amp;": "&",
+    "&nbsp;?": " ",
+    "&lt;?": "<",
+    "&gt;?": ">",
+    "&quot;?": '"',
+    "&#(39|x27);": "'",
+    "&copy;?": "©",
+    "&middot;?": "·",
+    "&amp;?": "&",
 }
 
 _UNSEEN = (
@@ -48,6 +48,6 @@ def trimmed(line: Column) -> Column:
 
 def _unescape(line: Column) -> Column:
     def decode(text: Column, entity: str) -> Column:
-        return F.replace(text, F.lit(entity), F.lit(ENTITIES[entity]))
+        return F.regexp_replace(text, entity, ENTITIES[entity])
 
     return F.when(line.contains("&"), reduce(decode, ENTITIES, line)).otherwise(line)

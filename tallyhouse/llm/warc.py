@@ -12,7 +12,6 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote, urlsplit
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +22,7 @@ from tallyhouse.llm.seekable import SeekableReader, SeekableWriter
 from tallyhouse.llm.tasks import Rows, map_rows
 from tallyhouse.llm.warc_records import Record
 from tallyhouse.operators.ranking import first_per_group
+from tallyhouse.sources.files import locate
 from tallyhouse.sources.folders import Folder
 
 _INDEX = "record_id string, page_id bigint, bundle int, frame int, offset bigint, length bigint"
@@ -145,11 +145,7 @@ def _revisits(records: DataFrame) -> DataFrame:
 
 
 def _locate(folder_uri: str, bundle: int) -> tuple[FileSystem, str]:
-    """The file of a bundle. What Hadoop calls ``s3a``, PyArrow calls ``s3``."""
-    parts = urlsplit(folder_uri)
-    scheme = "s3" if parts.scheme == "s3a" else parts.scheme
-    files, folder = FileSystem.from_uri(f"{scheme}://{parts.netloc}{quote(parts.path)}")
-    return files, f"{folder}/{bundle:06d}.warc.zst"
+    return locate(f"{folder_uri}/{bundle:06d}.warc.zst")
 
 
 def _write_bundles(folder_uri: str, frame_bytes: int, date: str, rows: Rows) -> Rows:
