@@ -4,7 +4,8 @@ Every window of words gets a Rabin-Karp hash. Spark deals the hashes into bucket
 bits, and each bucket finds the windows that more than one document has. A corpus has about as many
 windows as words, so they travel packed in blocks, at about nine bytes each, instead of as rows.
 Each task first settles the repeats among its own documents, so however common a passage is, its
-bucket gets only one entry for it from each chunk of input.
+bucket gets only one entry for it from each chunk of input. The repeats return to their documents
+in such blocks too.
 """
 
 import math
@@ -59,16 +60,13 @@ def remove_repeated_passages(
     # Sorted input makes a task that is run again deal its windows in the same way.
     named = texts.where(F.isnotnull("doc_id")).sortWithinPartitions("doc_id", "content")
     blocks = map_rows(named, partial(_hash_windows, window, chunk_bytes, depths[0]), _BLOCK)
-    for coarse, fine in pairwise(depths):
-        share = F.pmod(F.xxhash64("hashes", "id_steps"), F.lit(1 << fine - coarse))
-        dealt = blocks.repartition("bucket", share).sortWithinPartitions(*blocks.columns)
-        blocks = map_rows(dealt, partial(_split_buckets, chunk_bytes, fine), _BLOCK)
-    dealt = blocks.repartition("bucket").sortWithinPartitions("bucket")
-    repeats = map_rows(dealt, partial(_find_repeats, chunk_bytes), "doc_id bigint, hashes binary")
-
-    per_document = store(repeats).groupBy("doc_id").agg(F.listagg("hashes").alias("hashes"))
+    find = partial(_find_repeats, chunk_bytes, depths[0])
+    repeats = map_rows(_gather(blocks, depths, chunk_bytes), find, _BLOCK)
+    per_document = map_rows(
+        _gather(repeats, depths, chunk_bytes), _list_by_document, "doc_id bigint, hashes binary"
+    )
     cut = map_rows(
-        texts.join(per_document, "doc_id", "left"),
+        texts.join(store(per_document), "doc_id", "left"),
         partial(_cut, window),
         "doc_id bigint, n_words bigint, n_removed bigint,"
         " removed array<struct<start: bigint, end: bigint>>, kept_text binary",
@@ -84,7 +82,8 @@ class _Windows(NamedTuple):
 
     @classmethod
     def joined(cls, parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> Self:
-        return cls(*map(np.concatenate, zip(*parts, strict=True)))
+        nothing = np.empty(0, np.uint64), np.empty(0, np.int64)
+        return cls(*map(np.concatenate, zip(nothing, *parts, strict=True)))
 
     def at(self, places: np.ndarray) -> Self:
         return self._replace(hashes=self.hashes[places], ids=self.ids[places])
@@ -106,6 +105,16 @@ class _Windows(NamedTuple):
             yield key, hashes[start:end], ids[start:end]
 
 
+def _gather(blocks: DataFrame, depths: Sequence[int], chunk_bytes: int) -> DataFrame:
+    """Split the blocks' buckets down to the last depth, and bring each bucket together."""
+    for coarse, fine in pairwise(depths):
+        tasks_per_bucket = max(shuffle_partitions(blocks) >> coarse, 1)
+        share = F.pmod(F.xxhash64("hashes", "id_steps"), F.lit(tasks_per_bucket))
+        dealt = blocks.repartition("bucket", share).sortWithinPartitions(*blocks.columns)
+        blocks = map_rows(dealt, partial(_split_buckets, chunk_bytes, fine), _BLOCK)
+    return blocks.repartition("bucket").sortWithinPartitions("bucket")
+
+
 def _hash_windows(window: int, chunk_bytes: int, bits: int, rows: Rows) -> Rows:
     for chunk in chunks(rows, chunk_bytes):
         hashed = ((window_hashes(content.split(), window), doc_id) for doc_id, content in chunk)
@@ -118,11 +127,16 @@ def _split_buckets(chunk_bytes: int, bits: int, blocks: Rows) -> Rows:
         yield from _pack(*_settle_blocks(chunk), bits)
 
 
-def _find_repeats(chunk_bytes: int, blocks: Rows) -> Rows:
+def _find_repeats(chunk_bytes: int, bits: int, blocks: Rows) -> Rows:
     repeats = (_settle_blocks(bucket)[1] for _, bucket in groupby(blocks, itemgetter(0)))
     for chunk in chunks(repeats, chunk_bytes // 4):
-        windows = _Windows.joined(chunk)
-        for doc_id, hashes, _ in windows.grouped(windows.ids):
+        yield from _pack(_Windows.joined([]), _Windows.joined(chunk), bits)
+
+
+def _list_by_document(blocks: Rows) -> Rows:
+    for _, bucket in groupby(blocks, itemgetter(0)):
+        _, repeats = _settle_blocks(bucket)
+        for doc_id, hashes, _ in repeats.grouped(repeats.ids):
             yield doc_id, hashes.tobytes()
 
 
@@ -136,7 +150,7 @@ def _pack(firsts: _Windows, repeats: _Windows, bits: int) -> Rows:
 
 
 def _settle_blocks(blocks: Rows) -> tuple[_Windows, _Windows]:
-    undecided, known = [(np.empty(0, np.uint64), np.empty(0, np.int64))], []
+    undecided, known = [], []
     for _, repeated, hashes, id_steps in blocks:
         unpacked = np.frombuffer(hashes, np.uint64), np.frombuffer(id_steps, np.int64).cumsum()
         (known if repeated else undecided).append(unpacked)
