@@ -75,8 +75,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     gather = [F.expr(f"approx_top_k_accumulate(`{n}`, {counters})").alias(n) for n in columns]
     merge = [F.expr(f"approx_top_k_combine(`{n}`, {counters})").alias(n) for n in columns]
     leaders = [f"approx_top_k_estimate(`{name}`, {2 * capacity}).item" for name in columns]
-    merged = rows.select(team, *columns).groupBy("_team").agg(*gather).agg(*merge)
-    sketch = merged.selectExpr(*leaders).first()
+    teams = rows.select(team, *columns).groupBy("_team").agg(*gather)
+    # Merging no sketches fails, so the merge is a group, which an empty table doesn't have.
+    merged = teams.groupBy(F.lit(True)).agg(*merge)
+    sketch = merged.selectExpr(*leaders).first() or [[] for _ in columns]
     candidates = [
         F.when(F.col(name).isin(found), F.col(name).cast("string")).alias(name)
         for name, found in zip(columns, sketch, strict=True)

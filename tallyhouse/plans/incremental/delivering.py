@@ -19,7 +19,7 @@ from tallyhouse.plans.incremental.maintenance import (
     MartDefinition,
 )
 from tallyhouse.plans.model.cleaning import with_deliveries
-from tallyhouse.plans.model.layers import CLEAN, FINISHED, MODELS, STARTED, Layers
+from tallyhouse.plans.model.layers import CLEAN, MODELS, Layers
 from tallyhouse.plans.model.normalized import DIMENSIONS, FACT_COLUMNS, ORDERS
 from tallyhouse.sources.journal import Journal, steps_sql
 from tallyhouse.sources.warehouse import STORAGE, Table, View, Warehouse
@@ -84,7 +84,7 @@ class LiveLayers(Layers):
         if self.ledger.pending(self.gate.pending(deliveries)):
             self.gate.admit(deliveries)
         loads, offered = self.ledger.pending(self.gate.published_loads()), self.gate.read()
-        if loads and self.ledger.steps() and self._last_outcome() == FINISHED:
+        if loads and self.ledger.steps() and self._last_outcome() != _DELIVERED:
             # The build in between may have counted loaded rows that the ledger hasn't seen.
             loaded = self._loaded.withColumn("load_no", F.lit(loads[0]))
             offered = offered.unionByName(loaded, allowMissingColumns=True)
@@ -105,8 +105,7 @@ class LiveLayers(Layers):
         """Fold the ledger's steps into one, after everything that follows them has caught up."""
         self._show_ledger()
         self.update_side_tables()
-        self.ledger.compact()
-        self._attach()
+        self.ledger.compact(on_switch=self._attach)
 
     def update_side_tables(self) -> None:
         """Bring the change feed, the append-only fact and the stored marts up to date."""
@@ -123,9 +122,6 @@ class LiveLayers(Layers):
     def _delivered(self) -> DataFrame:
         return self.gate.read().where(~F.col("load_no").isin(self.ledger.withdrawn()))
 
-    def _last_outcome(self) -> str | None:
-        return next((event for event in reversed(self._events()) if event != STARTED), None)
-
     def _show_ledger(self) -> None:
         if steps := self._shown.pending(self.ledger.steps()):
             self._dimensions.refresh()

@@ -1,7 +1,7 @@
 """The clean orders as a base and a log of changes, which loads extend without rewriting it."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import batched
 from typing import NamedTuple
 
@@ -145,12 +145,13 @@ class OrderLedger:
         self.journal.stage(self._base().table, step, changes)
         self.journal.commit(step, label=f"{_WITHDRAWAL}_{load_no}")
 
-    def compact(self) -> None:
+    def compact(self, on_switch: Callable[[], None] = lambda: None) -> None:
         """Fold all steps into a new base that holds only the current rows, in resized buckets.
 
-        The base is written beside the old entries, which are read until it is complete. They are
-        then removed if this run wrote them, and otherwise overwritten by the next compaction.
-        Tables that follow the ledger's changes must have caught up first.
+        The base is written beside the old entries, which are read until it is complete. Then
+        ``on_switch`` can move views over to it, and the old entries are removed if this run wrote
+        them; otherwise the next compaction overwrites them. Tables that follow the ledger's
+        changes must have caught up first.
         """
         old, steps = self._base(), self.steps()
         if not steps:
@@ -160,6 +161,7 @@ class OrderLedger:
         table = self._table(generation, buckets)
         self.warehouse.stage_partitions(table, None, self.orders().withColumns(constants))
         self._bases.commit(generation, label=f"{buckets}_{steps[-1]}")
+        on_switch()
         self.warehouse.release(old.table)
 
     def _merge_page(self, arrived: DataFrame, loads: Sequence[int]) -> None:

@@ -4,7 +4,7 @@ This is k-means on sparse rows: a centre is one row per item, and distances come
 item. So nothing that grows with the number of items is broadcast or gathered in one place.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.quantiles import count_rows
@@ -29,20 +29,25 @@ def market_segments(orders: DataFrame, segments: int = 5) -> DataFrame:
         sizes = dict(assigned.groupBy("segment").sum("order_count").collect())
         measured = materialize(_with_distances(counts, assigned, sizes, segments))
         own, nearest = F.get("squares", F.col("segment")), F.array_min("squares")
-        moves = nearest < own - _NOISE
+        moves = _nearest_segment() != F.col("segment")
         misfit = F.when(nearest > _NOISE, F.struct(nearest * F.col("order_count"), "country"))
         moving, worst = measured.agg(F.count_if(moves), F.max(misfit)["country"]).first()
         empty = sorted(set(range(segments)) - set(sizes)) if worst is not None else []
         if not moving and not empty:
-            distance = F.sqrt(F.greatest(own, F.lit(0.0)))
+            distance = F.when(own > _NOISE, F.sqrt(own)).otherwise(0.0)
             return measured.select(*assigned.columns, distance.alias("distance"))
-        nearest_segment = F.array_position("squares", nearest) - 1
-        segment = F.when(moves, nearest_segment).otherwise(F.col("segment"))
+        segment = _nearest_segment()
         if empty:
             segment = F.when(F.col("country") == worst, empty[0]).otherwise(segment)
         assigned = measured.select("country", "order_count", segment.cast("int").alias("segment"))
 
 
+def _nearest_segment() -> Column:
+    """Of equally near centres the first, so that two segments never share a centre."""
+    near_enough = F.array_min("squares") + _NOISE
+    return F.array_position(F.transform("squares", lambda square: square <= near_enough), True) - 1
+
+
 def _with_distances(
     counts: DataFrame, assigned: DataFrame, sizes: dict[int, int], segments: int
 ) -> DataFrame:

@@ -22,8 +22,8 @@ RAW_NAME = "raw_sales_data"
 CLEAN = Table("raw", "raw_sales_data_clean", SALES, text_width=TEXT_WIDTH)
 TABLES = (CLEAN, *NORMALIZED)
 MODELS: tuple[Table | View, ...] = (*TABLES, *MARTS)
-STARTED, FINISHED = "started", "finished"
 
+_STARTED, _SWITCHING, _FINISHED = "started", "switching", "finished"
 _BY_NAME = {model.name: model for model in MODELS}
 # Temporary views are shared by all warehouses of a session, so one statement resolves at a time.
 _NAMING_VIEWS = threading.Lock()
@@ -66,20 +66,21 @@ class Layers:
         views = [model for model in models if isinstance(model, View)]
         needed = {*models, *(table for view in views for table in view.sources)}
         tables = [table for table in NORMALIZED if table in needed]
-        self._record(STARTED)
+        self._record(_STARTED)
         orders = warehouse.draft(CLEAN, clean_orders(self.raw))
         in_parallel(
             warehouse.spark, lambda table: warehouse.draft(table, normalize(orders, table)), tables
         )
+        self._record(_SWITCHING)
         in_parallel(warehouse.spark, warehouse.promote, [CLEAN, *tables])
         in_parallel(warehouse.spark, warehouse.publish, views)
-        self._record(FINISHED)
+        self._record(_FINISHED)
         self._attached = True
         return self
 
     def require_built(self) -> None:
         """Raise unless the last build ran to its end."""
-        if self._events()[-1:] in ([], [STARTED]):
+        if self._events()[-1:] in ([], [_STARTED], [_SWITCHING]):
             raise RuntimeError(f"The warehouse at {self.warehouse.root} has no finished build.")
 
     def row_counts(self) -> DataFrame:
@@ -115,6 +116,8 @@ class Layers:
         Besides its catalog name, such as ``normalized.orders``, each relation can be addressed
         as ``normalized_orders``, which doesn't depend on the warehouse's prefix.
         """
+        if self._last_outcome() == _SWITCHING:
+            raise RuntimeError("A build has switched only some tables. If it stopped, build again.")
         with _NAMING_VIEWS:
             self.raw.createOrReplaceTempView(f"raw_{RAW_NAME}")
             for model in MODELS:
@@ -138,6 +141,9 @@ class Layers:
     def _events(self) -> list[str]:
         return list(self._builds.labels().values())
 
+    def _last_outcome(self) -> str | None:
+        return next((event for event in reversed(self._events()) if event != _STARTED), None)
+
     def _record(self, event: str) -> None:
         self._builds.commit(self._builds.next_number(), label=event)
 

@@ -75,6 +75,14 @@ def test_steps_run_on_their_own(spark, command, answer, downloads, tmp_path, cap
     assert_rows(answer(f"SELECT {totals}"), [(330.0, 330.0, 330.0)])
 
 
+def test_a_folder_of_plain_files_gives_the_marts_of_its_zip(command, answer, tmp_path):
+    (tmp_path / "plain").mkdir()
+    (tmp_path / "plain" / "sales.csv").write_text(GOLDEN_FILE)
+    assert command("run", source=[tmp_path / "plain"]) == 0
+    expected = [("Offline", 3, 12, 110.0, 42.0), ("Online", 2, 18, 220.0, 84.0)]
+    assert_rows(answer("FROM analytics_performance_by_channel"), expected)
+
+
 def test_follow_loads_each_landing_file_once(command, answer, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -114,6 +114,16 @@ def test_failed_build_keeps_the_last_one_and_bars_the_checks(spark, warehouse, r
         assert_rows(later[name], rows)
 
 
+def test_sql_is_refused_while_tables_may_be_of_mixed_ages(spark, warehouse, stop_before_commit):
+    layers = Layers(warehouse, golden(spark))
+    stop_before_commit("orders", 1)
+    with pytest.raises(InterruptedError):
+        layers.build()
+    with pytest.raises(RuntimeError, match="only some tables"):
+        layers.sql("SELECT * FROM normalized_orders")
+    assert layers.build().sql("SELECT * FROM normalized_orders").count() == 5
+
+
 def test_export_is_split_by_year_and_replaces_the_last(spark, tmp_path, setting):
     setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
     export_by_year(sales(spark, sale(1, order_date=jan(1).replace(year=2009))), str(tmp_path))
