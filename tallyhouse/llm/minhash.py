@@ -89,7 +89,7 @@ class HammingIndex(NamedTuple):
 
 
 def similar_enough(threshold: Fraction, words_per_shingle: int, texts: Sequence[bytes]) -> Matches:
-    """Match non-empty texts by the Jaccard similarity of their full shingle sets."""
+    """Match texts by the Jaccard similarity of their full shingle sets."""
     hashed = [shingle_set(text, words_per_shingle) for text in texts]
     sizes = np.array([len(shingles) for shingles in hashed])
     distinct, numbered = np.unique(np.concatenate(hashed), return_inverse=True)
@@ -98,10 +98,9 @@ def similar_enough(threshold: Fraction, words_per_shingle: int, texts: Sequence[
     def matches(row: int, others: np.ndarray) -> np.ndarray:
         own = np.zeros(len(distinct), bool)
         own[sets[row]] = True
-        found = own[np.concatenate([sets[other] for other in others])]
-        common = np.add.reduceat(found, sizes[others].cumsum() - sizes[others], dtype=np.int64)
+        common = np.array([np.count_nonzero(own[sets[other]]) for other in others])
         union = sizes[row] + sizes[others] - common
-        return common * threshold.denominator >= union * threshold.numerator
+        return (common > 0) & (common * threshold.denominator >= union * threshold.numerator)
 
     return matches
 

@@ -43,8 +43,8 @@ def near_duplicates(
     sets; one exactly at the threshold is missed with a chance under ``miss_rate``, and closer ones
     far more rarely. Tasks compare about ``block_size`` documents at once, whatever a group's size.
 
-    A row without words or with a null id is linked with nothing and kept. Repeated rows each get
-    the same result. No rows give no rows.
+    A row without words or with a null id is linked with nothing and kept. Other rows with one id,
+    such as repeated rows, share their links and their component. No rows give no rows.
     """
     index = HammingIndex.for_similarity(threshold, miss_rate)
     texts = ids_and_bytes(docs, id_column, text_column)

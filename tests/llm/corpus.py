@@ -1,7 +1,10 @@
-"""Small made-up corpora."""
+"""Small made-up corpora, and plain ways to process them."""
 
 import random
 
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+
 from tallyhouse.session import literal_frame
 
 # Names that the operators use for columns of their own.
@@ -32,3 +35,11 @@ def table(spark, rows, layout, partitions=3):
 def documents(spark, rows, partitions=3):
     """A table of ids and texts."""
     return table(spark, rows, {"doc_id": "bigint", "text": "string"}, partitions)
+
+
+def library_encoder(vocabulary):
+    """A function that encodes a whole text in one call of the vocabulary's library."""
+    if vocabulary.suffix == ".model":
+        return SentencePieceProcessor(model_proto=vocabulary.content).encode
+    tokenizer = Tokenizer.from_buffer(vocabulary.content)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids

@@ -7,10 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.packing import assemble_sequences, fullest_fill, pack_documents
-from tallyhouse.llm.tokenizing import TOKEN
+from tallyhouse.llm.tokenizing import TOKEN, Vocabulary
 from tests.comparing import assert_rows
-from tests.llm.corpus import documents, prose
-from tests.llm.test_token_counts import BYTE_LEVEL, library_encoder
+from tests.llm.corpus import documents, library_encoder, prose
+
+BYTE_LEVEL = Vocabulary.load("byte_bpe_50k.json")
 
 
 def ids_of(row):

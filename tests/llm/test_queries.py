@@ -1,8 +1,11 @@
+import zlib
 from collections import Counter
 from html.parser import HTMLParser
 from urllib.parse import urlsplit
 
 import duckdb
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,9 +15,11 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.frames import store
 from tallyhouse.llm.html_text import INLINE_TAGS
 from tallyhouse.llm.tables import SCHEMAS, read_table
+from tallyhouse.llm.tokenizing import TOKEN, Vocabulary
+from tallyhouse.session import literal_frame
 from tallyhouse.sources.datasets import input_path
 from tests.comparing import assert_rows
-from tests.llm.corpus import edited
+from tests.llm.corpus import documents, edited, library_encoder, prose
 
 STATED_IN_SQL = [
     queries.near_duplicate_groups,
@@ -22,6 +27,7 @@ STATED_IN_SQL = [
     queries.repeated_passage_removals,
     queries.archived_pages,
 ]
+ODD_TEXTS = [None, "", "word " * 5000, "É b", "É B", "é\vb", *[prose(1, 40)] * 3]
 
 
 class VisibleLines(HTMLParser):
@@ -47,16 +53,47 @@ def share(rows, condition):
     return rows.agg(F.avg(F.expr(condition).cast("int"))).first()[0]
 
 
+def write_corpus(spark, folder, texts):
+    """The texts as documents and as pages, with nulls in all other columns and no labels."""
+    rows = {
+        "documents": [(n, text, None, None, None) for n, text in enumerate(texts)],
+        "pages": [(n, None, text) for n, text in enumerate(texts)],
+    }
+    for table, schema in SCHEMAS.items():
+        frame = literal_frame(spark, rows.get(table, []), dict(map(str.split, schema.split(", "))))
+        pq.write_table(frame.toArrow(), input_path(str(folder), table))
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    return write_corpus(spark, tmp_path_factory.mktemp("odd"), ODD_TEXTS)
+
+
+@pytest.mark.parametrize("data_dir", ["medium", "odd"], indirect=True)
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, medium_dir, query):
+def test_query_matches_its_sql(spark, data_dir, query):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.read_parquet(input_path(medium_dir, table)).create_view(table)
-        expected, found = connection.sql(expected_sql(query.__name__)), query(spark, medium_dir)
+            connection.read_parquet(input_path(data_dir, table)).create_view(table)
+        expected, found = connection.sql(expected_sql(query.__name__)), query(spark, data_dir)
         assert found.columns == expected.columns
         assert_rows(found, expected.fetchall())
 
 
+def test_counts_and_pieces_have_the_ids_of_the_tokenizer(spark, small_dir):
+    encode = library_encoder(Vocabulary.load(queries.TOKENIZER))
+    texts = {row.doc_id: row.text for row in read_table(spark, small_dir, "documents").collect()}
+    ids = {doc_id: np.array([*encode(text), 1], TOKEN) for doc_id, text in texts.items()}
+    counts = [(n, len(texts[n].encode()), len(own) - 1, len(own) > 1025) for n, own in ids.items()]
+    assert_rows(queries.document_token_counts(spark, small_dir), counts)
+    pieces, total = queries.packed_pieces(spark, small_dir).collect(), sum(map(len, ids.values()))
+    for piece in pieces:
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+    assert sum(piece.length for piece in pieces) == total
+    assert len({piece.sequence_id for piece in pieces}) * 2048 < total * 1.02
+
+
 def test_languages_of_held_out_documents(spark, medium_dir):
     found = queries.document_languages(spark, medium_dir).where("held_out")
     docs = read_table(spark, medium_dir, "documents")
@@ -107,11 +144,12 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, small_dir):
     assert_rows(pieces.select("doc_id").distinct(), docs.select("doc_id").collect())
 
 
-@pytest.mark.parametrize("texts", [[], [None, "", "word " * 50_000, "a b", "a b"]])
-def test_pipeline_without_labels_or_benchmark(spark, tmp_path, texts):
-    rows = {"documents": [(n, text, None, None, None) for n, text in enumerate(texts)] * 2}
-    for table, schema in SCHEMAS.items():
-        frame = spark.createDataFrame(rows.get(table, []), schema).coalesce(1)
-        frame.write.parquet(input_path(str(tmp_path), table))
-    packed = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct()
-    assert_rows(packed, [(0,), (2,), (3,)] if texts else [])
+def test_stages_take_odd_rows_and_extra_columns(spark, odd_dir):
+    docs = documents(spark, [*enumerate(ODD_TEXTS), (None, "no id"), (None, "É b")] * 2)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = store(stage(spark, docs, odd_dir))
+    assert_rows(docs.where("start = 0").select("doc_id"), [(n,) for n in (0, 2, 3, 5, 6, None)])
+
+
+def test_pipeline_of_empty_tables(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).isEmpty()

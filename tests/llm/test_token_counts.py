@@ -3,28 +3,19 @@ import hashlib
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from tallyhouse.llm.frames import fold_case_and_space
 from tallyhouse.llm.token_counts import TokenCountCache, count_tokens
 from tallyhouse.llm.tokenizing import Vocabulary
 from tallyhouse.session import literal_frame
 from tests.comparing import assert_rows
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, library_encoder, prose
 
 BYTE_LEVEL = Vocabulary.load("byte_bpe_50k.json")
 BLANKS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000", "  ", "\n\n"]
 FRAGMENTS = [*BLANKS, *".,!'<é中7a", "'s", "<|endoftext|>"]
 
 
-def library_encoder(vocabulary):
-    if vocabulary.suffix == ".model":
-        return SentencePieceProcessor(model_proto=vocabulary.content).encode
-    tokenizer = Tokenizer.from_buffer(vocabulary.content)
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-
-
 @pytest.fixture(scope="module")
 def encoders():
     return BYTE_LEVEL.encoder(), library_encoder(BYTE_LEVEL)
