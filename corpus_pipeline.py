@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that its predecessor kept, and the folder of corpus tables.
-All but the last return documents with their columns unchanged.
+All but the last return documents with their columns unchanged, extra ones included. Only ``doc_id``
+and ``text`` are read, always the whole text. A null text counts as empty, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +17,43 @@ from tallyhouse.llm.tables import held_out, read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the labelled ones rejects."""
+    """Drop the documents that a classifier trained on the labelled ones rejects.
+
+    Each row is judged by its text alone, also an empty or repeated one. Without labels, all stay.
+    """
     model = train_quality_model(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
     return drop_low_quality(docs, model, min_score=MIN_QUALITY)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the smallest id."""
+    """Of identical texts, keep the one with the smallest id.
+
+    Of repeated rows one stays, as does one empty text. A null id loses to any other.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by five-word shingles that are 80% the same."""
+    """Keep the smallest id of each group linked by five-word shingles that are 80% the same.
+
+    Rows without words or without an id stay, and repeated rows stay or go together.
+    """
     return drop_near_duplicates(docs, words_per_shingle=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Each row is judged by its text alone. Empty texts stay, and so do all without a benchmark.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces, with their ids, in sequences of 2,048."""
+    """Tokenize the documents and place their pieces, with their ids, in sequences of 2,048.
+
+    Every row is packed, also a repeated one or one without an id. An empty text is one end token.
+    """
     return checksummed_pieces(docs)
 
 
