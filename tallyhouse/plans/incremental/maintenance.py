@@ -1,10 +1,10 @@
 """Marts that are kept current from the changes of each load, with one stored version per load."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.orders import channel_flag
@@ -12,13 +12,15 @@ from tallyhouse.plans.incremental.ledger import OrderLedger, table_by_step
 from tallyhouse.plans.model.pricing import measures, price_book
 from tallyhouse.schema import ITEM_PRICE, Layout
 from tallyhouse.sources.journal import Journal, all_steps, last_step
-from tallyhouse.sources.warehouse import Table, View
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import STORAGE, Table, View
 
-# Tallies are kept in this many partitions, which are used in turn. So a backlog is priced in
-# passes of one step fewer, and the tally that a pass starts from is never overwritten by it.
-TALLY_SLOTS = 16
+# A backlog is worked off in passes, each of which stores up to this many versions.
+STEPS_PER_PASS = 16
 
 _NET_VOLUMES: Layout = {"orders": "bigint", "sized_orders": "bigint", "net_units": "decimal(38,0)"}
+# The first and last step for which a row of a tally holds, and the last that the tally covers.
+_STEPS: Layout = dict.fromkeys(["step", "until", "as_of"], "bigint")
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class MartDefinition:
 
 def _priced_mart(name: str, keys: Layout, totals: Layout) -> MartDefinition:
     def summarize(volumes: DataFrame) -> DataFrame:
-        book = price_book(volumes.select("step", *ITEM_PRICE).distinct(), "step")
+        book = materialize(price_book(volumes.select("step", *ITEM_PRICE).distinct(), "step"))
         priced = volumes.join(book, ["step", "item_type"])
         return priced.groupBy("step", *keys).agg(*measures(*totals))
 
@@ -68,8 +70,7 @@ class MaintainedMart:
         self.ledger = ledger
         self.definition = definition
         layer, name = definition.layer, definition.name
-        tally = {**definition.cell, **_NET_VOLUMES, "step": "bigint", "slot": "int"}
-        self._tallies = Table(layer, f"{name}_tally", tally, partition_by="slot")
+        self._tally = Table(STORAGE, f"{name}_tally", {**definition.cell, **_NET_VOLUMES, **_STEPS})
         self.versions = table_by_step(layer, name, {"load_no": "int", **definition.layout})
         self._view = View.of(self.versions, definition.layout)
         history = View(layer, f"{name}_history", View.of(self.versions).query, self._view.sources)
@@ -85,31 +86,43 @@ class MaintainedMart:
 
     def refresh(self) -> None:
         """Apply, in order, the steps that the ledger has and the mart lacks."""
-        stored, entries = self.ledger.steps(), self.ledger.entries()
-        for steps in batched(self.journal.pending(stored), TALLY_SLOTS - 1):
-            for step in steps:
-                changes = entries.where(F.col("step") == step)
-                self._carry_forward([] if step == stored[0] else [step - 1], changes, step)
+        warehouse, stored = self.ledger.warehouse, self.ledger.steps()
+        for steps in batched(self.journal.pending(stored), STEPS_PER_PASS):
+            tally = warehouse.draft(self._tally, self._carried_forward(stored[0], steps[-1]))
             units = F.when(F.col("sized_orders") > 0, F.col("net_units"))
-            volumes = self._tallies_of(steps).withColumns(
-                {"units": units, "quantity": units.cast("double")}
+            each_step = F.explode(F.sequence(F.greatest("step", F.lit(steps[0])), "until"))
+            volumes = (
+                tally.where(F.col("until") >= steps[0])
+                .withColumns({"units": units, "quantity": units.cast("double")})
+                .withColumn("step", each_step)
             )
             versions = self.definition.summarize(volumes)
             numbered = versions.withColumn("load_no", self.ledger.load_of(steps))
             self.journal.stage_many(self.versions, steps, numbered)
             self.journal.commit(*steps)
-
-    def _carry_forward(self, before: Sequence[int], changes: DataFrame, step: int) -> None:
-        cell, sign, units = self.definition.cell, F.col("sign"), F.col("units_sold")
-        added = changes.withColumn("is_online", channel_flag()).select(
-            *cell, sign, F.when(units.isNotNull(), sign), units.cast("decimal(20,0)") * sign
+            warehouse.promote(self._tally)
+
+    def _carried_forward(self, base_step: int, last_step: int) -> DataFrame:
+        """The last tally plus the changes since: a row per cell, and one more for each change.
+
+        Without a tally, or with one that a compaction has overtaken, it starts from the base.
+        """
+        cell, tally = self.definition.cell, self.ledger.warehouse.read(self._tally)
+        carried = tally.where((F.col("until") == F.col("as_of")) & (F.col("as_of") >= base_step))
+        (as_of,) = carried.select("as_of").first() or [base_step - 1]
+        sign, units = F.col("sign"), F.col("units_sold").cast("decimal(20,0)")
+        changes = (
+            self.ledger.entries()
+            .where(F.col("step").between(as_of + 1, last_step))
+            .withColumn("is_online", channel_flag())
+            .select(*cell, "step", sign, F.when(units.isNotNull(), sign), units * sign)
+        )
+        both = carried.select(*cell, "step", *_NET_VOLUMES).union(changes).groupBy(*cell, "step")
+        so_far, last = Window.partitionBy(*cell).orderBy("step"), F.lit(last_step).cast("bigint")
+        return (
+            both.agg(*(F.sum(name).alias(name) for name in _NET_VOLUMES))
+            .withColumns({name: F.sum(name).over(so_far) for name in _NET_VOLUMES})
+            .withColumn("until", F.coalesce(F.lead("step").over(so_far) - 1, last))
+            .withColumn("as_of", last)
+            .where(F.col("orders") > 0)
         )
-        both = self._tallies_of(before).select(*cell, *_NET_VOLUMES).union(added)
-        sums = both.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in _NET_VOLUMES))
-        place = {"step": F.lit(step).cast("bigint"), "slot": F.lit(step % TALLY_SLOTS)}
-        tally = sums.where(F.col("orders") > 0).withColumns(place)
-        self.ledger.warehouse.stage_partitions(self._tallies, [step % TALLY_SLOTS], tally)
-
-    def _tallies_of(self, steps: Sequence[int]) -> DataFrame:
-        slots = [step % TALLY_SLOTS for step in steps]
-        return self.ledger.warehouse.read(self._tallies).where(F.col("slot").isin(slots))

@@ -11,7 +11,7 @@ from tallyhouse.functions.money import margin_sql, whole_cents_sql
 from tallyhouse.functions.orders import channel_label_sql
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.plans.model.normalized import COUNTRY, ORDERS, PRODUCT, REGION
-from tallyhouse.plans.model.pricing import MEASURES, PRICE_BOOK, ROUNDINGS, VOLUMES
+from tallyhouse.plans.model.pricing import EXACT_PRICES, MEASURES, PRICE_BOOK, ROUNDINGS, VOLUMES
 from tallyhouse.sources.warehouse import Table, View
 
 
@@ -75,22 +75,26 @@ def _mart(
     grain = ", ".join([*(key for key in group_by if key in ORDERS.layout), "product_id"])
     joins = " ".join(f"JOIN {{{table.name}}} USING ({table.name})" for table in through)
     computed = {column: _COMPUTED.get(column, column) for column in columns}
-    totals = f"""
-        WITH volumes AS (
-            SELECT {grain}, {_select_list(VOLUMES | _DELAYS)} FROM {{orders}} GROUP BY {grain}
-        ), price_book AS (
-            SELECT item_type, {_select_list(PRICE_BOOK)} FROM {{product}} GROUP BY item_type
-        ), totals AS (
-            SELECT {_select_list(computed | ROUNDINGS)}
-            FROM volumes JOIN price_book ON product_id = item_type {joins}
-            GROUP BY {", ".join(group_by)}
-        )
-    """
-    query = f"{totals} SELECT {', '.join(columns)} FROM totals"
+
+    def totals(book: Mapping[str, str], outputs: Mapping[str, str]) -> str:
+        return f"""
+            WITH volumes AS (
+                SELECT {grain}, {_select_list(VOLUMES | _DELAYS)} FROM {{orders}} GROUP BY {grain}
+            ), price_book AS (
+                SELECT item_type, {_select_list(book)} FROM {{product}} GROUP BY item_type
+            ), totals AS (
+                SELECT {_select_list(outputs)}
+                FROM volumes JOIN price_book ON product_id = item_type {joins}
+                GROUP BY {", ".join(group_by)}
+            )
+            SELECT * FROM totals
+        """
+
+    query = totals(PRICE_BOOK, computed)
     if order:
-        query += f" ORDER BY {', '.join(key.sql() for key in order)}"
-    sources = (ORDERS, PRODUCT, *through)
-    return Mart("analytics", name, query, sources, tuple(order), f"{totals} SELECT * FROM totals")
+        query += f"ORDER BY {', '.join(key.sql() for key in order)}"
+    audit_query = totals(PRICE_BOOK | EXACT_PRICES, computed | ROUNDINGS)
+    return Mart("analytics", name, query, (ORDERS, PRODUCT, *through), tuple(order), audit_query)
 
 
 def _largest(amount: str) -> SortKey:

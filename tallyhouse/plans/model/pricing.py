@@ -29,6 +29,8 @@ PRICE_BOOK = {
     "price_pairs": "count(*)",
     "price_sum": total_sql("unit_price"),
     "margin_sum": total_sql("unit_price - unit_cost"),
+}
+EXACT_PRICES = {
     "exact_price_sum": f"sum({exact_price_sql('unit_price')})",
     "exact_margin_sum": f"sum({exact_price_sql('unit_price - unit_cost')})",
 }
@@ -40,6 +42,7 @@ MEASURES = {
     "total_profit": total_sql("quantity * margin_sum"),
 }
 # What each amount lacks of its exact value, which is the same under any grouping.
+# These need the exact prices in the price book.
 ROUNDINGS = {
     amount + ROUNDING_SUFFIX: rounding_sql(MEASURES[amount], "units", f"exact_{factor}_sum")
     for amount, factor in {"total_revenue": "price", "total_profit": "margin"}.items()

@@ -73,14 +73,13 @@ def test_withdrawal_restores_rows_that_had_lost(spark, ledger, stop_before_commi
 
 
 def test_a_refresh_reads_only_the_last_tally_and_the_new_changes(spark, ledger, monkeypatch):
-    monkeypatch.setattr(maintenance, "TALLY_SLOTS", 3)
+    monkeypatch.setattr(maintenance, "STEPS_PER_PASS", 3)
     mart = MaintainedMart(ledger, DAILY_REVENUE)
     mart.refresh()
-    older = [*stored_files(ledger.warehouse, "raw")]
-    older += stored_files(ledger.warehouse, "analytics", "daily_revenue_tally")
+    older = stored_files(ledger.warehouse, "raw")
     ledger.merge(deliveries(spark, sale(2, 3, load_no=4)))
     for path in older:
-        if path.suffix == ".parquet" and path.parent.name != "slot=0":
+        if path.suffix == ".parquet":
             path.write_text("deliberately corrupted for the test")
     mart.refresh()
     assert_rows(mart.current(), [(jan(3), 800.0, 320.0)])
@@ -107,3 +106,15 @@ def test_loads_builds_and_deliveries_lose_nothing_of_each_other(spark, warehouse
     layers.withdraw(2)
     assert ids(layers) == [1, 2, 3]
     assert ids(layers.build()) == [1, 2, 3]
+
+
+def test_a_tally_that_lags_after_a_stop_catches_up(spark, ledger, stop_before_commit):
+    mart = MaintainedMart(ledger, DAILY_REVENUE)
+    mart.refresh()
+    ledger.merge(deliveries(spark, sale(2, 3, load_no=4)))
+    stop_before_commit("daily_revenue_tally", 2)
+    with pytest.raises(InterruptedError):
+        mart.refresh()
+    ledger.merge(deliveries(spark, sale(3, 1, load_no=5)))
+    mart.refresh()
+    assert_rows(mart.current(), [(jan(1), 200.0, 80.0), (jan(3), 600.0, 240.0)])
