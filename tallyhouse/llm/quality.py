@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.convnet import ByteConvNet
 from tallyhouse.llm.frames import ids_and_bytes, store, utf8
+from tallyhouse.llm.tasks import use_small_batches
 
 
 def train_quality_model(
@@ -69,6 +70,7 @@ def score_quality(
     Ids only label the result, so null ids and repeated rows are scored like any other. No rows
     give no rows.
     """
+    use_small_batches(docs.sparkSession)
     score = quality_score(model, F.col(text_column))
     return docs.select(F.col(id_column).cast("bigint").alias("doc_id"), score.alias("score"))
 
@@ -77,4 +79,5 @@ def drop_low_quality(
     docs: DataFrame, model: ByteConvNet, *, min_score: float, text_column: str = "text"
 ) -> DataFrame:
     """The rows that score at least ``min_score``, with all their columns."""
+    use_small_batches(docs.sparkSession)
     return docs.where(quality_score(model, F.col(text_column)) >= min_score)

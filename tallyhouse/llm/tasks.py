@@ -11,13 +11,20 @@ from pyspark.sql.types import StructType
 
 Rows = Iterable[tuple]
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_READ = 256
 _BYTES_PER_WRITE = 2 << 20
 _BYTES_PER_ROW = 64
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the Arrow batches of a session that has no limit of its own; tasks hold copies."""
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, None) or "4m")
+
+
 def map_rows(frame: DataFrame, task: Callable[[Rows], Rows], ddl: str) -> DataFrame:
     """Stream each partition through ``task`` as tuples, moving them in Arrow batches."""
+    use_small_batches(frame.sparkSession)
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
