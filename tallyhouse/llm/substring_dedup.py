@@ -106,13 +106,16 @@ class _Windows(NamedTuple):
 
 
 def _gather(blocks: DataFrame, depths: Sequence[int], chunk_bytes: int) -> DataFrame:
-    """Split the blocks' buckets down to the last depth, and bring each bucket together."""
+    """Split the blocks' buckets down to the last depth, and bring each bucket together.
+
+    Blocks are put in one fixed order, so that a task that is run again packs them in the same way.
+    """
     for coarse, fine in pairwise(depths):
         tasks_per_bucket = max(shuffle_partitions(blocks) >> coarse, 1)
         share = F.pmod(F.xxhash64("hashes", "id_steps"), F.lit(tasks_per_bucket))
         dealt = blocks.repartition("bucket", share).sortWithinPartitions(*blocks.columns)
         blocks = map_rows(dealt, partial(_split_buckets, chunk_bytes, fine), _BLOCK)
-    return blocks.repartition("bucket").sortWithinPartitions("bucket")
+    return blocks.repartition("bucket").sortWithinPartitions(*blocks.columns)
 
 
 def _hash_windows(window: int, chunk_bytes: int, bits: int, rows: Rows) -> Rows:
