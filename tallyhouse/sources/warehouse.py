@@ -142,10 +142,10 @@ class Warehouse:
         if values is not None:
             named &= {str(value) for value in values}
         folders = [folder for value in named for folder in self._leaf_folders(table, value)]
-        files_before = {folder: self.folder(folder).names() for folder in folders}
+        files_before = {folder: self._data_files(folder) for folder in folders}
         name = self._insert(table, rows)
         for folder, files in files_before.items():
-            if files and files == self.folder(folder).names():
+            if files and files == self._data_files(folder):
                 # Only a partitioned write leaves no file for no rows, as bucketed tables need.
                 nothing = self.spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
                 nothing.option("partitionOverwriteMode", "static").mode("overwrite")
@@ -230,6 +230,9 @@ class Warehouse:
         names = self.folder(table.layer, table.name).names()
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
+    def _data_files(self, folder: str) -> set[str]:
+        return {name for name in self.folder(folder).names() if name.endswith(".parquet")}
+
     def _leaf_folders(self, table: Table, value: str) -> list[str]:
         partition = f"{table.layer}/{table.name}/{table.partition_by}={value}"
         splits = self.folder(partition).names() if table.split_by else []
