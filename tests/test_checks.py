@@ -7,7 +7,7 @@ from tallyhouse.crosscheck import expected_sql
 from tallyhouse.plans.model.layers import Layers
 from tallyhouse.plans.model.marts import PERFORMANCE_BY_CHANNEL, REVENUE_BY_DATE
 from tallyhouse.plans.model.normalized import ORDERS
-from tallyhouse.plans.quality import queries, report
+from tallyhouse.plans.quality import declared, queries, report
 from tallyhouse.plans.quality.constraints import audit_keys, offer
 from tallyhouse.plans.quality.rules import total_gap
 from tallyhouse.plans.quality.suites import CHANNEL_SNAPSHOT, FULL_SUITE, MART_SUITE
@@ -143,3 +143,9 @@ def test_only_conforming_candidates_replace_a_table(layers, warehouse):
         ],
     )
     assert_rows(warehouse.read(ORDERS), fact.collect())
+
+
+def test_declared_rules_are_paged_through_to_the_last(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(declared, "RULES_PER_SCAN", 7)
+    found = queries.run_declared_checks(spark, awkward_dir)
+    assert_matches_sql(found, expected_sql("run_declared_checks"), awkward_dir)

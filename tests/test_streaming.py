@@ -9,10 +9,11 @@ from tallyhouse.schema import DELIVERY, ddl
 from tallyhouse.sources.datasets import read_input
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.streaming.job import STATE_SETTINGS
 from tallyhouse.streaming.loading import Enrichment, LandingLoad
 from tallyhouse.streaming.monitoring import ConflictAlerts, QualityWindows
 from tallyhouse.streaming.orders import DailyTotals, EarliestRows
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, stored_files
 from tests.samples import deliveries, jan, sale
 
 DELIVERIES = "raw_sales_deliveries"
@@ -108,6 +109,13 @@ def test_a_table_of_one_load_in_one_file_gives_several_batches(spark, warehouse,
     assert job.journal.committed() == [0, 1, 2]
 
 
+def test_state_is_kept_off_the_heap_in_any_session(spark, warehouse, feed):
+    for setting in STATE_SETTINGS:
+        spark.conf.unset(setting)
+    feed(EarliestRows(warehouse), [sale(1)])
+    assert any(path.suffix == ".changelog" for path in stored_files(warehouse, "_streams"))
+
+
 def test_another_checkpoint_is_refused_instead_of_discarding_rows(warehouse, feed, monkeypatch):
     job, path = EarliestRows(warehouse), warehouse.path
     feed(job, [sale(1)])
