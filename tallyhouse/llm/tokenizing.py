@@ -27,7 +27,7 @@ Encoder = Callable[[Sequence[bytes]], list[np.ndarray]]
 
 _LIBRARIES = {".json": tokenizers, ".model": sentencepiece}
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 64
 _BLANKS, _STOPS = b" \n", b".,;:!?"
 # The first UTF-8 bytes of the white space characters beyond ASCII.
