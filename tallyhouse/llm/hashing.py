@@ -7,7 +7,6 @@ from xxhash import xxh3_64_intdigest
 
 # Any odd number has an inverse modulo 2^64; this one is 2^64 divided by the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
@@ -16,17 +15,22 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
 
 
 def window_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
-    """The Rabin-Karp hash of every run of ``width`` words, by the position of its first word.
+    """The Rabin-Karp hash of every run of ``width`` words, by the position of its first word."""
+    return rolling_hashes(word_hashes(words), width)
+
+
+def rolling_hashes(hashes: np.ndarray, width: int, base: int = _BASE) -> np.ndarray:
+    """The polynomial in an odd ``base`` of every run of ``width`` hashes.
 
     A window's polynomial is the difference of two prefix sums, scaled back to start at the first
     power, so the cost doesn't depend on the width.
     """
-    count = len(words) - width + 1
+    count = len(hashes) - width + 1
     if count < 1:
         return np.empty(0, np.uint64)
-    prefixes = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(word_hashes(words) * _powers(_BASE, len(words)), out=prefixes[1:])
-    return (prefixes[width:] - prefixes[:count]) * _powers(_INVERSE_BASE, count)
+    prefixes = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _powers(base, len(hashes)), out=prefixes[1:])
+    return (prefixes[width:] - prefixes[:count]) * _powers(pow(base, -1, 1 << 64), count)
 
 
 def odd_multipliers(count: int, purpose: str) -> np.ndarray:

@@ -1,15 +1,17 @@
 """Removing passages that an earlier document already holds.
 
-Every window of words gets a Rabin-Karp hash. Spark deals the hashes into buckets by their leading
-bits, and each bucket finds the windows that more than one document has. A corpus has about as many
-windows as words, so they travel packed in blocks, at about nine bytes each, instead of as rows.
-Each task first settles the repeats among its own documents, so however common a passage is, its
-bucket gets only one entry for it from each chunk of input. The repeats return to their documents
-in such blocks too.
+Every window of words gets two Rabin-Karp hashes. One is its route, by whose leading bits Spark
+deals it into a bucket; by the other, the bucket finds the windows that several documents have.
+Buckets don't grow with the corpus, so neither does a window's chance of being taken for another.
+
+A corpus has about as many windows as words, so they travel packed in blocks, at about nine bytes
+each, instead of as rows. Each task first settles the repeats among its own documents, so however
+common a passage is, its bucket gets only one entry for it from each chunk of input. The repeats
+return to their documents in such blocks too.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
@@ -21,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import ids_and_bytes, shuffle_partitions, store, total_bytes
-from tallyhouse.llm.hashing import odd_multipliers, window_hashes
+from tallyhouse.llm.hashing import odd_multipliers, rolling_hashes, window_hashes, word_hashes
 from tallyhouse.llm.tasks import Rows, chunks, map_rows
 
-_BLOCK = "bucket bigint, repeated boolean, hashes binary, id_steps binary"
+_BLOCK = "bucket bigint, repeated boolean, hashes binary, id_steps binary, routes binary"
+_ROUTE_BASE = odd_multipliers(1, "route").item()
 _SCRAMBLE = odd_multipliers(1, "document")
 
 
@@ -46,7 +49,8 @@ def remove_repeated_passages(
 
     Null, empty and short texts lose nothing. A row with a null id neither loses words nor takes
     any. Rows with one id, such as repeated rows, don't count against each other. No rows give no
-    rows. Windows are equal when their 64-bit hashes are.
+    rows. Windows are equal when they meet in a chunk or bucket with equal 64-bit hashes; at the
+    default ``chunk_bytes``, that is wrong for fewer than one in 10^12, whatever the corpus size.
 
     A task holds the windows of about ``chunk_bytes`` of text at once. Blocks stay large at any
     corpus size, because one shuffle splits a bucket by at most ``bits_per_pass`` bits.
@@ -59,8 +63,9 @@ def remove_repeated_passages(
 
     # Sorted input makes a task that is run again deal its windows in the same way.
     named = texts.where(F.isnotnull("doc_id")).sortWithinPartitions("doc_id", "content")
-    blocks = map_rows(named, partial(_hash_windows, window, chunk_bytes, depths[0]), _BLOCK)
-    find = partial(_find_repeats, chunk_bytes, depths[0])
+    pack = partial(_pack, depths[0], bits)
+    blocks = map_rows(named, partial(_hash_windows, window, chunk_bytes, pack), _BLOCK)
+    find = partial(_find_repeats, chunk_bytes, pack)
     repeats = map_rows(_gather(blocks, depths, chunk_bytes), find, _BLOCK)
     per_document = map_rows(
         _gather(repeats, depths, chunk_bytes), _list_by_document, "doc_id bigint, hashes binary"
@@ -75,34 +80,46 @@ def remove_repeated_passages(
 
 
 class _Windows(NamedTuple):
-    """Window hashes, each with the id of its document."""
+    """Window hashes, each with the id of its document and its 32-bit route."""
 
     hashes: np.ndarray
     ids: np.ndarray
+    routes: np.ndarray
 
     @classmethod
-    def joined(cls, parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> Self:
-        nothing = np.empty(0, np.uint64), np.empty(0, np.int64)
+    def of(cls, doc_id: int, content: bytes, window: int) -> Self:
+        words = word_hashes(content.split())
+        routes = (rolling_hashes(words, window, _ROUTE_BASE) >> 32).astype(np.uint32)
+        return cls(rolling_hashes(words, window), np.full(len(routes), doc_id), routes)
+
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        nothing = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint32)
         return cls(*map(np.concatenate, zip(nothing, *parts, strict=True)))
 
     def at(self, places: np.ndarray) -> Self:
-        return self._replace(hashes=self.hashes[places], ids=self.ids[places])
+        return self._make(field[places] for field in self)
 
     def settle(self) -> tuple[Self, Self]:
         """Each distinct window in the first document that has it, and the windows of later ones."""
         numbers, distinct = pd.factorize(self.hashes)
         first_ids = np.full(len(distinct), np.iinfo(np.int64).max)
         np.minimum.at(first_ids, numbers, self.ids)
-        return self._replace(hashes=distinct, ids=first_ids), self.at(self.ids > first_ids[numbers])
+        routes = np.empty(len(distinct), np.uint32)
+        routes[numbers] = self.routes
+        return self._make([distinct, first_ids, routes]), self.at(self.ids > first_ids[numbers])
 
     def grouped(self, keys: np.ndarray) -> Rows:
-        """Each key with its hashes and ids, in their order."""
+        """Each key with its hashes, ids and routes, in their order."""
         order = np.argsort(keys, kind="stable")
-        keys, (hashes, ids) = keys[order], self.at(order)
+        keys, (hashes, ids, routes) = keys[order], self.at(order)
         starts = np.flatnonzero(np.concatenate([[len(keys) > 0], keys[1:] != keys[:-1]]))
         bounds = pairwise([*starts.tolist(), len(keys)])
         for key, (start, end) in zip(keys[starts].tolist(), bounds, strict=True):
-            yield key, hashes[start:end], ids[start:end]
+            yield key, hashes[start:end], ids[start:end], routes[start:end]
+
+
+_Pack = Callable[[_Windows, _Windows], Rows]
 
 
 def _gather(blocks: DataFrame, depths: Sequence[int], chunk_bytes: int) -> DataFrame:
@@ -114,48 +131,53 @@ def _gather(blocks: DataFrame, depths: Sequence[int], chunk_bytes: int) -> DataF
         tasks_per_bucket = max(shuffle_partitions(blocks) >> coarse, 1)
         share = F.pmod(F.xxhash64("hashes", "id_steps"), F.lit(tasks_per_bucket))
         dealt = blocks.repartition("bucket", share).sortWithinPartitions(*blocks.columns)
-        blocks = map_rows(dealt, partial(_split_buckets, chunk_bytes, fine), _BLOCK)
+        pack = partial(_pack, fine, depths[-1])
+        blocks = map_rows(dealt, partial(_split_buckets, chunk_bytes, pack), _BLOCK)
     return blocks.repartition("bucket").sortWithinPartitions(*blocks.columns)
 
 
-def _hash_windows(window: int, chunk_bytes: int, bits: int, rows: Rows) -> Rows:
+def _hash_windows(window: int, chunk_bytes: int, pack: _Pack, rows: Rows) -> Rows:
     for chunk in chunks(rows, chunk_bytes):
-        hashed = ((window_hashes(content.split(), window), doc_id) for doc_id, content in chunk)
-        windows = _Windows.joined([(own, np.full(len(own), doc_id)) for own, doc_id in hashed])
-        yield from _pack(*windows.settle(), bits)
+        yield from pack(*_Windows.joined([_Windows.of(*row, window) for row in chunk]).settle())
 
 
-def _split_buckets(chunk_bytes: int, bits: int, blocks: Rows) -> Rows:
+def _split_buckets(chunk_bytes: int, pack: _Pack, blocks: Rows) -> Rows:
     for chunk in chunks(blocks, 2 * chunk_bytes):
-        yield from _pack(*_settle_blocks(chunk), bits)
+        yield from pack(*_settle_blocks(chunk))
 
 
-def _find_repeats(chunk_bytes: int, bits: int, blocks: Rows) -> Rows:
+def _find_repeats(chunk_bytes: int, pack: _Pack, blocks: Rows) -> Rows:
     repeats = (_settle_blocks(bucket)[1] for _, bucket in groupby(blocks, itemgetter(0)))
     for chunk in chunks(repeats, chunk_bytes // 4):
-        yield from _pack(_Windows.joined([]), _Windows.joined(chunk), bits)
+        yield from pack(_Windows.joined([]), _Windows.joined(chunk))
 
 
 def _list_by_document(blocks: Rows) -> Rows:
     for _, bucket in groupby(blocks, itemgetter(0)):
         _, repeats = _settle_blocks(bucket)
-        for doc_id, hashes, _ in repeats.grouped(repeats.ids):
+        for doc_id, hashes, *_ in repeats.grouped(repeats.ids):
             yield doc_id, hashes.tobytes()
 
 
-def _pack(firsts: _Windows, repeats: _Windows, bits: int) -> Rows:
-    """Blocks of first windows by their hash, and of known repeats by their document."""
-    by_document = repeats.ids.view(np.uint64) * _SCRAMBLE
-    for repeated, windows, keys in (False, firsts, firsts.hashes), (True, repeats, by_document):
-        buckets = (keys >> 64 - bits).astype(np.min_scalar_type(1 << bits))
-        for bucket, hashes, ids in windows.grouped(buckets):
-            yield bucket, repeated, hashes.tobytes(), np.diff(ids, prepend=0).tobytes()
+def _pack(depth: int, last_depth: int, firsts: _Windows, repeats: _Windows) -> Rows:
+    """Blocks of first windows by their route, and of known repeats by their document.
+
+    Routes travel only as long as a later pass needs them.
+    """
+    by_document = repeats.ids.view(np.uint64) * _SCRAMBLE >> 32
+    for repeated, windows, keys in (False, firsts, firsts.routes), (True, repeats, by_document):
+        buckets = (keys >> 32 - depth).astype(np.min_scalar_type(1 << depth))
+        for bucket, hashes, ids, routes in windows.grouped(buckets):
+            onward = None if repeated or depth == last_depth else routes.tobytes()
+            yield bucket, repeated, hashes.tobytes(), np.diff(ids, prepend=0).tobytes(), onward
 
 
 def _settle_blocks(blocks: Rows) -> tuple[_Windows, _Windows]:
     undecided, known = [], []
-    for _, repeated, hashes, id_steps in blocks:
-        unpacked = np.frombuffer(hashes, np.uint64), np.frombuffer(id_steps, np.int64).cumsum()
+    for _, repeated, hashes, id_steps, onward in blocks:
+        ids = np.frombuffer(id_steps, np.int64).cumsum()
+        routes = np.frombuffer(onward, np.uint32) if onward else np.zeros(len(ids), np.uint32)
+        unpacked = _Windows(np.frombuffer(hashes, np.uint64), ids, routes)
         (known if repeated else undecided).append(unpacked)
     firsts, repeats = _Windows.joined(undecided).settle()
     return firsts, _Windows.joined([repeats, *known])
