@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
+from tallyhouse.llm import hashing, substring_dedup
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, prose
@@ -27,6 +29,23 @@ def test_matches_brute_force_in_one_pass_or_several(spark, options):
     assert_rows(found.drop("removed"), brute_force(rows, 5))
 
 
+@pytest.mark.parametrize("bits_per_pass", [12, 5])
+def test_windows_with_equal_hashes_are_parted_by_their_routes(spark, monkeypatch, bits_per_pass):
+    def as_numbers(words):
+        return np.array(list(map(int, words)), np.uint64)
+
+    for module in hashing, substring_dedup:
+        monkeypatch.setattr(module, "word_hashes", as_numbers)
+    # Made up so that all texts collide: the first word adds what the second takes away.
+    base = hashing.window_hashes([b"0", b"1"], 2).item()
+    texts = [f"{base * n % 2**64} {-n % 2**64}" for n in (1, 2, 3, 4, 5, 3)]
+    assert len({hashing.window_hashes(text.split(), 2).item() for text in texts}) == 1
+    found = remove_repeated_passages(
+        documents(spark, enumerate(texts)), window=2, chunk_bytes=1, bits_per_pass=bits_per_pass
+    )
+    assert_rows(found.where("n_removed > 0").select("doc_id"), [(5,)])
+
+
 def test_overlapping_and_touching_windows_merge(spark):
     rows = [(1, "a b c d"), (2, "p q r"), (3, "x a b c d p q r y a b c")]
     found = remove_repeated_passages(documents(spark, rows), window=3).where("doc_id = 3")
