@@ -21,6 +21,7 @@ SYMBOL = np.dtype("<u2")
 _PERMUTATIONS = odd_multipliers(POSITIONS, "permutation").astype(np.uint32)[:, None]
 _POSITION_WEIGHTS = odd_multipliers(POSITIONS, "position")
 _SHINGLES_PER_STEP = 2048
+_PARITY_BITS_PER_SHINGLE = 4
 
 
 def shingle_set(content: bytes, words_per_shingle: int) -> np.ndarray:
@@ -89,21 +90,39 @@ class HammingIndex(NamedTuple):
 
 
 def similar_enough(threshold: Fraction, words_per_shingle: int, texts: Sequence[bytes]) -> Matches:
-    """Match texts by the Jaccard similarity of their full shingle sets."""
+    """Match texts by the Jaccard similarity of their full shingle sets.
+
+    Each bit in which two parity bitmaps differ proves a shingle that only one of the texts has.
+    That rules out most unlike pairs before their sets are read, and never a pair that matches.
+    """
     hashed = [shingle_set(text, words_per_shingle) for text in texts]
     sizes = np.array([len(shingles) for shingles in hashed])
     distinct, numbered = np.unique(np.concatenate(hashed), return_inverse=True)
     sets = np.split(numbered, sizes.cumsum()[:-1])
+    width = int(sizes.mean()) * _PARITY_BITS_PER_SHINGLE // 64 + 1
+    bitmaps = np.stack([_parity_bitmap(shingles, width) for shingles in hashed])
+
+    def enough(common: np.ndarray, both: np.ndarray) -> np.ndarray:
+        union = both - common
+        return (common > 0) & (common * threshold.denominator >= union * threshold.numerator)
 
     def matches(row: int, others: np.ndarray) -> np.ndarray:
-        own = np.zeros(len(distinct), bool)
+        both = sizes[row] + sizes[others]
+        unshared = np.bitwise_count(bitmaps[others] ^ bitmaps[row]).sum(axis=1, dtype=np.int64)
+        possible = enough((both - unshared) // 2, both)
+        own, common = np.zeros(len(distinct), bool), np.zeros(len(others), np.int64)
         own[sets[row]] = True
-        common = np.array([np.count_nonzero(own[sets[other]]) for other in others])
-        union = sizes[row] + sizes[others] - common
-        return (common > 0) & (common * threshold.denominator >= union * threshold.numerator)
+        common[possible] = [np.count_nonzero(own[sets[other]]) for other in others[possible]]
+        return enough(common, both)
 
     return matches
 
 
+def _parity_bitmap(shingles: np.ndarray, width: int) -> np.ndarray:
+    """``width`` 64-bit words, whose bits say if an odd number of shingles hash to them."""
+    counts = np.bincount((shingles >> 32).view(np.int64) % (64 * width), minlength=64 * width)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.uint64)
+
+
 def _symbols(signatures: Sequence[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), SYMBOL).reshape(-1, POSITIONS)

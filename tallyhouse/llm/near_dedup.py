@@ -2,7 +2,8 @@
 
 1. Documents with equal shingle sets are folded into one representative.
 2. The join connects all representatives whose signatures are within the index's radius.
-3. Only the texts inside each such neighbourhood are compared on their full shingle sets.
+3. Only the texts inside each such neighbourhood are compared on their full shingle sets. One that
+   sprawls, as a long chain of revisions does, is compared bucket by bucket.
 """
 
 from collections.abc import Iterable, Iterator
@@ -71,7 +72,8 @@ def near_duplicates(
         "group", "doc_id", F.least(room, F.lit(0.5)).alias("weight")
     )
     matcher = partial(similar_enough, Fraction(threshold).limit_denominator(), words_per_shingle)
-    links = spanning_links(store(members), texts.toDF("doc_id", "payload"), matcher)
+    groups = _split_sprawling(store(members), buckets)
+    links = spanning_links(groups, texts.toDF("doc_id", "payload"), matcher)
     components = connected_components(links).toDF("doc_id", "component")
 
     classes = distinct.join(components, "doc_id", "left").select(
@@ -101,6 +103,27 @@ def _sketch(words_per_shingle: int, rows: Rows) -> Rows:
             yield doc_id, len(shingles), xxh3_128_digest(shingles), signature(shingles)
 
 
+def _split_sprawling(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Put a neighbourhood's buckets in its place wherever they need fewer copies of its texts.
+
+    A group may send each text to all its blocks, and a text may lie in one bucket per position.
+    Every pair within the radius meets either way.
+    """
+    sizes = members.groupBy("group").agg(F.sum("weight").alias("blocks"))
+    large = store(sizes.where(F.col("blocks") > POSITIONS))
+    if large.isEmpty():
+        return members
+    keys = buckets.select("doc_id", F.col("group").alias("key"))
+    keyed = store(members.join(large, "group").join(keys, "doc_id"))
+    shares = keyed.groupBy("group", "blocks", "key").agg(F.sum("weight").alias("share"))
+    costs = shares.groupBy("group", "blocks").agg(F.expr("sum(share * ceil(share)) AS copies"))
+    sprawling = store(costs.where(F.col("copies") < F.col("blocks") ** 2).select("group"))
+    split = keyed.join(sprawling, "group").select(
+        F.xxhash64("group", "key").alias("group"), "doc_id", "weight"
+    )
+    return store(members.join(sprawling, "group", "left_anti").unionByName(split))
+
+
 def _shared_keys(sketches: DataFrame, index: HammingIndex) -> DataFrame:
     """Each ``doc_id`` with those of its index keys, as ``group``, that another document has too."""
     entries = sketches.select("doc_id", "signature").mapInArrow(

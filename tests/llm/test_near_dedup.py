@@ -7,7 +7,16 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm.minhash import POSITIONS, SYMBOL, HammingIndex, shingle_set, signature
+from tallyhouse.llm import near_dedup
+from tallyhouse.llm.linking import spanning_links
+from tallyhouse.llm.minhash import (
+    POSITIONS,
+    SYMBOL,
+    HammingIndex,
+    shingle_set,
+    signature,
+    similar_enough,
+)
 from tallyhouse.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.comparing import assert_rows
 from tests.llm.corpus import CLASHING, documents, edited, prose
@@ -50,6 +59,34 @@ def test_signature_distances_follow_the_binomial_model():
     assert max(distances) <= HammingIndex.for_similarity(0.85, 1e-5).radius
 
 
+@given(
+    st.lists(st.sets(st.integers(0, 24)), min_size=2, max_size=8),
+    st.fractions(Fraction(1, 10), 1, max_denominator=20),
+)
+def test_bitmaps_rule_out_no_pair_that_matches(sets, threshold):
+    matches = similar_enough(threshold, 1, [" ".join(map(str, own)).encode() for own in sets])
+    for row, own in enumerate(sets):
+        expected = [len(own & other) >= max(threshold * len(own | other), 1) for other in sets]
+        assert matches(row, np.arange(len(sets))).tolist() == expected
+
+
+def test_a_long_chain_of_revisions_is_compared_in_small_groups(spark, monkeypatch):
+    largest_groups = []
+
+    def watched(members, *arguments):
+        largest_groups.append(members.groupBy("group").count().agg({"count": "max"}).first()[0])
+        return spanning_links(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "spanning_links", watched)
+    # A step of 8 words leaves 85% the same, and the step of 11 after each hundred texts 79%.
+    words, starts = prose(1, 9000).split(), [8 * n + 3 * (n // 100) for n in range(1000)]
+    rows = [(n, " ".join(words[start : start + 100])) for n, start in enumerate(starts)]
+    rows += [(1000 + n, edited(prose(2, 100), [n])) for n in range(3)]
+    found = near_duplicates(documents(spark, rows), block_size=8)
+    assert_rows(found, [(n, 96, n - n % 100, n % 100 == 0) for n, _ in rows])
+    assert max(largest_groups) < 20
+
+
 def test_groups_larger_than_a_block_match_brute_force(spark):
     draw, base, chain = random.Random(1), prose(1, 150), prose(2, 150)
     # Many pairs of these lie just above or just below the threshold.
