@@ -94,6 +94,10 @@ class Warehouse:
         """A folder under the warehouse's root."""
         return Folder(self.spark.sparkContext, self.path(*parts))
 
+    def partition_folder(self, table: Table, value: object) -> Folder:
+        """The folder of one partition."""
+        return self.folder(table.layer, table.name, f"{table.partition_by}={value}")
+
     def holds(self, table: Table) -> bool:
         """Whether the table has been written."""
         return bool(self._partitions(table) if table.partition_by else self._version(table))
@@ -182,6 +186,13 @@ class Warehouse:
             del self._declared[name]
         return removed
 
+    def release_partitions_before(self, table: Table, number: int) -> None:
+        """Drop the partitions with lower numbers, as far as this run created their folders."""
+        name, column = self.storage_name(table), table.partition_by
+        for value in map(int, self._partitions(table)):
+            if value < number and self.partition_folder(table, value).remove_if_own():
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({column} = {value})")
+
     def _insert(self, table: Table, rows: DataFrame, version: int = 0) -> str:
         require_layout(rows, table.layout, table.name)
         rows = rows.select(*table.layout)

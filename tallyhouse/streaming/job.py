@@ -58,6 +58,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def store_and_commit(self, batch: DataFrame, batch_no: int) -> None:
+        """Write a batch that the journal doesn't have yet, and make it visible."""
+        self.store(batch, batch_no)
+        self.journal.commit(batch_no)
+
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on where the last run stopped: at an interval, or else until the source is drained.
 
@@ -90,8 +95,7 @@ class StreamJob(ABC):
         self._require_own_checkpoint()
         if self.journal.pending([batch_no]):
             with scratch_scope(self.warehouse.spark):
-                self.store(batch, batch_no)
-            self.journal.commit(batch_no)
+                self.store_and_commit(batch, batch_no)
         else:
             # The rows are stored, but Spark's state advances only if the batch is evaluated.
             batch.write.format("noop").mode("append").save()

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.orders import channel_flag, days_to_ship, utc_date
 from tallyhouse.operators.checks import repeated_values
-from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.plans.quality.suites import REQUIRED_COLUMNS
 from tallyhouse.schema import SALES
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.streaming.job import StreamJob, table_by_batch
+from tallyhouse.sources.warehouse import View
+from tallyhouse.streaming.job import table_by_batch
+from tallyhouse.streaming.updating import UpdatingJob, latest_by
 
 _COUNTS = ("row_count", "missing_rows", "bad_units_rows", "bad_channel_rows", "early_ship_rows")
 QUALITY_WINDOWS = table_by_batch(
@@ -18,16 +19,26 @@ QUALITY_WINDOWS = table_by_batch(
 
 _SPAN = {"first_loaded_at": "timestamp", "last_loaded_at": "timestamp", "row_count": "bigint"}
 ARRIVALS = table_by_batch("audit", "version_arrivals", {**SALES, "arrival_day": "date", **_SPAN})
+DAILY_ARRIVALS = View(
+    "audit",
+    "version_arrivals",
+    f"""
+    SELECT {", ".join(SALES)}, arrival_day, min(first_loaded_at) AS first_loaded_at,
+           max(last_loaded_at) AS last_loaded_at, sum(row_count) AS row_count
+    FROM {{version_arrivals}} GROUP BY ALL
+    """,
+    (ARRIVALS,),
+)
 CONFLICTS = table_by_batch(
     "audit", "order_conflicts", {"order_id": "bigint", **_SPAN, "version_count": "bigint"}
 )
 
 
-class QualityWindows(StreamJob):
+class QualityWindows(UpdatingJob):
     """Counts rule violations in windows of 24 hours that start every 6 hours from midnight UTC."""
 
     name = "quality_windows"
-    tables = (QUALITY_WINDOWS,)
+    views = (latest_by(QUALITY_WINDOWS, "window_start"),)
 
     def transform(self, source: DataFrame) -> DataFrame:
         incomplete = F.greatest(*map(F.isnull, REQUIRED_COLUMNS))
@@ -43,12 +54,8 @@ class QualityWindows(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.journal.stage(QUALITY_WINDOWS, batch_no, batch)
 
-    def result(self) -> DataFrame:
-        updates = self.journal.read(QUALITY_WINDOWS)
-        return first_per_group(updates, ["window_start"], [F.desc("batch_no")]).drop("batch_no")
-
 
-class ConflictAlerts(StreamJob):
+class ConflictAlerts(UpdatingJob):
     """Reports bursts in which different versions of one order arrive within 24 hours of each other.
 
     A late row can join two bursts into one, which session windows allow only up to a watermark.
@@ -56,22 +63,17 @@ class ConflictAlerts(StreamJob):
     """
 
     name = "conflict_alerts"
-    tables = (CONFLICTS,)
+    # An order never loses its last alert, so the latest batch that names it has them all.
+    views = (latest_by(CONFLICTS, "order_id"), DAILY_ARRIVALS)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.journal.stage(ARRIVALS, batch_no, _arrivals(batch))
-        arrivals = self.warehouse.read(ARRIVALS).where(F.col("batch_no") <= batch_no)
+        arrivals = self.read_with_staged(View.of(ARRIVALS), batch_no)
         touched = arrivals.where(F.col("batch_no") == batch_no).select("order_id").distinct()
         affected = materialize(arrivals.join(materialize(touched), "order_id", "left_semi"))
         contested = affected.join(repeated_values(affected, "order_id"), "order_id", "left_semi")
         self.journal.stage(CONFLICTS, batch_no, _conflicts(materialize(contested)))
 
-    def result(self) -> DataFrame:
-        """An order never loses its last alert, so the latest batch that names it has them all."""
-        recency = F.rank().over(Window.partitionBy("order_id").orderBy(F.desc("batch_no")))
-        alerts = self.journal.read(CONFLICTS).withColumn("recency", recency)
-        return alerts.where(F.col("recency") == 1).drop("recency", "batch_no")
-
 
 def _arrivals(batch: DataFrame) -> DataFrame:
     day = utc_date("loaded_at").alias("arrival_day")

@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.plans.incremental.ledger import OrderLedger
 from tallyhouse.plans.incremental.maintenance import AMOUNTS, MaintainedMart, MartDefinition
 from tallyhouse.plans.model.cleaning import precedence_key
 from tallyhouse.schema import SALES
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.job import StreamJob, table_by_batch
+from tallyhouse.streaming.updating import UpdatingJob, latest_by
 
 LIVE_ORDERS = table_by_batch("raw", "live_orders", {**SALES, "rows_seen": "bigint"})
 
 
-class EarliestRows(StreamJob):
+class EarliestRows(UpdatingJob):
     """Keeps the earliest row of each order, and the number of rows seen for it.
 
     The state is one row per order, and a batch writes only the orders that it touched.
     """
 
     name = "earliest_rows"
-    tables = (LIVE_ORDERS,)
+    views = (latest_by(LIVE_ORDERS, "order_id"),)
 
     def transform(self, source: DataFrame) -> DataFrame:
         kept = source.groupBy("order_id").agg(
@@ -33,10 +33,6 @@ class EarliestRows(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.journal.stage(LIVE_ORDERS, batch_no, batch)
 
-    def result(self) -> DataFrame:
-        updates = self.journal.read(LIVE_ORDERS)
-        return first_per_group(updates, ["order_id"], [F.desc("batch_no")]).drop("batch_no")
-
 
 def _at_own_prices(volumes: DataFrame) -> DataFrame:
     return volumes.groupBy("step", "order_date").agg(

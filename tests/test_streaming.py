@@ -1,4 +1,5 @@
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -73,6 +74,36 @@ def test_stream_survives_stops_before_and_after_a_commit(
     assert_matches_sql(job.result(), expected_sql(name), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_dedup_earliest", "stream_quality_windows", "stream_conflict_alerts"]
+)
+def test_compaction_changes_no_result_even_if_it_is_stopped(
+    spark, reopen, awkward_dir, tmp_path, stop_before_commit, name
+):
+    job_type, table = JOBS[name]
+    rows, inbox = read_input(spark, awkward_dir, table), str(tmp_path / "inbox")
+    rows.repartition(4).write.parquet(inbox)
+    source = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    stop_before_commit(job_type.name, 2)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        job_type(reopen(), compact_every=2).start(source).awaitTermination()
+    job = job_type(reopen(), compact_every=2)
+    job.start(source).awaitTermination()
+    published = spark.table(job.warehouse.catalog_name(job.views[0]))
+    assert_matches_sql(published, expected_sql(name), awkward_dir)
+
+
+def test_compaction_frees_only_the_folded_batches_of_this_run(warehouse, feed):
+    folder = Path(warehouse.path("raw", "live_orders").removeprefix("file:"))
+    # This one stands for a folder that an earlier run made.
+    (folder / "batch_no=0").mkdir(parents=True)
+    batches = [sale(1, 9), sale(2, 4)], [sale(1, 7)], [sale(1, 3)], [sale(1, 5)]
+    orders = feed(EarliestRows(warehouse, compact_every=1), *batches)
+    expected = [(1, jan(3), 4), (2, jan(4), 1)]
+    assert_rows(orders.select("order_id", "order_date", "rows_seen"), expected)
+    assert {path.name for path in folder.glob("batch_no=*")} == {f"batch_no={n}" for n in (0, 2, 3)}
+
+
 def test_late_earlier_version_takes_an_order_off_its_day(warehouse, feed):
     totals = feed(DailyTotals(warehouse, compact_every=0), [sale(1, 9)], [sale(1, 3), sale(1, 5)])
     assert_rows(totals, [(jan(3), 1, 200.0, 80.0)])
