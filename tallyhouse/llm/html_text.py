@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Elements that run on within a line. Every other tag ends one.
@@ -51,3 +51,9 @@ def _unescape(line: Column) -> Column:
         return F.regexp_replace(text, entity, ENTITIES[entity])
 
     return F.when(line.contains("&"), reduce(decode, ENTITIES, line)).otherwise(line)
+
+
+def page_texts(pages: DataFrame) -> DataFrame:
+    """The ``page_id``, ``host`` and visible ``text`` of pages with a ``url`` and ``html``."""
+    host, text = url_host(F.col("url")), visible_text(F.col("html"))
+    return pages.select("page_id", host.alias("host"), text.alias("text"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.decontamination import benchmark_overlaps
 from tallyhouse.llm.exact_dedup import exact_duplicates
 from tallyhouse.llm.frames import store
-from tallyhouse.llm.html_text import url_host, visible_text
+from tallyhouse.llm.html_text import page_texts
 from tallyhouse.llm.language import identify_languages, train_language_model
 from tallyhouse.llm.line_dedup import remove_boilerplate
 from tallyhouse.llm.near_dedup import near_duplicates
@@ -47,10 +47,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's visible text without the lines that its site repeats."""
-    pages = read_table(spark, data_dir, "pages").select(
-        "page_id", url_host(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text")
-    )
-    return remove_boilerplate(pages)
+    return remove_boilerplate(page_texts(read_table(spark, data_dir, "pages")))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
