@@ -18,8 +18,9 @@ from tallyhouse.sources.journal import Journal, steps_sql
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-# Where no number of buckets is given, each gets about this many rows, some 100 MB.
-ROWS_PER_BUCKET = 5_000_000
+# Where no number of buckets is given, each gets about this many rows. A task sorts its bucket
+# several times over, which takes some 500 bytes of memory a row.
+ROWS_PER_BUCKET = 500_000
 
 _ORDER: Layout = {**SALES, "load_no": "int"}
 _ENTRY: Layout = {**_ORDER, "sign": "int", "step": "bigint"}
@@ -152,14 +153,21 @@ class OrderLedger:
         ``on_switch`` can move views over to it, and the old entries are removed if this run wrote
         them; otherwise the next compaction overwrites them. Tables that follow the ledger's
         changes must have caught up first.
+
+        Resizing shuffles all entries, so by default it waits until the buckets are too large or too
+        small by a factor of two. It comes before the sort, so no task sorts an outgrown bucket.
         """
         old, steps = self._base(), self.steps()
         if not steps:
             return
-        generation, buckets = self._bases.next_number(), self._bucket_count(self.entries())
+        generation, entries = self._bases.next_number(), self.entries()
+        buckets = self._bucket_count(entries)
+        if not self.buckets and buckets / 2 < old.table.buckets < buckets * 2:
+            buckets = old.table.buckets
+        orders = _standing(entries.repartition(buckets, "order_id"))
         constants = {"sign": F.lit(1), "step": F.lit(steps[-1]).cast("bigint")}
         table = self._table(generation, buckets)
-        self.warehouse.stage_partitions(table, None, self.orders().withColumns(constants))
+        self.warehouse.stage_partitions(table, None, orders.withColumns(constants))
         self._bases.commit(generation, label=f"{buckets}_{steps[-1]}")
         on_switch()
         self.warehouse.release(old.table)
@@ -190,8 +198,7 @@ class OrderLedger:
         known = entries.join(ids, "order_id", "left_semi").unionByName(
             entries.where(F.isnull("order_id"))
         )
-        last = first_per_group(known, ["order_id"], [F.desc("step"), F.desc("sign")])
-        return last.where(F.col("sign") > 0).select(*_ORDER)
+        return _standing(known)
 
     def _loads(self, kind: str) -> list[int]:
         labels = (label.partition("_") for label in self.journal.labels().values())
@@ -219,6 +226,11 @@ class OrderLedger:
         return self.buckets or max(math.ceil(rows.count() / ROWS_PER_BUCKET), cores)
 
 
+def _standing(entries: DataFrame) -> DataFrame:
+    last = first_per_group(entries, ["order_id"], [F.desc("step"), F.desc("sign")])
+    return last.where(F.col("sign") > 0).select(*_ORDER)
+
+
 def _standing_sql(entries: str) -> str:
     recency = "row_number() OVER (PARTITION BY order_id ORDER BY step DESC, sign DESC)"
     return f"""

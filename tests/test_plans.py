@@ -15,7 +15,8 @@ from tallyhouse.plans.quality.report import check_layers
 from tallyhouse.plans.quality.suites import ORDERS_SUITE, RAW_SUITE
 from tallyhouse.sources.datasets import read_deliveries, read_input, read_raw
 from tallyhouse.sources.journal import Journal
-from tests.samples import jan
+from tallyhouse.sources.warehouse import Warehouse
+from tests.samples import deliveries, jan, sale, sales
 
 
 @pytest.fixture
@@ -102,6 +103,23 @@ def test_merge_shuffles_the_load_but_not_the_ledger(spark, small_dir, warehouse,
     assert "Bucketed: true" in join_to_scan and "Exchange" not in join_to_scan
 
 
+@pytest.mark.parametrize("factor", [1.5, 3])
+def test_compaction_resizes_before_it_sorts_and_only_if_far_off(
+    spark, warehouse, plan, monkeypatch, factor
+):
+    ledger = OrderLedger(warehouse, buckets=int(spark.sparkContext.defaultParallelism * factor))
+    ledger.start(sales(spark, sale(1)))
+    ledger.merge(deliveries(spark, sale(1, 1)))
+    staged = []
+    monkeypatch.setattr(Warehouse, "stage_partitions", lambda *arguments: staged.extend(arguments))
+    monkeypatch.setattr(Warehouse, "release", lambda *_: False)
+    OrderLedger(warehouse).compact()
+    _, table, _, orders = staged
+    above, _, below = plan(orders.repartition(table.buckets, "order_id")).rpartition("Sort [")
+    assert "Exchange" not in above
+    assert ("Exchange" in below) == (factor > 2)
+
+
 def test_parsing_needs_neither_python_nor_a_shuffle(spark, small_dir, plan):
     found = plan(parse_lines(read_input(spark, small_dir, "landing_lines")))
     assert not re.search("Python|Arrow|Exchange", found)
