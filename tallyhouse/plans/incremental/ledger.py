@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.operators.splitting import PAGE_SIZE, distinct_values
-from tallyhouse.plans.model.cleaning import clean_orders, precedence, standing_periods
+from tallyhouse.plans.model.cleaning import clean_table, precedence, standing_periods
 from tallyhouse.schema import SALES, Layout
 from tallyhouse.session import literal_frame
 from tallyhouse.sources.journal import Journal, steps_sql
@@ -97,7 +97,7 @@ class OrderLedger:
     def start(self, raw: DataFrame) -> None:
         """Store the cleaned rows as step 0, unless the ledger has begun."""
         if not self.journal.committed():
-            orders = clean_orders(raw).withColumn("load_no", F.lit(None).cast("int"))
+            orders = clean_table(raw).withColumn("load_no", F.lit(None).cast("int"))
             self.journal.stage(self._table_for(raw, 0), 0, orders.withColumn("sign", F.lit(1)))
             self.journal.commit(0, label=_START)
 
