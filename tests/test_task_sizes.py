@@ -32,6 +32,11 @@ def merged_ledger(spark):
     return ledger
 
 
+@pytest.fixture(scope="module")
+def ledger(spark):
+    return merged_ledger(spark)
+
+
 def assert_spread(rows, part):
     """The frame has an entry for every order, and no part has too many orders."""
     parts = rows.select(part.alias("part"), "order_id").groupBy("part")
@@ -43,3 +48,7 @@ def test_compaction_sorts_few_orders_in_each_task(spark):
     ledger = merged_ledger(spark)
     ledger.compact()
     assert_spread(ledger.entries(), F.input_file_name())
+
+
+def test_merged_orders_are_picked_from_few_orders_in_each_task(ledger):
+    assert_spread(ledger.orders().where(F.col("load_no") == 1), F.spark_partition_id())
