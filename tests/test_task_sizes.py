@@ -4,6 +4,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.incremental.feed import publish_changes
 from tallyhouse.plans.incremental.ledger import OrderLedger
 from tallyhouse.sources.warehouse import Warehouse
 from tests.samples import deliveries, sale
@@ -52,3 +53,8 @@ def test_compaction_sorts_few_orders_in_each_task(spark):
 
 def test_merged_orders_are_picked_from_few_orders_in_each_task(ledger):
     assert_spread(ledger.orders().where(F.col("load_no") == 1), F.spark_partition_id())
+
+
+def test_the_feed_pairs_the_changes_of_few_orders_in_each_task(ledger):
+    updates = publish_changes(ledger).where(F.col("change_kind") == "update")
+    assert_spread(updates, F.input_file_name())
