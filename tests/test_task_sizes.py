@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.incremental.feed import publish_changes
 from tallyhouse.plans.incremental.ledger import OrderLedger
+from tallyhouse.plans.incremental.maintenance import DAILY_REVENUE, MaintainedMart
 from tallyhouse.sources.warehouse import Warehouse
-from tests.samples import deliveries, sale
+from tests.comparing import assert_rows
+from tests.samples import deliveries, jan, sale
 
 ORDERS, MOST_PER_TASK = 600_000, 500_000
 
@@ -58,3 +60,10 @@ def test_merged_orders_are_picked_from_few_orders_in_each_task(ledger):
 def test_the_feed_pairs_the_changes_of_few_orders_in_each_task(ledger):
     updates = publish_changes(ledger).where(F.col("change_kind") == "update")
     assert_spread(updates, F.input_file_name())
+
+
+def test_the_daily_mart_follows_a_load_that_was_merged_in_small_buckets(ledger):
+    mart = MaintainedMart(ledger, DAILY_REVENUE)
+    mart.refresh()
+    assert_rows(mart.current(), [(jan(3), 200.0 * ORDERS, 80.0 * ORDERS)])
+    assert_spread(ledger.entries().where(F.col("step") == 1), F.input_file_name())
