@@ -9,7 +9,6 @@ import math
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,7 +18,9 @@ from tallyhouse.sources.files import locate
 NOT_UTF8 = "not_utf8"
 
 BLOCK_SIZE = 16 * 1024
+# A batch of results is handed to Spark as soon as it reaches either size.
 ROWS_PER_BATCH = 1024
+CHARACTERS_PER_BATCH = 256 * 1024
 
 
 class Part(NamedTuple):
@@ -141,8 +142,15 @@ def map_records(
         for row in batch.to_pylist()
         for record in expand(row)
     )
-    for chunk in batched(rows, ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(chunk), schema)
+    chunk, characters = [], 0
+    for row in rows:
+        chunk.append(row)
+        characters += sum(len(value) for value in row.values() if isinstance(value, str))
+        if len(chunk) == ROWS_PER_BATCH or characters >= CHARACTERS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(chunk, schema)
+            chunk, characters = [], 0
+    if chunk:
+        yield pa.RecordBatch.from_pylist(chunk, schema)
 
 
 def _line_start(file: pa.NativeFile, offset: int) -> int:

@@ -3,6 +3,7 @@
 import tracemalloc
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
@@ -10,7 +11,7 @@ from tallyhouse.plans.ingest.loading import RawLoader
 from tallyhouse.plans.ingest.refresh import load_new_landed
 from tallyhouse.plans.ingest.staging import SET_ASIDE_ARCHIVES, landed_lines, stage
 from tallyhouse.sources.landing import read_landing, write_landing
-from tallyhouse.sources.text_parts import BLOCK_SIZE
+from tallyhouse.sources.text_parts import BLOCK_SIZE, Block, map_records
 from tallyhouse.sources.unzip import land_archive, list_members
 from tests.comparing import assert_rows, stored_files
 from tests.samples import GOLDEN_FILE, line, lines, zipped
@@ -91,6 +92,16 @@ def test_inventory_never_holds_a_whole_line():
     assert member.line_count == 1 and peak < 2_000_000
 
 
+def test_long_files_are_handed_on_in_small_batches():
+    def blocks(row):
+        return (Block(number, "x" * BLOCK_SIZE) for number in range(row["blocks"]))
+
+    schema = pa.schema({"first_line_no": pa.int64(), "lines": pa.string()})
+    batches = list(map_records(blocks, schema, [pa.record_batch({"blocks": [1001]})]))
+    assert max(batch.nbytes for batch in batches) < 1_000_000
+    assert pa.Table.from_batches(batches)["first_line_no"].to_pylist() == list(range(1001))
+
+
 def test_a_byte_order_mark_that_opens_a_landing_file_survives(spark, tmp_path):
     write_landing(lines(spark, [MARK + "a"] * 4).coalesce(2), str(tmp_path))
     assert_rows(read_landing(spark, str(tmp_path)).select("line_text"), [(MARK + "a",)] * 4)
