@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.plans.model.cleaning import clean_orders
+from tallyhouse.plans.model.cleaning import clean_table
 from tallyhouse.plans.model.marts import MARTS, Mart
 from tallyhouse.plans.model.normalized import NORMALIZED, normalize
 from tallyhouse.schema import SALES, TEXT_WIDTH
@@ -59,7 +59,7 @@ class Layers:
 
         No name is switched until all tables are complete, so a failure leaves the last build.
 
-        The clean table is stored first, so the one large shuffle, deduplication, happens once.
+        The clean table is stored first, so deduplication, with its shuffles, happens once.
         The normalized tables then read only their own columns of it, side by side.
         """
         warehouse = self.warehouse
@@ -67,7 +67,7 @@ class Layers:
         needed = {*models, *(table for view in views for table in view.sources)}
         tables = [table for table in NORMALIZED if table in needed]
         self._record(_STARTED)
-        orders = warehouse.draft(CLEAN, clean_orders(self.raw))
+        orders = warehouse.draft(CLEAN, clean_table(self.raw))
         in_parallel(
             warehouse.spark, lambda table: warehouse.draft(table, normalize(orders, table)), tables
         )

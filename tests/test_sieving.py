@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import sieving
 from tallyhouse.plans.incremental.ledger import OrderLedger
 from tallyhouse.plans.model import cleaning
+from tallyhouse.plans.model.layers import CLEAN, Layers
 from tests.comparing import assert_rows
 from tests.samples import jan, sale, sales
 
@@ -39,3 +40,9 @@ def test_a_new_ledger_ranks_only_repeated_ids(spark, warehouse, ranked):
     ledger.start(sales(spark, *REPEATED, *SINGLE))
     assert [rows.count() for rows in ranked] == [len(REPEATED)]
     assert_rows(ledger.orders().select("order_id", "order_date"), CLEANED)
+
+
+def test_a_build_shuffles_only_rows_of_repeated_ids(spark, warehouse, ranked):
+    layers = Layers(warehouse, sales(spark, *REPEATED, *SINGLE)).build([CLEAN])
+    assert [rows.count() for rows in ranked] == [len(REPEATED)]
+    assert_rows(layers[CLEAN.name].select("order_id", "order_date"), CLEANED)
