@@ -67,3 +67,9 @@ def test_the_daily_mart_follows_a_load_that_was_merged_in_small_buckets(ledger):
     mart.refresh()
     assert_rows(mart.current(), [(jan(3), 200.0 * ORDERS, 80.0 * ORDERS)])
     assert_spread(ledger.entries().where(F.col("step") == 1), F.input_file_name())
+
+
+def test_a_withdrawal_restores_few_orders_in_each_task(spark):
+    ledger = merged_ledger(spark)
+    ledger.withdraw(1, many(spark, 9), many(spark, 3))
+    assert_spread(ledger.orders().where(F.col("order_date") == jan(9)), F.spark_partition_id())
