@@ -1,6 +1,6 @@
 """What the model's simplifications cost: dropped versions, multiplied prices, resent orders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import REVENUE, total
@@ -8,6 +8,7 @@ from tallyhouse.operators.checks import repeated_combinations
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.operators.quantiles import count_rows
+from tallyhouse.operators.sieving import sieve
 from tallyhouse.plans.model.cleaning import clean_orders
 from tallyhouse.plans.model.pricing import measures, priced_volumes
 from tallyhouse.schema import SALES
@@ -56,13 +57,24 @@ def resent_order_groups(raw: DataFrame) -> DataFrame:
     Ids are linked when rows of theirs agree in every other column, and links form chains. Rows
     without a date, item or quantity say too little to link anything.
     """
-    rows = raw.dropna(subset=["order_id", "order_date", "item_type", "units_sold"])
-    ends = rows.groupBy(*_CONTENT).agg(
-        F.min("order_id").alias("least_id"), F.max("order_id").alias("greatest_id")
-    )
-    shared = materialize(ends.where(F.col("least_id") < F.col("greatest_id")))
+    telling = raw.dropna(subset=["order_id", "order_date", "item_type", "units_sold"])
+    # Grouping holds each distinct key in memory, so hashes narrow the rows down first.
+    fingerprint = F.xxhash64(*_CONTENT)
+    hashes = _under_several_ids(telling, fingerprint.alias("hash")).select("hash")
+    suspects, _ = sieve(telling.select(*SALES), fingerprint, hashes)
+    rows = materialize(suspects)
+    # However many are left, each task groups only as many as fit a shuffle partition.
+    shared = materialize(_under_several_ids(rows.hint("rebalance", "order_id"), *_CONTENT))
     # Linking each id to the least one connects as much as linking all pairs would.
     links = null_safe_join(rows, shared, _CONTENT).select("order_id", "least_id")
     members = connected_components(links).toDF("order_id", "group_id")
     sizes = materialize(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
     return members.join(sizes, "group_id").select("order_id", "group_id", "group_size")
+
+
+def _under_several_ids(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """The keys that occur with more than one order id, and the least and greatest of those ids."""
+    ends = rows.groupBy(*keys).agg(
+        F.min("order_id").alias("least_id"), F.max("order_id").alias("greatest_id")
+    )
+    return ends.where(F.col("least_id") < F.col("greatest_id"))

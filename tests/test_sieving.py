@@ -7,6 +7,7 @@ from tallyhouse.operators import sieving
 from tallyhouse.plans.incremental.ledger import OrderLedger
 from tallyhouse.plans.model import cleaning
 from tallyhouse.plans.model.layers import CLEAN, Layers
+from tallyhouse.plans.quality.losses import resent_order_groups
 from tests.comparing import assert_rows
 from tests.samples import jan, sale, sales
 
@@ -46,3 +47,20 @@ def test_a_build_shuffles_only_rows_of_repeated_ids(spark, warehouse, ranked):
     layers = Layers(warehouse, sales(spark, *REPEATED, *SINGLE)).build([CLEAN])
     assert [rows.count() for rows in ranked] == [len(REPEATED)]
     assert_rows(layers[CLEAN.name].select("order_id", "order_date"), CLEANED)
+
+
+def test_only_rows_that_look_resent_are_grouped_by_content(spark, monkeypatch):
+    resent = [sale(1, unit_cost=0.0), sale(2, unit_cost=-0.0)]
+    # A hash skips nulls, so these two different rows have the same one.
+    alike = [sale(3, region="A", country=None), sale(4, region=None, country="A")]
+    raw, grouped = sales(spark, *resent, *alike, sale(5, 5), sale(5, 5), sale(6, 6)), []
+    group_by = type(raw).groupBy
+
+    def noted(rows, *keys):
+        if "country" in map(str, keys):
+            grouped.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(raw), "groupBy", noted)
+    assert_rows(resent_order_groups(raw), [(1, 1, 2), (2, 1, 2)])
+    assert grouped == [len(resent + alike)]
