@@ -254,9 +254,13 @@ def _create_statement(table: Table, name: str, location: str) -> str:
     text = f"varchar({table.text_width})" if table.text_width else "string"
     layout = {column: text if kind == "string" else kind for column, kind in table.layout.items()}
     clauses = [f"({ddl(layout)}) USING parquet LOCATION {_quoted(location)}"]
+    # Snappy, the default, can't shrink hexadecimal keys, which are most of a fact table's bytes.
+    options = ["compression 'zstd'"]
     if table.partition_by:
         columns = ", ".join(filter(None, [table.partition_by, table.split_by]))
-        clauses.append(f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({columns})")
+        options.append("partitionOverwriteMode 'dynamic'")
+        clauses.append(f"PARTITIONED BY ({columns})")
+    clauses.append(f"OPTIONS ({', '.join(options)})")
     if key := table.bucket_by:
         clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {table.buckets} BUCKETS")
     return f"CREATE TABLE IF NOT EXISTS {name} {' '.join(clauses)}"

@@ -20,6 +20,14 @@ def rows(spark):
     return lambda *values: literal_frame(spark, values, LAYOUT)
 
 
+@pytest.mark.parametrize("table", [PLAIN, STEPPED], ids=lambda table: table.name)
+def test_hexadecimal_keys_take_little_more_than_half_their_length(spark, warehouse, table):
+    keys = spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS name", "1L AS step")
+    assert warehouse.overwrite(table, keys).count() == 20_000
+    files = stored_files(warehouse, table.layer, table.name)
+    assert sum(path.stat().st_size for path in files) < 20_000 * 20
+
+
 def test_view_shows_the_rebuilt_table(spark, warehouse, rows):
     names = View("other", "names", "SELECT name FROM {plain}", (PLAIN,))
     warehouse.overwrite(PLAIN, rows(("old", 1)))
