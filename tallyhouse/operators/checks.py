@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.spreading import count_per_group
+
 
 def rows_breaking(rows: DataFrame, rule: Column) -> DataFrame:
     """The rows for which the rule is false. Where it is null, they pass."""
@@ -17,9 +19,14 @@ def emptiness(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count")).where(F.col("row_count") == 0)
 
 
-def repeated_combinations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The combinations that occur more than once, with ``n_records``. Null is a value."""
-    return _occurrences(rows, columns).where(F.col("n_records") > 1)
+def repeated_combinations(
+    rows: DataFrame, columns: Sequence[str], tasks: int | None = None
+) -> DataFrame:
+    """The combinations that occur more than once, with ``n_records``. Null is a value.
+
+    With ``tasks``, that many share the counting evenly, at the cost of a second shuffle.
+    """
+    return _occurrences(rows, columns, tasks).where(F.col("n_records") > 1)
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -63,5 +70,7 @@ def differing_rows(sides: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _occurrences(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _occurrences(rows: DataFrame, columns: Sequence[str], tasks: int | None = None) -> DataFrame:
+    if tasks:
+        return count_per_group(rows, columns, tasks).withColumnRenamed("count", "n_records")
     return rows.groupBy(*columns).agg(F.count("*").alias("n_records"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.operators.splitting import PAGE_SIZE, distinct_values
+from tallyhouse.operators.spreading import SHARE, scatter, task_count
 from tallyhouse.plans.model.cleaning import clean_table, precedence, standing_periods
 from tallyhouse.schema import SALES, Layout
 from tallyhouse.session import literal_frame
@@ -18,10 +19,6 @@ from tallyhouse.sources.journal import Journal, steps_sql
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-# Where no number of buckets is given, each gets about this many rows. A task sorts its bucket
-# several times over, which takes some 500 bytes of memory a row.
-ROWS_PER_BUCKET = 500_000
-
 _ORDER: Layout = {**SALES, "load_no": "int"}
 _ENTRY: Layout = {**_ORDER, "sign": "int", "step": "bigint"}
 _START, _LOAD, _WITHDRAWAL = "start", "load", "withdrawal"
@@ -176,29 +173,31 @@ class OrderLedger:
         steps = dict(enumerate(loads, self.journal.next_number()))
         step = F.array_position(F.lit(loads), F.col("load_no")) + min(steps) - 1
         offered = arrived.select(*_ORDER, step.alias("step"))
-        offers = first_per_group(offered, ["order_id", "step"], precedence())
-        table = self._table_for(arrived, min(steps))
-        known = self._orders_among(arrived, table.buckets).withColumn("step", F.lit(-1))
+        table, tasks = self._table_for(arrived, min(steps)), task_count(arrived)
+        offers = first_per_group(offered, ["order_id", "step"], precedence(), tasks)
+        known = self._orders_among(arrived, tasks, table.buckets).withColumn("step", F.lit(-1))
+        contenders = offers.unionByName(known).repartition(table.buckets, "order_id")
         events = F.array(
             F.struct(F.lit(1).alias("sign"), F.col("step")),
             F.struct(F.lit(-1).alias("sign"), F.col("beaten_in").alias("step")),
         )
-        entries = standing_periods(offers.unionByName(known)).select(*_ORDER, F.inline(events))
+        entries = standing_periods(contenders).select(*_ORDER, F.inline(events))
         self.journal.stage_many(table, list(steps), entries.where(F.col("step") >= min(steps)))
         for number, load_no in steps.items():
             self.journal.commit(number, label=f"{_LOAD}_{load_no}")
 
-    def _orders_among(self, arrived: DataFrame, buckets: int) -> DataFrame:
+    def _orders_among(self, arrived: DataFrame, tasks: int, buckets: int) -> DataFrame:
         """The current rows of the arriving ids.
 
         The buckets are used only by a plain join with ids that are dealt out in the same way.
         """
         entries = self.entries()
-        ids = arrived.select("order_id").distinct().repartition(buckets, "order_id")
+        shares = scatter(arrived.select("order_id"), ["order_id"], tasks).distinct()
+        ids = shares.drop(SHARE).repartition(buckets, "order_id")
         known = entries.join(ids, "order_id", "left_semi").unionByName(
             entries.where(F.isnull("order_id"))
         )
-        return _standing(known)
+        return _standing(known.repartition(buckets, "order_id"))
 
     def _loads(self, kind: str) -> list[int]:
         labels = (label.partition("_") for label in self.journal.labels().values())
@@ -222,8 +221,7 @@ class OrderLedger:
         return Table("raw", name, _ENTRY, "step", bucket_by="order_id", buckets=buckets)
 
     def _bucket_count(self, rows: DataFrame) -> int:
-        cores = self.warehouse.spark.sparkContext.defaultParallelism
-        return self.buckets or max(math.ceil(rows.count() / ROWS_PER_BUCKET), cores)
+        return self.buckets or task_count(rows)
 
 
 def _standing(entries: DataFrame) -> DataFrame:
