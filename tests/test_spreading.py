@@ -91,3 +91,15 @@ def test_loads_are_merged_in_tasks_sized_by_rows(run_in_small_tasks):
     orders = run_in_small_tasks("merge_deliveries").select("order_id", "order_date", "load_no")
     untouched = [(2, jan(5), None), (0, jan(6), None)]
     assert_rows(orders, [(1, jan(3), 7), (None, jan(3), 7), (3, jan(3), 7), *untouched])
+
+
+def test_the_feed_is_derived_in_tasks_sized_by_rows(run_in_small_tasks):
+    feed = run_in_small_tasks("order_change_feed")
+    changes = feed.select("load_no", "order_id", "change_kind", "old_order_date", "new_order_date")
+    expected = [
+        (1, 1, "update", jan(8), jan(4)),
+        (7, 1, "update", jan(4), jan(3)),
+        (7, None, "update", jan(7), jan(3)),
+        (7, 3, "insert", None, jan(3)),
+    ]
+    assert_rows(changes, expected)
