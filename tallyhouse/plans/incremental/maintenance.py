@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.orders import channel_flag
+from tallyhouse.operators.spreading import partial_sums, task_count
 from tallyhouse.plans.incremental.ledger import OrderLedger, table_by_step
 from tallyhouse.plans.model.pricing import measures, price_book
 from tallyhouse.schema import ITEM_PRICE, Layout
@@ -117,12 +118,19 @@ class MaintainedMart:
             .withColumn("is_online", channel_flag())
             .select(*cell, "step", sign, F.when(units.isNotNull(), sign), units * sign)
         )
-        both = carried.select(*cell, "step", *_NET_VOLUMES).union(changes).groupBy(*cell, "step")
-        so_far, last = Window.partitionBy(*cell).orderBy("step"), F.lit(last_step).cast("bigint")
+        both = carried.select(*cell, "step", *_NET_VOLUMES).union(changes)
+        tasks, last = task_count(both), F.lit(last_step).cast("bigint")
+        # A window can't reuse a shuffle by floating-point keys, but it can one by their hash.
+        so_far = Window.partitionBy("cell_hash", *cell).orderBy("step")
         return (
-            both.agg(*(F.sum(name).alias(name) for name in _NET_VOLUMES))
+            partial_sums(both, [*cell, "step"], tasks)
+            .withColumn("cell_hash", F.xxhash64(*cell))
+            .repartition(tasks, "cell_hash")
+            .groupBy("cell_hash", *cell, "step")
+            .agg(*(F.sum(name).alias(name) for name in _NET_VOLUMES))
             .withColumns({name: F.sum(name).over(so_far) for name in _NET_VOLUMES})
             .withColumn("until", F.coalesce(F.lead("step").over(so_far) - 1, last))
             .withColumn("as_of", last)
             .where(F.col("orders") > 0)
+            .drop("cell_hash")
         )

@@ -47,11 +47,12 @@ def run_in_small_tasks(spark, tables, monkeypatch, capsys, setting):
     for method in ("parquet", "insertInto"):
         monkeypatch.setattr(DataFrameWriter, method, explaining(getattr(DataFrameWriter, method)))
 
-    def run(name):
+    def run(name, tasks=(TASKS,)):
         result = QUERIES[name](spark, tables)
         result.explain()
         inputs = list(inputs_held_in_memory(capsys.readouterr().out))
-        sized = rf", {TASKS}\), REPARTITION_BY_NUM|Bucketed: true.* out of {TASKS}\b"
+        counts = "|".join(map(str, tasks))
+        sized = rf", ({counts})\), REPARTITION_BY_NUM|Bucketed: true.* out of {TASKS}\b"
         assert inputs and [step for step in inputs if not re.search(sized, step)] == []
         return result
 
@@ -59,10 +60,10 @@ def run_in_small_tasks(spark, tables, monkeypatch, capsys, setting):
 
 
 def inputs_held_in_memory(plans):
-    """The scans and shuffles whose partitions are sorted or grouped by order id as they come."""
+    """The scans and shuffles whose partitions are sorted or grouped by order or tally cell."""
     steps = [re.match(r"([ :+-]*)(.*)", line).groups() for line in plans.splitlines()]
     for position, (indent, step) in enumerate(steps, 1):
-        if re.match(r"(Sort |HashAggregate\(keys=)\[[^\]]*order_id", step):
+        if re.match(r"(Sort |HashAggregate\(keys=)\[[^\]]*order_(id|date[^\]]*unit_price)", step):
             yield from stage_inputs(steps[position:], len(indent))
 
 
@@ -103,3 +104,9 @@ def test_the_feed_is_derived_in_tasks_sized_by_rows(run_in_small_tasks):
         (7, 3, "insert", None, jan(3)),
     ]
     assert_rows(changes, expected)
+
+
+def test_the_daily_mart_is_merged_and_tallied_in_tasks_sized_by_rows(run_in_small_tasks):
+    # The ledger's eleven entries take six tasks of two.
+    mart = run_in_small_tasks("refresh_daily_mart", tasks=(TASKS, 6))
+    assert_rows(mart, [(jan(3), 600.0, 240.0), (jan(5), 200.0, 80.0), (jan(6), 200.0, 80.0)])
