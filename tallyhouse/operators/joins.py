@@ -1,18 +1,37 @@
 """Joins in which null is a key like any other."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    buckets: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, where null matches null.
 
     Like a join on a list of names, it returns each key once.
+
+    If ``left`` is stored in that many ``buckets`` of the keys, it is joined bucket by bucket and
+    not shuffled. Only plain equality can use buckets, so rows with a null key are joined apart.
     """
+    if buckets:
+        lacking = reduce(or_, map(F.isnull, keys))
+        dealt = right.where(~lacking).repartition(buckets, *keys).hint("merge")
+        # Within a struct, null equals null.
+        left_rest, right_rest = (
+            side.where(lacking).withColumn("_key", F.struct(*keys)).repartition(buckets, "_key")
+            for side in (left, right)
+        )
+        rest = left_rest.join(right_rest.drop(*keys), "_key", how).drop("_key")
+        return rest.unionByName(left.where(~lacking).join(dealt, list(keys), how))
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -5,11 +5,11 @@ from collections.abc import Callable, Iterable, Sequence
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.operators.ranking import first_per_group
+from tallyhouse.operators.sieving import sieve
 from tallyhouse.operators.splitting import PAGE_SIZE, distinct_values
 from tallyhouse.operators.spreading import SHARE, scatter, task_count
 from tallyhouse.plans.model.cleaning import clean_table, precedence, standing_periods
@@ -64,6 +64,11 @@ class OrderLedger:
         """Whether the base stands for several steps, whose own changes are gone."""
         return len(self._bases.committed()) > 1
 
+    def stored_buckets(self) -> int | None:
+        """The number of buckets that the entries lie in, once the ledger has begun."""
+        base = self._base()
+        return base.table.buckets if base else None
+
     def load_of(self, steps: Iterable[int]) -> Column:
         """For a row of one of these steps, the load that its ``step`` merged or withdrew."""
         labels = self.journal.labels()
@@ -128,7 +133,8 @@ class OrderLedger:
         """Make the orders what they would be without a load; nothing if it isn't among them.
 
         The ledger keeps no row that lost on arrival, so the load's orders are looked up again in
-        the starting rows and the other merged loads. Only those orders are written.
+        the starting rows and the other merged loads. A Bloom filter of their ids spares the other
+        rows a shuffle. Only the load's orders are written, whatever else the filter lets through.
         """
         counting = set(self._loads(_LOAD)) - set(self.withdrawn())
         if load_no not in counting:
@@ -136,11 +142,19 @@ class OrderLedger:
         gone = materialize(self.orders().where(F.col("load_no") == load_no))
         others = deliveries.where(F.col("load_no").isin(counting - {load_no})).select(*_ORDER)
         remaining = raw.select(*SALES).unionByName(others, allowMissingColumns=True)
-        rivals = null_safe_join(remaining, gone.select("order_id"), ["order_id"], "left_semi")
-        restored = first_per_group(rivals, ["order_id"], [*precedence(), "load_no"])
-        changes = gone.withColumn("sign", F.lit(-1)).union(restored.withColumn("sign", F.lit(1)))
+        table, fingerprint = self._base().table, F.xxhash64("order_id")
+        rivals, _ = sieve(remaining, fingerprint, gone.select(fingerprint))
+        ranking = [*precedence(), "load_no"]
+        best = first_per_group(rivals, ["order_id"], ranking, task_count(remaining))
+        signed = gone.withColumn("sign", F.lit(-1)).union(best.withColumn("sign", F.lit(1)))
+        changes = (
+            signed.repartition(table.buckets, "order_id")
+            .withColumn("withdrawn", F.min("sign").over(Window.partitionBy("order_id")) < 0)
+            .where("withdrawn")
+            .drop("withdrawn")
+        )
         step = self.journal.next_number()
-        self.journal.stage(self._base().table, step, changes)
+        self.journal.stage(table, step, changes)
         self.journal.commit(step, label=f"{_WITHDRAWAL}_{load_no}")
 
     def compact(self, on_switch: Callable[[], None] = lambda: None) -> None:

@@ -71,7 +71,8 @@ def withdraw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     displaced = ledger.orders().where(F.col("load_no") == BROKEN_LOAD)
     flags = materialize(displaced.select("order_id", F.lit(True).alias("restored")))
     ledger.withdraw(BROKEN_LOAD, read_raw(spark, data_dir), read_deliveries(spark, data_dir))
-    return null_safe_join(ledger.orders(), flags, ["order_id"], "left").fillna(False, "restored")
+    flagged = null_safe_join(ledger.orders(), flags, ["order_id"], "left", ledger.stored_buckets())
+    return flagged.fillna(False, "restored")
 
 
 def order_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import QUERIES
 from tallyhouse.operators import spreading
 from tallyhouse.operators.ranking import first_per_group
+from tallyhouse.plans.incremental.ledger import OrderLedger
 from tallyhouse.sources.datasets import input_path
 from tests.comparing import assert_rows
 from tests.samples import deliveries, jan, sale, sales
@@ -110,3 +111,25 @@ def test_the_daily_mart_is_merged_and_tallied_in_tasks_sized_by_rows(run_in_smal
     # The ledger's eleven entries take six tasks of two.
     mart = run_in_small_tasks("refresh_daily_mart", tasks=(TASKS, 6))
     assert_rows(mart, [(jan(3), 600.0, 240.0), (jan(5), 200.0, 80.0), (jan(6), 200.0, 80.0)])
+
+
+def test_a_load_is_withdrawn_in_tasks_sized_by_rows(run_in_small_tasks):
+    # The nine rows that remain without the load take five tasks of two.
+    orders = run_in_small_tasks("withdraw_load", tasks=(TASKS, 5))
+    restored = [(1, jan(4), 1, True), (None, jan(7), None, True)]
+    others = [(2, jan(5), None, False), (0, jan(6), None, False)]
+    assert_rows(orders.select("order_id", "order_date", "load_no", "restored"), restored + others)
+
+
+def test_a_withdrawal_writes_only_its_own_orders_when_the_filter_passes_all(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr(f"{OrderLedger.__module__}.sieve", lambda rows, *_: (rows, rows.limit(0)))
+    raw, delivered = sales(spark, *RAW), deliveries(spark, *LOADS)
+    ledger = OrderLedger(warehouse, buckets=2)
+    ledger.start(raw)
+    ledger.merge(delivered)
+    ledger.withdraw(7, raw, delivered)
+    written = ledger.entries().where(F.col("step") == ledger.steps()[-1])
+    expected = [(1, -1), (1, 1), (None, -1), (None, 1), (3, -1)]
+    assert_rows(written.select("order_id", "sign"), expected)
