@@ -89,7 +89,7 @@ class LiveLayers(Layers):
             loaded = self._loaded.withColumn("load_no", F.lit(loads[0]))
             offered = offered.unionByName(loaded, allowMissingColumns=True)
         self.ledger.start(self._loaded)
-        merged = self.ledger.merge(offered, loads)
+        merged = self.ledger.merge(offered, loads, on_switch=self._attach)
         self._show_ledger()
         return merged
 

@@ -48,4 +48,5 @@ def _changes(entries: DataFrame) -> DataFrame:
         for name, column in _CARRIED.items()
         for age, sign in _SIGNS.items()
     ]
-    return entries.groupBy("order_id", "step").agg(kind.alias("change_kind"), *images)
+    # With the step first, the sort for this grouping also serves the write by step.
+    return entries.groupBy("step", "order_id").agg(kind.alias("change_kind"), *images)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.operators.sieving import sieve
 from tallyhouse.operators.splitting import PAGE_SIZE, distinct_values
-from tallyhouse.operators.spreading import SHARE, scatter, task_count
+from tallyhouse.operators.spreading import SHARE, scatter, task_count, tasks_filled
 from tallyhouse.plans.model.cleaning import clean_table, precedence, standing_periods
 from tallyhouse.schema import SALES, Layout
 from tallyhouse.session import literal_frame
@@ -45,7 +45,8 @@ class OrderLedger:
     stored. An order has at most two entries per step, however many rows carried its id.
 
     A bucket is read by one task. ``buckets`` sets their number for a new ledger and for
-    ``compact``; by default it follows the number of rows, with at least one bucket per core.
+    ``compact``; by default it follows the number of rows, with at least one bucket per core, and
+    ``merge`` raises it as loads arrive.
     """
 
     def __init__(
@@ -62,7 +63,8 @@ class OrderLedger:
 
     def is_compacted(self) -> bool:
         """Whether the base stands for several steps, whose own changes are gone."""
-        return len(self._bases.committed()) > 1
+        first_steps = {label.partition("_")[2] for label in self._bases.labels().values()}
+        return len(first_steps) > 1
 
     def stored_buckets(self) -> int | None:
         """The number of buckets that the entries lie in, once the ledger has begun."""
@@ -103,17 +105,27 @@ class OrderLedger:
             self.journal.stage(self._table_for(raw, 0), 0, orders.withColumn("sign", F.lit(1)))
             self.journal.commit(0, label=_START)
 
-    def merge(self, deliveries: DataFrame, loads: Sequence[int] | None = None) -> list[int]:
+    def merge(
+        self,
+        deliveries: DataFrame,
+        loads: Sequence[int] | None = None,
+        on_switch: Callable[[], None] = lambda: None,
+    ) -> list[int]:
         """Upsert the loads that are not committed yet, in ascending order, and return them.
 
         An unknown id is inserted, and a known one is replaced only by a row that precedes it.
         A page of waiting loads costs one pass over the ledger, but each load gets its own commit.
+
+        If the ledger and a page need twice the buckets, the entries first move to that many, each
+        keeping its step. ``on_switch`` and the old entries are then handled as in ``compact``.
         """
         merged = []
         offered = distinct_values(deliveries, "load_no") if loads is None else sorted(loads)
         for page in batched(offered, PAGE_SIZE):
             if pending := self.pending(page):
-                self._merge_page(deliveries.where(F.col("load_no").isin(pending)), pending)
+                arrived = deliveries.where(F.col("load_no").isin(pending))
+                self._make_room(arrived, on_switch)
+                self._merge_page(arrived, pending)
                 merged += pending
         return merged
 
@@ -171,15 +183,31 @@ class OrderLedger:
         old, steps = self._base(), self.steps()
         if not steps:
             return
-        generation, entries = self._bases.next_number(), self.entries()
+        entries = self.entries()
         buckets = self._bucket_count(entries)
         if not self.buckets and buckets / 2 < old.table.buckets < buckets * 2:
             buckets = old.table.buckets
         orders = _standing(entries.repartition(buckets, "order_id"))
         constants = {"sign": F.lit(1), "step": F.lit(steps[-1]).cast("bigint")}
-        table = self._table(generation, buckets)
-        self.warehouse.stage_partitions(table, None, orders.withColumns(constants))
-        self._bases.commit(generation, label=f"{buckets}_{steps[-1]}")
+        self._move(orders.withColumns(constants), buckets, steps[-1], on_switch)
+
+    def _make_room(self, arrived: DataFrame, on_switch: Callable[[], None]) -> None:
+        """Add buckets once twice as many are needed, which keeps the cost of all moves linear."""
+        base = self._base()
+        if base is None or self.buckets:
+            return
+        entries = self.entries()
+        buckets = tasks_filled(entries.select("order_id").union(arrived.select("order_id")))
+        if buckets >= base.table.buckets * 2:
+            self._move(entries, buckets, base.step, on_switch)
+
+    def _move(
+        self, entries: DataFrame, buckets: int, first_step: int, on_switch: Callable[[], None]
+    ) -> None:
+        """Write the entries beside the stored ones, and make them the ledger in one commit."""
+        old, generation = self._base(), self._bases.next_number()
+        self.warehouse.stage_partitions(self._table(generation, buckets), None, entries)
+        self._bases.commit(generation, label=f"{buckets}_{first_step}")
         on_switch()
         self.warehouse.release(old.table)
 
